@@ -1,0 +1,43 @@
+"""Size checks that choose between a fast plan and one that copes with any amount of data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = "spark.ridelens.maxBroadcastBytes"
+MAX_GROUP_ROWS = "spark.ridelens.maxGroupRows"
+
+_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 1_000_000}
+_STORED_BYTES_PER_ROW = 16
+
+
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value for one of the limits above."""
+    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything ``rows`` reads; huge when Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a lookup table whose files are known to be small; otherwise let it be shuffled."""
+    small = input_bytes(lookup) <= size_limit(lookup.sparkSession, MAX_BROADCAST_BYTES)
+    return F.broadcast(lookup) if small else lookup
+
+
+def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group has more rows than one task should sort.
+
+    This runs a count over the key columns, unless the whole input is small enough for one task.
+    """
+    limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    if input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+        return False
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > limit
