@@ -32,6 +32,12 @@ def service_day(day_of_week: ColumnOrName) -> Column:
     return _classify(day_of_week, SERVICE_DAYS)
 
 
+def month_start(year: ColumnOrName, month_number: ColumnOrName) -> Column:
+    """The first day of the month; null if there is no such month."""
+    first_midnight = (F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.try_make_timestamp_ntz(year, month_number, *first_midnight).cast("date")
+
+
 def season_name(month_number: ColumnOrName) -> Column:
     """Winter, Spring, Summer or Fall."""
     return _classify(month_number, SEASONS)

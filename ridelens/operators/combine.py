@@ -18,6 +18,12 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def summed(rows: DataFrame, *grain: str) -> DataFrame:
+    """One row per ``grain`` with the sum of every other column, under the same names."""
+    measures = [F.sum(name).alias(name) for name in rows.columns if name not in grain]
+    return rows.groupBy(*grain).agg(*measures)
+
+
 def histogram(rows: DataFrame, grain: Sequence[str], value: str, *extra: Column) -> DataFrame:
     """The ``frequency`` of each integer ``value`` per group.
 

@@ -38,10 +38,11 @@ def is_listed_route(scope: Scope, name: str = "route_short_name") -> Column:
 
 
 def service_calendar(tables: Tables, scope: Scope = ALL_SERVICE) -> DataFrame:
-    """The dates in ``scope`` with their service day and season, worked out once per date."""
+    """The dates in ``scope`` with their month, service day and season, worked out once per date."""
     dates = tables["calendar"].where(is_within_dates(scope))
     return dates.withColumns(
         {
+            "month_start": labels.month_start("year", "month_number"),
             "service_day": labels.service_day("day_of_week"),
             "season_year": labels.season_year("year", "month_number"),
             "season_number": labels.season_number("month_number"),

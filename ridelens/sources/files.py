@@ -26,6 +26,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def stamp(self, name: str) -> tuple[int, int, int]:
+        """The time of last change, number of files and total bytes of a file or folder inside."""
+        path = self._path_type(self._path, name)
+        content = self._files.getContentSummary(path)
+        changed = self._files.getFileStatus(path).getModificationTime()
+        return changed, content.getFileCount(), content.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._path, name))

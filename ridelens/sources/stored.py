@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelens.session import cached
 from ridelens.sources.files import Folder
 
 Period = Literal["year", "month", "day"]
@@ -129,21 +130,23 @@ class StoredTable:
         self.replace(rows, (), delivery)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        delivery: Delivery,
+        also: Collection[str] = (),
     ) -> set[str]:
-        """Fold ``changes`` into the partitions they touch, and return those partitions' names.
+        """Fold ``changes`` into the partitions they touch and those in ``also``; name them all.
 
         ``combine`` gets those partitions' rows together with the changes and gives their new rows.
         Other partitions are neither read nor written.
         """
-        changes = changes.persist()
-        try:
-            touched = self.layout.partitions_of(changes)
-            both = changes.unionByName(self.read(touched)) if self.exists else changes
-            self.replace(combine(both), touched, delivery)
-            return touched
-        finally:
-            changes.unpersist()
+        with cached(changes):
+            touched = self.layout.partitions_of(changes).union(also)
+            if self.exists:
+                changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
+            self.replace(combine(changes), touched, delivery)
+        return touched
 
     def _commit(self, rows: DataFrame, kept: dict, deliveries: dict) -> None:
         version = self._state["version"] + 1

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,17 @@ class Tables:
         if problems:
             raise SourceError("; ".join(problems))
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the tables' files, by which a rerun tells whether its input has changed.
+
+        Tables given as DataFrames cannot be told apart, so they count as changed every time.
+        """
+        if self._frames is not None:
+            return uuid.uuid4().hex
+        entries = [f"{n}.parquet" if self._is_plain_parquet(n) else f"{n}/manifests" for n in names]
+        stamps = [(self._path, entry, self._folder.stamp(entry)) for entry in sorted(entries)]
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:32]
+
     def _is_plain_parquet(self, name: str) -> bool:
         return self._frames is None and self._folder.contains(f"{name}.parquet")
 
