@@ -1,0 +1,128 @@
+"""The stream of stop events, cleared of copies and assembled into trips."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ridelens.functions.clock import clock_minutes
+from ridelens.functions.numeric import all_present, quotient, total
+from ridelens.session import output_folder
+from ridelens.sources.schemas import SCHEMAS
+from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.streaming.feeds import CATCH_UP, Feed
+
+_TRIP = ("route_key", "trip")
+
+
+def stream_distinct_stop_events(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    feed: Feed = CATCH_UP,
+    period: Period = "month",
+) -> DataFrame:
+    """Append each stop event to ``distinct_stop_events`` once; return totals per date and route.
+
+    Events that are equal in everything but their key are copies, however far apart they arrive.
+    Copies share an arrival time, so a batch is only compared with the partitions it falls into.
+    """
+    path = f"{output_folder(spark, output)}/distinct_stop_events"
+    landed = StoredTable(spark, path, Layout("actual_arrive", period))
+    key, *content = SCHEMAS["stop_events"].names
+
+    def apply(events: DataFrame, delivery: Delivery) -> None:
+        candidates = events.withColumn("is_new", F.lit(True))
+        if landed.exists:
+            stored = landed.read(landed.layout.partitions_of(events))
+            candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
+        first_seen = (
+            candidates.groupBy(*content)
+            .agg(F.min(key).alias(key), F.every("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        landed.append(first_seen.select(key, *content), delivery)
+
+    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+    return (
+        landed.read()
+        .groupBy("date_key", "route_key")
+        .agg(
+            F.count("*").alias("event_count"),
+            total("boards").alias("total_boards"),
+            total("alights").alias("total_alights"),
+        )
+    )
+
+
+def stream_trip_sessions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    feed: Feed = CATCH_UP,
+    period: Period = "month",
+    gap_min: int = 30,
+) -> DataFrame:
+    """Keep ``trip_sessions``: each driven trip with its span, boardings and peak load.
+
+    A session is a route's and trip's events with no pause of more than ``gap_min`` minutes. Open
+    sessions are stored like any other; a later event may extend one or unite two.
+    """
+    path = f"{output_folder(spark, output)}/trip_sessions"
+    sessions = StoredTable(spark, path, Layout("first_arrive", period))
+    gap = F.make_dt_interval(mins=F.lit(gap_min))
+
+    def apply(events: DataFrame, delivery: Delivery) -> None:
+        # Events in one slot as long as the gap are sure to share a session. Combining them first
+        # bounds the later sort by the clock, however many events a trip has.
+        pieces = (
+            events.where(all_present(*_TRIP, "actual_arrive"))
+            .groupBy(*_TRIP, quotient(clock_minutes("actual_arrive"), gap_min).alias("slot"))
+            .agg(*_span("actual_arrive", "actual_arrive", F.lit(1), "boards", "passenger_load"))
+            .drop("slot")
+        )
+        nearby = _partitions_within_reach(sessions, pieces, gap) if sessions.exists else ()
+        sessions.merge(pieces, lambda rows: _united(rows, gap), delivery, also=nearby)
+
+    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+    return sessions.read()
+
+
+def _span(first: str, last: str, events: Column | str, boards: str, load: str) -> list[Column]:
+    return [
+        F.min(first).alias("first_arrive"),
+        F.max(last).alias("last_arrive"),
+        F.sum(events).alias("event_count"),
+        total(boards).alias("total_boards"),
+        F.max(load).alias("max_load"),
+    ]
+
+
+def _united(pieces: DataFrame, gap: Column) -> DataFrame:
+    """Join the pieces of a trip that overlap or lie within ``gap`` of one another."""
+    in_order = Window.partitionBy(*_TRIP).orderBy("first_arrive")
+    reached = F.max("last_arrive").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("follows_pause", F.col("first_arrive") > reached + gap)
+        .withColumn("session", F.count_if("follows_pause").over(in_order))
+        .groupBy(*_TRIP, "session")
+        .agg(*_span("first_arrive", "last_arrive", "event_count", "total_boards", "max_load"))
+        .drop("session")
+    )
+
+
+def _partitions_within_reach(sessions: StoredTable, pieces: DataFrame, gap: Column) -> set[str]:
+    """Partitions with a stored session that new ``pieces`` could join, wherever it began."""
+    reach = pieces.groupBy(*_TRIP, sessions.layout.partition()).agg(
+        (F.min("first_arrive") - gap).alias("earliest"),
+        (F.max("last_arrive") + gap).alias("latest"),
+    )
+    since = reach.agg(F.min("earliest").cast("string")).first()[0]
+    # A literal bound reaches the Parquet scan, which then skips the files of older sessions.
+    recent = sessions.read().where(F.col("last_arrive") >= F.lit(since).cast("timestamp_ntz"))
+    touching = recent.join(reach, list(_TRIP)).where(
+        (F.col("last_arrive") >= F.col("earliest")) & (F.col("first_arrive") <= F.col("latest"))
+    )
+    return sessions.layout.partitions_of(touching)

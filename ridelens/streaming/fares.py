@@ -1,0 +1,103 @@
+"""The stream of farebox records: running ridership, and agreement with the counters."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelens.config import STANDARD_RULES, Rules
+from ridelens.functions.numeric import total
+from ridelens.operators.combine import stacked
+from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares, routed_fares
+from ridelens.session import output_folder
+from ridelens.sources.stored import Delivery, Layout, StoredTable
+from ridelens.sources.tables import Tables
+from ridelens.streaming.feeds import CATCH_UP, Feed
+
+
+def stream_ridership_trends(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    feed: Feed = CATCH_UP,
+) -> DataFrame:
+    """Keep ``monthly_ridership`` per route, where a counter's higher reading replaces a lower one.
+
+    Each counter's peak so far is stored beside the totals. The completed work, calendar and routes
+    in ``source`` are read afresh for each batch and must already hold what its fares point to.
+    """
+    output, by_month = output_folder(spark, output), Layout("month_start", "month")
+    peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_month)
+    ridership = StoredTable(spark, f"{output}/monthly_ridership", by_month)
+    grain = ("year", "month_number", "route_short_name", "month_start")
+
+    def keep_highest(readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*grain, *FARE_COUNTER).agg(F.max("fare_count").alias("fare_count"))
+
+    def apply(fares: DataFrame, delivery: Delivery) -> None:
+        tables = Tables(fares.sparkSession, source)
+        readings = routed_fares(peak_fare_counts(rider_fares(fares, rules)), tables)
+        changes = readings.select(*grain, *FARE_COUNTER, "fare_count")
+        months = peaks.merge(changes, keep_highest, delivery)
+        totals = (
+            peaks.read(months)
+            .groupBy(*grain)
+            .agg(
+                F.sum("fare_count").alias("total_fare_counts"),
+                F.count_distinct("completed_key").alias("work_records"),
+            )
+        )
+        ridership.replace(totals, months, delivery)
+
+    feed.run(feed.read(spark, source, "fare_events"), apply, f"{ridership.path}/progress")
+    return ridership.read().drop("month_start")
+
+
+def stream_apc_fare_match(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    feed: Feed = CATCH_UP,
+) -> DataFrame:
+    """Keep ``apc_fare_differences``: the stop events whose counted boardings and fares disagree.
+
+    Both streams post to one ledger row per event, so either may come first by any margin, and a
+    late fare that settles a difference removes it.
+    """
+    output, by_key = output_folder(spark, output), Layout("stop_event_key", "key_range")
+    ledger = StoredTable(spark, f"{output}/apc_fare_ledger", by_key)
+    differences = StoredTable(spark, f"{output}/apc_fare_differences", by_key)
+    counted = (
+        feed.read(spark, source, "stop_events")
+        .where(F.col("boards").isNotNull())
+        .select("stop_event_key", "boards")
+    )
+    paid = (
+        rider_fares(feed.read(spark, source, "fare_events"), rules)
+        .where(F.col("stop_event_key").isNotNull())
+        .select("stop_event_key", F.col("fare_count").alias("total_fare_counts"))
+        .withColumn("fare_rows", F.lit(1))
+    )
+
+    def balance(postings: DataFrame) -> DataFrame:
+        return postings.groupBy("stop_event_key").agg(
+            F.max("boards").alias("boards"),
+            total("total_fare_counts").alias("total_fare_counts"),
+            total("fare_rows").alias("fare_rows"),
+        )
+
+    def apply(postings: DataFrame, delivery: Delivery) -> None:
+        touched = ledger.merge(postings, balance, delivery)
+        unsettled = (
+            ledger.read(touched)
+            .withColumn("apc_minus_fare", F.col("boards") - F.col("total_fare_counts"))
+            .where(F.col("apc_minus_fare") != 0)
+        )
+        differences.replace(unsettled, touched, delivery)
+
+    feed.run(stacked(counted, paid), apply, f"{differences.path}/progress")
+    return differences.read()

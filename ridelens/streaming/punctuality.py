@@ -1,0 +1,89 @@
+"""Live punctuality for the control room."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelens.config import STANDARD_RULES, Rules
+from ridelens.functions.adherence import adherence_counts, adherence_tests, adherence_total
+from ridelens.functions.numeric import percent
+from ridelens.operators.combine import summed
+from ridelens.operators.events import at_stop, timed_arrivals, with_deltas
+from ridelens.operators.runs import RUN, VISIT, along_run, latest_uploads, run_events
+from ridelens.session import output_folder
+from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.streaming.feeds import CATCH_UP, Feed
+
+_ALERT_DETAILS = ("stop_event_key", "stop_code", "arrive_delta_s")
+
+
+def stream_otp_windows(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    feed: Feed = CATCH_UP,
+    period: Period = "month",
+) -> DataFrame:
+    """Keep ``otp_windows``: arrival punctuality per route text over an hour, every quarter hour."""
+    path = f"{output_folder(spark, output)}/otp_windows"
+    windows = StoredTable(spark, path, Layout("window_start", period))
+    route = "event_route_short_name"
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = summed(counts.drop("pct_on_time"), "window_start", route)
+        share = percent("on_time_arrivals", adherence_total("arrivals"))
+        return totals.withColumn("pct_on_time", share)
+
+    def apply(events: DataFrame, delivery: Delivery) -> None:
+        # Each event is counted once, in its quarter hour; only those counts go to four windows.
+        quarters = (
+            timed_arrivals(events)
+            .groupBy(F.window("actual_arrive", "15 minutes").start.alias("quarter"), route)
+            .agg(*adherence_counts("arrive_delta_s", "arrivals", rules))
+        )
+        hour = F.window("quarter", "60 minutes", "15 minutes")
+        counts = quarters.withColumn("window_start", hour.start).drop("quarter")
+        windows.merge(counts, add_up, delivery)
+
+    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+    return windows.read()
+
+
+def stream_late_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    feed: Feed = CATCH_UP,
+    period: Period = "month",
+    late_in_a_row: int = 3,
+) -> DataFrame:
+    """Keep ``late_alerts``: the visit at which each run was first late at several stops in a row.
+
+    Visits are stored too, so an event that comes late or is resent can raise, move or withdraw an
+    alert.
+    """
+    output, layout = output_folder(spark, output), Layout("operating_day", period)
+    visits = StoredTable(spark, f"{output}/late_alert_visits", layout)
+    alerts = StoredTable(spark, f"{output}/late_alerts", layout)
+    late = adherence_tests("arrive_delta_s", rules)["late"]
+    recently_late = F.count_if(late).over(along_run().rowsBetween(1 - late_in_a_row, 0))
+
+    def apply(events: DataFrame, delivery: Delivery) -> None:
+        calls = with_deltas(run_events(events.where(at_stop()), rules))
+        touched = visits.merge(calls.select(*VISIT, *_ALERT_DETAILS), latest_uploads, delivery)
+        raised = (
+            visits.read(touched)
+            .withColumn("recently_late", recently_late)
+            .where(F.col("recently_late") == late_in_a_row)
+            .groupBy(*RUN)
+            .agg(*[F.min_by(name, "scheduled_arrive").alias(name) for name in _ALERT_DETAILS])
+        )
+        alerts.replace(raised, touched, delivery)
+
+    feed.run(feed.read(spark, source, "stop_events"), apply, f"{alerts.path}/progress")
+    return alerts.read()

@@ -1,0 +1,62 @@
+"""The stream of completed work: revenue hours and miles as they are driven."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelens.config import STANDARD_RULES, Rules
+from ridelens.functions.numeric import total
+from ridelens.operators.combine import summed
+from ridelens.operators.work import scheduled_trips, with_completions
+from ridelens.session import cached, output_folder
+from ridelens.sources.stored import Delivery, Layout, StoredTable
+from ridelens.sources.tables import Tables
+from ridelens.streaming.feeds import CATCH_UP, Feed
+
+_ROUTE_DAY = ("service_date", "route_short_name")
+_EVIDENCE = ("actual_start", "actual_end", "odometer_start", "odometer_end")
+
+
+def stream_revenue_service(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    feed: Feed = CATCH_UP,
+) -> DataFrame:
+    """Keep ``daily_revenue_service``: records, hours and miles per route and service date.
+
+    A record whose odometer did not advance adds no miles and is copied to ``odometer_quarantine``.
+    The schedule in ``source`` is read afresh for each batch.
+    """
+    output = output_folder(spark, output)
+    days = StoredTable(spark, f"{output}/daily_revenue_service", Layout("service_date", "year"))
+    quarantine = StoredTable(spark, f"{output}/odometer_quarantine")
+    bad_odometer = F.col("miles").isNull()
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        # Whole minutes are what accumulates, so hours do not depend on how records were batched.
+        summed_up = summed(totals.drop("revenue_hours"), *_ROUTE_DAY)
+        return summed_up.withColumn("revenue_hours", F.col("revenue_min") / 60)
+
+    def apply(completed: DataFrame, delivery: Delivery) -> None:
+        schedule = scheduled_trips(Tables(completed.sparkSession, source), rules=rules)
+        trips = with_completions(schedule, completed).select(
+            "completed_key", "work_item_key", *_ROUTE_DAY, *_EVIDENCE, "actual_min", "miles"
+        )
+        with cached(trips):
+            quarantine.append(trips.where(bad_odometer).drop("actual_min", "miles"), delivery)
+            totals = trips.groupBy(*_ROUTE_DAY).agg(
+                F.count("*").alias("record_count"),
+                total("actual_min").alias("revenue_min"),
+                total("miles").alias("revenue_miles"),
+                F.count_if(bad_odometer).alias("bad_odometer_records"),
+            )
+            days.merge(totals, add_up, delivery)
+
+    feed.run(feed.read(spark, source, "completed_work"), apply, f"{days.path}/progress")
+    return days.read().select(
+        *_ROUTE_DAY, "record_count", "revenue_hours", "revenue_miles", "bad_odometer_records"
+    )
