@@ -31,6 +31,11 @@ def non_negative(value: ColumnOrName) -> Column:
     return F.greatest(value, F.lit(0))
 
 
+def clamp(value: ColumnOrName, lowest: Column | float, highest: Column | float) -> Column:
+    """The value held within the two bounds; null becomes ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum, or 0 when there is nothing to add."""
     return or_zero(F.sum(value))

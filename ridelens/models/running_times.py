@@ -1,0 +1,182 @@
+"""What makes buses slow, and predictions of how late they will be."""
+
+from __future__ import annotations
+
+from datetime import date
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelens.config import MODEL_CUTOFF, STANDARD_RULES, Rules
+from ridelens.functions.clock import seconds_between
+from ridelens.functions.numeric import all_present, clamp
+from ridelens.models.rates import with_learned_rate
+from ridelens.operators.events import at_stop, with_deltas, with_dwell
+from ridelens.operators.fares import with_bicycles
+from ridelens.operators.lookups import look_up
+from ridelens.operators.runs import RUN, visits
+from ridelens.operators.work import is_plausible_runtime, revenue_trips
+from ridelens.session import cached, checkpointed
+from ridelens.sources.tables import Source, Tables
+
+_DWELL_CAUSES = ("boards", "alights", "lift_cycles", "bicycles")
+_LONGEST_DWELL_S = 600
+_LARGEST_COUNT = 100
+# Breakdowns and wrong clocks say nothing about traffic, so overruns count up to this share only.
+_LARGEST_OVERRUN = 0.3
+
+
+def runtime_prediction(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD_RULES,
+    *,
+    cutoff: date = MODEL_CUTOFF,
+) -> DataFrame:
+    """Predicted minutes of each revenue trip from ``cutoff`` on, beside scheduled and actual ones.
+
+    Earlier trips show by how much the timetable is overrun at each hour of each kind of day, and
+    then on each route and pattern. Without earlier trips the timetable is the prediction.
+    """
+    scheduled = F.col("scheduled_min")
+    is_past = F.col("service_date") < str(cutoff)
+    learned_from = is_past & (scheduled > 0)
+    trips = (
+        revenue_trips(Tables(spark, source), rules=rules)
+        .where(is_plausible_runtime(rules))
+        .withColumn("hour", F.hour("scheduled_start"))
+    )
+    rated = with_learned_rate(
+        trips,
+        observed=F.when(learned_from, _tempered(F.col("actual_min"), scheduled)),
+        exposure=F.when(learned_from, scheduled),
+        factors=[("service_day", "hour"), ("route_short_name",), ("pattern_key",)],
+        prior_exposure=400,
+    )
+    # A trip without a scheduled length is given the shortest run time that is believable.
+    planned = F.when(scheduled > 0, scheduled).otherwise(rules.min_runtime_min + 1)
+    predicted = planned * F.coalesce("rate", F.lit(1.0))
+    return rated.where(~is_past).select(
+        "completed_key", "scheduled_min", "actual_min", predicted.alias("predicted_min")
+    )
+
+
+def late_arrival_prediction(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD_RULES,
+    *,
+    cutoff: date = MODEL_CUTOFF,
+) -> DataFrame:
+    """For each run from ``cutoff`` on, the chance at its first stop of reaching its last one late.
+
+    The delay at departure plus the time that earlier runs of that route and hour lost on the way
+    gives a projected delay, which a logistic regression turns into a probability.
+    """
+    runs = checkpointed(_run_outcomes(Tables(spark, source)["stop_events"], rules))
+    scheduled, start_delta = F.col("scheduled_s"), F.col("start_delta_s")
+    is_past = F.col("operating_day") < str(cutoff)
+    taken = _tempered(scheduled + F.col("end_delta_s") - start_delta, scheduled)
+    rated = with_learned_rate(
+        runs,
+        observed=F.when(is_past, taken),
+        exposure=F.when(is_past, scheduled),
+        factors=[("is_weekend", "hour"), ("route_key",)],
+        prior_exposure=20_000,
+    )
+    projected = start_delta + scheduled * (F.coalesce("rate", F.lit(1.0)) - 1)
+    # The inverse sinh is linear near the threshold but keeps wrong clocks from swaying the fit.
+    scored = rated.withColumns(
+        {
+            "risk": F.asinh((projected - rules.late_s) / 120),
+            "ended_late": F.col("end_delta_s") > rules.late_s,
+        }
+    )
+    intercept, slope = _fit_logistic(scored.where(is_past), "risk", "ended_late")
+    probability = 1 / (1 + F.exp(-intercept - slope * F.col("risk")))
+    return scored.where(~is_past).select(
+        *RUN, "start_delta_s", "ended_late", probability.alias("late_probability")
+    )
+
+
+def dwell_time_model(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Seconds that each boarding, alighting, lift cycle and bicycle adds to a stop.
+
+    Fitted by ordinary least squares on stops that are not time points, where buses do not wait for
+    the timetable. The cluster sums the normal equations exactly, so ``seconds`` is null precisely
+    when the data do not determine it.
+    """
+    tables = Tables(spark, source)
+    untimed_points = tables["pattern_points"].where(F.col("is_time_point") == 0)
+    stops = with_dwell(tables["stop_events"].where(at_stop()))
+    stops = look_up(stops, untimed_points, "pattern_point_key", "left_semi")
+    for count in ("boards", "alights", "lift_cycles"):
+        stops = stops.where(F.col(count).between(0, _LARGEST_COUNT))
+    situations = (
+        with_bicycles(stops, tables["fare_events"], rules)
+        .where(F.col("dwell_s").between(0, _LONGEST_DWELL_S))
+        .groupBy(*_DWELL_CAUSES)
+        .agg(F.count("*").alias("events"), F.sum("dwell_s").alias("dwell_s"))
+    )
+    terms = [F.lit(1), *map(F.col, _DWELL_CAUSES)]
+    events, dwell = (F.col(name).cast("decimal(38,0)") for name in ("events", "dwell_s"))
+    sums = [F.array(*[F.sum(events * a * b) for b in terms], F.sum(dwell * a)) for a in terms]
+    equations = [[Fraction(value or 0) for value in row] for row in situations.agg(*sums).first()]
+    fit = {
+        "term": ["intercept", *_DWELL_CAUSES],
+        "seconds": pa.array(_solve(equations) or [None] * len(terms), pa.float64()),
+        "event_count": [int(equations[0][0])] * len(terms),
+    }
+    return spark.createDataFrame(pa.table(fit))
+
+
+def _tempered(actual: Column, scheduled: Column) -> Column:
+    return clamp(actual, scheduled * (1 - _LARGEST_OVERRUN), scheduled * (1 + _LARGEST_OVERRUN))
+
+
+def _run_outcomes(events: DataFrame, rules: Rules) -> DataFrame:
+    """Runs of two or more visits that are timed at both ends."""
+    first, last = F.min("scheduled_arrive"), F.max("scheduled_arrive")
+    return (
+        visits(with_deltas(events), "depart_delta_s", "arrive_delta_s", rules=rules)
+        .groupBy(*RUN)
+        .agg(
+            F.min_by("depart_delta_s", "scheduled_arrive").alias("start_delta_s"),
+            F.max_by("arrive_delta_s", "scheduled_arrive").alias("end_delta_s"),
+            F.when(last > first, seconds_between(first, last)).alias("scheduled_s"),
+            F.hour(first).alias("hour"),
+            (F.weekday("operating_day") >= 5).alias("is_weekend"),
+        )
+        .where(all_present("start_delta_s", "end_delta_s", "scheduled_s"))
+    )
+
+
+def _fit_logistic(rows: DataFrame, feature: str, outcome: str) -> tuple[float, float]:
+    """Intercept and slope, fitted on counts per narrow band of the feature."""
+    bands = rows.groupBy(
+        F.round(feature, 2).alias("band"), F.col(outcome).cast("double").alias("label")
+    ).count()
+    with cached(bands):
+        if bands.select("label").distinct().count() < 2:
+            return 0.0, 1.0
+        examples = bands.withColumn("features", array_to_vector(F.array("band")))
+        model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
+    return model.intercept, float(model.coefficients[0])
+
+
+def _solve(equations: list[list[Fraction]]) -> list[float] | None:
+    """Solve normal equations by elimination; in these a zero pivot means no unique solution."""
+    rows = list(equations)
+    for i in range(len(rows)):
+        if rows[i][i] == 0:
+            return None
+        pivot = [value / rows[i][i] for value in rows[i]]
+        rows = [[value - row[i] * p for value, p in zip(row, pivot)] for row in rows]
+        rows[i] = pivot
+    return [float(row[-1]) for row in rows]

@@ -8,19 +8,16 @@ from __future__ import annotations
 
 import heapq
 import math
-import sys
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.sizing import MAX_GROUP_ROWS, size_limit
-from ridelens.session import checkpointed
+from ridelens.session import checkpointed, ship_with_tasks
 
-# Executors receive this module's task code itself, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
