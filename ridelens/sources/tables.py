@@ -46,6 +46,13 @@ class Tables:
         columns = SCHEMAS[name].names
         return rows if rows.columns == columns else rows.select(*columns)
 
+    def available(self) -> list[str]:
+        """The names of the tables that the source has; a job needs only those it reads."""
+        if self._frames is not None:
+            return [name for name in SCHEMAS if name in self._frames]
+        found = {entry.removesuffix(".parquet") for entry in self._folder.names()}
+        return [name for name in SCHEMAS if name in found]
+
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise :class:`SourceError` naming every missing or wrongly typed column."""
         problems = [p for name in names for p in schema_problems(name, self._as_found(name).schema)]
