@@ -19,10 +19,11 @@ from ridelens.catalog import JOBS, Job
 from ridelens.config import Rules, Scope
 from ridelens.session import build_session
 from ridelens.sources.extracts import write_extracts
-from ridelens.sources.schemas import SourceError
+from ridelens.sources.schemas import SCHEMAS, SourceError
 from ridelens.sources.tables import Tables
 from ridelens.streaming.feeds import Feed
 
+_FORMATS = ("parquet", "csv", "json", "orc")
 # Settings whose fields become options of their own.
 _SETTINGS = (Scope, Feed)
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         tables = Tables(spark, source)
-        tables.check(tables.available())
+        tables.check(name for name in SCHEMAS if name in tables)
         result = job(spark, source, **_job_options(job, arguments))
     except SourceError as error:
         raise SystemExit(f"ridelens: {error}") from error
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="the folder to read")
         command.add_argument("--export", default=None, help="write the result to this new folder")
-        command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
+        command.add_argument("--format", default="parquet", choices=_FORMATS)
         for option, (kind, default) in _parameters(job).items():
             _add_option(command, option, kind, default)
     return parser

@@ -50,6 +50,11 @@ class Scope:
         if isinstance(self.routes, str) or not all(isinstance(r, str) for r in self.routes or ()):
             raise TypeError("routes must be a list of short names, such as ['10', '26s']")
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether any dates are left out."""
+        return bool(self.first_day or self.last_day)
+
 
 @dataclass(frozen=True)
 class Rules:

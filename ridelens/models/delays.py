@@ -21,7 +21,7 @@ from ridelens.operators.lookups import look_up
 from ridelens.operators.runs import RUN, visits
 from ridelens.operators.work import is_plausible_runtime, revenue_trips
 from ridelens.session import cached, checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 _DWELL_CAUSES = ("boards", "alights", "lift_cycles", "bicycles")
 _LONGEST_DWELL_S = 600
@@ -46,7 +46,7 @@ def runtime_prediction(
     is_past = F.col("service_date") < str(cutoff)
     learned_from = is_past & (scheduled > 0)
     trips = (
-        revenue_trips(Tables(spark, source), rules=rules)
+        revenue_trips(open_tables(spark, source), rules=rules)
         .where(is_plausible_runtime(rules))
         .withColumn("hour", F.hour("scheduled_start"))
     )
@@ -77,7 +77,7 @@ def late_arrival_prediction(
     The delay at departure plus the time that earlier runs of that route and hour lost on the way
     gives a projected delay, which a logistic regression turns into a probability.
     """
-    runs = checkpointed(_run_outcomes(Tables(spark, source)["stop_events"], rules))
+    runs = checkpointed(_run_outcomes(open_tables(spark, source)["stop_events"], rules))
     scheduled, start_delta = F.col("scheduled_s"), F.col("start_delta_s")
     is_past = F.col("operating_day") < str(cutoff)
     taken = _tempered(scheduled + F.col("end_delta_s") - start_delta, scheduled)
@@ -112,7 +112,7 @@ def dwell_time_model(
     the timetable. The cluster sums the normal equations exactly, so ``seconds`` is null precisely
     when the data do not determine it.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     untimed_points = tables["pattern_points"].where(F.col("is_time_point") == 0)
     stops = with_dwell(tables["stop_events"].where(at_stop()))
     stops = look_up(stops, untimed_points, "pattern_point_key", "left_semi")

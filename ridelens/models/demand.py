@@ -18,7 +18,7 @@ from ridelens.operators.fares import daily_riders, fares_per, rider_fares
 from ridelens.operators.lookups import with_date
 from ridelens.operators.work import scheduled_trips
 from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 # What makes stop events comparable, from the closest likeness to the loosest.
 _LIKENESSES = (
@@ -42,7 +42,7 @@ def ridership_forecast(
     of day, its month and its year. A day's forecast adds that up over its scheduled trips, so it
     responds to changes in the service plan; a new route gets the network's average.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     route_day = ("route_short_name", "service_date")
     is_past = F.col("service_date") < str(cutoff)
     past_fares = with_date(rider_fares(tables["fare_events"], rules), tables).where(is_past)
@@ -87,7 +87,7 @@ def impute_missing_boards(
     ``boards`` so that the error can be seen. An estimate is the median of counted visits with like
     fares, dwell time, alightings and lift use, or of a looser likeness where those are few.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     fares = fares_per(rider_fares(tables["fare_events"], rules), "stop_event_key")
     events = (
         with_dwell(tables["stop_events"].where(at_stop()))
@@ -129,7 +129,7 @@ def stop_demand_clusters(
     hours = range(24)
     shares = F.transform("by_hour", lambda boards: boards / F.col("total_boards"))
     stops = checkpointed(
-        Tables(spark, source)["stop_events"]
+        open_tables(spark, source)["stop_events"]
         .where(at_stop() & all_present("stop_code", "actual_arrive") & (F.col("boards") > 0))
         .groupBy("stop_code", F.hour("actual_arrive").alias("hour"))
         .agg(F.sum("boards").alias("boards"))

@@ -13,7 +13,7 @@ from ridelens.operators.intervals import with_covering
 from ridelens.operators.ordered import OrderedGroups, sum_of
 from ridelens.operators.runs import VEHICLE_DAY
 from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -41,7 +41,7 @@ def counter_fault_detection(
 
     ``fault_rank`` orders the days of each finding, worst first.
     """
-    days = checkpointed(_vehicle_day_tallies(Tables(spark, source), rules))
+    days = checkpointed(_vehicle_day_tallies(open_tables(spark, source), rules))
     boards, alights, fares = F.col("boards"), F.col("alights"), F.col("fares")
     scored = days.withColumns(_robust_scores(days, alight_score=alights, fare_score=fares))
     alight_score, fare_score = F.col("alight_score"), F.col("fare_score")

@@ -14,7 +14,7 @@ from ridelens.functions.numeric import non_negative
 from ridelens.operators.combine import summed
 from ridelens.operators.runs import VISIT, along_run, visits
 from ridelens.session import ship_with_tasks
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 ship_with_tasks(__name__)
 
@@ -28,13 +28,13 @@ def origin_destination_flows(
     """Estimated riders from each stop of a route to each later one, summed over all runs.
 
     Within a run, equal flows between every earlier and later visit are scaled alternately to the
-    boardings and the alightings (iterative proportional fitting). Missing and negative counts are 0.
+    boardings and alightings (iterative proportional fitting). Missing and negative counts are 0.
 
     A flow is always the product of one factor per origin and one per destination, so only those
     factors are fitted, at a cost linear in a run's length. Each task adds its flows up per pair of
     stops before anything is shuffled.
     """
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     calls = (
         visits(events, "stop_code", "boards", "alights", rules=rules)
         .withColumn("starts_run", F.row_number().over(along_run()) == 1)

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import total
+from ridelens.operators.sizing import broadcast_if_small
 from ridelens.session import checkpointed
 
+_CELL_BYTES = 64
+
 
 def with_learned_rate(
     rows: DataFrame,
@@ -33,7 +36,8 @@ def with_learned_rate(
             total(observed).alias("observed"), total(exposure).alias("exposure")
         )
     )
-    overall = cells.agg(F.try_divide(F.sum("observed"), F.sum("exposure"))).first()[0]
+    overall_rate = F.try_divide(F.sum("observed"), F.sum("exposure"))
+    overall, cell_count = cells.agg(overall_rate, F.count("*")).first()
     if not overall:
         return rows.withColumn("rate", F.lit(overall).cast("double"))
     prior = prior_exposure * overall
@@ -45,4 +49,5 @@ def with_learned_rate(
         cells = cells.withColumn("rate", F.col("rate") * correction)
     # Compared as structs, null labels match each other.
     rates = cells.select(F.struct(*labels).alias("cell"), "rate")
+    rates = broadcast_if_small(rates, cell_count * _CELL_BYTES)
     return rows.join(rates, F.struct(*labels) == F.col("cell")).drop("cell")

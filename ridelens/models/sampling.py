@@ -10,8 +10,7 @@ from ridelens.functions.adherence import adherence_tests
 from ridelens.functions.numeric import all_present
 from ridelens.operators.events import timed_arrivals
 from ridelens.operators.work import scheduled_trips
-from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def ride_check_sample(
@@ -27,8 +26,9 @@ def ride_check_sample(
     A trip's ``weight`` is the number of trips it stands for. The same seed gives the same sample
     however the input is ordered or split, and each task passes on only its own best draws.
     """
+    tables = open_tables(spark, source)
     stratum = F.struct("route_short_name", "service_day").alias("stratum")
-    trips = scheduled_trips(Tables(spark, source), rules=rules).select("work_item_key", stratum)
+    trips = scheduled_trips(tables, rules=rules).select("work_item_key", stratum)
     lottery = Window.partitionBy("stratum").orderBy(
         F.xxhash64(F.lit(seed), "work_item_key"), "work_item_key"
     )
@@ -54,35 +54,38 @@ def otp_confidence_intervals(
     """Each route text's share of on-time arrivals, with a bootstrap confidence interval.
 
     Arrivals on one day share its weather and traffic, so whole days are redrawn with replacement.
-    The resampling works on a row per route and day, and so does not grow with the events.
+    The resampling works on a list of daily totals per route, which does not grow with the events.
     """
     route = "event_route_short_name"
     on_time = adherence_tests("arrive_delta_s", rules)["on_time"]
-    same_route = Window.partitionBy(route)
-    days = checkpointed(
-        timed_arrivals(Tables(spark, source)["stop_events"])
+    share = F.sum("on_time") / F.sum("arrivals")
+    routes = (
+        timed_arrivals(open_tables(spark, source)["stop_events"])
         .where(all_present(route, "date_key"))
         .groupBy(route, "date_key")
         .agg(F.count("*").alias("arrivals"), F.count_if(on_time).alias("on_time"))
-        .withColumn("day", F.row_number().over(same_route.orderBy("date_key")) - 1)
-        .withColumn("day_count", F.count("*").over(same_route))
+        # A fixed number of partitions, because these few rows are about to be multiplied.
+        .repartition(spark.sparkContext.defaultParallelism, route)
+        .groupBy(route)
+        .agg(
+            F.count("*").alias("day_count"),
+            share.alias("on_time_share"),
+            F.sort_array(F.collect_list(F.struct("arrivals", "on_time"))).alias("days"),
+        )
     )
-    share = F.sum("on_time") / F.sum("arrivals")
-    drawn_day = F.pmod(F.xxhash64(F.lit(seed), "resample", "day"), "day_count").cast("int")
+    labels = (route, "day_count", "on_time_share")
+    drawn_day = F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), "day_count")
     tail = (1 - level) / 2
-    intervals = (
-        # Spread out first: these few rows are about to be multiplied.
-        days.repartition(spark.sparkContext.defaultParallelism, route)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .select(route, "resample", drawn_day.alias("day"))
-        .join(days, [route, "day"])
-        .groupBy(route, "resample")
+    return (
+        routes.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "day_count")))
+        .withColumn("day", F.col("days")[drawn_day])
+        .select(*labels, "resample", "day.*")
+        .groupBy(*labels, "resample")
         .agg(share.alias("share"))
-        .groupBy(route)
+        .groupBy(*labels)
         .agg(
             F.percentile("share", tail).alias("lower_share"),
             F.percentile("share", 1 - tail).alias("upper_share"),
         )
     )
-    actual = days.groupBy(route).agg(F.count("*").alias("day_count"), share.alias("on_time_share"))
-    return actual.join(intervals, route)

@@ -14,7 +14,7 @@ from ridelens.operators.events import routed_events, timed_arrivals
 from ridelens.operators.fares import daily_riders
 from ridelens.operators.work import scheduled_trips
 from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 _ROUTE_DAY = ("route_short_name", "service_date", "service_day")
 _COMPARISON = ["change_date", "service_day"]
@@ -46,7 +46,7 @@ def schedule_change_effects(
     ``on_time_effect`` the change in the on-time share. Each ``_error`` is a standard error, taken
     from how much the controls differ among themselves. Without controls the effects are null.
     """
-    versions = checkpointed(_daily_figures(Tables(spark, source), rules))
+    versions = checkpointed(_daily_figures(open_tables(spark, source), rules))
     changes = _version_starts(versions)
     compared = _before_and_after(versions, changes, window_days).join(
         changes, ["route_short_name", "change_date"], "left"

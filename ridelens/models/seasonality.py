@@ -15,7 +15,7 @@ from ridelens.operators.combine import summed
 from ridelens.operators.runs import RUN, visits
 from ridelens.operators.sizing import MAX_GROUP_ROWS, size_limit
 from ridelens.session import checkpointed, ship_with_tasks
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 ship_with_tasks(__name__)
 
@@ -36,7 +36,7 @@ def ridership_seasonal_factors(
     The fit needs only a total per combination of the four. That table is normally small enough to
     iterate on directly; if not, each step sums it on the cluster.
     """
-    cells = checkpointed(_boardings_per_cell(Tables(spark, source)["stop_events"], rules))
+    cells = checkpointed(_boardings_per_cell(open_tables(spark, source)["stop_events"], rules))
     by_member = cells.unpivot(["boardings", "run_count"], _KINDS, "kind", "member")
     members = summed(by_member, "kind", "member").toArrow().to_pandas()
     if cells.count() <= size_limit(spark, MAX_GROUP_ROWS):

@@ -11,7 +11,7 @@ from ridelens.operators.events import at_stop, timed_arrivals
 from ridelens.operators.lookups import with_date
 from ridelens.session import output_folder
 from ridelens.sources.stored import StoredTable
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 _DELAY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
@@ -19,7 +19,7 @@ _DELAY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 def approx_delay_percentiles(
     spark: SparkSession, source: Source, *, rank_error: float = 0.0005
 ) -> DataFrame:
-    """The median, 90th and 99th percentile of arrival delay per route text, monthly and for ``all``.
+    """Median, 90th and 99th percentile of arrival delay per route text, monthly and for ``all``.
 
     Each is an observed delay whose rank is off by at most ``rank_error`` of the events.
     """
@@ -28,7 +28,7 @@ def approx_delay_percentiles(
         "arrive_delta_s", list(_DELAY_QUANTILES.values()), round(1 / rank_error)
     )
     return (
-        timed_arrivals(Tables(spark, source)["stop_events"])
+        timed_arrivals(open_tables(spark, source)["stop_events"])
         .where(F.col(route).isNotNull())
         .withColumn(month, month_label("actual_arrive"))
         .groupingSets([[route, month], [route]], route, month)
@@ -51,7 +51,7 @@ def approx_observed_trip_days(
     stop and month, from which these and any other combinations are derived without the events. At
     14 bits a sketch takes at most 16 KB and is typically within 1%.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     trip_day = F.xxhash64("date_key", "route_key", "trip")
     monthly = (
         with_date(tables["stop_events"], tables)

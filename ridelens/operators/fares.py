@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from ridelens.config import ALL_SERVICE, STANDARD_RULES, Rules, Scope
 from ridelens.functions.numeric import or_zero, total_if
-from ridelens.operators.lookups import JoinType, with_date, with_direction, with_route
+from ridelens.operators.lookups import (
+    JoinType,
+    is_listed_route,
+    is_within_dates,
+    look_up,
+    with_date,
+    with_direction,
+    with_route,
+)
+from ridelens.operators.pruning import narrowed_to
 from ridelens.sources.tables import Tables
 
 # One farebox counter: a fare type on one piece of completed work on one date.
@@ -53,22 +62,34 @@ def with_bicycles(events: DataFrame, fares: DataFrame, rules: Rules = STANDARD_R
     return joined.withColumn("bicycles", or_zero("bicycles"))
 
 
-def routed_fares(
-    fares: DataFrame, tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner"
-) -> DataFrame:
-    """Fares in ``scope`` with their own date and the route of their completed work."""
-    return _labelled(_with_route_key(fares, tables, scope, how), tables, scope, how)
+def routed_fares(fares: DataFrame, tables: Tables, scope: Scope = ALL_SERVICE) -> DataFrame:
+    """``fares`` in ``scope`` with their own date and the route of their completed work."""
+    routed = _in_dates(fares, tables, scope).join(_work_routes(tables, scope), "completed_key")
+    return with_route(with_date(routed, tables, scope), tables, scope)
 
 
-def located_fares(
-    fares: DataFrame, tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner"
-) -> DataFrame:
-    """:func:`routed_fares` with the trip, stop, direction and lift cycles of their stop event."""
+def joined_fares(tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner") -> DataFrame:
+    """Fares in ``scope`` joined to their completed work and stop event, still without labels.
+
+    These are the library's largest shuffles, so each side is cut down first and no label text is
+    carried through them. A result saved in ``tables`` as ``joined_fares`` is used instead.
+    """
+    if "joined_fares" in tables:
+        return tables["joined_fares"]
+    fares = _in_dates(tables.read("fare_events", scope), tables, scope)
     events = tables["stop_events"].select(
         "stop_event_key", "pattern_key", "trip", "stop_code", "stop_name", "lift_cycles"
     )
-    located = _with_route_key(fares, tables, scope, how).join(events, "stop_event_key", how)
-    return with_direction(_labelled(located, tables, scope, how), tables, how)
+    if scope.is_dated:
+        events = narrowed_to(events, "stop_event_key", fares)
+    routed = fares.join(_work_routes(tables, scope), "completed_key", how)
+    return routed.join(events, "stop_event_key", how)
+
+
+def located_fares(tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner") -> DataFrame:
+    """Fares in ``scope`` with date, route, direction, trip, stop and their event's lift cycles."""
+    dated = with_date(joined_fares(tables, scope, how), tables, scope, how)
+    return with_direction(with_route(dated, tables, scope, how), tables, how)
 
 
 def daily_riders(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -98,16 +119,14 @@ def match_fare_totals(
     return matched.select(*groups.columns, or_zero("total_fare_counts").alias("total_fare_counts"))
 
 
-def _with_route_key(fares: DataFrame, tables: Tables, scope: Scope, how: JoinType) -> DataFrame:
-    """Join the two facts on bare keys, after dropping what is out of scope from each."""
-    work = tables["completed_work"].select("completed_key", "route_key")
-    if how == "inner" and (scope.first_day or scope.last_day):
-        fares = with_date(fares, tables, scope).select(*fares.columns)
-    if how == "inner" and scope.routes is not None:
-        work = with_route(work, tables, scope).select(*work.columns)
-    return fares.join(work, "completed_key", how)
+def _in_dates(fares: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
+    if not scope.is_dated:
+        return fares
+    return look_up(fares, tables["calendar"].where(is_within_dates(scope)), "date_key", "left_semi")
 
 
-def _labelled(fares: DataFrame, tables: Tables, scope: Scope, how: JoinType) -> DataFrame:
-    """Labels come last, so that their text is not carried through the shuffles between facts."""
-    return with_route(with_date(fares, tables, scope, how), tables, scope, how)
+def _work_routes(tables: Tables, scope: Scope) -> DataFrame:
+    work = tables["completed_work"].select("completed_key", "route_key")
+    if scope.routes is None:
+        return work
+    return look_up(work, tables["routes"].where(is_listed_route(scope)), "route_key", "left_semi")

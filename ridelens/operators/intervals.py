@@ -103,7 +103,7 @@ def _coverage_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_latest_open_span(moments: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each span is filed in the grid whose cells are just wider than it, under two cells at most."""
+    """Each span is filed in the grid whose cells are just wider than it, so in one or two."""
     first, last = clock_seconds("span.start"), clock_seconds("span.end")
     widths = F.lit(list(_CELL_WIDTHS))
     cells = F.sequence(quotient(first, F.col("width")), quotient(last, F.col("width")))

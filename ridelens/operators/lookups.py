@@ -6,6 +6,7 @@ midnight may belong to the day before.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -37,25 +38,12 @@ def is_listed_route(scope: Scope, name: str = "route_short_name") -> Column:
     return F.lit(True) if scope.routes is None else F.col(name).isin(list(scope.routes))
 
 
-def service_calendar(tables: Tables, scope: Scope = ALL_SERVICE) -> DataFrame:
-    """The dates in ``scope`` with their month, service day and season, worked out once per date."""
-    dates = tables["calendar"].where(is_within_dates(scope))
-    return dates.withColumns(
-        {
-            "month_start": labels.month_start("year", "month_number"),
-            "service_day": labels.service_day("day_of_week"),
-            "season_year": labels.season_year("year", "month_number"),
-            "season_number": labels.season_number("month_number"),
-            "season": labels.season_name("month_number"),
-        }
-    )
-
-
 def with_date(
     rows: DataFrame, tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner"
 ) -> DataFrame:
-    """Add the columns of :func:`service_calendar` by ``date_key``."""
-    return look_up(rows, service_calendar(tables, scope), "date_key", how)
+    """Add the calendar's columns by ``date_key``, with month start, service day and season."""
+    dates = tables["calendar"].where(is_within_dates(scope)).withColumns(_date_labels())
+    return look_up(rows, dates, "date_key", how)
 
 
 def with_route(
@@ -69,3 +57,15 @@ def with_direction(rows: DataFrame, tables: Tables, how: JoinType = "inner") ->
     """Add the ``direction`` of the row's ``pattern_key``."""
     patterned = look_up(rows, tables["patterns"], "pattern_key", how)
     return look_up(patterned, tables["directions"], "direction_key", how).drop("direction_key")
+
+
+@cache
+def _date_labels() -> dict[str, Column]:
+    """Applied to the calendar, so that they are worked out once per date rather than per fact."""
+    return {
+        "month_start": labels.month_start("year", "month_number"),
+        "service_day": labels.service_day("day_of_week"),
+        "season_year": labels.season_year("year", "month_number"),
+        "season_number": labels.season_number("month_number"),
+        "season": labels.season_name("month_number"),
+    }

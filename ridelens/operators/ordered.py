@@ -22,21 +22,35 @@ _SLICE = "group_slice"
 
 
 class Running(NamedTuple):
-    """A value, its aggregate, and how to combine an earlier stretch's result with a later one's."""
+    """A value and three ways to accumulate it."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    # Over a window frame.
+    along: Callable[[Column], Column]
+    # Over unsorted rows, given their position.
+    grouped: Callable[[Column, Column], Column]
+    # Of an earlier stretch's result and a later one's.
     combine: Callable[[Column, Column], Column]
 
 
 def sum_of(value: ColumnOrName) -> Running:
     """The sum of the non-null values."""
-    return Running(as_column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Running(
+        as_column(value),
+        along=F.sum,
+        grouped=lambda values, _: F.sum(values),
+        combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
+    )
 
 
 def last_of(value: ColumnOrName) -> Running:
     """The most recent non-null value."""
-    return Running(as_column(value), lambda v: F.last(v, True), lambda a, b: F.coalesce(b, a))
+    return Running(
+        as_column(value),
+        along=lambda values: F.last(values, ignorenulls=True),
+        grouped=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
+        combine=lambda earlier, later: F.coalesce(later, earlier),
+    )
 
 
 @dataclass(frozen=True)
@@ -63,27 +77,25 @@ class OrderedGroups:
         sliced = _SLICE in rows.columns
         earlier = _earlier_rows([*self.keys, _SLICE] if sliced else self.keys, self.order)
         scanned = rows.withColumns(
-            {name: m.aggregate(m.value).over(earlier) for name, m in measures.items()}
+            {name: m.along(m.value).over(earlier) for name, m in measures.items()}
         )
         if not sliced:
             return scanned
         # Only one group can continue into each slice, so this has at most a row per partition.
-        carried = F.broadcast(self._carried_into_slices(scanned, measures))
+        carried = F.broadcast(self._carried_into_slices(rows, measures))
         joined = scanned.join(carried, F.struct(*self.keys, _SLICE) == F.col("into_slice"), "left")
         return joined.withColumns(
             {name: m.combine(F.col("carried")[name], F.col(name)) for name, m in measures.items()}
         ).drop("into_slice", "carried")
 
-    def _carried_into_slices(self, scanned: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    def _carried_into_slices(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """What precedes each slice that continues a group, as the struct ``carried``."""
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        totals = [m.combine(F.col(name), m.value).alias(name) for name, m in measures.items()]
-        before = _earlier_rows(self.keys, [_SLICE])
-        carried = [m.aggregate(F.col(n)).over(before).alias(n) for n, m in measures.items()]
+        position, before = F.struct(*self.order), _earlier_rows(self.keys, [_SLICE])
+        totals = [m.grouped(m.value, position).alias(name) for name, m in measures.items()]
+        carried = [m.along(F.col(name)).over(before).alias(name) for name, m in measures.items()]
         return (
-            scanned.withColumn("ends_slice", F.lead(_SLICE).over(in_slice).isNull())
-            .where("ends_slice")
-            .select(*self.keys, _SLICE, *totals)
+            rows.groupBy(*self.keys, _SLICE)
+            .agg(*totals)
             .select(
                 F.struct(*self.keys, _SLICE).alias("into_slice"),
                 F.when(F.count("*").over(before) > 0, F.struct(*carried)).alias("carried"),

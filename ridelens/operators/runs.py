@@ -46,9 +46,11 @@ def visits(events: DataFrame, *columns: str, rules: Rules = STANDARD_RULES) -> D
     run, they are instead collapsed before the shuffle, at the cost of a second one.
     """
     calls = run_events(events.where(at_stop()), rules).select(*VISIT, "stop_event_key", *columns)
-    if not has_oversized_group(calls, RUN):
-        calls = calls.repartition(*RUN)
-    return latest_uploads(calls)
+    if has_oversized_group(calls, RUN):
+        return latest_uploads(calls)
+    uploads = Window.partitionBy(*RUN).orderBy("scheduled_arrive", "stop_event_key")
+    superseded = F.lead("scheduled_arrive").over(uploads).eqNullSafe(F.col("scheduled_arrive"))
+    return calls.withColumn("is_latest", ~superseded).where("is_latest").drop("is_latest")
 
 
 def along_run() -> WindowSpec:

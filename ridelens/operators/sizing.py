@@ -25,9 +25,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup table whose files are known to be small; otherwise let it be shuffled."""
-    small = input_bytes(lookup) <= size_limit(lookup.sparkSession, MAX_BROADCAST_BYTES)
+def estimated_rows(rows: DataFrame) -> int:
+    """Roughly how many rows are read to make ``rows``, judging by file sizes."""
+    return input_bytes(rows) // _STORED_BYTES_PER_ROW
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the input is so small that examining it would cost more than it could save."""
+    return estimated_rows(rows) <= size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+
+
+def broadcast_if_small(lookup: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Broadcast a table whose file size, or given size, is within the limit; else shuffle it."""
+    size_bytes = input_bytes(lookup) if size_bytes is None else size_bytes
+    small = size_bytes <= size_limit(lookup.sparkSession, MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if small else lookup
 
 
@@ -36,8 +47,7 @@ def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     This runs a count over the key columns, unless the whole input is small enough for one task.
     """
-    limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    if input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+    if fits_one_task(rows):
         return False
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > limit
+    largest = rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > size_limit(rows.sparkSession, MAX_GROUP_ROWS)

@@ -14,7 +14,7 @@ from ridelens.operators.events import route_calls
 from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.runs import along_run, visits
 from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def hub_travel_times(
@@ -25,7 +25,7 @@ def hub_travel_times(
     Consecutive stops are linked by the fastest time ever scheduled between them, and changing
     buses is free. Stops that cannot be reached have nulls.
     """
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     next_arrival = F.lead("scheduled_arrive").over(along_run())
     steps = checkpointed(
         visits(events, "stop_code", rules=rules)
@@ -55,7 +55,7 @@ def route_transfer_counts(spark: SparkSession, source: Source) -> DataFrame:
     the routes table, so neither it nor the sets of routes built here grow with the events.
     """
     stops_by_routes = checkpointed(
-        route_calls(Tables(spark, source))
+        route_calls(open_tables(spark, source))
         .select("stop_code", "route_short_name")
         .distinct()
         .groupBy("stop_code")
@@ -92,7 +92,7 @@ def stop_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     the two sides of a road. A place goes by its smallest code.
     """
     names = checkpointed(
-        Tables(spark, source)["stop_events"]
+        open_tables(spark, source)["stop_events"]
         .where(F.col("stop_code").isNotNull())
         .groupBy(F.col("stop_code").alias("node"), "stop_name")
         .agg(total("boards").alias("boards"))

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_seconds
+from ridelens.functions.numeric import quotient
 from ridelens.operators.events import route_calls
 from ridelens.operators.ordered import OrderedGroups, last_of
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
+
+_SECONDS_PER_DAY = 86_400
 
 
 def transfer_waits(
@@ -21,30 +24,33 @@ def transfer_waits(
 
     Arrivals are never paired with departures. Each stop's timeline is walked backward, remembering
     the next departure and the next one by a different route than that; one of the two must be the
-    connection. The timeline of a very busy stop is walked in parallel slices.
+    connection. Timelines are cut into days, each with the next day's first departures added, and a
+    day that is still too large for one task is walked in parallel slices.
     """
+    is_departure, second = F.col("is_arrival") == 0, F.col("second")
+    useful_from = F.when(is_departure, second - max(0, max_wait_s - min_wait_s)).otherwise(second)
+    days = F.sequence(quotient(useful_from, _SECONDS_PER_DAY), quotient(second, _SECONDS_PER_DAY))
     ready_at = F.when(F.col("alights") > 0, clock_seconds("actual_arrive") + min_wait_s)
     both_roles = F.array(clock_seconds("actual_depart"), ready_at)
     marks = (
-        route_calls(Tables(spark, source))
+        route_calls(open_tables(spark, source))
         .select(
             "stop_code",
             "stop_event_key",
             F.col("route_short_name").alias("route"),
             F.posexplode(both_roles).alias("is_arrival", "second"),
         )
-        .where(F.col("second").isNotNull())
-        .withColumns({"latest_first": -F.col("second"), "tie": F.bitwise_not("stop_event_key")})
+        .withColumn("day", F.explode(days))
+        .withColumns({"latest_first": -second, "tie": F.bitwise_not("stop_event_key")})
     )
-    backward = OrderedGroups(("stop_code",), order=("latest_first", "is_arrival", "tie"))
-    is_departure = F.col("is_arrival") == 0
+    backward = OrderedGroups(("stop_code", "day"), order=("latest_first", "is_arrival", "tie"))
     departure = F.when(is_departure, F.struct("route", "stop_event_key", "second"))
     if_other_route = F.when(F.col("next.route") != F.col("route"), F.col("next"))
     marks = backward.with_earlier(backward.prepare(marks), next=last_of(departure))
     marks = backward.with_earlier(marks, runner_up=last_of(F.when(is_departure, if_other_route)))
 
     connection = F.coalesce(if_other_route, "runner_up")
-    wait = connection["second"] - F.col("second") + min_wait_s
+    wait = connection["second"] - second + min_wait_s
 
     def if_in_time(value: Column) -> Column:
         return F.when(wait <= max_wait_s, value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.operators.runs import RUN, along_run, visits
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def crowding_episodes(
@@ -17,7 +17,7 @@ def crowding_episodes(
 
     A lower or unknown load ends a stretch.
     """
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     crowded = (F.col("passenger_load") >= crowded_load).eqNullSafe(True)
     return (
         visits(events, "stop_code", "passenger_load", rules=rules)

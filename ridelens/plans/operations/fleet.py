@@ -13,7 +13,7 @@ from ridelens.operators.lookups import look_up, with_date
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
 from ridelens.operators.runs import DUTY, duty_items
 from ridelens.operators.work import revenue_items, scheduled_trips, with_completions
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 
 def service_delivery(
@@ -23,7 +23,7 @@ def service_delivery(
 
     A trip is missed if it has no completed record. Several records suggest a change of bus.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     records = tables["completed_work"].groupBy("work_item_key").agg(F.count("*").alias("records"))
     missed = F.col("records").isNull()
     return (
@@ -53,7 +53,7 @@ def peak_vehicles(spark: SparkSession, source: Source, rules: Rules = STANDARD_R
     at_minute_start = F.sum("change").over(through_minute) - F.col("change")
     highest_first = F.struct(-F.col("vehicles"), "moment")
     return (
-        _vehicle_changes(Tables(spark, source), rules)
+        _vehicle_changes(open_tables(spark, source), rules)
         .withColumn("minute", clock_minutes("moment"))
         .withColumn("vehicles", F.sum("change").over(in_minute))
         .groupBy("service_date", "minute")
@@ -77,7 +77,7 @@ def block_deadhead_share(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Minutes and miles that each block drove with and without riders; unused blocks show zeros."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     coded_types = tables["work_item_types"].where(F.col("item_type_code").isNotNull())
     items = look_up(tables["work_items"], coded_types, "item_type_key")
     revenue = F.col("item_type_code") == rules.revenue_code
@@ -106,7 +106,7 @@ def block_layovers(spark: SparkSession, source: Source, rules: Rules = STANDARD_
     planned = seconds_between("previous.scheduled_end", "scheduled_start")
     taken = seconds_between("previous.actual_end", "actual_start")
     return (
-        duty_items(Tables(spark, source), rules)
+        duty_items(open_tables(spark, source), rules)
         .where(F.col("previous").isNotNull())
         .select(
             "work_item_key",
@@ -127,7 +127,7 @@ def knock_on_delay_chains(
     """
     delay = seconds_between("scheduled_start", "actual_start")
     overrun = seconds_between("scheduled_start", "previous.actual_end")
-    items = DUTY.with_earlier(duty_items(Tables(spark, source), rules), place=sum_of(F.lit(1)))
+    items = DUTY.with_earlier(duty_items(open_tables(spark, source), rules), place=sum_of(F.lit(1)))
     items = items.withColumns(
         {
             "place": or_zero("place"),
@@ -153,7 +153,7 @@ def match_events_to_work(spark: SparkSession, source: Source) -> DataFrame:
     Candidates are records scheduled under the event's route and trip whose actual span contains
     its arrival. The one that started last wins, then the one uploaded last.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     same_trip = ("route_key", "trip")
     spans = with_completions(tables["work_items"], tables["completed_work"]).select(
         *same_trip,

@@ -12,14 +12,14 @@ from ridelens.functions.numeric import all_present, non_negative, percent, total
 from ridelens.operators.events import routed_events, time_point_departures, timed_arrivals
 from ridelens.operators.lookups import with_date
 from ridelens.operators.runs import visits
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def timepoint_otp_by_hour(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Departure punctuality at published time points by hour, per departure and per rider."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     on_time = adherence_tests("depart_delta_s", rules)["on_time"]
     riders = non_negative("boards")
     hour = F.hour("scheduled_depart").alias("depart_hour")
@@ -50,7 +50,7 @@ def worst_trips(
     late = adherence_tests("arrive_delta_s", rules)["late"]
     worst = Window.partitionBy(*month).orderBy(F.desc("late_share"), F.desc("arrivals"), "trip")
     return (
-        timed_arrivals(routed_events(Tables(spark, source)))
+        timed_arrivals(routed_events(open_tables(spark, source)))
         .where(all_present(*month, "trip"))
         .groupBy(*month, "trip")
         .agg(F.count("*").alias("arrivals"), F.count_if(late).alias("late_arrivals"))
@@ -79,7 +79,7 @@ def timepoint_retiming(
     scores = [F.count_if(adherence_tests(delta - 60 * shift, rules)["on_time"]) for shift in shifts]
     best_score = F.array_max("scores")
     return (
-        time_point_departures(Tables(spark, source))
+        time_point_departures(open_tables(spark, source))
         .where(all_present("route_key", "trip"))
         .groupBy("route_key", "trip", "pattern_point_key")
         .agg(F.count("*").alias("departures"), F.array(*scores).alias("scores"))
@@ -108,7 +108,7 @@ def headway_regularity(
     """
     point = ("route_key", "pattern_point_key")
     day = (*point, "operating_day")
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     both_times = F.array(clock_seconds("scheduled_arrive"), clock_seconds("actual_arrive"))
     in_order = Window.partitionBy(*day, "is_actual").orderBy("second")
     is_actual, gap = F.col("is_actual") == 1, F.col("gap")

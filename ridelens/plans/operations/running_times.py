@@ -13,7 +13,7 @@ from ridelens.operators.events import at_stop, with_dwell
 from ridelens.operators.fares import with_bicycles
 from ridelens.operators.runs import along_run, visits
 from ridelens.operators.work import is_plausible_runtime, revenue_trips, with_signed_direction
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def runtime_by_service_day(
@@ -23,7 +23,7 @@ def runtime_by_service_day(
 
     The 85th percentile is the allowance that most trips would fit into.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = ("year", "service_day", "route_short_name", "direction", "start_hour")
     trips = (
         with_signed_direction(revenue_trips(tables, rules=rules), tables)
@@ -49,7 +49,7 @@ def segment_travel_times(
 
     A passage with a missing stop or time, or a negative duration, is dropped and not bridged.
     """
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     grain = ("from_stop", "to_stop", "hour_of_day")
     next_arrival = F.lead("actual_arrive").over(along_run())
     passages = (
@@ -80,7 +80,7 @@ def stop_dwell_times(
 
     ``activity`` is the first of ``lift``, ``bicycle``, ``riders`` and ``none`` that applies.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = ("stop_code", "activity")
     loadings = tables["fare_events"].where(F.col("fare_count") > 0)
     stops = with_dwell(tables["stop_events"]).where(

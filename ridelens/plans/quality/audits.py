@@ -18,7 +18,7 @@ from ridelens.operators.lookups import (
     with_route,
 )
 from ridelens.sources.schemas import LINKS, PRIMARY_KEYS
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 _TARGET_NUMBERS = {name: number for number, name in enumerate(PRIMARY_KEYS)}
 
@@ -30,7 +30,7 @@ def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     different such keys. Each table is read once for all its links, and rows are counted per key
     before they meet the linked table.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     linking_tables = dict.fromkeys(link.table for link in LINKS)
     uses = stacked(*[_used_keys(tables, name) for name in linking_tables])
     known = stacked(*[_known_keys(tables, name) for name in PRIMARY_KEYS])
@@ -60,7 +60,7 @@ def otp_exclusion_audit(
 
     An event is counted under the first reason that applies, so the counts add up to the table.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     directions = vehicle_directions(tables).withColumn("has_direction", F.lit(True))
     events = look_up(tables["stop_events"], tables["calendar"], "date_key", "left")
     events = look_up(events, directions, "event_direction_key", "left")
@@ -90,7 +90,7 @@ def fare_count_rule_gap(
     The fare reports add all records (``summed_fares``) and the trend report takes each counter's
     largest (``peak_fares``). ``distinct_row_fares`` shows how much is due to exact repeats.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     totals = {
         "summed_fares": F.sum(F.col("fare_count") * F.col("count")),
         "distinct_row_fares": F.sum("fare_count"),
@@ -118,7 +118,7 @@ def route_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     with the sign-in, and ``fare_route`` a fare's stop event with its completed work. Rows are
     counted per pair of keys first, so names are looked up only once per pair.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     events = tables["stop_events"]
     signed = tables["completed_work"].withColumnsRenamed(
         {"route_key": "signed_route_key", "pattern_key": "signed_pattern_key"}

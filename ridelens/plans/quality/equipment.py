@@ -12,7 +12,7 @@ from ridelens.operators.events import routed_events
 from ridelens.operators.fares import rider_fares, routed_fares
 from ridelens.operators.ordered import OrderedGroups, last_of
 from ridelens.operators.runs import RUN, VEHICLE_DAY, along_run, run_events, visits
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def daily_apc_fare_reconciliation(
@@ -22,7 +22,7 @@ def daily_apc_fare_reconciliation(
 
     ``status`` says which sides have data. A fare whose stop event is missing has a null trip.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = ("service_date", "route_short_name", "trip")
     counted = routed_events(tables).where(F.col("boards").isNotNull())
     trips = tables["stop_events"].select("stop_event_key", "trip")
@@ -46,7 +46,7 @@ def silent_farebox_runs(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, *, min_boards: int = 10
 ) -> DataFrame:
     """Runs with at least ``min_boards`` counted boardings and not one fare record of any kind."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     records = tables["fare_events"].groupBy("stop_event_key").agg(F.count("*").alias("records"))
     return (
         run_events(tables["stop_events"], rules)
@@ -71,7 +71,7 @@ def apc_run_balance(
     A sound counter ends a run with an ``imbalance`` of 0, never implies a negative running load,
     and reports a load equal to the running one. Missing counts are taken as 0.
     """
-    events = Tables(spark, source)["stop_events"]
+    events = open_tables(spark, source)["stop_events"]
     net_boards = or_zero("boards").cast("long") - or_zero("alights")
     return (
         visits(events, "boards", "alights", "passenger_load", rules=rules)
@@ -93,7 +93,7 @@ def odometer_continuity(
     spark: SparkSession, source: Source, *, tolerance_miles: float = 1.0
 ) -> DataFrame:
     """Records whose odometer does not pick up where the vehicle's previous record left off."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     vehicle_days = tables["work_items"].where(all_present(*VEHICLE_DAY))
     records = (
         tables["completed_work"]

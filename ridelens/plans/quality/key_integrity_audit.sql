@@ -12,11 +12,13 @@ WITH links (table_name, column_name, row_count, filled, orphans) AS (
     FROM stop_events
     UNION ALL
     SELECT 'stop_events', 'event_direction_key', count(*), count(event_direction_key),
-        list(event_direction_key) FILTER (event_direction_key NOT IN (SELECT direction_key FROM directions))
+        list(event_direction_key)
+            FILTER (event_direction_key NOT IN (SELECT direction_key FROM directions))
     FROM stop_events
     UNION ALL
     SELECT 'stop_events', 'pattern_point_key', count(*), count(pattern_point_key),
-        list(pattern_point_key) FILTER (pattern_point_key NOT IN (SELECT pattern_point_key FROM pattern_points))
+        list(pattern_point_key)
+            FILTER (pattern_point_key NOT IN (SELECT pattern_point_key FROM pattern_points))
     FROM stop_events
     UNION ALL
     SELECT 'fare_events', 'stop_event_key', count(*), count(stop_event_key),
@@ -52,7 +54,8 @@ WITH links (table_name, column_name, row_count, filled, orphans) AS (
     FROM work_items
     UNION ALL
     SELECT 'work_items', 'item_type_key', count(*), count(item_type_key),
-        list(item_type_key) FILTER (item_type_key NOT IN (SELECT item_type_key FROM work_item_types))
+        list(item_type_key)
+            FILTER (item_type_key NOT IN (SELECT item_type_key FROM work_item_types))
     FROM work_items
     UNION ALL
     SELECT 'completed_work', 'work_item_key', count(*), count(work_item_key),

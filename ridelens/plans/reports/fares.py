@@ -24,7 +24,7 @@ from ridelens.operators.fares import (
 )
 from ridelens.operators.lookups import look_up
 from ridelens.plans.reports.grains import STOP, TRIP, matching_keys, monthly
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 
 def trip_fare_types(
@@ -34,14 +34,14 @@ def trip_fare_types(
 
     ``total`` also counts known fare types that are in no category.
     """
-    return _fare_types(Tables(spark, source), scope, rules, TRIP)
+    return _fare_types(open_tables(spark, source), scope, rules, TRIP)
 
 
 def stop_fare_types(
     spark: SparkSession, source: Source, scope: Scope = REPORT_YEAR, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Fares by category per stop of each trip, by month and weekday."""
-    return _fare_types(Tables(spark, source), scope, rules, STOP)
+    return _fare_types(open_tables(spark, source), scope, rules, STOP)
 
 
 def trip_apc_vs_fare(
@@ -53,9 +53,9 @@ def trip_apc_vs_fare(
     route's long name, so a route renamed within a month gets a row for each pair of names. See
     ``daily_apc_fare_reconciliation`` for a comparison that neither loses nor repeats anything.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     events = directed_events(tables, scope).where(F.col("boards").isNotNull())
-    fares = located_fares(rider_fares(tables.read("fare_events", scope), rules), tables, scope)
+    fares = rider_fares(located_fares(tables, scope), rules)
     return _reconcile(events, fares, monthly(scope, "day_of_week", *TRIP))
 
 
@@ -67,13 +67,9 @@ def stop_apc_vs_fare(
     Unlike the trip report it keeps missing counts: a stop where the counter gave nothing has null
     boardings. Renamed stops repeat rows just as renamed routes do.
     """
-    tables = Tables(spark, source)
-    fares = tables.read("fare_events", scope).where(is_rider_fare(rules))
-    return _reconcile(
-        directed_events(tables, scope),
-        located_fares(fares, tables, scope),
-        monthly(scope, "day_of_week", *STOP),
-    )
+    tables = open_tables(spark, source)
+    fares = located_fares(tables, scope).where(is_rider_fare(rules))
+    return _reconcile(directed_events(tables, scope), fares, monthly(scope, "day_of_week", *STOP))
 
 
 def ridership_trends(
@@ -85,7 +81,7 @@ def ridership_trends(
     running tally and takes the largest per date, trip and fare type, where the other fare reports
     add them up; ``fare_count_rule_gap`` measures the difference.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     peaks = peak_fare_counts(rider_fares(tables.read("fare_events", scope), rules))
     year = F.col("year").cast("string")
     month = F.lpad(F.col("month_number").cast("string"), 2, "0")
@@ -112,12 +108,10 @@ def bike_wheelchair_counts(
     three records, and not at all without one. ``count_lifts_once`` takes them from the stop events
     instead. A stop whose only records are bicycle tallies without a count is not shown.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = monthly(scope, "day_of_week", *STOP)
     bicycles = F.when(is_bicycle(rules), F.col("fare_count")).otherwise(0)
-    uses = located_fares(tables.read("fare_events", scope), tables, scope).select(
-        *grain, bicycles.alias("bicycles"), "lift_cycles"
-    )
+    uses = located_fares(tables, scope).select(*grain, bicycles.alias("bicycles"), "lift_cycles")
     if count_lifts_once:
         lifts = directed_events(tables, scope).where(F.col("lift_cycles") != 0)
         uses = uses.withColumn("lift_cycles", F.lit(0)).unionByName(
@@ -132,10 +126,9 @@ def bike_wheelchair_counts(
 
 
 def _fare_types(tables: Tables, scope: Scope, rules: Rules, level: Sequence[str]) -> DataFrame:
-    fares = rider_fares(tables.read("fare_events", scope), rules)
+    fares = rider_fares(located_fares(tables, scope), rules)
     known = look_up(fares, tables["fare_types"], "fare_type_key", "left_semi")
-    grain = monthly(scope, "day_of_week", *level)
-    return located_fares(known, tables, scope).groupBy(grain).agg(*fare_category_totals(rules))
+    return known.groupBy(monthly(scope, "day_of_week", *level)).agg(*fare_category_totals(rules))
 
 
 def _reconcile(events: DataFrame, fares: DataFrame, grain: Sequence[str]) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.config import REPORT_YEAR, Scope
-from ridelens.functions.numeric import all_present, quotient, whole_mean
+from ridelens.functions.numeric import all_present, whole_mean
 from ridelens.operators.events import PASSENGER_COUNTS, directed_events
 from ridelens.plans.reports.grains import ROUTE, STOP, TRIP, monthly
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 
 def route_apc(
@@ -25,14 +25,14 @@ def route_apc(
 
     The maxima are those of single events, not of totals per stop.
     """
-    return _load_summary(Tables(spark, source), scope, ROUTE, exact_mean)
+    return _load_summary(open_tables(spark, source), scope, ROUTE, exact_mean)
 
 
 def trip_apc(
     spark: SparkSession, source: Source, scope: Scope = REPORT_YEAR, *, exact_mean: bool = False
 ) -> DataFrame:
     """Boardings, alightings and load per trip, by month and weekday."""
-    return _load_summary(Tables(spark, source), scope, TRIP, exact_mean)
+    return _load_summary(open_tables(spark, source), scope, TRIP, exact_mean)
 
 
 def stop_apc(
@@ -52,7 +52,7 @@ def stop_apc(
         )
     ]
     return (
-        directed_events(Tables(spark, source), scope)
+        directed_events(open_tables(spark, source), scope)
         .where(all_present("boards", "alights"))
         .groupBy(monthly(scope, "day_of_week", *STOP))
         .agg(*measures, F.count("*").alias("observation_count"))
@@ -62,28 +62,19 @@ def stop_apc(
 def _load_summary(
     tables: Tables, scope: Scope, level: Sequence[str], exact_mean: bool
 ) -> DataFrame:
-    """Events are first counted per load, so the exact median sees a histogram, not the events."""
-    grain = monthly(scope, "day_of_week", *level)
-    per_load = (
+    """The exact median keeps a count per distinct load, so it stays small for any group."""
+    return (
         directed_events(tables, scope)
         .where(all_present(*PASSENGER_COUNTS))
-        .groupBy(*grain, "passenger_load")
+        .groupBy(monthly(scope, "day_of_week", *level))
         .agg(
             F.sum("boards").alias("total_boards"),
             F.max("boards").alias("max_boards"),
             F.sum("alights").alias("total_alights"),
             F.max("alights").alias("max_alights"),
-            F.count("*").alias("events"),
+            whole_mean("passenger_load", exact_mean).alias("avg_load"),
+            F.median("passenger_load").alias("median_load"),
+            F.max("passenger_load").alias("max_load"),
+            F.count("*").alias("observation_count"),
         )
     )
-    carried, events = F.sum(F.col("passenger_load") * F.col("events")), F.sum("events")
-    return per_load.groupBy(grain).agg(
-        F.sum("total_boards").alias("total_boards"),
-        F.max("max_boards").alias("max_boards"),
-        F.sum("total_alights").alias("total_alights"),
-        F.max("max_alights").alias("max_alights"),
-        (carried / events if exact_mean else quotient(carried, events)).alias("avg_load"),
-        F.percentile("passenger_load", 0.5, F.col("events")).alias("median_load"),
-        F.max("passenger_load").alias("max_load"),
-        events.alias("observation_count"),
-    )

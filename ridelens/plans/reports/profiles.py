@@ -21,7 +21,7 @@ from ridelens.operators.events import (
 )
 from ridelens.operators.fares import fares_per, located_fares, match_fare_totals, rider_fares
 from ridelens.plans.reports.grains import SEASON, TRIP, matching_keys, monthly
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 _STATUS_ORDER = ("on_time", "early", "late")
 _SEASONAL_GRAIN = (*SEASON, "service_day", *TRIP)
@@ -31,7 +31,7 @@ def monthly_route_profile(
     spark: SparkSession, source: Source, scope: Scope = REPORT_YEAR, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Fares, median load and arrival punctuality per trip, by month and service day."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = monthly(scope, "service_day", *TRIP)
     observed = (
         timed_arrivals(directed_events(tables, scope))
@@ -42,7 +42,7 @@ def monthly_route_profile(
             *adherence_counts("arrive_delta_s", "arrivals", rules),
         )
     )
-    fares = _trip_fares(tables, scope, rules)
+    fares = rider_fares(located_fares(tables, scope), rules)
     return match_fare_totals(observed, fares, grain, matching_keys(grain)).select(
         *grain, "total_fare_counts", "median_load", *adherence_shares("arrivals", _STATUS_ORDER)
     )
@@ -61,10 +61,11 @@ def seasonal_route_profile(
     route names, its fares and fare days count once per name and the largest day count divides
     them. ``daily_boardings`` gives route figures without that double counting.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     pairing = matching_keys(_SEASONAL_GRAIN)
+    paid = rider_fares(located_fares(tables, scope), rules)
     fares = (
-        fares_per(_trip_fares(tables, scope, rules), *_SEASONAL_GRAIN, "service_date")
+        fares_per(paid, *_SEASONAL_GRAIN, "service_date")
         .groupBy(*_SEASONAL_GRAIN)
         .agg(F.sum("fare_count").alias("fares"), F.count("*").alias("fare_days"))
         .select(*pairing, "fares", "fare_days")
@@ -95,10 +96,6 @@ def seasonal_route_profile(
     )
 
 
-def _trip_fares(tables: Tables, scope: Scope, rules: Rules) -> DataFrame:
-    return located_fares(rider_fares(tables.read("fare_events", scope), rules), tables, scope)
-
-
 def _seasonal_observations(tables: Tables, scope: Scope, rules: Rules) -> DataFrame:
     """Any stop visit shows that a trip ran; load and punctuality need a load and arrival times.
 

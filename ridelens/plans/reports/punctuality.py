@@ -18,7 +18,7 @@ from ridelens.functions.numeric import whole_mean
 from ridelens.operators.events import adherence_events
 from ridelens.operators.lookups import look_up
 from ridelens.plans.reports.grains import monthly
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 _VEHICLE_TRIP = ("route_short_name", "direction", "trip")
 
@@ -27,7 +27,7 @@ def trip_otp(
     spark: SparkSession, source: Source, scope: Scope = REPORT_YEAR, *, exact_mean: bool = False
 ) -> DataFrame:
     """Mean and worst deviation from schedule per trip in signed seconds, by month and weekday."""
-    events = adherence_events(Tables(spark, source), scope)
+    events = adherence_events(open_tables(spark, source), scope)
     return _deviations(events, monthly(scope, "day_of_week", *_VEHICLE_TRIP), exact_mean)
 
 
@@ -39,7 +39,7 @@ def stop_otp(
     Scheduled times of day are part of the row's labels, so a loop's two calls at one stop stay
     apart. Events without a known pattern point are left out.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     times = {
         "scheduled_arrive_time": time_of_day("scheduled_arrive"),
         "scheduled_depart_time": time_of_day("scheduled_depart"),
@@ -56,7 +56,7 @@ def service_day_otp(
     """Early, on-time and late counts and shares per trip for weekdays, Saturdays and Sundays."""
     grain = monthly(scope, "service_day", *_VEHICLE_TRIP)
     return (
-        adherence_events(Tables(spark, source), scope)
+        adherence_events(open_tables(spark, source), scope)
         .groupBy(grain)
         .agg(
             *adherence_counts("arrive_delta_s", "arrivals", rules),

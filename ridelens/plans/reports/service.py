@@ -20,7 +20,7 @@ from ridelens.operators.work import (
     with_signed_direction,
 )
 from ridelens.plans.reports.grains import ROUTE, TRIP, monthly
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 PREVIEW_ROWS = 20
 
@@ -38,7 +38,7 @@ def trip_runtime(
     The mean delta is truncated on its own, so it can differ by one from the mean run time less
     the scheduled run time. Direction is the one signed in to on the vehicle.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     timetable = {
         "scheduled_start_time": time_of_day("scheduled_start"),
         "scheduled_end_time": time_of_day("scheduled_end"),
@@ -74,7 +74,7 @@ def revenue_hours(
 
     Zero and negative durations count as given. ``limit`` gives a repeatable preview.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     trips = revenue_trips(tables, scope, rules).where(all_present("actual_start", "actual_end"))
     hours = (
         with_signed_direction(trips, tables)
@@ -103,7 +103,7 @@ def revenue_miles(
 
     Only records whose odometer advanced are counted. ``limit`` gives a repeatable preview.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     trips = revenue_trips(tables, scope, rules).where(F.col("miles").isNotNull())
     miles = (
         with_scheduled_direction(trips, tables)

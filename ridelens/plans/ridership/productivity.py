@@ -19,7 +19,7 @@ from ridelens.operators.work import (
     scheduled_trips,
     with_completions,
 )
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 _ROUTE_MONTH = ("year", "month_number", "route_short_name")
 _MINUTES_PER_DAY = 1440
@@ -29,7 +29,7 @@ def route_productivity(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Riders per revenue hour and per revenue mile, by route and month."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     supplied = revenue_trips(tables, rules=rules).select(*_ROUTE_MONTH, "actual_min", "miles")
     carried = daily_riders(tables, rules).select(*_ROUTE_MONTH, "fare_count")
     riders, hours, miles = F.col("riders"), F.col("revenue_hours"), F.col("revenue_miles")
@@ -54,7 +54,7 @@ def passenger_miles(
     A trip's load comes from the stop events of its route and name that were scheduled within it.
     Trips without a load are covered by scaling the counted trips up to all revenue miles.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     distances = (
         tables["completed_work"]
         .groupBy("work_item_key")
@@ -86,7 +86,7 @@ def hourly_service_supply(
 
     Records that last under a minute or over a day are taken to be faulty and left out.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     items = with_route(revenue_items(tables, rules=rules), tables)
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     minutes_in_hour = F.least(end, (hour + 1) * 60) - F.greatest(start, hour * 60)

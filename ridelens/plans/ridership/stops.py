@@ -12,7 +12,7 @@ from ridelens.operators.events import at_stop, directed_events
 from ridelens.operators.fares import fares_per, rider_fares, with_bicycles
 from ridelens.operators.lookups import with_date, with_route
 from ridelens.session import checkpointed
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 _SUMMARY_LEVELS = ["route_stop", "route", "stop", "year"]
 
@@ -24,7 +24,7 @@ def accessibility_summary(
 
     Unlike ``bike_wheelchair_counts`` it counts every lift cycle exactly once.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     uses = with_bicycles(tables["stop_events"], tables["fare_events"], rules).where(
         (F.col("bicycles") != 0) | (F.col("lift_cycles") != 0)
     )
@@ -47,7 +47,7 @@ def stop_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Passenger load at each stop of a route, marking the stop or stops with the highest mean."""
     line = ("year", "service_day", "route_short_name", "direction")
     grain = (*line, "stop_code")
-    events = directed_events(Tables(spark, source)).where(
+    events = directed_events(open_tables(spark, source)).where(
         at_stop() & all_present("stop_code", "passenger_load")
     )
     highest = F.max("mean_load").over(Window.partitionBy(*line))
@@ -69,7 +69,7 @@ def stop_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
     Tied stops share a rank and a cumulative share. Only a row per stop and year is ever sorted.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     movements = non_negative("boards").cast("long") + non_negative("alights")
     same_year = Window.partitionBy("year")
     busiest_first = same_year.orderBy(F.desc("activity"))
@@ -93,7 +93,7 @@ def frequent_stop_fare_pairs(
 
     There are only as many combinations as stops times fare types, so they are counted exactly.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     stops = tables["stop_events"].where(F.col("stop_code").isNotNull())
     fares = (
         rider_fares(tables["fare_events"], rules)

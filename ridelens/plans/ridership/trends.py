@@ -22,7 +22,7 @@ from ridelens.operators.fares import (
     rider_fares,
     routed_fares,
 )
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def daily_boardings(
@@ -32,7 +32,7 @@ def daily_boardings(
 
     Routes go by their short name alone, so a renamed route is not counted twice.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = ("season_year", "season", "service_day", "route_short_name")
     day = (*grain, "service_date")
     seen = routed_events(tables).where(at_stop()).select(*day, F.lit(True).alias("seen"))
@@ -63,7 +63,7 @@ def ridership_year_over_year(
 
     Riders are counted as in ``ridership_trends``. Months without fares have no row.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     grain = ("year", "month_number", "route_short_name")
     peaks = routed_fares(peak_fare_counts(rider_fares(tables["fare_events"], rules)), tables)
     month_index = F.col("year").cast("long") * 12 + F.col("month_number")
@@ -86,7 +86,7 @@ def rolling_ridership(spark: SparkSession, source: Source) -> DataFrame:
     before_next = F.coalesce(F.date_sub(F.lead("service_date").over(days), 1), "service_date")
     observed = F.col("days_since_observed") == 0
     series = (
-        routed_events(Tables(spark, source))
+        routed_events(open_tables(spark, source))
         .where(all_present("boards", "service_date", "route_short_name"))
         .groupBy("route_short_name", "service_date")
         .agg(F.sum("boards").alias("boards"))
@@ -125,7 +125,7 @@ def ridership_cube(spark: SparkSession, source: Source) -> DataFrame:
     labels = ["year", "service_day", "route_short_name", "direction"]
     details = ("passenger_load", "service_date")
     cells = (
-        directed_events(Tables(spark, source))
+        directed_events(open_tables(spark, source))
         .where(all_present(*PASSENGER_COUNTS))
         .groupingSets([[*labels, detail] for detail in details], *labels, *details)
         .agg(
@@ -155,7 +155,7 @@ def fare_mix_by_season(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Each fare category's share of a route's riders per season, beside its network-wide share."""
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     season = ("season_year", "season")
     counters = fares_per(rider_fares(tables["fare_events"], rules), *FARE_COUNTER)
     fares = routed_fares(counters, tables).withColumn(

@@ -8,12 +8,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -69,6 +71,11 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return f"{shared_folder(spark)}/ridelens-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder for intermediate tables, removed again on leaving."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Save ``rows`` to the shared folder and cut their lineage; survives the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,13 @@ class Folder:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._path_type(self._path, name)):
             raise FileExistsError(f"{self._path}/{name} was written by another job")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a name of its own, and remove just that subfolder afterwards."""
+        made = self._path_type(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield str(made)
+        finally:
+            self._files.delete(made, True)

@@ -91,11 +91,12 @@ class StoredTable:
             for folder in folders
         ]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, for a retention job to clear between runs."""
+    def unused_paths(self) -> list[str]:
+        """What superseded or abandoned writes left, for a retention job to clear between runs."""
         used = {f.split("/")[1] for folders in self._state["partitions"].values() for f in folders}
         written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        old_manifests = [f"{self.path}/manifests/{name}" for name in self._manifests.names()[:-1]]
+        return [f"{self.path}/data/{name}" for name in written if name not in used] + old_manifests
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import os
 import uuid
@@ -14,11 +15,9 @@ from ridelens.sources.files import Folder
 from ridelens.sources.schemas import DATED_TABLES, SCHEMAS, SourceError, schema_problems
 from ridelens.sources.stored import StoredTable
 
-Source = str | os.PathLike | Mapping[str, DataFrame]
-
 
 class Tables:
-    """The operational tables with their declared columns; each is opened only when asked for.
+    """The operational tables with their declared columns; each is opened once, when asked for.
 
     ``source`` is one of:
 
@@ -27,8 +26,11 @@ class Tables:
     * a mapping from table names to DataFrames, for catalog tables, JDBC or any other format.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str | os.PathLike | Mapping[str, DataFrame]
+    ) -> None:
         self.spark = spark
+        self._opened: dict[str, DataFrame] = {}
         self._frames = source if isinstance(source, Mapping) else None
         if self._frames is None:
             self._path = os.fspath(source).rstrip("/")
@@ -37,21 +39,30 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
+    def __contains__(self, name: str) -> bool:
+        if name in self._opened or self._frames is not None:
+            return name in self._opened or name in self._frames
+        return name in SCHEMAS and (self._is_plain_parquet(name) or self._folder.contains(name))
+
     def read(self, name: str, scope: Scope = ALL_SERVICE) -> DataFrame:
         """Table ``name``. Rows outside the dates of ``scope`` may be skipped but need not be."""
-        if self._is_plain_parquet(name):
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._path}/{name}.parquet")
-        else:
-            rows = self._as_found(name, scope)
-        columns = SCHEMAS[name].names
-        return rows if rows.columns == columns else rows.select(*columns)
-
-    def available(self) -> list[str]:
-        """The names of the tables that the source has; a job needs only those it reads."""
-        if self._frames is not None:
-            return [name for name in SCHEMAS if name in self._frames]
-        found = {entry.removesuffix(".parquet") for entry in self._folder.names()}
-        return [name for name in SCHEMAS if name in found]
+        if name not in self._opened:
+            schema = SCHEMAS[name]
+            if self._is_plain_parquet(name):
+                rows = self.spark.read.schema(schema).parquet(f"{self._path}/{name}.parquet")
+            elif self._frames is None and name in DATED_TABLES and scope.is_dated:
+                dates = self._stored(name).read_between(scope.first_day, scope.last_day)
+                return dates.select(*schema.names)
+            else:
+                rows = self._as_found(name).select(*schema.names)
+            self._opened[name] = rows
+        return self._opened[name]
+
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """These tables with ``frames`` added or put in the place of those of the same name."""
+        tables = copy.copy(self)
+        tables._opened = self._opened | frames
+        return tables
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise :class:`SourceError` naming every missing or wrongly typed column."""
@@ -73,16 +84,25 @@ class Tables:
     def _is_plain_parquet(self, name: str) -> bool:
         return self._frames is None and self._folder.contains(f"{name}.parquet")
 
-    def _as_found(self, name: str, scope: Scope = ALL_SERVICE) -> DataFrame:
-        if self._frames is not None:
-            if name not in self._frames:
-                raise SourceError(f"table {name} was not given")
-            return self._frames[name]
+    def _as_found(self, name: str) -> DataFrame:
         if self._is_plain_parquet(name):
             return self.spark.read.parquet(f"{self._path}/{name}.parquet")
+        if self._frames is None:
+            return self._stored(name).read()
+        if name not in self._frames:
+            raise SourceError(f"table {name} was not given")
+        return self._frames[name]
+
+    def _stored(self, name: str) -> StoredTable:
         stored = StoredTable(self.spark, f"{self._path}/{name}")
         if not stored.exists:
             raise SourceError(f"table {name} is not in {self._path}")
-        if name in DATED_TABLES and (scope.first_day or scope.last_day):
-            return stored.read_between(scope.first_day, scope.last_day)
-        return stored.read()
+        return stored
+
+
+Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of ``source``. Jobs given the same :class:`Tables` list its files only once."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.numeric import total
 from ridelens.operators.combine import summed
+from ridelens.operators.pruning import narrowed_to
 from ridelens.operators.work import scheduled_trips, with_completions
 from ridelens.session import cached, output_folder
 from ridelens.sources.stored import Delivery, Layout, StoredTable
@@ -43,6 +44,7 @@ def stream_revenue_service(
 
     def apply(completed: DataFrame, delivery: Delivery) -> None:
         schedule = scheduled_trips(Tables(completed.sparkSession, source), rules=rules)
+        schedule = narrowed_to(schedule, "work_item_key", completed)
         trips = with_completions(schedule, completed).select(
             "completed_key", "work_item_key", *_ROUTE_DAY, *_EVIDENCE, "actual_min", "miles"
         )

@@ -9,6 +9,7 @@ from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.numeric import total
 from ridelens.operators.combine import stacked
 from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares, routed_fares
+from ridelens.operators.pruning import narrowed_to
 from ridelens.session import output_folder
 from ridelens.sources.stored import Delivery, Layout, StoredTable
 from ridelens.sources.tables import Tables
@@ -38,7 +39,9 @@ def stream_ridership_trends(
 
     def apply(fares: DataFrame, delivery: Delivery) -> None:
         tables = Tables(fares.sparkSession, source)
-        readings = routed_fares(peak_fare_counts(rider_fares(fares, rules)), tables)
+        work = narrowed_to(tables["completed_work"], "completed_key", fares)
+        counters = peak_fare_counts(rider_fares(fares, rules))
+        readings = routed_fares(counters, tables.replacing(completed_work=work))
         changes = readings.select(*grain, *FARE_COUNTER, "fare_count")
         months = peaks.merge(changes, keep_highest, delivery)
         totals = (

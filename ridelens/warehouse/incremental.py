@@ -20,7 +20,7 @@ from ridelens.session import output_folder
 from ridelens.sources.files import Folder
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 # A folder with one Parquet file or folder per delivery, taken in name order, or named DataFrames.
 Deliveries = str | os.PathLike | Mapping[str, DataFrame]
@@ -55,14 +55,15 @@ def maintain_monthly_loads(
     ``source`` supplies the calendar and the routes. A histogram of loads is stored beside the
     summary, which keeps medians exact without ever reading an earlier delivery again.
     """
-    tables, output = Tables(spark, source), output_folder(spark, output)
+    tables, output = open_tables(spark, source), output_folder(spark, output)
     by_month = Layout("month_start", "month")
     histograms = StoredTable(spark, f"{output}/monthly_load_histograms", by_month)
     summary = StoredTable(spark, f"{output}/monthly_loads", by_month)
     grain = (*_ROUTE_MONTH, "month_start")
     totals = [F.sum(count).alias(f"total_{count}") for count in ("boards", "alights")]
     for delivery, events in _pending(spark, deliveries, summary):
-        counted = with_route(with_date(events.where(all_present(*PASSENGER_COUNTS)), tables), tables)
+        routed = with_route(with_date(events, tables), tables)
+        counted = routed.where(all_present(*PASSENGER_COUNTS))
         months = histograms.merge(
             histogram(counted, grain, "passenger_load", *totals),
             lambda rows: summed(rows, *grain, "passenger_load"),
@@ -97,10 +98,7 @@ def _pending(
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     stands_alone = F.when(F.col("actual_arrive").isNull(), F.col("stop_event_key"))
-    winner = F.max(F.struct("stop_event_key", *PASSENGER_COUNTS))
-    return (
-        versions.groupBy(*_OBSERVATION, stands_alone)
-        .agg(winner.alias("winner"), F.min("first_key").alias("first_key"))
-        .select(*_OBSERVATION, "winner.*", "first_key")
-        .select(*versions.columns)
-    )
+    counts = [F.max_by(count, "stop_event_key").alias(count) for count in PASSENGER_COUNTS]
+    keys = [F.max("stop_event_key").alias("stop_event_key"), F.min("first_key").alias("first_key")]
+    latest = versions.groupBy(*_OBSERVATION, stands_alone).agg(*keys, *counts)
+    return latest.select(*versions.columns)

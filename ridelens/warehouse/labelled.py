@@ -15,7 +15,7 @@ from ridelens.operators.lookups import with_date, with_direction, with_route
 from ridelens.operators.work import is_plausible_runtime, revenue_items, with_completions
 from ridelens.session import output_folder
 from ridelens.sources.stored import Layout, Period, StoredTable
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, open_tables
 
 
 def enrich_stop_events(
@@ -30,7 +30,7 @@ def enrich_stop_events(
 
     No event is dropped; a key that matches nothing gives null labels.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     status = F.when(at_stop(), adherence_status("arrive_delta_s", rules))
     events = (
         with_deltas(tables["stop_events"])
@@ -66,8 +66,8 @@ def enrich_fare_events(
 
     No record is dropped; a key that matches nothing gives null labels.
     """
-    tables = Tables(spark, source)
-    fares = located_fares(tables["fare_events"], tables, how="left").select(
+    tables = open_tables(spark, source)
+    fares = located_fares(tables, how="left").select(
         "stop_event_key",
         "completed_key",
         "fare_type_key",
@@ -91,7 +91,7 @@ def revenue_trip_validation(
     Records that fail any check are also written to ``revenue_trips_quarantine``, with the names of
     those checks in ``failed_checks``.
     """
-    tables, output = Tables(spark, source), output_folder(spark, output)
+    tables, output = open_tables(spark, source), output_folder(spark, output)
     checks = {
         "hours_ok": F.col("actual_min").isNotNull(),
         "miles_ok": F.col("miles").isNotNull(),
@@ -115,7 +115,7 @@ def stop_name_history(spark: SparkSession, source: Source, output: str | None =
     A stop's name on a date is the one most events used, the smallest on a tie. A stretch lasts
     until ``valid_to``, the first date with another name; dates without events do not end it.
     """
-    tables = Tables(spark, source)
+    tables = open_tables(spark, source)
     dates = Window.partitionBy("stop_code").orderBy("service_date")
     stretches = Window.partitionBy("stop_code").orderBy("valid_from")
     most_used_first = Window.partitionBy("stop_code", "service_date").orderBy(

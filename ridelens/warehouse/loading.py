@@ -11,7 +11,7 @@ from ridelens.session import cached, concurrently, output_folder
 from ridelens.sources.extracts import RAW_TEXT, read_extracts, rejection_reason
 from ridelens.sources.schemas import DATED_TABLES, PRIMARY_KEYS, SCHEMAS, SourceError
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 
 def load_operational_tables(
@@ -23,7 +23,7 @@ def load_operational_tables(
     Dated tables are partitioned by service ``period``; given ``output`` as their source, reports
     then open only the dates they need. Tables already loaded from the same files are skipped.
     """
-    tables, output = Tables(spark, source), output_folder(spark, output)
+    tables, output = open_tables(spark, source), output_folder(spark, output)
     tables.check()
     _check_keys(tables)
 
@@ -68,10 +68,10 @@ def _check_keys(tables: Tables) -> None:
         ]
     )
     faulty = keys.groupBy("table", "key").count().where("key IS NULL OR count > 1")
-    examples = faulty.groupBy("table").agg(F.min("key")).collect()
+    names = list(PRIMARY_KEYS)
     problems = [
-        f"{list(PRIMARY_KEYS)[table]} " + ("has a null key" if key is None else f"repeats key {key}")
-        for table, key in sorted(examples)
+        f"{names[table]} has a null key" if key is None else f"{names[table]} repeats key {key}"
+        for table, key in sorted(faulty.groupBy("table").agg(F.min("key")).collect())
     ]
     if problems:
         raise SourceError("; ".join(problems))

@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.config import STANDARD_RULES, Rules
+from ridelens.config import STANDARD_RULES, Rules, Scope
 from ridelens.operators.combine import stacked
+from ridelens.operators.fares import joined_fares
 from ridelens.plans.reports import fares, passengers, profiles, punctuality, service
-from ridelens.session import concurrently, output_folder
+from ridelens.session import concurrently, output_folder, scratch_folder
 from ridelens.sources.stored import Delivery, StoredTable
-from ridelens.sources.tables import Source, Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 
 
 class Report(NamedTuple):
@@ -25,6 +26,17 @@ class Report(NamedTuple):
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
 
+    @property
+    def joins_fares(self) -> bool:
+        """Whether it joins fares to stop events."""
+        return {"fare_events", "stop_events"} <= set(self.reads)
+
+    def settings(self, rules: Rules, **scope_changes: object) -> dict:
+        """The arguments to build it with: its default scope, changed, and rules if it uses any."""
+        parameters = inspect.signature(self.build).parameters
+        scope = dataclasses.replace(parameters["scope"].default, **scope_changes)
+        return {"scope": scope, "rules": rules} if "rules" in parameters else {"scope": scope}
+
 
 _LABELS = ("calendar", "routes", "patterns", "directions")
 _COUNTS = ("stop_events", *_LABELS)
@@ -76,26 +88,41 @@ def publish_all_reports(
     """
     if not reports or set(reports) - set(STANDARD_REPORTS):
         raise ValueError(f"reports must be chosen from {', '.join(sorted(STANDARD_REPORTS))}")
-    tables, output = Tables(spark, source), output_folder(spark, output)
+    tables, output = open_tables(spark, source), output_folder(spark, output)
     tables.check(sorted({name for report in reports for name in STANDARD_REPORTS[report].reads}))
     asked = {"first_day": first_day, "last_day": last_day, "routes": routes and tuple(routes)}
-    overrides = {name: value for name, value in asked.items() if value is not None}
-
-    def publish(name: str) -> DataFrame:
-        build, reads = STANDARD_REPORTS[name]
-        parameters = inspect.signature(build).parameters
-        settings = {"scope": dataclasses.replace(parameters["scope"].default, **overrides)}
-        if "rules" in parameters:
-            settings["rules"] = rules
-        edition = Delivery(f"{tables.fingerprint(reads)} {settings}")
-        stored = StoredTable(spark, f"{output}/{name}")
-        if not stored.holds(edition):
-            stored.overwrite(build(spark, source, **settings), edition)
-        rows = stored.read()
-        return rows.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-        )
-
-    return stacked(*concurrently(spark, publish, dict.fromkeys(reports)))
+    overrides = {field: value for field, value in asked.items() if value is not None}
+    chosen = {name: report for name, report in STANDARD_REPORTS.items() if name in reports}
+    settings = {name: report.settings(rules, **overrides) for name, report in chosen.items()}
+    editions = {
+        name: Delivery(f"{tables.fingerprint(report.reads)} {settings[name]}")
+        for name, report in chosen.items()
+    }
+    stored = {name: StoredTable(spark, f"{output}/{name}") for name in chosen}
+    unfinished = [name for name in chosen if not stored[name].holds(editions[name])]
+    fare_scopes = [settings[name]["scope"] for name in unfinished if chosen[name].joins_fares]
+
+    def publish(name: str) -> None:
+        stored[name].overwrite(chosen[name].build(spark, tables, **settings[name]), editions[name])
+
+    with scratch_folder(spark) as scratch:
+        if len(fare_scopes) > 1:
+            tables = _sharing_fare_join(tables, fare_scopes, scratch)
+        concurrently(spark, publish, unfinished)
+    return stacked(*[_size(name, table.read()) for name, table in stored.items()])
+
+
+def _sharing_fare_join(tables: Tables, scopes: Sequence[Scope], folder: str) -> Tables:
+    """Join fares to work and events once, over all the dates that the reports need."""
+    first_day, last_day = min(s.first_day for s in scopes), max(s.last_day for s in scopes)
+    widest = dataclasses.replace(scopes[0], first_day=first_day, last_day=last_day)
+    shared = StoredTable(tables.spark, folder).overwrite(joined_fares(tables, widest))
+    return tables.replacing(joined_fares=shared.read())
+
+
+def _size(name: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(
+        F.lit(name).alias("report"),
+        F.count("*").alias("row_count"),
+        F.lit(len(rows.columns)).alias("column_count"),
+    )

@@ -144,7 +144,7 @@ def tangled_network(folder: Path, seed: int) -> Network:
     """Deliberately corrupted data: few distinct values, so that ties, copies and overlaps abound.
 
     It has nulls in every column that may be null, keys that match nothing, values on each
-    threshold, fractions of a second, midnight and year crossings, and the hour a clock change skips.
+    threshold, fractions of a second, midnight and year crossings, and a skipped clock hour.
     """
     chance = random.Random(seed)
     pick = chance.choice
@@ -152,7 +152,8 @@ def tangled_network(folder: Path, seed: int) -> Network:
     days = ["2025-11-30", "2025-12-31", "2026-03-08", "2026-03-09", "2026-11-01", "2026-12-31"]
     clocks = ["01:50", "02:20", "02:20:00.25", "02:59:59.5", "03:00", "03:30", "04:00:01", "23:45"]
     delays = [-3600, -61, -60.5, -60, 0, 0.75, 59, 60, 300, 300.5, 301, 301, 420, 900, 1800, 86400]
-    names = ["Elm St", "ELM  st ", "Élm St", "Oak, \"Old\"\nclosed", "oak, \"old\"", "", " ", "Pier"]
+    names = ["Elm St", "ELM  st ", "Élm St", 'Oak, "Old"\nclosed', 'oak, "old"', "", " ", "Pier"]
+    durations = [-30, 0, 0.5, 5, 6, 15, 16, 45, 1440, 200_000]
     odometers = [0.0, 100.0, 101.0, 102.125, 110.0, 110.0, float("nan"), float("inf")]
 
     def trip_labels() -> dict:
@@ -182,7 +183,7 @@ def tangled_network(folder: Path, seed: int) -> Network:
         network.record(
             pick([item["work_item_key"]] * 20 + [9999]),
             actual_start=start,
-            actual_end=start + timedelta(minutes=pick([-30, 0, 0.5, 5, 6, 15, 16, 45, 1440, 200_000])),
+            actual_end=start + timedelta(minutes=pick(durations)),
             odometer_start=pick(odometers),
             odometer_end=pick(odometers),
             **trip_labels(),
