@@ -13,7 +13,10 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str | None:
     """The statement in the ``.sql`` file named after ``job`` and lying beside it, if any."""
     statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_common_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_common_views(statement: str) -> str:
+    """``statement`` made self-contained by putting the shared views in front of it."""
     views = (files("ridelens.operators") / "common_views.sql").read_text("utf-8")
-    return f"{views}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{views}SELECT * FROM (\n{statement})"

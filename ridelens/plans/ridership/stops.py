@@ -101,6 +101,6 @@ def frequent_stop_fare_pairs(
         .join(stops.select("stop_event_key", "stop_code"), "stop_event_key")
     )
     pairs = checkpointed(fares_per(fares, "stop_code", "fare_type_key", name="riders"))
-    return pairs.withColumn("total_riders", pairs.select(F.sum("riders")).scalar()).where(
-        F.col("riders") / F.col("total_riders") >= min_share
-    )
+    all_riders = F.lit(pairs.agg(F.sum("riders")).first()[0]).cast("long")
+    frequent = pairs.where(F.col("riders") / all_riders >= min_share)
+    return frequent.withColumn("total_riders", all_riders)
