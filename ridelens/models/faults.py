@@ -77,11 +77,11 @@ def _vehicle_day_tallies(tables: Tables, rules: Rules) -> DataFrame:
         tables["stop_events"]
         .where(at_stop() & all_present(*same_trip, "scheduled_arrive"))
         .join(fares, "stop_event_key", "left")
-        .withColumnRenamed("scheduled_arrive", "moment")
-        .select("stop_event_key", *same_trip, "moment", "boards", "alights", "fare_count")
+        .withColumnsRenamed({"stop_event_key": "id", "scheduled_arrive": "moment"})
+        .select("id", *same_trip, "moment", "boards", "alights", "fare_count")
     )
     return (
-        with_covering(calls, planned, same_trip, "stop_event_key")
+        with_covering(calls, planned, same_trip)
         .where(F.col("covering_count") > 0)
         .groupBy("latest.date_key", "latest.block_key")
         .agg(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import total
-from ridelens.operators.sizing import broadcast_if_small
 from ridelens.session import checkpointed
+from ridelens.sizing import broadcast_if_small
 
 _CELL_BYTES = 64
 

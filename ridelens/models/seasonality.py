@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.operators.combine import summed
 from ridelens.operators.runs import RUN, visits
-from ridelens.operators.sizing import MAX_GROUP_ROWS, size_limit
 from ridelens.session import checkpointed, ship_with_tasks
+from ridelens.sizing import MAX_GROUP_ROWS, size_limit
 from ridelens.sources.tables import Source, open_tables
 
 ship_with_tasks(__name__)

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.sizing import MAX_GROUP_ROWS, size_limit
 from ridelens.session import checkpointed, ship_with_tasks
+from ridelens.sizing import MAX_GROUP_ROWS, size_limit
 
 ship_with_tasks(__name__)
 

@@ -3,7 +3,7 @@
 Joining on the keys and filtering on time compares every moment of a trip with every interval of
 that trip. These operators sort both onto one timeline instead, so their cost is that of a sort
 however many rows share a key. Intervals have the columns ``start`` and ``end``, both inclusive;
-points have ``moment``. Null keys and null times match nothing.
+points have ``moment`` and a unique ``id``. Null keys and null times match nothing.
 """
 
 from __future__ import annotations
@@ -24,46 +24,41 @@ _CELL_WIDTHS = tuple(16**power for power in range(2, 13))
 
 
 def sums_within(
-    intervals: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    interval_key: str,
-    measures: Sequence[str],
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Per ``interval_key``, the sums of the integer ``measures`` over the points inside it.
+    """Per interval ``id``, the sums of the integer ``measures`` over the points inside it.
 
     Each sum is the running total after the interval's end less that before its start.
     """
     both_ends = F.array(_mark("start", side=F.lit(-1)), _mark("end", side=F.lit(1)))
-    edges = _usable(intervals, keys).select(*keys, interval_key, F.inline(both_ends))
-    totals = (
-        points.where(all_present(*keys, "moment"))
-        .groupBy(*keys, "moment")
-        .agg(F.lit(0).alias("side"), *[F.sum(name).alias(name) for name in measures])
+    edges = _usable(intervals, keys).select(*keys, "id", F.inline(both_ends))
+    between = points.where(all_present(*keys, "moment")).select(
+        *keys, "id", "moment", F.lit(0).alias("side"), *measures
     )
-    timeline = OrderedGroups(keys, order=("moment", "side", interval_key))
-    marks = timeline.prepare(stacked(edges, totals))
+    timeline = OrderedGroups(keys, order=("moment", "side", "id"))
+    marks = timeline.prepare(stacked(edges, between))
     return (
         timeline.with_earlier(marks, **{f"{name}_so_far": sum_of(name) for name in measures})
         .where(F.col("side") != 0)
-        .groupBy(interval_key)
+        .groupBy("id")
         .agg(*[F.sum(F.col("side") * or_zero(f"{name}_so_far")).alias(name) for name in measures])
     )
 
 
-def with_covering(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], point_key: str
-) -> DataFrame:
+def with_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each point the ``covering_count`` of intervals around it and the ``latest`` of them.
 
     ``latest`` is a struct of the other columns of ``intervals``, taken from the one that started
     last; those columns also break ties, the highest winning.
     """
-    matchable = all_present(*keys, "moment")
-    marks = stacked(points.where(matchable), _coverage_changes(_usable(intervals, keys), keys))
-    # A change has no point key, so it sorts before the points of the same moment.
-    timeline = OrderedGroups(keys, order=("moment", point_key))
-    swept = timeline.with_earlier(timeline.prepare(marks), current=last_of("coverage"))
+    matchable, intervals = all_present(*keys, "moment"), _usable(intervals, keys)
+    # A change has no id, so it sorts before the points of the same moment.
+    timeline = OrderedGroups(keys, order=("moment", "id"))
+    marks = timeline.prepare(
+        stacked(points.where(matchable), _coverage_changes(intervals, keys)),
+        judged_by=stacked(points.where(matchable).select(*keys), intervals.select(*keys)),
+    )
+    swept = timeline.with_earlier(marks, current=last_of("coverage"))
     return stacked(swept.where(F.col("coverage").isNull()), points.where(~matchable)).select(
         *points.columns, or_zero("current.count").alias("covering_count"), "current.latest"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelens.config import ALL_SERVICE, Scope
 from ridelens.functions import labels
-from ridelens.operators.sizing import broadcast_if_small
+from ridelens.sizing import broadcast_if_small
 from ridelens.sources.tables import Tables
 
 # "inner" drops rows whose key matches nothing; "left" keeps them with null labels.

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.functions import ColumnOrName, as_column
-from ridelens.operators.sizing import has_oversized_group
 from ridelens.session import checkpointed
+from ridelens.sizing import has_oversized_group
 
 _SLICE = "group_slice"
 
@@ -64,9 +64,12 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Cut the groups into slices if any of them is too large for one task."""
-        if not has_oversized_group(rows, self.keys):
+    def prepare(self, rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+        """Cut the groups into slices if any of them is too large for one task.
+
+        ``judged_by`` can stand in for costly ``rows`` when the groups are counted.
+        """
+        if not has_oversized_group(rows if judged_by is None else judged_by, self.keys):
             return rows
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         # Range boundaries differ each time they are computed, so the slice numbers must be saved.

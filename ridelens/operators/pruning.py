@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.sizing import estimated_rows, fits_one_task
+from ridelens.sizing import estimated_rows, fits_one_task
 
 _STRETCHES_PER_TABLE = 1024
 _MOST_STRETCHES = 16 * _STRETCHES_PER_TABLE

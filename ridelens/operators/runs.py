@@ -14,8 +14,8 @@ from ridelens.functions.clock import operating_day
 from ridelens.functions.numeric import all_present
 from ridelens.operators.events import at_stop
 from ridelens.operators.ordered import OrderedGroups, last_of
-from ridelens.operators.sizing import has_oversized_group
 from ridelens.operators.work import revenue_items
+from ridelens.sizing import has_oversized_group
 from ridelens.sources.tables import Tables
 
 RUN = ("route_key", "trip", "operating_day")

@@ -163,10 +163,12 @@ def match_events_to_work(spark: SparkSession, source: Source) -> DataFrame:
         "work_item_key",
     )
     arrivals = tables["stop_events"].select(
-        "stop_event_key", *same_trip, F.col("actual_arrive").alias("moment")
+        F.col("stop_event_key").alias("id"), *same_trip, F.col("actual_arrive").alias("moment")
     )
-    return with_covering(arrivals, spans, same_trip, "stop_event_key").select(
-        "stop_event_key", "latest.*", F.col("covering_count").alias("candidate_count")
+    return with_covering(arrivals, spans, same_trip).select(
+        F.col("id").alias("stop_event_key"),
+        "latest.*",
+        F.col("covering_count").alias("candidate_count"),
     )
 
 

@@ -118,13 +118,13 @@ def hourly_service_supply(
 def _mean_loads(tables: Tables, rules: Rules) -> DataFrame:
     same_trip = ("route_key", "trip")
     spans = revenue_items(tables, rules=rules).withColumnsRenamed(
-        {"scheduled_start": "start", "scheduled_end": "end"}
+        {"work_item_key": "id", "scheduled_start": "start", "scheduled_end": "end"}
     )
     readings = (
         tables["stop_events"]
         .where(F.col("passenger_load").isNotNull())
-        .withColumnRenamed("scheduled_arrive", "moment")
+        .withColumnsRenamed({"stop_event_key": "id", "scheduled_arrive": "moment"})
         .withColumns({"load": non_negative("passenger_load"), "readings": F.lit(1)})
     )
-    sums = sums_within(spans, readings, same_trip, "work_item_key", ["load", "readings"])
-    return sums.select("work_item_key", F.try_divide("load", "readings").alias("mean_load"))
+    sums = sums_within(spans, readings, same_trip, ["load", "readings"])
+    return sums.select("id", F.try_divide("load", "readings")).toDF("work_item_key", "mean_load")

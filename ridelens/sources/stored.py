@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelens.session import cached
+from ridelens.sizing import input_bytes
 from ridelens.sources.files import Folder
 
-Period = Literal["year", "month", "day"]
+# "auto" is month, or day if the table's first write reads so much that months would be unwieldy.
+Period = Literal["auto", "year", "month", "day"]
 
 _PART = "part"
 _WHOLE = "all"
+_DAILY_FROM_BYTES = 32 << 30
 _ISO_PREFIX = {"year": 4, "month": 7, "day": 10}
 # Keys rise with upload order, so ranges of about a million keep a delivery in few partitions.
 _KEY_RANGE_BITS = 20
@@ -35,7 +37,17 @@ class Layout(NamedTuple):
     """Partition by the year, month or day of a date or timestamp, or by ranges of a key."""
 
     column: str
-    unit: Period | Literal["key_range"] = "month"
+    unit: Period | Literal["key_range"] = "auto"
+
+    def allows(self, stored: Layout | None) -> bool:
+        """Whether a table that has the ``stored`` layout is what this one asks for."""
+        return bool(stored) and self.column == stored.column and self.unit in (stored.unit, "auto")
+
+    def settled_for(self, rows: DataFrame) -> Layout:
+        """This layout with an automatic period decided by the size of the input."""
+        if self.unit != "auto":
+            return self
+        return Layout(self.column, "day" if input_bytes(rows) > _DAILY_FROM_BYTES else "month")
 
     def partition(self) -> Column:
         """The name of the partition that holds each row."""
@@ -70,7 +82,7 @@ class StoredTable:
         if versions := self._manifests.names():
             self._state = json.loads(self._manifests.read_text(versions[-1]))
             self.layout = self._state["layout"] and Layout(*self._state["layout"])
-            if layout and layout != self.layout:
+            if layout and not layout.allows(self.layout):
                 raise ValueError(f"{path} is laid out by {self.layout}, not by {layout}")
 
     @property
@@ -140,13 +152,14 @@ class StoredTable:
         """Fold ``changes`` into the partitions they touch and those in ``also``; name them all.
 
         ``combine`` gets those partitions' rows together with the changes and gives their new rows.
-        Other partitions are neither read nor written.
+        Other partitions are neither read nor written. ``changes`` is evaluated twice, so cache it
+        if it is costly.
         """
-        with cached(changes):
-            touched = self.layout.partitions_of(changes).union(also)
-            if self.exists:
-                changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
-            self.replace(combine(changes), touched, delivery)
+        self.layout = self.layout.settled_for(changes)
+        touched = self.layout.partitions_of(changes).union(also)
+        if self.exists:
+            changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
+        self.replace(combine(changes), touched, delivery)
         return touched
 
     def _commit(self, rows: DataFrame, kept: dict, deliveries: dict) -> None:
@@ -169,6 +182,7 @@ class StoredTable:
         if not self.layout:
             rows.write.parquet(target)
             return {_WHOLE: folder}
+        self.layout = self.layout.settled_for(rows)
         # Rebalancing packs small partitions into one task and spreads large ones over many.
         parted = rows.withColumn(_PART, self.layout.partition()).hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(target)

@@ -58,7 +58,7 @@ def stream_revenue_service(
             )
             days.merge(totals, add_up, delivery)
 
-    feed.run(feed.read(spark, source, "completed_work"), apply, f"{days.path}/progress")
+    feed.run(feed.read(spark, source, "completed_work"), apply, days)
     return days.read().select(
         *_ROUTE_DAY, "record_count", "revenue_hours", "revenue_miles", "bad_odometer_records"
     )

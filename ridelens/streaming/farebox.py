@@ -10,7 +10,7 @@ from ridelens.functions.numeric import total
 from ridelens.operators.combine import stacked
 from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares, routed_fares
 from ridelens.operators.pruning import narrowed_to
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.stored import Delivery, Layout, StoredTable
 from ridelens.sources.tables import Tables
 from ridelens.streaming.feeds import CATCH_UP, Feed
@@ -37,13 +37,12 @@ def stream_ridership_trends(
     def keep_highest(readings: DataFrame) -> DataFrame:
         return readings.groupBy(*grain, *FARE_COUNTER).agg(F.max("fare_count").alias("fare_count"))
 
-    def apply(fares: DataFrame, delivery: Delivery) -> None:
-        tables = Tables(fares.sparkSession, source)
-        work = narrowed_to(tables["completed_work"], "completed_key", fares)
-        counters = peak_fare_counts(rider_fares(fares, rules))
-        readings = routed_fares(counters, tables.replacing(completed_work=work))
-        changes = readings.select(*grain, *FARE_COUNTER, "fare_count")
-        months = peaks.merge(changes, keep_highest, delivery)
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        tables = Tables(batch.sparkSession, source)
+        work = narrowed_to(tables["completed_work"], "completed_key", batch)
+        readings = routed_fares(peak_fare_counts(batch), tables.replacing(completed_work=work))
+        with cached(readings.select(*grain, *FARE_COUNTER, "fare_count")) as changes:
+            months = peaks.merge(changes, keep_highest, delivery)
         totals = (
             peaks.read(months)
             .groupBy(*grain)
@@ -54,7 +53,7 @@ def stream_ridership_trends(
         )
         ridership.replace(totals, months, delivery)
 
-    feed.run(feed.read(spark, source, "fare_events"), apply, f"{ridership.path}/progress")
+    feed.run(rider_fares(feed.read(spark, source, "fare_events"), rules), apply, ridership)
     return ridership.read().drop("month_start")
 
 
@@ -102,5 +101,5 @@ def stream_apc_fare_match(
         )
         differences.replace(unsettled, touched, delivery)
 
-    feed.run(stacked(counted, paid), apply, f"{differences.path}/progress")
+    feed.run(stacked(counted, paid), apply, differences)
     return differences.read()

@@ -38,16 +38,18 @@ class Feed:
         return reader.parquet(f"{source}/{{{table}.parquet}}")
 
     def run(
-        self, stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], progress: str
+        self, stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], result: StoredTable
     ) -> None:
-        """Call ``apply`` on each micro-batch until the stream ends, noting that in ``progress``.
+        """Call ``apply`` on each micro-batch until the stream ends; it must write ``result`` last.
 
-        After a failure the unfinished batch is applied again as the same :class:`Delivery`.
+        Progress is kept beside ``result``. After a failure the unfinished batch is applied again
+        as the same :class:`Delivery`. Columns and filters only reach the file scan if they are
+        chosen in ``stream``, not in ``apply``.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda rows, n: apply(rows, Delivery("stream", n)))
-            .option("checkpointLocation", progress)
+            .option("checkpointLocation", f"{result.path}/progress")
             .trigger(**trigger)
             .start()
         )
@@ -55,9 +57,9 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
-        if not Folder(stream.sparkSession, f"{progress}/commits").names():
-            # No file has arrived yet, but the job's tables should exist all the same.
-            apply(stream.sparkSession.createDataFrame([], stream.schema), Delivery("empty"))
+        if not result.exists:
+            # No file has arrived yet, but the job's tables should be there all the same.
+            apply(stream.sparkSession.read.schema(stream.schema).parquet(), Delivery("empty"))
 
 
 CATCH_UP = Feed()

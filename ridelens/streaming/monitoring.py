@@ -11,7 +11,7 @@ from ridelens.functions.numeric import percent
 from ridelens.operators.combine import summed
 from ridelens.operators.events import at_stop, timed_arrivals, with_deltas
 from ridelens.operators.runs import RUN, VISIT, along_run, latest_uploads, run_events
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
@@ -25,7 +25,7 @@ def stream_otp_windows(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "month",
+    period: Period = "auto",
 ) -> DataFrame:
     """Keep ``otp_windows``: arrival punctuality per route text over an hour, every quarter hour."""
     path = f"{output_folder(spark, output)}/otp_windows"
@@ -37,18 +37,20 @@ def stream_otp_windows(
         share = percent("on_time_arrivals", adherence_total("arrivals"))
         return totals.withColumn("pct_on_time", share)
 
-    def apply(events: DataFrame, delivery: Delivery) -> None:
-        # Each event is counted once, in its quarter hour; only those counts go to four windows.
-        quarters = (
-            timed_arrivals(events)
-            .groupBy(F.window("actual_arrive", "15 minutes").start.alias("quarter"), route)
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        # Each arrival is counted once, in its quarter hour; only those counts go to four windows.
+        quarter = F.window("actual_arrive", "15 minutes").start.alias("quarter")
+        counts = (
+            batch.groupBy(quarter, route)
             .agg(*adherence_counts("arrive_delta_s", "arrivals", rules))
+            .withColumn("window_start", F.window("quarter", "60 minutes", "15 minutes").start)
+            .drop("quarter")
         )
-        hour = F.window("quarter", "60 minutes", "15 minutes")
-        counts = quarters.withColumn("window_start", hour.start).drop("quarter")
-        windows.merge(counts, add_up, delivery)
+        with cached(counts):
+            windows.merge(counts, add_up, delivery)
 
-    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+    arrivals = timed_arrivals(feed.read(spark, source, "stop_events"))
+    feed.run(arrivals.select(route, "actual_arrive", "arrive_delta_s"), apply, windows)
     return windows.read()
 
 
@@ -59,7 +61,7 @@ def stream_late_alerts(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "month",
+    period: Period = "auto",
     late_in_a_row: int = 3,
 ) -> DataFrame:
     """Keep ``late_alerts``: the visit at which each run was first late at several stops in a row.
@@ -73,9 +75,8 @@ def stream_late_alerts(
     late = adherence_tests("arrive_delta_s", rules)["late"]
     recently_late = F.count_if(late).over(along_run().rowsBetween(1 - late_in_a_row, 0))
 
-    def apply(events: DataFrame, delivery: Delivery) -> None:
-        calls = with_deltas(run_events(events.where(at_stop()), rules))
-        touched = visits.merge(calls.select(*VISIT, *_ALERT_DETAILS), latest_uploads, delivery)
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        touched = visits.merge(batch, latest_uploads, delivery)
         raised = (
             visits.read(touched)
             .withColumn("recently_late", recently_late)
@@ -85,5 +86,6 @@ def stream_late_alerts(
         )
         alerts.replace(raised, touched, delivery)
 
-    feed.run(feed.read(spark, source, "stop_events"), apply, f"{alerts.path}/progress")
+    calls = run_events(feed.read(spark, source, "stop_events").where(at_stop()), rules)
+    feed.run(with_deltas(calls).select(*VISIT, *_ALERT_DETAILS), apply, alerts)
     return alerts.read()

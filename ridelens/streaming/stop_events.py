@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_minutes
 from ridelens.functions.numeric import all_present, quotient, total
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
@@ -21,7 +21,7 @@ def stream_distinct_stop_events(
     output: str | None = None,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "month",
+    period: Period = "auto",
 ) -> DataFrame:
     """Append each stop event to ``distinct_stop_events`` once; return totals per date and route.
 
@@ -44,7 +44,7 @@ def stream_distinct_stop_events(
         )
         landed.append(first_seen.select(key, *content), delivery)
 
-    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+    feed.run(feed.read(spark, source, "stop_events"), apply, landed)
     return (
         landed.read()
         .groupBy("date_key", "route_key")
@@ -62,7 +62,7 @@ def stream_trip_sessions(
     output: str | None = None,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "month",
+    period: Period = "auto",
     gap_min: int = 30,
 ) -> DataFrame:
     """Keep ``trip_sessions``: each driven trip with its span, boardings and peak load.
@@ -74,43 +74,45 @@ def stream_trip_sessions(
     sessions = StoredTable(spark, path, Layout("first_arrive", period))
     gap = F.make_dt_interval(mins=F.lit(gap_min))
 
-    def apply(events: DataFrame, delivery: Delivery) -> None:
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
         # Events in one slot as long as the gap are sure to share a session. Combining them first
         # bounds the later sort by the clock, however many events a trip has.
-        pieces = (
-            events.where(all_present(*_TRIP, "actual_arrive"))
-            .groupBy(*_TRIP, quotient(clock_minutes("actual_arrive"), gap_min).alias("slot"))
-            .agg(*_span("actual_arrive", "actual_arrive", F.lit(1), "boards", "passenger_load"))
-            .drop("slot")
-        )
-        nearby = _partitions_within_reach(sessions, pieces, gap) if sessions.exists else ()
-        sessions.merge(pieces, lambda rows: _united(rows, gap), delivery, also=nearby)
-
-    feed.run(feed.read(spark, source, "stop_events"), apply, f"{path}/progress")
+        slot = quotient(clock_minutes("first_arrive"), gap_min)
+        with cached(_combined(batch.withColumn("session", slot))) as pieces:
+            nearby = _partitions_within_reach(sessions, pieces, gap) if sessions.exists else ()
+            sessions.merge(pieces, lambda rows: _united(rows, gap), delivery, also=nearby)
+
+    events = feed.read(spark, source, "stop_events").where(all_present(*_TRIP, "actual_arrive"))
+    one_event_sessions = events.select(
+        *_TRIP,
+        F.col("actual_arrive").alias("first_arrive"),
+        F.col("actual_arrive").alias("last_arrive"),
+        F.lit(1).alias("event_count"),
+        F.col("boards").alias("total_boards"),
+        F.col("passenger_load").alias("max_load"),
+    )
+    feed.run(one_event_sessions, apply, sessions)
     return sessions.read()
 
 
-def _span(first: str, last: str, events: Column | str, boards: str, load: str) -> list[Column]:
-    return [
-        F.min(first).alias("first_arrive"),
-        F.max(last).alias("last_arrive"),
-        F.sum(events).alias("event_count"),
-        total(boards).alias("total_boards"),
-        F.max(load).alias("max_load"),
-    ]
+def _combined(pieces: DataFrame) -> DataFrame:
+    """One row for each trip's pieces that have the same ``session`` number."""
+    combined = pieces.groupBy(*_TRIP, "session").agg(
+        F.min("first_arrive").alias("first_arrive"),
+        F.max("last_arrive").alias("last_arrive"),
+        F.sum("event_count").alias("event_count"),
+        total("total_boards").alias("total_boards"),
+        F.max("max_load").alias("max_load"),
+    )
+    return combined.drop("session")
 
 
 def _united(pieces: DataFrame, gap: Column) -> DataFrame:
     """Join the pieces of a trip that overlap or lie within ``gap`` of one another."""
     in_order = Window.partitionBy(*_TRIP).orderBy("first_arrive")
     reached = F.max("last_arrive").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("follows_pause", F.col("first_arrive") > reached + gap)
-        .withColumn("session", F.count_if("follows_pause").over(in_order))
-        .groupBy(*_TRIP, "session")
-        .agg(*_span("first_arrive", "last_arrive", "event_count", "total_boards", "max_load"))
-        .drop("session")
-    )
+    marked = pieces.withColumn("follows_pause", F.col("first_arrive") > reached + gap)
+    return _combined(marked.withColumn("session", F.count_if("follows_pause").over(in_order)))
 
 
 def _partitions_within_reach(sessions: StoredTable, pieces: DataFrame, gap: Column) -> set[str]:

@@ -16,7 +16,7 @@ from ridelens.functions.numeric import all_present
 from ridelens.operators.combine import histogram, histogram_mean, histogram_quantiles, summed
 from ridelens.operators.events import PASSENGER_COUNTS
 from ridelens.operators.lookups import with_date, with_route
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.files import Folder
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
@@ -30,7 +30,7 @@ _ROUTE_MONTH = ("year", "month_number", "route_short_name")
 
 
 def merge_stop_event_deliveries(
-    spark: SparkSession, source: Deliveries, output: str | None = None, *, period: Period = "month"
+    spark: SparkSession, source: Deliveries, output: str | None = None, *, period: Period = "auto"
 ) -> DataFrame:
     """Upsert the deliveries in ``source`` into ``current_stop_events``, one row per observation.
 
@@ -61,26 +61,23 @@ def maintain_monthly_loads(
     summary = StoredTable(spark, f"{output}/monthly_loads", by_month)
     grain = (*_ROUTE_MONTH, "month_start")
     totals = [F.sum(count).alias(f"total_{count}") for count in ("boards", "alights")]
+    measures = [
+        F.sum("total_boards").alias("total_boards"),
+        F.sum("total_alights").alias("total_alights"),
+        histogram_mean("passenger_load").alias("mean_load"),
+        *histogram_quantiles("passenger_load", median_load=0.5),
+        F.sum("frequency").alias("observation_count"),
+    ]
+
+    def add_up(bins: DataFrame) -> DataFrame:
+        return summed(bins, *grain, "passenger_load")
+
     for delivery, events in _pending(spark, deliveries, summary):
         routed = with_route(with_date(events, tables), tables)
         counted = routed.where(all_present(*PASSENGER_COUNTS))
-        months = histograms.merge(
-            histogram(counted, grain, "passenger_load", *totals),
-            lambda rows: summed(rows, *grain, "passenger_load"),
-            delivery,
-        )
-        refreshed = histograms.read(months).groupBy(*grain)
-        summary.replace(
-            refreshed.agg(
-                F.sum("total_boards").alias("total_boards"),
-                F.sum("total_alights").alias("total_alights"),
-                histogram_mean("passenger_load").alias("mean_load"),
-                *histogram_quantiles("passenger_load", median_load=0.5),
-                F.sum("frequency").alias("observation_count"),
-            ),
-            months,
-            delivery,
-        )
+        with cached(histogram(counted, grain, "passenger_load", *totals)) as changes:
+            months = histograms.merge(changes, add_up, delivery)
+        summary.replace(histograms.read(months).groupBy(*grain).agg(*measures), months, delivery)
     return summary.read().drop("month_start")
 
 

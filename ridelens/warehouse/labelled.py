@@ -24,7 +24,7 @@ def enrich_stop_events(
     output: str | None = None,
     rules: Rules = STANDARD_RULES,
     *,
-    period: Period = "month",
+    period: Period = "auto",
 ) -> DataFrame:
     """Write ``labelled_stop_events``: each event's date, season, route, direction and deviation.
 
@@ -60,7 +60,7 @@ def enrich_fare_events(
     output: str | None = None,
     rules: Rules = STANDARD_RULES,
     *,
-    period: Period = "month",
+    period: Period = "auto",
 ) -> DataFrame:
     """Write ``labelled_fares``: each fare record's date, route, direction, trip, stop and category.
 

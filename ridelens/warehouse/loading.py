@@ -15,7 +15,7 @@ from ridelens.sources.tables import Source, Tables, open_tables
 
 
 def load_operational_tables(
-    spark: SparkSession, source: Source, output: str | None = None, *, period: Period = "month"
+    spark: SparkSession, source: Source, output: str | None = None, *, period: Period = "auto"
 ) -> DataFrame:
     """Copy the twelve tables to ``output``, and count the stored rows and nulls of every column.
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ridelens import build_session
-from ridelens.operators.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from ridelens.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.networks import Network, tangled_network
 
 pytest.register_assert_rewrite("tests.comparing")

@@ -13,7 +13,7 @@ from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.intervals import sums_within, with_covering
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
 from ridelens.operators.pruning import narrowed_to
-from ridelens.operators.sizing import has_oversized_group
+from ridelens.sizing import has_oversized_group
 from tests.networks import at, values
 
 
@@ -71,23 +71,20 @@ def test_a_group_holding_all_rows_is_spread_over_tasks(cramped_spark):
 
 def test_sums_within_intervals(frame, timeline):
     spans, points, contains = timeline
-    found = sums_within(
-        frame(spans, "key start end id"), frame(points, "key moment n"), ["key"], "id", ["n"]
-    )
+    weighted = frame(points, "key moment id").withColumn("n", F.col("id"))
+    found = sums_within(frame(spans, "key start end id"), weighted, ["key"], ["n"])
     expected = {span[3]: sum(p[2] for p in points if contains(span, p)) for span in spans}
     assert dict.fromkeys(expected, 0) | dict(values(found, "id", "n")) == expected
 
 
 def test_covering_intervals(frame, timeline):
     spans, points, contains = timeline
-    found = with_covering(
-        frame(points, "key moment n"), frame(spans, "key start end id"), ["key"], "n"
-    )
+    found = with_covering(frame(points, "key moment id"), frame(spans, "key start end n"), ["key"])
     expected = []
     for point in points:
         around = sorted((span[1], span[3]) for span in spans if contains(span, point))
         expected.append((point[2], len(around), around[-1][1] if around else None))
-    assert values(found.select("*", "latest.id"), "n", "covering_count", "id") == expected
+    assert values(found.select("*", "latest.n"), "id", "covering_count", "n") == expected
 
 
 def test_shortest_paths_prefer_fewer_hops_among_equals(frame):

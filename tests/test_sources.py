@@ -98,6 +98,16 @@ def test_a_second_writer_or_another_layout_is_refused(spark, table, days):
         StoredTable(spark, table.path, Layout("day", "day"))
 
 
+def test_an_automatic_period_follows_the_first_writes_size(spark, tmp_path, days, monkeypatch):
+    def written_layout(name):
+        table = StoredTable(spark, str(tmp_path / name), Layout("day", "auto"))
+        return table.overwrite(days.where("day < '2026-01-03'")).layout.unit
+
+    assert written_layout("small") == "month"
+    monkeypatch.setattr("ridelens.sources.stored.input_bytes", lambda rows: 1 << 40)
+    assert (written_layout("small"), written_layout("large")) == ("month", "day")
+
+
 def test_a_temporary_subfolder_takes_nothing_else_with_it(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("kept.txt", "é")
