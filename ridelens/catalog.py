@@ -72,6 +72,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         running_times.stop_dwell_times,
         crowding.crowding_episodes,
         fleet.service_delivery,
+        fleet.service_span,
         fleet.peak_vehicles,
         fleet.block_deadhead_share,
         fleet.block_layovers,
@@ -91,7 +92,10 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         audits.route_source_conflicts,
         equipment.daily_apc_fare_reconciliation,
         equipment.silent_farebox_runs,
+        equipment.unpaid_boardings_by_stop,
         equipment.apc_run_balance,
+        equipment.apc_coverage,
+        equipment.clock_offset_runs,
         equipment.odometer_continuity,
     ),
     "Estimates and models": (

@@ -34,6 +34,7 @@ def counter_fault_detection(
     boardings imply, and ``fault_score`` is the larger magnitude. Above ``threshold`` the
     ``finding`` names the likeliest cause:
 
+    * ``counter_absent``: most events came without counts;
     * ``counter_silent``: fares, but next to no counted riders;
     * ``counter_unbalanced``: boardings and alightings disagree;
     * ``counter_low``: both agree but fall short of the fares;
@@ -48,6 +49,7 @@ def counter_fault_detection(
     fault_score = F.greatest(F.abs(alight_score), F.abs(fare_score))
     finding = (
         F.when(fault_score <= threshold, "normal")
+        .when(2 * F.col("uncounted_events") > F.col("event_count"), "counter_absent")
         .when(10 * F.greatest(boards, alights) < fares, "counter_silent")
         .when(F.abs(alight_score) > threshold, "counter_unbalanced")
         .when(fare_score > 0, "counter_low")

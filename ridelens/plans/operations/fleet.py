@@ -12,7 +12,12 @@ from ridelens.operators.intervals import with_covering
 from ridelens.operators.lookups import look_up, with_date
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
 from ridelens.operators.runs import DUTY, duty_items
-from ridelens.operators.work import revenue_items, scheduled_trips, with_completions
+from ridelens.operators.work import (
+    revenue_items,
+    scheduled_trips,
+    with_completions,
+    with_scheduled_direction,
+)
 from ridelens.sources.tables import Source, Tables, open_tables
 
 
@@ -42,6 +47,31 @@ def service_delivery(
     )
 
 
+def service_span(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """First and last scheduled departure and the gaps between, per route, direction and date.
+
+    Trips that leave in the same minute count as one departure, so items entered twice do no harm.
+    """
+    tables = open_tables(spark, source)
+    grain = ("service_date", "route_short_name", "direction")
+    previous = F.lag("minute").over(Window.partitionBy(*grain).orderBy("minute"))
+    return (
+        with_scheduled_direction(scheduled_trips(tables, rules=rules), tables)
+        .where(all_present("service_date", "scheduled_start"))
+        .groupBy(*grain, clock_minutes("scheduled_start").alias("minute"))
+        .agg(F.min("scheduled_start").alias("departure"))
+        .withColumn("gap_min", F.col("minute") - previous)
+        .groupBy(*grain)
+        .agg(
+            F.count("*").alias("departures"),
+            F.min("departure").alias("first_departure"),
+            F.max("departure").alias("last_departure"),
+            F.avg("gap_min").alias("mean_gap_min"),
+            F.max("gap_min").alias("max_gap_min"),
+        )
+    )
+
+
 def peak_vehicles(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The most vehicles in revenue service at one moment of each service date, and when first.
 

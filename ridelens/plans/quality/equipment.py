@@ -1,15 +1,17 @@
-"""Checks on passenger counters, fareboxes and odometers."""
+"""Checks on passenger counters, fareboxes, clocks and odometers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
-from ridelens.functions.numeric import all_present, is_finite, or_zero, total
-from ridelens.operators.combine import stacked
-from ridelens.operators.events import routed_events
-from ridelens.operators.fares import rider_fares, routed_fares
+from ridelens.functions.clock import month_label
+from ridelens.functions.numeric import all_present, is_finite, or_zero, percent, total
+from ridelens.operators.combine import stacked, summed
+from ridelens.operators.events import at_stop, routed_events, with_deltas
+from ridelens.operators.fares import fares_per, rider_fares, routed_fares
+from ridelens.operators.lookups import with_route
 from ridelens.operators.ordered import OrderedGroups, last_of
 from ridelens.operators.runs import RUN, VEHICLE_DAY, along_run, run_events, visits
 from ridelens.sources.tables import Source, open_tables
@@ -63,6 +65,38 @@ def silent_farebox_runs(
     )
 
 
+def unpaid_boardings_by_stop(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Counted boardings without a fare at each stop, to direct fare inspection.
+
+    Only counted visits of runs on which both the counter and the farebox recorded riders are used,
+    so that dead equipment is not mistaken for fare evasion.
+    """
+    tables = open_tables(spark, source)
+    fares = fares_per(rider_fares(tables["fare_events"], rules), "stop_event_key")
+    calls = (
+        run_events(tables["stop_events"], rules)
+        .where(at_stop() & all_present("stop_code", "boards"))
+        .join(fares, "stop_event_key", "left")
+        .select(*RUN, "stop_code", "boards", "fare_count")
+    )
+    run = Window.partitionBy(*RUN)
+    both_worked = (F.sum("boards").over(run) > 0) & (F.sum("fare_count").over(run) > 0)
+    return (
+        summed(calls, *RUN, "stop_code")
+        .withColumn("both_worked", both_worked)
+        .where("both_worked")
+        .groupBy("stop_code")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.sum("boards").alias("apc_boards"),
+            total("fare_count").alias("total_fare_counts"),
+            percent(F.sum("boards") - total("fare_count"), F.sum("boards")).alias("pct_unpaid"),
+        )
+    )
+
+
 def apc_run_balance(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -89,6 +123,59 @@ def apc_run_balance(
     )
 
 
+def apc_coverage(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, *, tolerance_pct: int = 10
+) -> DataFrame:
+    """The share of each route's runs per month whose passenger counts can be relied on.
+
+    A run is usable if every visit was counted and its boardings and alightings differ by at most
+    ``tolerance_pct`` of the larger of the two.
+    """
+    tables = open_tables(spark, source)
+    counted = F.col("uncounted_visits") == 0
+    riders = F.greatest("total_boards", "total_alights")
+    usable = counted & (100 * F.abs("imbalance") <= tolerance_pct * riders)
+    return (
+        with_route(apc_run_balance(spark, tables, rules), tables)
+        .groupBy(month_label("operating_day").alias("year_month"), "route_short_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(counted).alias("counted_runs"),
+            F.count_if(usable).alias("usable_runs"),
+        )
+        .withColumn("pct_usable", percent("usable_runs", "run_count"))
+    )
+
+
+def clock_offset_runs(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = STANDARD_RULES,
+    *,
+    min_arrivals: int = 3,
+    tolerance_s: int = 900,
+) -> DataFrame:
+    """Runs whose vehicle clock seems to be whole hours off, which distorts mean deviations.
+
+    All of a run's timed arrivals, at least ``min_arrivals``, must lie within ``tolerance_s`` of the
+    same non-zero ``offset_hours``.
+    """
+    events = with_deltas(open_tables(spark, source)["stop_events"])
+    least, most = F.min("arrive_delta_s"), F.max("arrive_delta_s")
+    hours = F.round((least + most) / 2 / 3600).cast("long")
+    return (
+        visits(events, "arrive_delta_s", rules=rules)
+        .groupBy(*RUN)
+        .agg(
+            F.count("arrive_delta_s").alias("arrivals"),
+            hours.alias("offset_hours"),
+            F.greatest(most - hours * 3600, hours * 3600 - least).alias("max_residual_s"),
+        )
+        .where(F.col("arrivals") >= min_arrivals)
+        .where((F.col("offset_hours") != 0) & (F.col("max_residual_s") <= tolerance_s))
+    )
+
+
 def odometer_continuity(
     spark: SparkSession, source: Source, *, tolerance_miles: float = 1.0
 ) -> DataFrame:

@@ -318,8 +318,11 @@ def test_planted_equipment_faults_are_found_and_told_apart(spark, network):
             boards, alights, paid = (int(s * (riders + chance.randint(-1, 1))) for s in shares)
             event = network.event(f"08:{minute}", trip=f"T{block}", boards=boards, alights=alights)
             network.fare(event, paid)
+    network.item(trip="uncounted", block_key=45)
+    network.fare(network.event(trip="uncounted", boards=None, alights=None), 200)
     found = faults.counter_fault_detection(spark, network.save())
-    assert values(found, "block_key", "finding") == list(enumerate([*planted, *["normal"] * 40]))
+    expected = [*planted, *["normal"] * 40, "counter_absent"]
+    assert values(found, "block_key", "finding") == list(enumerate(expected))
     ranks, scores = zip(*values(found.where("finding = 'normal'"), "fault_rank", "fault_score"))
     assert list(ranks) == list(range(1, 41)) and list(scores) == sorted(scores, reverse=True)
 
