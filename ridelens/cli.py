@@ -30,13 +30,18 @@ _SETTINGS = (Scope, Feed)
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then export or show its result."""
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     job, source = JOBS[arguments["job"]], arguments["source"]
+    try:
+        options = _job_options(job, arguments)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session()
     try:
         tables = Tables(spark, source)
         tables.check(name for name in SCHEMAS if name in tables)
-        result = job(spark, source, **_job_options(job, arguments))
+        result = job(spark, source, **options)
     except SourceError as error:
         raise SystemExit(f"ridelens: {error}") from error
     if not arguments["export"]:

@@ -8,6 +8,7 @@ import os
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.config import ALL_SERVICE, Scope
@@ -86,13 +87,22 @@ class Tables:
 
     def _as_found(self, name: str) -> DataFrame:
         if self._is_plain_parquet(name):
-            return self.spark.read.parquet(f"{self._path}/{name}.parquet")
+            return self._with_inferred_schema(name)
         if self._frames is None:
             return self._stored(name).read()
         if name not in self._frames:
             raise SourceError(f"table {name} was not given")
         return self._frames[name]
 
+    def _with_inferred_schema(self, name: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self._path}/{name}.parquet")
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder that has no files yet is an empty table.
+            return self.read(name)
+
     def _stored(self, name: str) -> StoredTable:
         stored = StoredTable(self.spark, f"{self._path}/{name}")
         if not stored.exists:

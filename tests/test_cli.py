@@ -37,6 +37,19 @@ def test_publishing_shows_what_it_wrote(spark, network, tmp_path, capsys):
     assert StoredTable(spark, f"{tmp_path}/trip_otp").read().count() == 1
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "stop_events.parquet").mkdir()
+    options = f"--output {tmp_path}/live --period day --files-per-batch 5"
+    main(["stream_otp_windows", str(tmp_path), *options.split()])
+    assert StoredTable(spark, f"{tmp_path}/live/otp_windows").layout.unit == "day"
+
+
+def test_an_empty_date_range_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["trip_otp", "unused", "--first-day", "2028-01-01"])
+    assert "is after last day" in capsys.readouterr().err
+
+
 def test_a_source_with_missing_columns_is_refused(spark, network):
     source = network.save()
     write_table("blocks", [], network.folder / "routes.parquet")
