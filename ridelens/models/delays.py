@@ -20,7 +20,7 @@ from ridelens.operators.fares import with_bicycles
 from ridelens.operators.lookups import look_up
 from ridelens.operators.runs import RUN, visits
 from ridelens.operators.work import is_plausible_runtime, revenue_trips
-from ridelens.session import cached, checkpointed
+from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, open_tables
 
 _DWELL_CAUSES = ("boards", "alights", "lift_cycles", "bicycles")
@@ -158,15 +158,13 @@ def _run_outcomes(events: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _fit_logistic(rows: DataFrame, feature: str, outcome: str) -> tuple[float, float]:
-    """Intercept and slope, fitted on counts per narrow band of the feature."""
-    bands = rows.groupBy(
-        F.round(feature, 2).alias("band"), F.col(outcome).cast("double").alias("label")
-    ).count()
-    with cached(bands):
-        if bands.select("label").distinct().count() < 2:
-            return 0.0, 1.0
-        examples = bands.withColumn("features", array_to_vector(F.array("band")))
-        model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
+    """Intercept and slope, from counts per narrow band of the feature; 0 and 1 if undetermined."""
+    band, label = F.round(feature, 2).alias("band"), F.col(outcome).cast("double").alias("label")
+    bands = checkpointed(rows.groupBy(band, label).count())
+    if bands.select("label").distinct().count() < 2:
+        return 0.0, 1.0
+    examples = bands.withColumn("features", array_to_vector(F.array("band")))
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
     return model.intercept, float(model.coefficients[0])
 
 

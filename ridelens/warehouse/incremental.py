@@ -16,7 +16,7 @@ from ridelens.functions.numeric import all_present
 from ridelens.operators.combine import histogram, histogram_mean, histogram_quantiles, summed
 from ridelens.operators.events import PASSENGER_COUNTS
 from ridelens.operators.lookups import with_date, with_route
-from ridelens.session import cached, output_folder
+from ridelens.session import output_folder
 from ridelens.sources.files import Folder
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
@@ -75,8 +75,8 @@ def maintain_monthly_loads(
     for delivery, events in _pending(spark, deliveries, summary):
         routed = with_route(with_date(events, tables), tables)
         counted = routed.where(all_present(*PASSENGER_COUNTS))
-        with cached(histogram(counted, grain, "passenger_load", *totals)) as changes:
-            months = histograms.merge(changes, add_up, delivery)
+        changes = histogram(counted, grain, "passenger_load", *totals)
+        months = histograms.merge(changes, add_up, delivery)
         summary.replace(histograms.read(months).groupBy(*grain).agg(*measures), months, delivery)
     return summary.read().drop("month_start")
 
