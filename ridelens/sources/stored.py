@@ -11,56 +11,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import asdict
 from datetime import date
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelens.sizing import input_bytes
 from ridelens.sources.files import Folder
-
-# "auto" is month, or day if the table's first write reads so much that months would be unwieldy.
-Period = Literal["auto", "year", "month", "day"]
+from ridelens.sources.layouts import ByDate, Layout
 
 _PART = "part"
 _WHOLE = "all"
-_DAILY_FROM_BYTES = 32 << 30
-_ISO_PREFIX = {"year": 4, "month": 7, "day": 10}
-# Keys rise with upload order, so ranges of about a million keep a delivery in few partitions.
-_KEY_RANGE_BITS = 20
-_KEY_RANGES = 1024
-
-
-class Layout(NamedTuple):
-    """Partition by the year, month or day of a date or timestamp, or by ranges of a key."""
-
-    column: str
-    unit: Period | Literal["key_range"] = "auto"
-
-    def allows(self, stored: Layout | None) -> bool:
-        """Whether a table that has the ``stored`` layout is what this one asks for."""
-        return bool(stored) and self.column == stored.column and self.unit in (stored.unit, "auto")
-
-    def settled_for(self, rows: DataFrame) -> Layout:
-        """This layout with an automatic period decided by the size of the input."""
-        if self.unit != "auto":
-            return self
-        return Layout(self.column, "day" if input_bytes(rows) > _DAILY_FROM_BYTES else "month")
-
-    def partition(self) -> Column:
-        """The name of the partition that holds each row."""
-        if self.unit == "key_range":
-            name = F.pmod(F.shiftright(self.column, _KEY_RANGE_BITS), _KEY_RANGES).cast("string")
-        else:
-            day = F.col(self.column).cast("date").cast("string")
-            name = F.substring(day, 1, _ISO_PREFIX[self.unit])
-        return F.coalesce(name, F.lit("unknown"))
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that ``rows`` fall into."""
-        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
 
 class Delivery(NamedTuple):
@@ -81,7 +44,7 @@ class StoredTable:
         self._state = {"version": 0, "partitions": {}, "deliveries": {}}
         if versions := self._manifests.names():
             self._state = json.loads(self._manifests.read_text(versions[-1]))
-            self.layout = self._state["layout"] and Layout(*self._state["layout"])
+            self.layout = self._state["layout"] and Layout.from_manifest(**self._state["layout"])
             if layout and not layout.allows(self.layout):
                 raise ValueError(f"{path} is laid out by {self.layout}, not by {layout}")
 
@@ -119,11 +82,11 @@ class StoredTable:
 
     def read_between(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """The rows dated from ``first_day`` through ``last_day``, opening only their partitions."""
-        if not self.layout or self.layout.unit not in _ISO_PREFIX:
+        if not isinstance(self.layout, ByDate):
             raise ValueError(f"{self.path} is not laid out by date")
         first_day, last_day = first_day or date.min, last_day or date.max
-        low, high = (str(day)[: _ISO_PREFIX[self.layout.unit]] for day in (first_day, last_day))
-        rows = self.read({name for name in self._state["partitions"] if low <= name <= high})
+        names = self._state["partitions"]
+        rows = self.read({n for n in names if self.layout.overlaps(n, first_day, last_day)})
         day = F.col(self.layout.column).cast("date")
         return rows.where(day.between(str(first_day), str(last_day)))
 
@@ -162,6 +125,17 @@ class StoredTable:
         self.replace(combine(changes), touched, delivery)
         return touched
 
+    def refresh_from(
+        self,
+        base: StoredTable,
+        partitions: Collection[str],
+        derive: Callable[[DataFrame], DataFrame],
+        delivery: Delivery,
+    ) -> None:
+        """Recompute ``partitions`` from those of ``base``, whose layout this table takes on."""
+        self.layout = base.layout
+        self.replace(derive(base.read(partitions)), partitions, delivery)
+
     def _commit(self, rows: DataFrame, kept: dict, deliveries: dict) -> None:
         version = self._state["version"] + 1
         partitions = dict(kept)
@@ -170,7 +144,7 @@ class StoredTable:
         state = {
             "version": version,
             "schema": rows.schema.jsonValue(),
-            "layout": self.layout,
+            "layout": self.layout and asdict(self.layout),
             "partitions": partitions,
             "deliveries": deliveries,
         }

@@ -11,7 +11,8 @@ from ridelens.operators.combine import summed
 from ridelens.operators.pruning import narrowed_to
 from ridelens.operators.work import scheduled_trips, with_completions
 from ridelens.session import cached, output_folder
-from ridelens.sources.stored import Delivery, Layout, StoredTable
+from ridelens.sources.layouts import ByDate
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Tables
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
@@ -33,7 +34,7 @@ def stream_revenue_service(
     The schedule in ``source`` is read afresh for each batch.
     """
     output = output_folder(spark, output)
-    days = StoredTable(spark, f"{output}/daily_revenue_service", Layout("service_date", "year"))
+    days = StoredTable(spark, f"{output}/daily_revenue_service", ByDate("service_date", "year"))
     quarantine = StoredTable(spark, f"{output}/odometer_quarantine")
     bad_odometer = F.col("miles").isNull()
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
-from ridelens.functions.numeric import total
-from ridelens.operators.combine import stacked
+from ridelens.functions.numeric import all_present, or_zero, total
+from ridelens.operators.combine import stacked, summed
 from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares, routed_fares
 from ridelens.operators.pruning import narrowed_to
 from ridelens.session import cached, output_folder
-from ridelens.sources.stored import Delivery, Layout, StoredTable
+from ridelens.sources.layouts import ByDate, ByKeyRange
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Tables
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
+_ROUTE_MONTH = ("year", "month_number", "route_short_name", "month_start")
+
 
 def stream_ridership_trends(
     spark: SparkSession,
@@ -23,37 +26,32 @@ def stream_ridership_trends(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
+    keys_per_partition: int | None = None,
 ) -> DataFrame:
     """Keep ``monthly_ridership`` per route, where a counter's higher reading replaces a lower one.
 
-    Each counter's peak so far is stored beside the totals. The completed work, calendar and routes
-    in ``source`` are read afresh for each batch and must already hold what its fares point to.
+    Each counter's peak so far is stored too, and a batch adds to the totals only what it raises
+    those peaks by. The completed work, calendar and routes in ``source`` are read afresh for each
+    batch and must already hold what its fares point to.
     """
-    output, by_month = output_folder(spark, output), Layout("month_start", "month")
-    peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_month)
-    ridership = StoredTable(spark, f"{output}/monthly_ridership", by_month)
-    grain = ("year", "month_number", "route_short_name", "month_start")
-
-    def keep_highest(readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*grain, *FARE_COUNTER).agg(F.max("fare_count").alias("fare_count"))
+    output = output_folder(spark, output)
+    by_key = ByKeyRange("completed_key", keys_per_partition or "auto")
+    peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_key)
+    ridership = StoredTable(spark, f"{output}/monthly_ridership", ByDate("month_start", "year"))
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         tables = Tables(batch.sparkSession, source)
         work = narrowed_to(tables["completed_work"], "completed_key", batch)
-        readings = routed_fares(peak_fare_counts(batch), tables.replacing(completed_work=work))
-        with cached(readings.select(*grain, *FARE_COUNTER, "fare_count")) as changes:
-            months = peaks.merge(changes, keep_highest, delivery)
-        totals = (
-            peaks.read(months)
-            .groupBy(*grain)
-            .agg(
-                F.sum("fare_count").alias("total_fare_counts"),
-                F.count_distinct("completed_key").alias("work_records"),
-            )
-        )
-        ridership.replace(totals, months, delivery)
+        earlier = peaks.read(peaks.layout.partitions_of(batch)) if peaks.exists else batch.limit(0)
+        gains = routed_fares(_gains(batch, earlier), tables.replacing(completed_work=work))
+        with cached(_monthly_gains(gains)) as changes:
+            ridership.merge(changes, lambda rows: summed(rows, *_ROUTE_MONTH), delivery)
+        # The peaks go last, so that a batch that is retried still finds the earlier ones.
+        peaks.merge(batch, peak_fare_counts, delivery)
 
-    feed.run(rider_fares(feed.read(spark, source, "fare_events"), rules), apply, ridership)
+    fares = rider_fares(feed.read(spark, source, "fare_events"), rules)
+    readings = fares.where(all_present(*FARE_COUNTER)).select(*FARE_COUNTER, "fare_count")
+    feed.run(readings, apply, peaks)
     return ridership.read().drop("month_start")
 
 
@@ -64,15 +62,17 @@ def stream_apc_fare_match(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
+    keys_per_partition: int | None = None,
 ) -> DataFrame:
     """Keep ``apc_fare_differences``: the stop events whose counted boardings and fares disagree.
 
     Both streams post to one ledger row per event, so either may come first by any margin, and a
     late fare that settles a difference removes it.
     """
-    output, by_key = output_folder(spark, output), Layout("stop_event_key", "key_range")
+    output = output_folder(spark, output)
+    by_key = ByKeyRange("stop_event_key", keys_per_partition or "auto")
     ledger = StoredTable(spark, f"{output}/apc_fare_ledger", by_key)
-    differences = StoredTable(spark, f"{output}/apc_fare_differences", by_key)
+    differences = StoredTable(spark, f"{output}/apc_fare_differences")
     counted = (
         feed.read(spark, source, "stop_events")
         .where(F.col("boards").isNotNull())
@@ -92,14 +92,37 @@ def stream_apc_fare_match(
             total("fare_rows").alias("fare_rows"),
         )
 
+    def unsettled(balances: DataFrame) -> DataFrame:
+        difference = F.col("boards") - F.col("total_fare_counts")
+        return balances.where(difference != 0).withColumn("apc_minus_fare", difference)
+
     def apply(postings: DataFrame, delivery: Delivery) -> None:
         touched = ledger.merge(postings, balance, delivery)
-        unsettled = (
-            ledger.read(touched)
-            .withColumn("apc_minus_fare", F.col("boards") - F.col("total_fare_counts"))
-            .where(F.col("apc_minus_fare") != 0)
-        )
-        differences.replace(unsettled, touched, delivery)
+        differences.refresh_from(ledger, touched, unsettled, delivery)
 
     feed.run(stacked(counted, paid), apply, differences)
     return differences.read()
+
+
+def _gains(readings: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Per counter, by how much new ``readings`` raise its peak, and whether it had one before."""
+    before, reading = F.max("peak"), F.max("fare_count")
+    return (
+        stacked(readings, peaks.withColumnRenamed("fare_count", "peak"))
+        .groupBy(*FARE_COUNTER)
+        .agg(
+            (F.greatest(reading, before).cast("long") - or_zero(before)).alias("gain"),
+            before.isNull().alias("is_new"),
+        )
+    )
+
+
+def _monthly_gains(gains: DataFrame) -> DataFrame:
+    """What to add to each route's month; a work record counts when its first counter appears."""
+    return (
+        gains.groupBy(*_ROUTE_MONTH, "completed_key")
+        .agg(F.sum("gain").alias("gain"), F.every("is_new").alias("is_new"))
+        .where(F.col("is_new") | (F.col("gain") != 0))
+        .groupBy(*_ROUTE_MONTH)
+        .agg(F.sum("gain").alias("total_fare_counts"), F.count_if("is_new").alias("work_records"))
+    )

@@ -38,18 +38,18 @@ class Feed:
         return reader.parquet(f"{source}/{{{table}.parquet}}")
 
     def run(
-        self, stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], result: StoredTable
+        self, stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], table: StoredTable
     ) -> None:
-        """Call ``apply`` on each micro-batch until the stream ends; it must write ``result`` last.
+        """Call ``apply`` on each micro-batch until the stream ends; it must write ``table`` last.
 
-        Progress is kept beside ``result``. After a failure the unfinished batch is applied again
+        Progress is kept beside ``table``. After a failure the unfinished batch is applied again
         as the same :class:`Delivery`. Columns and filters only reach the file scan if they are
         chosen in ``stream``, not in ``apply``.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda rows, n: apply(rows, Delivery("stream", n)))
-            .option("checkpointLocation", f"{result.path}/progress")
+            .option("checkpointLocation", f"{table.path}/progress")
             .trigger(**trigger)
             .start()
         )
@@ -57,7 +57,7 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
-        if not result.exists:
+        if not table.exists:
             # No file has arrived yet, but the job's tables should be there all the same.
             apply(stream.sparkSession.read.schema(stream.schema).parquet(), Delivery("empty"))
 

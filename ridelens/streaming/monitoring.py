@@ -12,7 +12,8 @@ from ridelens.operators.combine import summed
 from ridelens.operators.events import at_stop, timed_arrivals, with_deltas
 from ridelens.operators.runs import RUN, VISIT, along_run, latest_uploads, run_events
 from ridelens.session import output_folder
-from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.sources.layouts import ByDate, Period
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 _ALERT_DETAILS = ("stop_event_key", "stop_code", "arrive_delta_s")
@@ -29,7 +30,7 @@ def stream_otp_windows(
 ) -> DataFrame:
     """Keep ``otp_windows``: arrival punctuality per route text over an hour, every quarter hour."""
     path = f"{output_folder(spark, output)}/otp_windows"
-    windows = StoredTable(spark, path, Layout("window_start", period))
+    windows = StoredTable(spark, path, ByDate("window_start", period))
     route = "event_route_short_name"
 
     def add_up(counts: DataFrame) -> DataFrame:
@@ -68,22 +69,23 @@ def stream_late_alerts(
     Visits are stored too, so an event that comes late or is resent can raise, move or withdraw an
     alert.
     """
-    output, layout = output_folder(spark, output), Layout("operating_day", period)
-    visits = StoredTable(spark, f"{output}/late_alert_visits", layout)
-    alerts = StoredTable(spark, f"{output}/late_alerts", layout)
+    output = output_folder(spark, output)
+    visits = StoredTable(spark, f"{output}/late_alert_visits", ByDate("operating_day", period))
+    alerts = StoredTable(spark, f"{output}/late_alerts")
     late = adherence_tests("arrive_delta_s", rules)["late"]
     recently_late = F.count_if(late).over(along_run().rowsBetween(1 - late_in_a_row, 0))
 
-    def apply(batch: DataFrame, delivery: Delivery) -> None:
-        touched = visits.merge(batch, latest_uploads, delivery)
-        raised = (
-            visits.read(touched)
-            .withColumn("recently_late", recently_late)
+    def first_alerts(runs: DataFrame) -> DataFrame:
+        return (
+            runs.withColumn("recently_late", recently_late)
             .where(F.col("recently_late") == late_in_a_row)
             .groupBy(*RUN)
             .agg(*[F.min_by(name, "scheduled_arrive").alias(name) for name in _ALERT_DETAILS])
         )
-        alerts.replace(raised, touched, delivery)
+
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        touched = visits.merge(batch, latest_uploads, delivery)
+        alerts.refresh_from(visits, touched, first_alerts, delivery)
 
     calls = run_events(feed.read(spark, source, "stop_events").where(at_stop()), rules)
     feed.run(with_deltas(calls).select(*VISIT, *_ALERT_DETAILS), apply, alerts)

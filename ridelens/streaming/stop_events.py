@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import clock_minutes
+from ridelens.functions.clock import clock_minutes, start_of_hour
 from ridelens.functions.numeric import all_present, quotient, total
 from ridelens.session import cached, output_folder
+from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.schemas import SCHEMAS
-from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 _TRIP = ("route_key", "trip")
@@ -29,7 +30,7 @@ def stream_distinct_stop_events(
     Copies share an arrival time, so a batch is only compared with the partitions it falls into.
     """
     path = f"{output_folder(spark, output)}/distinct_stop_events"
-    landed = StoredTable(spark, path, Layout("actual_arrive", period))
+    landed = StoredTable(spark, path, ByDate("actual_arrive", period))
     key, *content = SCHEMAS["stop_events"].names
 
     def apply(events: DataFrame, delivery: Delivery) -> None:
@@ -71,16 +72,15 @@ def stream_trip_sessions(
     sessions are stored like any other; a later event may extend one or unite two.
     """
     path = f"{output_folder(spark, output)}/trip_sessions"
-    sessions = StoredTable(spark, path, Layout("first_arrive", period))
-    gap = F.make_dt_interval(mins=F.lit(gap_min))
+    sessions = StoredTable(spark, path, ByDate("first_arrive", period))
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         # Events in one slot as long as the gap are sure to share a session. Combining them first
         # bounds the later sort by the clock, however many events a trip has.
         slot = quotient(clock_minutes("first_arrive"), gap_min)
         with cached(_combined(batch.withColumn("session", slot))) as pieces:
-            nearby = _partitions_within_reach(sessions, pieces, gap) if sessions.exists else ()
-            sessions.merge(pieces, lambda rows: _united(rows, gap), delivery, also=nearby)
+            nearby = _partitions_within_reach(sessions, pieces, gap_min) if sessions.exists else ()
+            sessions.merge(pieces, lambda rows: _united(rows, gap_min), delivery, also=nearby)
 
     events = feed.read(spark, source, "stop_events").where(all_present(*_TRIP, "actual_arrive"))
     one_event_sessions = events.select(
@@ -107,24 +107,29 @@ def _combined(pieces: DataFrame) -> DataFrame:
     return combined.drop("session")
 
 
-def _united(pieces: DataFrame, gap: Column) -> DataFrame:
-    """Join the pieces of a trip that overlap or lie within ``gap`` of one another."""
+def _united(pieces: DataFrame, gap_min: int) -> DataFrame:
+    """Join the pieces of a trip that overlap or lie within the gap of one another."""
     in_order = Window.partitionBy(*_TRIP).orderBy("first_arrive")
     reached = F.max("last_arrive").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.make_dt_interval(mins=F.lit(gap_min))
     marked = pieces.withColumn("follows_pause", F.col("first_arrive") > reached + gap)
     return _combined(marked.withColumn("session", F.count_if("follows_pause").over(in_order)))
 
 
-def _partitions_within_reach(sessions: StoredTable, pieces: DataFrame, gap: Column) -> set[str]:
+def _partitions_within_reach(sessions: StoredTable, pieces: DataFrame, gap_min: int) -> set[str]:
     """Partitions with a stored session that new ``pieces`` could join, wherever it began."""
-    reach = pieces.groupBy(*_TRIP, sessions.layout.partition()).agg(
-        (F.min("first_arrive") - gap).alias("earliest"),
-        (F.max("last_arrive") + gap).alias("latest"),
-    )
-    since = reach.agg(F.min("earliest").cast("string")).first()[0]
+
+    def minute_spans(rows: DataFrame) -> list[Row]:
+        first, last = clock_minutes(F.min("first_arrive")), clock_minutes(F.max("last_arrive"))
+        return rows.groupBy(sessions.layout.partition()).agg(first, last).collect()
+
+    reach = [(first - gap_min, last + gap_min) for _, first, last in minute_spans(pieces)]
+    if not reach:
+        return set()
     # A literal bound reaches the Parquet scan, which then skips the files of older sessions.
-    recent = sessions.read().where(F.col("last_arrive") >= F.lit(since).cast("timestamp_ntz"))
-    touching = recent.join(reach, list(_TRIP)).where(
-        (F.col("last_arrive") >= F.col("earliest")) & (F.col("first_arrive") <= F.col("latest"))
-    )
-    return sessions.layout.partitions_of(touching)
+    since = start_of_hour(F.lit(min(reach)[0] // 60))
+    return {
+        name
+        for name, first, last in minute_spans(sessions.read().where(F.col("last_arrive") >= since))
+        if any(first <= latest and earliest <= last for earliest, latest in reach)
+    }

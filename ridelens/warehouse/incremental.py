@@ -18,15 +18,16 @@ from ridelens.operators.events import PASSENGER_COUNTS
 from ridelens.operators.lookups import with_date, with_route
 from ridelens.session import output_folder
 from ridelens.sources.files import Folder
+from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.schemas import SCHEMAS
-from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Source, open_tables
 
 # A folder with one Parquet file or folder per delivery, taken in name order, or named DataFrames.
 Deliveries = str | os.PathLike | Mapping[str, DataFrame]
 
 _OBSERVATION = ("route_key", "trip", "stop_code", "actual_arrive")
-_ROUTE_MONTH = ("year", "month_number", "route_short_name")
+_ROUTE_MONTH = ("year", "month_number", "route_short_name", "month_start")
 
 
 def merge_stop_event_deliveries(
@@ -39,7 +40,7 @@ def merge_stop_event_deliveries(
     arrival time stands alone. The order of deliveries does not matter.
     """
     path = f"{output_folder(spark, output)}/current_stop_events"
-    current = StoredTable(spark, path, Layout("actual_arrive", period))
+    current = StoredTable(spark, path, ByDate("actual_arrive", period))
     for delivery, events in _pending(spark, source, current):
         versions = events.withColumn("first_key", F.col("stop_event_key"))
         columns = ("stop_event_key", *_OBSERVATION, *PASSENGER_COUNTS, "first_key")
@@ -56,28 +57,19 @@ def maintain_monthly_loads(
     summary, which keeps medians exact without ever reading an earlier delivery again.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
-    by_month = Layout("month_start", "month")
+    by_month = ByDate("month_start", "month")
     histograms = StoredTable(spark, f"{output}/monthly_load_histograms", by_month)
-    summary = StoredTable(spark, f"{output}/monthly_loads", by_month)
-    grain = (*_ROUTE_MONTH, "month_start")
-    totals = [F.sum(count).alias(f"total_{count}") for count in ("boards", "alights")]
-    measures = [
-        F.sum("total_boards").alias("total_boards"),
-        F.sum("total_alights").alias("total_alights"),
-        histogram_mean("passenger_load").alias("mean_load"),
-        *histogram_quantiles("passenger_load", median_load=0.5),
-        F.sum("frequency").alias("observation_count"),
-    ]
-
-    def add_up(bins: DataFrame) -> DataFrame:
-        return summed(bins, *grain, "passenger_load")
-
+    summary = StoredTable(spark, f"{output}/monthly_loads")
+    totals = [F.sum(count).alias(count) for count in ("boards", "alights")]
     for delivery, events in _pending(spark, deliveries, summary):
         routed = with_route(with_date(events, tables), tables)
         counted = routed.where(all_present(*PASSENGER_COUNTS))
-        changes = histogram(counted, grain, "passenger_load", *totals)
-        months = histograms.merge(changes, add_up, delivery)
-        summary.replace(histograms.read(months).groupBy(*grain).agg(*measures), months, delivery)
+        months = histograms.merge(
+            histogram(counted, _ROUTE_MONTH, "passenger_load", *totals),
+            lambda bins: summed(bins, *_ROUTE_MONTH, "passenger_load"),
+            delivery,
+        )
+        summary.refresh_from(histograms, months, _load_summary, delivery)
     return summary.read().drop("month_start")
 
 
@@ -99,3 +91,13 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     keys = [F.max("stop_event_key").alias("stop_event_key"), F.min("first_key").alias("first_key")]
     latest = versions.groupBy(*_OBSERVATION, stands_alone).agg(*keys, *counts)
     return latest.select(*versions.columns)
+
+
+def _load_summary(histograms: DataFrame) -> DataFrame:
+    return histograms.groupBy(*_ROUTE_MONTH).agg(
+        F.sum("boards").alias("total_boards"),
+        F.sum("alights").alias("total_alights"),
+        histogram_mean("passenger_load").alias("mean_load"),
+        *histogram_quantiles("passenger_load", median_load=0.5),
+        F.sum("frequency").alias("observation_count"),
+    )

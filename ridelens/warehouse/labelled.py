@@ -14,7 +14,8 @@ from ridelens.operators.fares import located_fares
 from ridelens.operators.lookups import with_date, with_direction, with_route
 from ridelens.operators.work import is_plausible_runtime, revenue_items, with_completions
 from ridelens.session import output_folder
-from ridelens.sources.stored import Layout, Period, StoredTable
+from ridelens.sources.layouts import ByDate, Period
+from ridelens.sources.stored import StoredTable
 from ridelens.sources.tables import Source, open_tables
 
 
@@ -51,7 +52,7 @@ def enrich_stop_events(
         )
     )
     path = f"{output_folder(spark, output)}/labelled_stop_events"
-    return StoredTable(spark, path, Layout("service_date", period)).overwrite(events).read()
+    return StoredTable(spark, path, ByDate("service_date", period)).overwrite(events).read()
 
 
 def enrich_fare_events(
@@ -80,7 +81,7 @@ def enrich_fare_events(
         fare_category("fare_type_key", rules).alias("fare_category"),
     )
     path = f"{output_folder(spark, output)}/labelled_fares"
-    return StoredTable(spark, path, Layout("service_date", period)).overwrite(fares).read()
+    return StoredTable(spark, path, ByDate("service_date", period)).overwrite(fares).read()
 
 
 def revenue_trip_validation(

@@ -9,8 +9,9 @@ from ridelens.operators.combine import stacked
 from ridelens.operators.lookups import look_up
 from ridelens.session import cached, concurrently, output_folder
 from ridelens.sources.extracts import RAW_TEXT, read_extracts, rejection_reason
+from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.schemas import DATED_TABLES, PRIMARY_KEYS, SCHEMAS, SourceError
-from ridelens.sources.stored import Delivery, Layout, Period, StoredTable
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Source, Tables, open_tables
 
 
@@ -25,21 +26,24 @@ def load_operational_tables(
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
     tables.check()
-    _check_keys(tables)
+    layouts = dict.fromkeys(DATED_TABLES, ByDate("service_date", period))
+    stored = {name: StoredTable(spark, f"{output}/{name}", layouts.get(name)) for name in SCHEMAS}
+    deliveries = {
+        name: Delivery(tables.fingerprint([name, "calendar"] if name in DATED_TABLES else [name]))
+        for name in SCHEMAS
+    }
+    unfinished = [name for name in SCHEMAS if not stored[name].holds(deliveries[name])]
+    _check_keys(tables, [name for name in unfinished if name in PRIMARY_KEYS])
+    dates = tables["calendar"].select("date_key", "service_date")
 
-    def load(name: str) -> DataFrame:
-        rows, layout, inputs = tables[name], None, [name]
+    def load(name: str) -> None:
+        rows = tables[name]
         if name in DATED_TABLES:
-            dates = tables["calendar"].select("date_key", "service_date")
             rows = look_up(rows, dates, "date_key", "left")
-            layout, inputs = Layout("service_date", period), [name, "calendar"]
-        stored = StoredTable(spark, f"{output}/{name}", layout)
-        delivery = Delivery(tables.fingerprint(inputs))
-        if not stored.holds(delivery):
-            stored.overwrite(rows, delivery)
-        return _column_counts(name, stored.read())
+        stored[name].overwrite(rows, deliveries[name])
 
-    return stacked(*concurrently(spark, load, SCHEMAS))
+    concurrently(spark, load, unfinished)
+    return stacked(*[_column_counts(name, table.read()) for name, table in stored.items()])
 
 
 def ingest_extracts(
@@ -60,15 +64,14 @@ def ingest_extracts(
         return StoredTable(spark, f"{output}/{table}").overwrite(accepted).read()
 
 
-def _check_keys(tables: Tables) -> None:
-    keys = stacked(
-        *[
-            tables[name].select(F.lit(number).alias("table"), F.col(key).alias("key"))
-            for number, (name, key) in enumerate(PRIMARY_KEYS.items())
-        ]
-    )
-    faulty = keys.groupBy("table", "key").count().where("key IS NULL OR count > 1")
-    names = list(PRIMARY_KEYS)
+def _check_keys(tables: Tables, names: list[str]) -> None:
+    keys = [
+        tables[name].select(F.lit(number).alias("table"), F.col(PRIMARY_KEYS[name]).alias("key"))
+        for number, name in enumerate(names)
+    ]
+    if not keys:
+        return
+    faulty = stacked(*keys).groupBy("table", "key").count().where("key IS NULL OR count > 1")
     problems = [
         f"{names[table]} has a null key" if key is None else f"{names[table]} repeats key {key}"
         for table, key in sorted(faulty.groupBy("table").agg(F.min("key")).collect())

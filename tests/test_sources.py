@@ -12,8 +12,9 @@ from ridelens import Tables
 from ridelens.operators.combine import summed
 from ridelens.plans.reports.punctuality import trip_otp
 from ridelens.sources.files import Folder
+from ridelens.sources.layouts import ByDate
 from ridelens.sources.schemas import LINKS, SCHEMAS, SourceError
-from ridelens.sources.stored import Delivery, Layout, StoredTable
+from ridelens.sources.stored import Delivery, StoredTable
 from tests.comparing import assert_same_rows
 from tests.networks import values
 
@@ -27,7 +28,7 @@ def days(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), Layout("day", "month"))
+    return StoredTable(spark, str(tmp_path / "table"), ByDate("day", "month"))
 
 
 def test_the_schema_has_sixty_columns_and_eighteen_links():
@@ -95,16 +96,16 @@ def test_a_second_writer_or_another_layout_is_refused(spark, table, days):
     with pytest.raises(FileExistsError):
         rival.overwrite(days)
     with pytest.raises(ValueError, match="laid out by"):
-        StoredTable(spark, table.path, Layout("day", "day"))
+        StoredTable(spark, table.path, ByDate("day", "day"))
 
 
 def test_an_automatic_period_follows_the_first_writes_size(spark, tmp_path, days, monkeypatch):
     def written_layout(name):
-        table = StoredTable(spark, str(tmp_path / name), Layout("day", "auto"))
+        table = StoredTable(spark, str(tmp_path / name), ByDate("day", "auto"))
         return table.overwrite(days.where("day < '2026-01-03'")).layout.unit
 
     assert written_layout("small") == "month"
-    monkeypatch.setattr("ridelens.sources.stored.input_bytes", lambda rows: 1 << 40)
+    monkeypatch.setattr("ridelens.sources.layouts.estimated_rows", lambda rows: 1 << 40)
     assert (written_layout("small"), written_layout("large")) == ("month", "day")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import random
 
@@ -47,7 +48,7 @@ class Uploads:
         (monitoring.stream_late_alerts, ["stop_events"], "late_alerts"),
         (stop_events.stream_distinct_stop_events, ["stop_events"], "distinct_stop_events"),
         (stop_events.stream_trip_sessions, ["stop_events"], "trip_sessions"),
-        (farebox.stream_ridership_trends, ["fare_events"], "monthly_ridership"),
+        (farebox.stream_ridership_trends, ["fare_events"], "fare_counter_peaks"),
         (farebox.stream_apc_fare_match, ["stop_events", "fare_events"], "apc_fare_differences"),
         (completed_work.stream_revenue_service, ["completed_work"], "daily_revenue_service"),
     ],
@@ -56,14 +57,17 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, strea
     network = tangled_network(tmp_path / "source", seed=11)
     for name in streamed:
         random.Random(4).shuffle(network.rows[name])
-    uploads, feed = Uploads(network, *streamed), Feed(files_per_batch=1)
-    job(spark, *uploads.send(0.3), feed=feed)
+    finest = {"feed": Feed(files_per_batch=1), "period": "day", "keys_per_partition": 30}
+    options = {name: finest[name] for name in inspect.signature(job).parameters if name in finest}
+    uploads = Uploads(network, *streamed)
+    job(spark, *uploads.send(0.3), **options)
+    uploads.send(0.302)
     uploads.send(0.6)
     # This file claims to be far older than those already read.
     paths = uploads.send(stamped=1_000_000_000)
     with stopping_before_commit_of(last_table):
-        job(spark, *paths, feed=feed)
-    assert_same_rows(job(spark, *paths, feed=feed), run_sql(sql_definition(job), network.folder))
+        job(spark, *paths, **options)
+    assert_same_rows(job(spark, *paths, **options), run_sql(sql_definition(job), network.folder))
 
 
 def test_a_late_event_unites_sessions_stored_in_different_months(spark, network):
@@ -82,7 +86,10 @@ def test_a_late_event_unites_sessions_stored_in_different_months(spark, network)
     assert sessions() == [(at("23:40", "2026-01-31"), 3), (at("01:10:00.000001", "2026-02-01"), 1)]
 
 
-def test_an_alert_is_raised_moved_and_withdrawn(spark, network):
+def test_an_alert_is_raised_moved_and_withdrawn(spark, network, monkeypatch):
+    # The visits look large enough for daily partitions, which the few alerts must then follow.
+    sizes = iter([1 << 40])
+    monkeypatch.setattr("ridelens.sources.layouts.estimated_rows", lambda rows: next(sizes, 0))
     uploads = Uploads(network, "stop_events")
 
     def alerted_stops():
