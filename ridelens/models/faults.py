@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
-from ridelens.functions.numeric import all_present, non_negative, or_zero, total
+from ridelens.functions.numeric import all_present, non_negative, or_zero
+from ridelens.operators.combine import summed
 from ridelens.operators.events import at_stop
 from ridelens.operators.fares import fares_per, rider_fares
 from ridelens.operators.intervals import with_covering
 from ridelens.operators.ordered import OrderedGroups, sum_of
-from ridelens.operators.runs import VEHICLE_DAY
+from ridelens.operators.runs import RUN, SAME_TRIP, VEHICLE_DAY, run_events
 from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, Tables, open_tables
 
@@ -66,34 +67,33 @@ def counter_fault_detection(
 
 
 def _vehicle_day_tallies(tables: Tables, rules: Rules) -> DataFrame:
-    """Events find their vehicle through the timetable, which works even with a dead farebox."""
-    same_trip = ("route_key", "trip")
+    """Runs find their vehicle through the timetable, which works even with a dead farebox."""
     planned = (
         tables["work_items"]
         .where(all_present(*VEHICLE_DAY))
         .withColumnsRenamed({"scheduled_start": "start", "scheduled_end": "end"})
-        .select(*same_trip, "start", "end", *VEHICLE_DAY)
+        .select(*SAME_TRIP, "start", "end", *VEHICLE_DAY)
     )
+    tallies = {
+        "event_count": F.count("*"),
+        "uncounted_events": F.count_if(~all_present("boards", "alights")),
+        "boards": F.sum(non_negative("boards")),
+        "alights": F.sum(non_negative("alights")),
+        "fares": F.sum(non_negative("fare_count")),
+    }
     fares = fares_per(rider_fares(tables["fare_events"], rules), "stop_event_key")
-    calls = (
-        tables["stop_events"]
-        .where(at_stop() & all_present(*same_trip, "scheduled_arrive"))
+    runs = checkpointed(
+        run_events(tables["stop_events"].where(at_stop()), rules)
         .join(fares, "stop_event_key", "left")
-        .withColumnsRenamed({"stop_event_key": "id", "scheduled_arrive": "moment"})
-        .select("id", *same_trip, "moment", "boards", "alights", "fare_count")
-    )
-    return (
-        with_covering(calls, planned, same_trip)
-        .where(F.col("covering_count") > 0)
-        .groupBy("latest.date_key", "latest.block_key")
+        .groupBy(*RUN)
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(~all_present("boards", "alights")).alias("uncounted_events"),
-            total(non_negative("boards")).alias("boards"),
-            total(non_negative("alights")).alias("alights"),
-            total(non_negative("fare_count")).alias("fares"),
+            F.min("stop_event_key").alias("id"),
+            F.min("scheduled_arrive").alias("moment"),
+            *[tally.alias(name) for name, tally in tallies.items()],
         )
     )
+    assigned = with_covering(runs, planned, SAME_TRIP).where(F.col("covering_count") > 0)
+    return summed(assigned.select("latest.*", *tallies), *VEHICLE_DAY)
 
 
 def _robust_scores(days: DataFrame, **tallies: Column) -> dict[str, Column]:

@@ -71,8 +71,9 @@ def routed_fares(fares: DataFrame, tables: Tables, scope: Scope = ALL_SERVICE) -
 def joined_fares(tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner") -> DataFrame:
     """Fares in ``scope`` joined to their completed work and stop event, still without labels.
 
-    These are the library's largest shuffles, so each side is cut down first and no label text is
-    carried through them. A result saved in ``tables`` as ``joined_fares`` is used instead.
+    These are the library's largest shuffles, so each side is cut down first and lookups wait until
+    afterwards. Both joins are to a unique key, which lets adaptive execution split the fares of a
+    hot key over many tasks. A result saved in ``tables`` as ``joined_fares`` is used instead.
     """
     if "joined_fares" in tables:
         return tables["joined_fares"]

@@ -18,7 +18,8 @@ from ridelens.operators.work import revenue_items
 from ridelens.sizing import has_oversized_group
 from ridelens.sources.tables import Tables
 
-RUN = ("route_key", "trip", "operating_day")
+SAME_TRIP = ("route_key", "trip")
+RUN = (*SAME_TRIP, "operating_day")
 VISIT = (*RUN, "scheduled_arrive")
 VEHICLE_DAY = ("date_key", "block_key")
 DUTY = OrderedGroups(VEHICLE_DAY, order=("scheduled_start", "work_item_key"))
@@ -26,7 +27,7 @@ DUTY = OrderedGroups(VEHICLE_DAY, order=("scheduled_start", "work_item_key"))
 
 def run_events(events: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Events that can be placed in a run, with their ``operating_day``."""
-    placed = events.where(all_present("route_key", "trip", "scheduled_arrive"))
+    placed = events.where(all_present(*SAME_TRIP, "scheduled_arrive"))
     day = operating_day("scheduled_arrive", rules.day_start_hour)
     return placed.withColumn("operating_day", day)
 
@@ -43,10 +44,10 @@ def visits(events: DataFrame, *columns: str, rules: Rules = STANDARD_RULES) -> D
 
     With resent copies gone a run is no longer than its timetable, so windows over runs are safe.
     Normally one shuffle by run serves both this step and those windows. If copies have swollen a
-    run, they are instead collapsed before the shuffle, at the cost of a second one.
+    trip, they are instead collapsed before the shuffle, at the cost of a second one.
     """
     calls = run_events(events.where(at_stop()), rules).select(*VISIT, "stop_event_key", *columns)
-    if has_oversized_group(calls, RUN):
+    if has_oversized_group(calls, SAME_TRIP):
         return latest_uploads(calls)
     uploads = Window.partitionBy(*RUN).orderBy("scheduled_arrive", "stop_event_key")
     superseded = F.lead("scheduled_arrive").over(uploads).eqNullSafe(F.col("scheduled_arrive"))

@@ -11,7 +11,7 @@ from ridelens.functions.numeric import all_present, non_negative, or_zero, perce
 from ridelens.operators.intervals import with_covering
 from ridelens.operators.lookups import look_up, with_date
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
-from ridelens.operators.runs import DUTY, duty_items
+from ridelens.operators.runs import DUTY, SAME_TRIP, duty_items
 from ridelens.operators.work import (
     revenue_items,
     scheduled_trips,
@@ -184,18 +184,17 @@ def match_events_to_work(spark: SparkSession, source: Source) -> DataFrame:
     its arrival. The one that started last wins, then the one uploaded last.
     """
     tables = open_tables(spark, source)
-    same_trip = ("route_key", "trip")
     spans = with_completions(tables["work_items"], tables["completed_work"]).select(
-        *same_trip,
+        *SAME_TRIP,
         F.col("actual_start").alias("start"),
         F.col("actual_end").alias("end"),
         "completed_key",
         "work_item_key",
     )
     arrivals = tables["stop_events"].select(
-        F.col("stop_event_key").alias("id"), *same_trip, F.col("actual_arrive").alias("moment")
+        F.col("stop_event_key").alias("id"), *SAME_TRIP, F.col("actual_arrive").alias("moment")
     )
-    return with_covering(arrivals, spans, same_trip).select(
+    return with_covering(arrivals, spans, SAME_TRIP).select(
         F.col("id").alias("stop_event_key"),
         "latest.*",
         F.col("covering_count").alias("candidate_count"),

@@ -12,6 +12,7 @@ from ridelens.operators.combine import stacked
 from ridelens.operators.fares import daily_riders
 from ridelens.operators.intervals import sums_within
 from ridelens.operators.lookups import with_route
+from ridelens.operators.runs import SAME_TRIP
 from ridelens.operators.work import (
     driven_miles,
     revenue_items,
@@ -116,7 +117,6 @@ def hourly_service_supply(
 
 
 def _mean_loads(tables: Tables, rules: Rules) -> DataFrame:
-    same_trip = ("route_key", "trip")
     spans = revenue_items(tables, rules=rules).withColumnsRenamed(
         {"work_item_key": "id", "scheduled_start": "start", "scheduled_end": "end"}
     )
@@ -126,5 +126,5 @@ def _mean_loads(tables: Tables, rules: Rules) -> DataFrame:
         .withColumnsRenamed({"stop_event_key": "id", "scheduled_arrive": "moment"})
         .withColumns({"load": non_negative("passenger_load"), "readings": F.lit(1)})
     )
-    sums = sums_within(spans, readings, same_trip, ["load", "readings"])
+    sums = sums_within(spans, readings, SAME_TRIP, ["load", "readings"])
     return sums.select("id", F.try_divide("load", "readings")).toDF("work_item_key", "mean_load")

@@ -68,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The folder a job writes to: the requested one, or else a new one in the shared folder."""
     if requested:
-        return requested.rstrip("/")
+        return str(requested).rstrip("/")
     return f"{shared_folder(spark)}/ridelens-{uuid.uuid4().hex}"
 
 

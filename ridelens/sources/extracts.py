@@ -20,12 +20,16 @@ _FORMAT = {
 }
 _FILES = {**_FORMAT, "header": "true", "lineSep": "\n"}
 # Spark reads empty text as null unless null has another spelling. Unicode reserves this one.
-_UNUSED_TEXT = "﷐"
+_UNUSED_TEXT = chr(0xFDD0)
 
 
-def write_extracts(rows: DataFrame, folder: str) -> None:
+def write_extracts(rows: DataFrame, folder: str, records_per_file: int = 500_000) -> None:
     """Write ``rows`` to a new folder of extracts."""
-    rows.write.options(**_FILES, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    rows.write.options(
+        **_FILES,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=records_per_file,
+    ).csv(folder)
 
 
 def read_extracts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

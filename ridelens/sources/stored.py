@@ -38,7 +38,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self.layout = layout
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._state = {"version": 0, "partitions": {}, "deliveries": {}}
@@ -68,10 +68,13 @@ class StoredTable:
 
     def unused_paths(self) -> list[str]:
         """What superseded or abandoned writes left, for a retention job to clear between runs."""
-        used = {f.split("/")[1] for folders in self._state["partitions"].values() for f in folders}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        old_manifests = [f"{self.path}/manifests/{name}" for name in self._manifests.names()[:-1]]
-        return [f"{self.path}/data/{name}" for name in written if name not in used] + old_manifests
+        used = set(self.folders())
+        unused = [f"{self.path}/manifests/{name}" for name in self._manifests.names()[:-1]]
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            if (write := f"{self.path}/data/{name}") not in used:
+                parts = {f"{write}/{part}" for part in Folder(self.spark, write).names()}
+                unused += sorted(parts - used) if parts & used else [write]
+        return unused
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""

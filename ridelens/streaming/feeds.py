@@ -46,6 +46,10 @@ class Feed:
         as the same :class:`Delivery`. Columns and filters only reach the file scan if they are
         chosen in ``stream``, not in ``apply``.
         """
+        started = Folder(stream.sparkSession, table.path).contains("progress")
+        if table.holds(Delivery("stream")) and not started:
+            # Batches would be numbered from 0 again and be mistaken for those already held.
+            raise RuntimeError(f"{table.path} has lost its progress folder; use a new output")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(lambda rows, n: apply(rows, Delivery("stream", n)))

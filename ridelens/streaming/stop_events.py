@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_minutes, start_of_hour
 from ridelens.functions.numeric import all_present, quotient, total
+from ridelens.operators.runs import SAME_TRIP
 from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.schemas import SCHEMAS
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
-_TRIP = ("route_key", "trip")
-
 
 def stream_distinct_stop_events(
     spark: SparkSession,
@@ -82,9 +81,9 @@ def stream_trip_sessions(
             nearby = _partitions_within_reach(sessions, pieces, gap_min) if sessions.exists else ()
             sessions.merge(pieces, lambda rows: _united(rows, gap_min), delivery, also=nearby)
 
-    events = feed.read(spark, source, "stop_events").where(all_present(*_TRIP, "actual_arrive"))
+    events = feed.read(spark, source, "stop_events").where(all_present(*SAME_TRIP, "actual_arrive"))
     one_event_sessions = events.select(
-        *_TRIP,
+        *SAME_TRIP,
         F.col("actual_arrive").alias("first_arrive"),
         F.col("actual_arrive").alias("last_arrive"),
         F.lit(1).alias("event_count"),
@@ -97,7 +96,7 @@ def stream_trip_sessions(
 
 def _combined(pieces: DataFrame) -> DataFrame:
     """One row for each trip's pieces that have the same ``session`` number."""
-    combined = pieces.groupBy(*_TRIP, "session").agg(
+    combined = pieces.groupBy(*SAME_TRIP, "session").agg(
         F.min("first_arrive").alias("first_arrive"),
         F.max("last_arrive").alias("last_arrive"),
         F.sum("event_count").alias("event_count"),
@@ -109,7 +108,7 @@ def _combined(pieces: DataFrame) -> DataFrame:
 
 def _united(pieces: DataFrame, gap_min: int) -> DataFrame:
     """Join the pieces of a trip that overlap or lie within the gap of one another."""
-    in_order = Window.partitionBy(*_TRIP).orderBy("first_arrive")
+    in_order = Window.partitionBy(*SAME_TRIP).orderBy("first_arrive")
     reached = F.max("last_arrive").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.make_dt_interval(mins=F.lit(gap_min))
     marked = pieces.withColumn("follows_pause", F.col("first_arrive") > reached + gap)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.config import STANDARD_RULES, Rules, Scope
+from ridelens.config import STANDARD_RULES, Rules
 from ridelens.operators.combine import stacked
 from ridelens.operators.fares import joined_fares
 from ridelens.plans.reports import fares, passengers, profiles, punctuality, service
@@ -92,37 +92,50 @@ def publish_all_reports(
     tables.check(sorted({name for report in reports for name in STANDARD_REPORTS[report].reads}))
     asked = {"first_day": first_day, "last_day": last_day, "routes": routes and tuple(routes)}
     overrides = {field: value for field, value in asked.items() if value is not None}
-    chosen = {name: report for name, report in STANDARD_REPORTS.items() if name in reports}
-    settings = {name: report.settings(rules, **overrides) for name, report in chosen.items()}
-    editions = {
-        name: Delivery(f"{tables.fingerprint(report.reads)} {settings[name]}")
-        for name, report in chosen.items()
-    }
-    stored = {name: StoredTable(spark, f"{output}/{name}") for name in chosen}
-    unfinished = [name for name in chosen if not stored[name].holds(editions[name])]
-    fare_scopes = [settings[name]["scope"] for name in unfinished if chosen[name].joins_fares]
-
-    def publish(name: str) -> None:
-        stored[name].overwrite(chosen[name].build(spark, tables, **settings[name]), editions[name])
-
+    editions = [
+        _Edition(report, report.settings(rules, **overrides), tables, f"{output}/{name}")
+        for name, report in STANDARD_REPORTS.items()
+        if name in reports
+    ]
+    unfinished = [edition for edition in editions if not edition.is_published]
     with scratch_folder(spark) as scratch:
-        if len(fare_scopes) > 1:
-            tables = _sharing_fare_join(tables, fare_scopes, scratch)
-        concurrently(spark, publish, unfinished)
-    return stacked(*[_size(name, table.read()) for name, table in stored.items()])
+        prepared = _sharing_fare_join(tables, unfinished, scratch)
+        concurrently(spark, lambda edition: edition.publish(prepared), unfinished)
+    return stacked(*[edition.size() for edition in editions])
+
 
+class _Edition:
+    """A report as made from certain files with certain settings, and the table that stores it."""
 
-def _sharing_fare_join(tables: Tables, scopes: Sequence[Scope], folder: str) -> Tables:
-    """Join fares to work and events once, over all the dates that the reports need."""
+    def __init__(self, report: Report, settings: dict, tables: Tables, path: str) -> None:
+        self.report = report
+        self.settings = settings
+        self._stored = StoredTable(tables.spark, path)
+        self._delivery = Delivery(f"{tables.fingerprint(report.reads)} {settings}")
+
+    @property
+    def is_published(self) -> bool:
+        return self._stored.holds(self._delivery)
+
+    def publish(self, tables: Tables) -> None:
+        rows = self.report.build(tables.spark, tables, **self.settings)
+        self._stored.overwrite(rows, self._delivery)
+
+    def size(self) -> DataFrame:
+        rows = self._stored.read()
+        return rows.agg(
+            F.lit(self.report.build.__name__).alias("report"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+        )
+
+
+def _sharing_fare_join(tables: Tables, editions: Sequence[_Edition], folder: str) -> Tables:
+    """If several reports join fares to work and events, do it once over all the dates they need."""
+    scopes = [edition.settings["scope"] for edition in editions if edition.report.joins_fares]
+    if len(scopes) < 2:
+        return tables
     first_day, last_day = min(s.first_day for s in scopes), max(s.last_day for s in scopes)
     widest = dataclasses.replace(scopes[0], first_day=first_day, last_day=last_day)
     shared = StoredTable(tables.spark, folder).overwrite(joined_fares(tables, widest))
     return tables.replacing(joined_fares=shared.read())
-
-
-def _size(name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("report"),
-        F.count("*").alias("row_count"),
-        F.lit(len(rows.columns)).alias("column_count"),
-    )

@@ -234,3 +234,22 @@ def tangled_network(folder: Path, seed: int) -> Network:
     for clock, late_s in (("08:00", 3540), ("08:10", 3700), ("08:20", 4500)):
         network.event(clock, late_s=late_s, trip="wrong clock")
     return network
+
+
+def with_extremes(network: Network) -> Network:
+    """Add copies of some rows with the largest counts and keys, odd text and placeholder dates."""
+    chance = random.Random(0)
+    extremes = {
+        "int": [2**31 - 1, -(2**31)],
+        "string": ["\N{BUS}", "\uffff", "a\x00b", "\r\n"],
+        "timestamp_ntz": [datetime(1900, 1, 1), datetime(9999, 12, 31, 23, 59, 59)],
+    }
+    for table in ("stop_events", "fare_events", "work_items", "completed_work"):
+        keys = [-(2**63), 2**63 - 1, 0, *[chance.getrandbits(62) for _ in range(60)]]
+        for key, original in zip(keys, chance.sample(network.rows[table][:300], len(keys))):
+            row = original | ({PRIMARY_KEYS[table]: key} if table in PRIMARY_KEYS else {})
+            for column in SCHEMAS[table]:
+                if column.dataType.simpleString() in extremes and chance.random() < 0.25:
+                    row[column.name] = chance.choice(extremes[column.dataType.simpleString()])
+            network.rows[table].append(row)
+    return network

@@ -9,18 +9,23 @@ import pytest
 from ridelens.catalog import JOBS
 from ridelens.definitions import sql_definition
 from tests.comparing import assert_same_rows, run_sql
-from tests.networks import Network
+from tests.networks import Network, tangled_network, with_extremes
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 SITUATIONS = {
     "sample data": ("spark", "sample"),
     "tangled data": ("spark", "tangled"),
-    "oversized groups": ("cramped_spark", "tangled"),
+    "oversized groups": ("cramped_spark", "extreme"),
     "no facts": ("spark", "without_facts"),
 }
 
 
+@pytest.fixture(scope="module")
+def extreme(tmp_path_factory):
+    return with_extremes(tangled_network(tmp_path_factory.mktemp("extreme"), seed=7)).save()
+
+
 @pytest.fixture(scope="module")
 def without_facts(tmp_path_factory):
     return Network(tmp_path_factory.mktemp("without_facts")).save()

@@ -78,6 +78,7 @@ def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, table, days)
         assert touched == {"2026-02", "unknown"}
         assert sum(values(reopened.read(), "riders")) == 103
         assert reopened.folders(["2026-01", "2026-03"]) == untouched
+    assert reopened.unused_paths()[1:] == table.folders(touched)
 
 
 def test_a_failed_write_changes_nothing(spark, table, days):

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from ridelens.definitions import sql_definition
-from ridelens.sources.stored import StoredTable
+from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming import completed_work, farebox, monitoring, stop_events
 from ridelens.streaming.feeds import Feed
 from tests.comparing import assert_same_rows, run_sql
@@ -118,6 +118,13 @@ def test_a_late_fare_settles_a_difference(spark, network):
     assert differences() == []
 
 
+def test_a_stream_whose_progress_is_missing_is_refused(spark, network):
+    source, output = Uploads(network, "stop_events").paths
+    StoredTable(spark, f"{output}/late_alerts").append(spark.range(1), Delivery("stream", 5))
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        monitoring.stream_late_alerts(spark, source, output)
+
+
 def test_bad_odometer_readings_are_quarantined_once(spark, network):
     for odometer_end in (110.0, 100.0, None):
         network.record(network.item(), odometer_end=odometer_end)
