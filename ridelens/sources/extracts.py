@@ -18,7 +18,7 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FILES = {**_FORMAT, "header": "true", "lineSep": "\n"}
+_FILES = {**_FORMAT, "header": "true"}
 # Spark reads empty text as null unless null has another spelling. Unicode reserves this one.
 _UNUSED_TEXT = chr(0xFDD0)
 
@@ -27,24 +27,29 @@ def write_extracts(rows: DataFrame, folder: str, records_per_file: int = 500_000
     """Write ``rows`` to a new folder of extracts."""
     rows.write.options(
         **_FILES,
+        lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=records_per_file,
     ).csv(folder)
 
 
-def read_extracts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_extracts(
+    spark: SparkSession, folder: str, schema: StructType, crlf: bool = False
+) -> DataFrame:
     """All records in ``folder``; those that do not fit ``schema`` have their ``raw_text`` set.
 
-    A file whose header does not name the declared columns in order fails the read.
+    A file whose header does not name the declared columns in order fails the read. ``crlf``
+    is for files with Windows line endings; those within quoted text are read as line feeds.
     """
     return (
         spark.read.schema(StructType([*schema, StructField(RAW_TEXT, StringType())]))
         .options(
             **_FILES,
+            lineSep="\r\n" if crlf else "\n",
             multiLine="true",
             enforceSchema="false",
             nullValue=_UNUSED_TEXT,
-            timestampNTZFormat="yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]",
+            timestampNTZFormat="yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSSSSS]",
             columnNameOfCorruptRecord=RAW_TEXT,
         )
         .csv(folder)
@@ -55,7 +60,7 @@ def rejection_reason(schema: StructType) -> Column:
     """Why a record of :func:`read_extracts` was rejected: the fields that had text but no value."""
     as_text = ", ".join(f"{name} string" for name in [*schema.names, RAW_TEXT])
     fields = F.from_csv(
-        F.btrim(RAW_TEXT, F.lit("\n")),
+        F.btrim(RAW_TEXT, F.lit("\r\n")),
         as_text,
         {**_FORMAT, "nullValue": _UNUSED_TEXT, "columnNameOfCorruptRecord": RAW_TEXT},
     )

@@ -47,16 +47,22 @@ def load_operational_tables(
 
 
 def ingest_extracts(
-    spark: SparkSession, source: str, output: str | None = None, *, table: str = "stop_events"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    table: str = "stop_events",
+    crlf: bool = False,
 ) -> DataFrame:
     """Read the comma-separated extracts of ``table`` in folder ``source``; return what fits.
 
     Records with a field that does not fit its column are rejected whole. They go to the table
-    ``<table>_quarantine`` with their raw text and a reason, the others to ``<table>``.
+    ``<table>_quarantine`` with their raw text and a reason, the others to ``<table>``. Set
+    ``crlf`` for files with Windows line endings.
     """
     schema, output = SCHEMAS[table], output_folder(spark, output)
     # Caching parses each file once, and with all columns: Spark skips the checks of unused ones.
-    with cached(read_extracts(spark, source, schema)) as records:
+    with cached(read_extracts(spark, source, schema, crlf)) as records:
         fits = F.col(RAW_TEXT).isNull()
         rejected = records.where(~fits).select(RAW_TEXT, rejection_reason(schema).alias("reason"))
         StoredTable(spark, f"{output}/{table}_quarantine").overwrite(rejected)

@@ -72,7 +72,8 @@ def test_extracts_keep_every_value(spark, network, tmp_path, output, stored):
     assert stored("stop_events_quarantine").read().isEmpty()
 
 
-def test_malformed_records_are_quarantined_with_a_reason(spark, tmp_path, output, stored):
+@pytest.mark.parametrize("crlf", [False, True])
+def test_malformed_records_are_quarantined_with_a_reason(spark, tmp_path, output, stored, crlf):
     # Deliberately corrupted records, made up for the test.
     rejected = {
         "2,n/a,,,,,,": "work_item_key is not a valid bigint",
@@ -84,10 +85,12 @@ def test_malformed_records_are_quarantined_with_a_reason(spark, tmp_path, output
         '6,"1\n2",,,,,,': "work_item_key is not a valid bigint",
     }
     header = ",".join(SCHEMAS["completed_work"].names)
-    sound = "1,1,,,2026-01-05T08:00:00,2026-01-05 08:30:00.5,1.5,2"
+    sound = "1,1,,,2026-01-05T08:00:00.0000000,2026-01-05 08:30:00.5,1.5,2"
     extract = tmp_path / "extract.csv"
-    extract.write_text("\n".join([header, sound, *rejected, ""]))
-    accepted = loading.ingest_extracts(spark, str(extract), output, table="completed_work")
+    extract.write_text(("\r\n" if crlf else "\n").join([header, sound, *rejected, ""]))
+    accepted = loading.ingest_extracts(
+        spark, str(extract), output, table="completed_work", crlf=crlf
+    )
     assert values(accepted, "completed_key", "odometer_end") == [(1, 2.0)]
     quarantine = stored("completed_work_quarantine").read()
     assert dict(values(quarantine, "raw_text", "reason")) == rejected
