@@ -14,7 +14,7 @@ from ridelens.config import STANDARD_RULES, Rules
 from ridelens.operators.combine import summed
 from ridelens.operators.runs import RUN, visits
 from ridelens.session import checkpointed, ship_with_tasks
-from ridelens.sizing import MAX_GROUP_ROWS, size_limit
+from ridelens.sizing import MAX_PYTHON_ROWS, size_limit
 from ridelens.sources.tables import Source, open_tables
 
 ship_with_tasks(__name__)
@@ -39,7 +39,7 @@ def ridership_seasonal_factors(
     cells = checkpointed(_boardings_per_cell(open_tables(spark, source)["stop_events"], rules))
     by_member = cells.unpivot(["boardings", "run_count"], _KINDS, "kind", "member")
     members = summed(by_member, "kind", "member").toArrow().to_pandas()
-    if cells.count() <= size_limit(spark, MAX_GROUP_ROWS):
+    if cells.count() <= size_limit(spark, MAX_PYTHON_ROWS):
         fitted_totals = partial(_fitted_totals, cells.toArrow().to_pandas())
     else:
         fitted_totals = partial(_fitted_totals_on_cluster, cells)

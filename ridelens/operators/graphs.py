@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.session import checkpointed, ship_with_tasks
-from ridelens.sizing import MAX_GROUP_ROWS, size_limit
+from ridelens.sizing import MAX_PYTHON_ROWS, size_limit
 
 ship_with_tasks(__name__)
 
@@ -31,7 +31,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     as many iterations as a path changes blocks, rather than one for each of its edges.
     """
     edges = checkpointed(edges.select("node", "next_node", F.col("length").cast("long")))
-    blocks = max(1, math.ceil(edges.count() / size_limit(edges.sparkSession, MAX_GROUP_ROWS)))
+    blocks = max(1, math.ceil(edges.count() / size_limit(edges.sparkSession, MAX_PYTHON_ROWS)))
     block = F.pmod(F.xxhash64("node"), blocks)
     best = improved = origins.select(
         "origin",

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.functions import ColumnOrName, as_column
+from ridelens.operators.combine import stacked
 from ridelens.session import checkpointed
-from ridelens.sizing import has_oversized_group
+from ridelens.sizing import in_oversized_group
 
 _SLICE = "group_slice"
 
@@ -65,15 +66,17 @@ class OrderedGroups:
     order: Sequence[str]
 
     def prepare(self, rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
-        """Cut the groups into slices if any of them is too large for one task.
+        """Cut the groups that are too large for one task into slices; the others stay whole.
 
         ``judged_by`` can stand in for costly ``rows`` when the groups are counted.
         """
-        if not has_oversized_group(rows if judged_by is None else judged_by, self.keys):
+        oversized = in_oversized_group(rows if judged_by is None else judged_by, self.keys)
+        if oversized is None:
             return rows
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        ranged = rows.where(oversized).repartitionByRange(*self.keys, *self.order)
         # Range boundaries differ each time they are computed, so the slice numbers must be saved.
-        return checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return stacked(sliced, rows.where(~oversized))
 
     def with_earlier(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure taken over the group's earlier rows; null where they have no value."""
@@ -97,7 +100,8 @@ class OrderedGroups:
         totals = [m.grouped(m.value, position).alias(name) for name, m in measures.items()]
         carried = [m.along(F.col(name)).over(before).alias(name) for name, m in measures.items()]
         return (
-            rows.groupBy(*self.keys, _SLICE)
+            rows.where(F.col(_SLICE).isNotNull())
+            .groupBy(*self.keys, _SLICE)
             .agg(*totals)
             .select(
                 F.struct(*self.keys, _SLICE).alias("into_slice"),

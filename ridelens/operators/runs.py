@@ -15,7 +15,7 @@ from ridelens.functions.numeric import all_present
 from ridelens.operators.events import at_stop
 from ridelens.operators.ordered import OrderedGroups, last_of
 from ridelens.operators.work import revenue_items
-from ridelens.sizing import has_oversized_group
+from ridelens.sizing import in_oversized_group
 from ridelens.sources.tables import Tables
 
 SAME_TRIP = ("route_key", "trip")
@@ -47,7 +47,7 @@ def visits(events: DataFrame, *columns: str, rules: Rules = STANDARD_RULES) -> D
     trip, they are instead collapsed before the shuffle, at the cost of a second one.
     """
     calls = run_events(events.where(at_stop()), rules).select(*VISIT, "stop_event_key", *columns)
-    if has_oversized_group(calls, SAME_TRIP):
+    if in_oversized_group(calls, SAME_TRIP) is not None:
         return latest_uploads(calls)
     uploads = Window.partitionBy(*RUN).orderBy("scheduled_arrive", "stop_event_key")
     superseded = F.lead("scheduled_arrive").over(uploads).eqNullSafe(F.col("scheduled_arrive"))

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The largest lookup to copy to every executor.
 MAX_BROADCAST_BYTES = "spark.ridelens.maxBroadcastBytes"
+# The most rows of one group for a task to sort; Spark can spill these to disk.
 MAX_GROUP_ROWS = "spark.ridelens.maxGroupRows"
+# The most rows for a Python process to hold in memory.
+MAX_PYTHON_ROWS = "spark.ridelens.maxPythonRows"
 
-_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 1_000_000}
+_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 2_000_000, MAX_PYTHON_ROWS: 500_000}
 _STORED_BYTES_PER_ROW = 16
+_MOST_LISTED_GROUPS = 1000
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -42,12 +47,16 @@ def broadcast_if_small(lookup: DataFrame, size_bytes: int | None = None) -> Data
     return F.broadcast(lookup) if small else lookup
 
 
-def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort.
+def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition met by every group with more rows than a task should sort; None if none has.
 
     This runs a count over the key columns, unless the whole input is small enough for one task.
+    If there are too many such groups to list, all rows meet the condition.
     """
     if fits_one_task(rows):
-        return False
-    largest = rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+        return None
+    group, limit = F.xxhash64(*keys), size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+    found = rows.groupBy(group).count().where(F.col("count") > limit).take(_MOST_LISTED_GROUPS + 1)
+    if len(found) > _MOST_LISTED_GROUPS:
+        return F.lit(True)
+    return group.isin([digest for digest, _ in found]) if found else None

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ridelens import build_session
-from ridelens.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from ridelens.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_PYTHON_ROWS
 from tests.networks import Network, tangled_network
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -32,6 +32,7 @@ def cramped_spark(spark):
     """A session whose limits make every lookup and group count as too large for one task."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "4")
+    session.conf.set(MAX_PYTHON_ROWS, "4")
     session.conf.set(MAX_BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -13,7 +13,7 @@ from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.intervals import sums_within, with_covering
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
 from ridelens.operators.pruning import narrowed_to
-from ridelens.sizing import has_oversized_group
+from ridelens.sizing import in_oversized_group
 from tests.networks import at, values
 
 
@@ -49,6 +49,7 @@ def test_running_values(frame):
     chance = random.Random(1)
     groups, amounts = ["hot", "hot", "hot", "cold", None], [None] * 12 + [1, -2, 7]
     rows = [(chance.choice(groups), n, chance.choice(amounts)) for n in range(120)]
+    rows += [("tiny", 120, 5), ("tiny", 121, 6)]
     ordered = OrderedGroups(["key"], order=["n"])
     found = ordered.with_earlier(
         ordered.prepare(frame(rows, "key n value")), sum=sum_of("value"), last=last_of("value")
@@ -60,9 +61,16 @@ def test_running_values(frame):
     assert values(found, "n", "sum", "last") == expected
 
 
+def test_only_oversized_groups_are_singled_out(cramped_spark):
+    rows = cramped_spark.range(20).withColumn("key", F.greatest("id", F.lit(4)))
+    assert in_oversized_group(rows, ["id"]) is None
+    assert values(rows.where(in_oversized_group(rows, ["key"])), "id") == [0, 1, 2, 3, 4]
+    many = cramped_spark.range(10_000).withColumn("key", F.col("id") % 2000)
+    assert many.where(in_oversized_group(many, ["key"])).count() == 10_000
+
+
 def test_a_group_holding_all_rows_is_spread_over_tasks(cramped_spark):
     rows = cramped_spark.range(4000).withColumn("key", F.signum(F.col("id") + 1))
-    assert has_oversized_group(rows, ["key"]) and not has_oversized_group(rows, ["id"])
     ordered = OrderedGroups(["key"], order=["id"])
     scanned = ordered.with_earlier(ordered.prepare(rows), place=sum_of(F.lit(1)))
     per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("place").alias("rows"))
