@@ -24,6 +24,7 @@ from ridelens.sources.layouts import ByDate, Layout
 
 _PART = "part"
 _WHOLE = "all"
+_MOST_PIECES = 16
 
 
 class Delivery(NamedTuple):
@@ -105,8 +106,14 @@ class StoredTable:
             self._commit(rows, kept, self._state["deliveries"] | dict([delivery]))
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Add ``rows``, unless ``delivery`` is already held."""
-        self.replace(rows, (), delivery)
+        """Add ``rows``, unless ``delivery`` is already held.
+
+        Partitions that many appends have left in pieces are compacted in the same write.
+        """
+        in_pieces = {k for k, v in self._state["partitions"].items() if len(v) >= _MOST_PIECES}
+        if in_pieces:
+            rows = rows.unionByName(self.read(in_pieces))
+        self.replace(rows, in_pieces, delivery)
 
     def merge(
         self,

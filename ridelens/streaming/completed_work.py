@@ -33,9 +33,9 @@ def stream_revenue_service(
     A record whose odometer did not advance adds no miles and is copied to ``odometer_quarantine``.
     The schedule in ``source`` is read afresh for each batch.
     """
-    output = output_folder(spark, output)
-    days = StoredTable(spark, f"{output}/daily_revenue_service", ByDate("service_date", "year"))
-    quarantine = StoredTable(spark, f"{output}/odometer_quarantine")
+    output, by_year = output_folder(spark, output), ByDate("service_date", "year")
+    days = StoredTable(spark, f"{output}/daily_revenue_service", by_year)
+    quarantine = StoredTable(spark, f"{output}/odometer_quarantine", by_year)
     bad_odometer = F.col("miles").isNull()
 
     def add_up(totals: DataFrame) -> DataFrame:

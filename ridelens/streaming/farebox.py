@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.numeric import all_present, or_zero, total
 from ridelens.operators.combine import stacked, summed
-from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares, routed_fares
+from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares
+from ridelens.operators.lookups import with_date, with_route
 from ridelens.operators.pruning import narrowed_to
 from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate, ByKeyRange
@@ -17,6 +18,7 @@ from ridelens.sources.tables import Tables
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 _ROUTE_MONTH = ("year", "month_number", "route_short_name", "month_start")
+_ROUTED_COUNTER = (*FARE_COUNTER, "route_key")
 
 
 def stream_ridership_trends(
@@ -41,13 +43,14 @@ def stream_ridership_trends(
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         tables = Tables(batch.sparkSession, source)
-        work = narrowed_to(tables["completed_work"], "completed_key", batch)
-        earlier = peaks.read(peaks.layout.partitions_of(batch)) if peaks.exists else batch.limit(0)
-        gains = routed_fares(_gains(batch, earlier), tables.replacing(completed_work=work))
-        with cached(_monthly_gains(gains)) as changes:
-            ridership.merge(changes, lambda rows: summed(rows, *_ROUTE_MONTH), delivery)
-        # The peaks go last, so that a batch that is retried still finds the earlier ones.
-        peaks.merge(batch, peak_fare_counts, delivery)
+        work = tables["completed_work"].select("completed_key", "route_key")
+        work = narrowed_to(work, "completed_key", batch)
+        with cached(peak_fare_counts(batch).join(work, "completed_key")) as new:
+            earlier = peaks.read(peaks.layout.partitions_of(new)) if peaks.exists else new.limit(0)
+            gains = _monthly_gains(with_route(with_date(_gains(new, earlier), tables), tables))
+            ridership.merge(gains, lambda rows: summed(rows, *_ROUTE_MONTH), delivery)
+            # The peaks go last, so that a batch that is retried still finds the earlier ones.
+            peaks.merge(new, _highest_readings, delivery)
 
     fares = rider_fares(feed.read(spark, source, "fare_events"), rules)
     readings = fares.where(all_present(*FARE_COUNTER)).select(*FARE_COUNTER, "fare_count")
@@ -104,12 +107,16 @@ def stream_apc_fare_match(
     return differences.read()
 
 
+def _highest_readings(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*_ROUTED_COUNTER).agg(F.max("fare_count").alias("fare_count"))
+
+
 def _gains(readings: DataFrame, peaks: DataFrame) -> DataFrame:
     """Per counter, by how much new ``readings`` raise its peak, and whether it had one before."""
     before, reading = F.max("peak"), F.max("fare_count")
     return (
         stacked(readings, peaks.withColumnRenamed("fare_count", "peak"))
-        .groupBy(*FARE_COUNTER)
+        .groupBy(*_ROUTED_COUNTER)
         .agg(
             (F.greatest(reading, before).cast("long") - or_zero(before)).alias("gain"),
             before.isNull().alias("is_new"),

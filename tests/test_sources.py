@@ -81,6 +81,12 @@ def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, table, days)
     assert reopened.unused_paths()[1:] == table.folders(touched)
 
 
+def test_many_appends_are_compacted_without_loss(table, days):
+    for number in range(20):
+        table.append(days.where("day = '2026-01-01'"), Delivery("stream", number))
+    assert table.read().count() == 20 and len(table.folders()) < 10
+
+
 def test_a_failed_write_changes_nothing(spark, table, days):
     table.overwrite(days)
     broken = days.withColumn("riders", F.assert_true(F.col("day") < "2026-04-01").cast("long"))

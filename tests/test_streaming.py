@@ -104,6 +104,20 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, network, monkeypatch):
     assert alerted_stops() == []
 
 
+def test_only_a_higher_reading_moves_ridership(spark, network):
+    uploads = Uploads(network, "fare_events", "completed_work")
+
+    def ridership_after(reading):
+        network.fare(None, reading, record=1)
+        totals = farebox.stream_ridership_trends(spark, *uploads.send())
+        return values(totals, "total_fare_counts", "work_records")
+
+    assert ridership_after(2) == []
+    network.record()
+    assert ridership_after(5) == ridership_after(3) == [(5, 1)]
+    assert ridership_after(9) == [(9, 1)]
+
+
 def test_a_late_fare_settles_a_difference(spark, network):
     uploads = Uploads(network, "stop_events", "fare_events")
 
