@@ -17,6 +17,11 @@ from ridelens.functions.numeric import quotient
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
+def clock_microseconds(moment: ColumnOrName) -> Column:
+    """The moment, at full precision, as a running number."""
+    return ((as_column(moment) - F.expr(_ORIGIN)).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def clock_seconds(moment: ColumnOrName) -> Column:
     """The moment as a running number of whole seconds."""
     return (as_column(moment) - F.expr(_ORIGIN)).cast("long")

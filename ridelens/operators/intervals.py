@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import ColumnOrName, as_column
-from ridelens.functions.clock import clock_seconds
-from ridelens.functions.numeric import all_present, or_zero, quotient
+from ridelens.functions.clock import clock_microseconds
+from ridelens.functions.numeric import all_present, or_zero
 from ridelens.operators.combine import stacked
-from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
+from ridelens.operators.ordered import OrderedGroups, last_of, max_of, sum_of
+from ridelens.sizing import in_oversized_group
 
-# Grid cell widths in seconds, from about four minutes to more than the range of a timestamp.
-_CELL_WIDTHS = tuple(16**power for power in range(2, 13))
+_TICK_BITS = 63
 
 
 def sums_within(
@@ -52,19 +52,21 @@ def with_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str])
     last; those columns also break ties, the highest winning.
     """
     matchable, intervals = all_present(*keys, "moment"), _usable(intervals, keys)
+    timed = points.where(matchable)
+    oversized = in_oversized_group(timed.select(*keys).union(intervals.select(*keys)), keys)
     # A change has no id, so it sorts before the points of the same moment.
     timeline = OrderedGroups(keys, order=("moment", "id"))
-    marks = timeline.prepare(
-        stacked(points.where(matchable), _coverage_changes(intervals, keys)),
-        judged_by=stacked(points.where(matchable).select(*keys), intervals.select(*keys)),
-    )
+    changes = _coverage_changes(intervals, keys, oversized)
+    marks = timeline.sliced(stacked(timed, changes), oversized)
     swept = timeline.with_earlier(marks, current=last_of("coverage"))
     return stacked(swept.where(F.col("coverage").isNull()), points.where(~matchable)).select(
         *points.columns, or_zero("current.count").alias("covering_count"), "current.latest"
     )
 
 
-def _coverage_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _coverage_changes(
+    intervals: DataFrame, keys: Sequence[str], oversized: Column | None
+) -> DataFrame:
     """Each moment at which an interval opens or closes, with the ``coverage`` from then on."""
     others = [name for name in intervals.columns if name not in (*keys, "start", "end")]
     span = F.struct("start", F.struct(*others).alias("details"), "end")
@@ -80,9 +82,8 @@ def _coverage_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sum("step").alias("step"), F.max("opened").alias("opened"))
     )
     timeline = OrderedGroups(keys, order=("moment",))
-    changes = timeline.with_earlier(
-        timeline.prepare(steps), open_before=sum_of("step"), opened_before=last_of("opened")
-    ).select(
+    so_far = {"open_before": sum_of("step"), "opened_before": last_of("opened")}
+    changes = timeline.with_earlier(timeline.sliced(steps, oversized), **so_far).select(
         *keys,
         "moment",
         (or_zero("open_before") + F.col("step")).alias("count"),
@@ -91,31 +92,49 @@ def _coverage_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The interval opened last is the answer unless it has closed while others are still open.
     still_open = F.col("span.end") >= F.col("moment")
     outlasted = (F.col("count") > 0) & ~still_open
-    searched = _with_latest_open_span(changes.where(outlasted).drop("span"), spans, keys)
+    searched = _with_latest_open_span(changes.where(outlasted).drop("span"), spans, keys, oversized)
     coverage = F.struct("count", F.when(still_open, F.col("span.details")).alias("latest"))
     resolved = changes.where(~outlasted).unionByName(searched)
     return resolved.select(*keys, "moment", coverage.alias("coverage"))
 
 
-def _with_latest_open_span(moments: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each span is filed in the grid whose cells are just wider than it, so in one or two."""
-    first, last = clock_seconds("span.start"), clock_seconds("span.end")
-    widths = F.lit(list(_CELL_WIDTHS))
-    cells = F.sequence(quotient(first, F.col("width")), quotient(last, F.col("width")))
-    gridded = (
-        spans.groupBy(*keys, "span.start", "span.end")
+def _with_latest_open_span(
+    moments: DataFrame, spans: DataFrame, keys: Sequence[str], oversized: Column | None
+) -> DataFrame:
+    """Add the last-started ``span`` that contains each moment, however deeply spans are nested.
+
+    Halve the time axis again and again, and file each span under the first cut that divides it. In
+    the cell on either side of that cut, the span then reaches from one of its ends all the way to
+    the cut. Walking a cell toward the cut, a span once entered is therefore never left, and a
+    running maximum is the answer. A moment asks its cell at every level.
+    """
+    ends = F.array(clock_microseconds("span.start"), clock_microseconds("span.end"))
+    highest_differing_bit = F.length(F.bin(ends[0].bitwiseXOR(ends[1]))) - 1
+    entries = (
+        spans.withColumn("level", highest_differing_bit)
+        .withColumn("tick", F.explode(ends))
+        .groupBy(*keys, "level", "tick")
         .agg(F.max("span").alias("span"))
-        .withColumn("length", last - first)
-        .withColumn("width", F.array_min(F.filter(widths, lambda width: width > F.col("length"))))
-        .select(*keys, "span", "width", F.explode(cells).alias("cell"))
     )
+    questions = moments.withColumn("tick", clock_microseconds("moment")).withColumn(
+        "level", F.explode(F.sequence(F.lit(0), F.lit(_TICK_BITS - 1)))
+    )
+    tick, cell_number = F.col("tick"), F.expr("shiftright(tick, level)")
+    marks = stacked(entries, questions).withColumns(
+        {
+            "cell": F.struct("level", cell_number.alias("number")),
+            "toward_cut": F.when(cell_number % 2 == 0, tick).otherwise(-tick),
+        }
+    )
+    # An entry has no moment, so it sorts before a question at the same tick.
+    walk = OrderedGroups(keys, order=("cell", "toward_cut", "moment"))
+    # Cells are walked in ascending order, so the maximum is of this cell if it had any entry.
+    entered = max_of(F.struct("cell", "span"))
     return (
-        moments.withColumn("width", F.explode(widths))
-        .withColumn("cell", quotient(clock_seconds("moment"), F.col("width")))
-        .join(gridded, [*keys, "width", "cell"])
-        .where(F.col("moment").between(F.col("span.start"), F.col("span.end")))
+        walk.with_earlier(walk.sliced(marks, oversized), entered=entered)
+        .where(F.col("moment").isNotNull() & (F.col("entered.cell") == F.col("cell")))
         .groupBy(*moments.columns)
-        .agg(F.max("span").alias("span"))
+        .agg(F.max("entered.span").alias("span"))
     )
 
 

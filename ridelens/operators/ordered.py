@@ -44,6 +44,13 @@ def sum_of(value: ColumnOrName) -> Running:
     )
 
 
+def max_of(value: ColumnOrName) -> Running:
+    """The largest non-null value."""
+    return Running(
+        as_column(value), along=F.max, grouped=lambda values, _: F.max(values), combine=F.greatest
+    )
+
+
 def last_of(value: ColumnOrName) -> Running:
     """The most recent non-null value."""
     return Running(
@@ -65,18 +72,18 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def prepare(self, rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
-        """Cut the groups that are too large for one task into slices; the others stay whole.
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Cut the groups that are too large for one task into slices; the others stay whole."""
+        return self.sliced(rows, in_oversized_group(rows, self.keys))
 
-        ``judged_by`` can stand in for costly ``rows`` when the groups are counted.
-        """
-        oversized = in_oversized_group(rows if judged_by is None else judged_by, self.keys)
+    def sliced(self, rows: DataFrame, oversized: Column | None) -> DataFrame:
+        """:meth:`prepare` for a caller that already knows which groups are oversized."""
         if oversized is None:
             return rows
         ranged = rows.where(oversized).repartitionByRange(*self.keys, *self.order)
         # Range boundaries differ each time they are computed, so the slice numbers must be saved.
-        sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return stacked(sliced, rows.where(~oversized))
+        slices = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return stacked(slices, rows.where(~oversized))
 
     def with_earlier(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure taken over the group's earlier rows; null where they have no value."""

@@ -95,6 +95,15 @@ def test_covering_intervals(frame, timeline):
     assert values(found.select("*", "latest.n"), "id", "covering_count", "n") == expected
 
 
+def test_deeply_nested_intervals_are_not_paired_with_their_points(spark):
+    count, noon = 20_000, "TIMESTAMP_NTZ '2026-01-05 12:00:00'"
+    rings = spark.range(count).selectExpr("'a' AS key", "id", "INTERVAL 1 SECOND * id AS radius")
+    spans = rings.selectExpr("key", f"{noon} - radius AS start", f"{noon} + radius AS end", "id")
+    points = rings.selectExpr("key", f"{noon} + radius AS moment", "id")
+    found = with_covering(points, spans, ["key"])
+    assert found.where(f"latest.id = id AND covering_count = {count} - id").count() == count
+
+
 def test_shortest_paths_prefer_fewer_hops_among_equals(frame):
     chance = random.Random(5)
     edges = [(n, n + 1, 1) for n in range(8)] + [(0, 2, 2), (20, 0, 0)]
