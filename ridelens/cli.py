@@ -9,6 +9,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import types
 import typing
 from collections.abc import Sequence
@@ -37,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = _job_options(job, arguments)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ridelens").setLevel(logging.INFO)
     spark = build_session()
     try:
         tables = Tables(spark, source)

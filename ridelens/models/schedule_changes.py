@@ -18,6 +18,8 @@ from ridelens.sources.tables import Source, Tables, open_tables
 
 _ROUTE_DAY = ("route_short_name", "service_date", "service_day")
 _COMPARISON = ["change_date", "service_day"]
+# A route seen on fewer days than this on either side would only add noise as a control.
+_FEWEST_CONTROL_DAYS = 3
 # Each figure that is compared, as its numerator and denominator.
 _FIGURES = {
     "trips_per_day": ("trips", "days"),
@@ -55,6 +57,7 @@ def schedule_change_effects(
     on_time = F.col("on_time_share_after") - F.col("on_time_share_before")
     is_control = (
         F.col("route_key").isNull()
+        & (F.least("days_before", "days_after") >= _FEWEST_CONTROL_DAYS)
         & (F.abs(_growth("trips_per_day") - 1) <= steady_within)
         & (F.abs(_growth("minutes_per_trip") - 1) <= steady_within)
     )

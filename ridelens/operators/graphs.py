@@ -82,7 +82,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has ``node`` and ``other``. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which flatten even a
-    long chain in a few iterations and never gather a node's neighbours in one task.
+    long chain in a few iterations and never hold a node's neighbours in memory.
     """
     links = checkpointed(_pointing_down(links, "node", "other"))
     while not _forms_stars(links):

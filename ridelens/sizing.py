@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The largest lookup to copy to every executor.
 MAX_BROADCAST_BYTES = "spark.ridelens.maxBroadcastBytes"
 # The most rows of one group for a task to sort; Spark can spill these to disk.
@@ -57,6 +60,8 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     group, limit = F.xxhash64(*keys), size_limit(rows.sparkSession, MAX_GROUP_ROWS)
     found = rows.groupBy(group).count().where(F.col("count") > limit).take(_MOST_LISTED_GROUPS + 1)
-    if len(found) > _MOST_LISTED_GROUPS:
-        return F.lit(True)
-    return group.isin([digest for digest, _ in found]) if found else None
+    if not found:
+        return None
+    digests, sizes = zip(*found)
+    log.info("a group by %s has %d rows and will be split", ", ".join(keys), max(sizes))
+    return group.isin(*digests) if len(found) <= _MOST_LISTED_GROUPS else F.lit(True)

@@ -9,6 +9,7 @@ restarted job which deliveries it already holds. A table has one writer at a tim
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from ridelens.sources.files import Folder
 from ridelens.sources.layouts import ByDate, Layout
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 _WHOLE = "all"
 _MOST_PIECES = 16
@@ -101,9 +104,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[str], delivery: Delivery) -> None:
         """Drop the rows of ``partitions`` and add ``rows``, unless ``delivery`` is already held."""
-        if not self.holds(delivery):
-            kept = {k: v for k, v in self._state["partitions"].items() if k not in partitions}
-            self._commit(rows, kept, self._state["deliveries"] | dict([delivery]))
+        if self.holds(delivery):
+            log.info("%s already holds %s", self.path, delivery)
+            return
+        kept = {k: v for k, v in self._state["partitions"].items() if k not in partitions}
+        self._commit(rows, kept, self._state["deliveries"] | dict([delivery]))
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add ``rows``, unless ``delivery`` is already held.
@@ -160,6 +165,7 @@ class StoredTable:
         }
         self._manifests.create_text(f"{version:08d}.json", json.dumps(state))
         self._state = state
+        log.info("%s is now at version %d", self.path, version)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = f"{self.path}/{folder}"

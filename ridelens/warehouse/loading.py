@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ridelens.sources.schemas import DATED_TABLES, PRIMARY_KEYS, SCHEMAS, Source
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Source, Tables, open_tables
 
+log = logging.getLogger(__name__)
+
 
 def load_operational_tables(
     spark: SparkSession, source: Source, output: str | None = None, *, period: Period = "auto"
@@ -33,6 +37,7 @@ def load_operational_tables(
         for name in SCHEMAS
     }
     unfinished = [name for name in SCHEMAS if not stored[name].holds(deliveries[name])]
+    log.info("%d of %d tables are still to be loaded", len(unfinished), len(SCHEMAS))
     _check_keys(tables, [name for name in unfinished if name in PRIMARY_KEYS])
     dates = tables["calendar"].select("date_key", "service_date")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from ridelens.session import concurrently, output_folder, scratch_folder
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Source, Tables, open_tables
 
+log = logging.getLogger(__name__)
+
 
 class Report(NamedTuple):
     """A standard report and the tables it reads."""
@@ -98,6 +101,7 @@ def publish_all_reports(
         if name in reports
     ]
     unfinished = [edition for edition in editions if not edition.is_published]
+    log.info("%d of %d reports are still to be published", len(unfinished), len(editions))
     with scratch_folder(spark) as scratch:
         prepared = _sharing_fare_join(tables, unfinished, scratch)
         concurrently(spark, lambda edition: edition.publish(prepared), unfinished)
