@@ -54,7 +54,7 @@ def runtime_prediction(
         trips,
         observed=F.when(learned_from, _tempered(F.col("actual_min"), scheduled)),
         exposure=F.when(learned_from, scheduled),
-        factors=[("service_day", "hour"), ("route_short_name",), ("pattern_key",)],
+        factors=[("service_day", "hour"), "route_short_name", "pattern_key"],
         prior_exposure=400,
     )
     # A trip without a scheduled length is given the shortest run time that is believable.
@@ -85,7 +85,7 @@ def late_arrival_prediction(
         runs,
         observed=F.when(is_past, taken),
         exposure=F.when(is_past, scheduled),
-        factors=[("is_weekend", "hour"), ("route_key",)],
+        factors=[("is_weekend", "hour"), "route_key"],
         prior_exposure=20_000,
     )
     projected = start_delta + scheduled * (F.coalesce("rate", F.lit(1.0)) - 1)

@@ -43,7 +43,8 @@ def ridership_forecast(
     responds to changes in the service plan; a new route gets the network's average.
     """
     tables = open_tables(spark, source)
-    route_day = ("route_short_name", "service_date")
+    route = "route_short_name"
+    route_day = (route, "service_date")
     is_past = F.col("service_date") < str(cutoff)
     past_fares = with_date(rider_fares(tables["fare_events"], rules), tables).where(is_past)
     carried = fares_per(past_fares, "completed_key").join(tables["completed_work"], "completed_key")
@@ -60,8 +61,7 @@ def ridership_forecast(
         observed=F.when(is_past, F.col("carried")),
         exposure=F.when(is_past, F.col("trips")),
         # Routes come again at the end, once the mix of days and hours they ran at is allowed for.
-        factors=[(f,) for f in ("route_short_name", "service_day", "hour", "month_number", "year")]
-        + [("route_short_name",)],
+        factors=[route, "service_day", "hour", "month_number", "year", route],
         prior_exposure=10,
     )
     expected = rated.select(*route_day, "trips", (F.col("trips") * F.col("rate")).alias("expected"))

@@ -18,18 +18,19 @@ def with_learned_rate(
     rows: DataFrame,
     observed: Column,
     exposure: Column,
-    factors: Sequence[Sequence[str]],
+    factors: Sequence[str | tuple[str, ...]],
     prior_exposure: float,
 ) -> DataFrame:
     """Add ``rate``: how much is ``observed`` per unit of ``exposure`` in rows like this one.
 
     Both must be null in rows that are not to be learned from. The rate starts as the overall one
-    and is corrected by each factor, a set of label columns, in turn. A label's correction is pulled
-    toward none as if it had ``prior_exposure`` more of average experience, so rare and unseen
+    and is corrected by each factor, one or several label columns, in turn. A label's correction is
+    pulled toward none as if it had ``prior_exposure`` more of average experience, so rare and new
     labels fall back on the others. Without anything to learn from the rate is null.
 
     The fit runs on a table with one row per combination of labels, never on ``rows`` themselves.
     """
+    factors = [(factor,) if isinstance(factor, str) else factor for factor in factors]
     labels = list(dict.fromkeys(label for factor in factors for label in factor))
     cells = checkpointed(
         rows.groupBy(labels).agg(

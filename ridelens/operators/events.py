@@ -47,6 +47,15 @@ def with_dwell(events: DataFrame) -> DataFrame:
     return events.withColumn("dwell_s", seconds_between("actual_arrive", "actual_depart"))
 
 
+def with_event_date(events: DataFrame) -> DataFrame:
+    """Add ``event_date`` to file events under: that of the arrival, or else of any other time.
+
+    The fallback keeps events without an arrival time from piling up in one undated partition.
+    """
+    any_time = F.coalesce("actual_arrive", "scheduled_arrive", *DEPARTURE_TIMES)
+    return events.withColumn("event_date", any_time.cast("date"))
+
+
 def timed_arrivals(events: DataFrame) -> DataFrame:
     """Events at a stop that have both arrival times, with their deltas."""
     return with_deltas(events.where(at_stop() & all_present(*ARRIVAL_TIMES)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_minutes, start_of_hour
 from ridelens.functions.numeric import all_present, quotient, total
+from ridelens.operators.events import with_event_date
 from ridelens.operators.runs import SAME_TRIP
 from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate, Period
@@ -26,11 +27,11 @@ def stream_distinct_stop_events(
     """Append each stop event to ``distinct_stop_events`` once; return totals per date and route.
 
     Events that are equal in everything but their key are copies, however far apart they arrive.
-    Copies share an arrival time, so a batch is only compared with the partitions it falls into.
+    Copies share their date, so a batch is only compared with the partitions it falls into.
     """
     path = f"{output_folder(spark, output)}/distinct_stop_events"
-    landed = StoredTable(spark, path, ByDate("actual_arrive", period))
-    key, *content = SCHEMAS["stop_events"].names
+    landed = StoredTable(spark, path, ByDate("event_date", period))
+    key, *content = *SCHEMAS["stop_events"].names, "event_date"
 
     def apply(events: DataFrame, delivery: Delivery) -> None:
         candidates = events.withColumn("is_new", F.lit(True))
@@ -44,7 +45,7 @@ def stream_distinct_stop_events(
         )
         landed.append(first_seen.select(key, *content), delivery)
 
-    feed.run(feed.read(spark, source, "stop_events"), apply, landed)
+    feed.run(with_event_date(feed.read(spark, source, "stop_events")), apply, landed)
     return (
         landed.read()
         .groupBy("date_key", "route_key")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import all_present
 from ridelens.operators.combine import histogram, histogram_mean, histogram_quantiles, summed
-from ridelens.operators.events import PASSENGER_COUNTS
+from ridelens.operators.events import PASSENGER_COUNTS, with_event_date
 from ridelens.operators.lookups import with_date, with_route
 from ridelens.session import output_folder
 from ridelens.sources.files import Folder
@@ -40,10 +40,10 @@ def merge_stop_event_deliveries(
     arrival time stands alone. The order of deliveries does not matter.
     """
     path = f"{output_folder(spark, output)}/current_stop_events"
-    current = StoredTable(spark, path, ByDate("actual_arrive", period))
+    current = StoredTable(spark, path, ByDate("event_date", period))
+    columns = ("stop_event_key", *_OBSERVATION, *PASSENGER_COUNTS, "first_key", "event_date")
     for delivery, events in _pending(spark, source, current):
-        versions = events.withColumn("first_key", F.col("stop_event_key"))
-        columns = ("stop_event_key", *_OBSERVATION, *PASSENGER_COUNTS, "first_key")
+        versions = with_event_date(events).withColumn("first_key", F.col("stop_event_key"))
         current.merge(versions.select(*columns), _latest_versions, delivery)
     return current.read()
 
@@ -89,7 +89,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     stands_alone = F.when(F.col("actual_arrive").isNull(), F.col("stop_event_key"))
     counts = [F.max_by(count, "stop_event_key").alias(count) for count in PASSENGER_COUNTS]
     keys = [F.max("stop_event_key").alias("stop_event_key"), F.min("first_key").alias("first_key")]
-    latest = versions.groupBy(*_OBSERVATION, stands_alone).agg(*keys, *counts)
+    latest = versions.groupBy(*_OBSERVATION, "event_date", stands_alone).agg(*keys, *counts)
     return latest.select(*versions.columns)
 
 
