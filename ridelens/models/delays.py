@@ -28,6 +28,8 @@ _LONGEST_DWELL_S = 600
 _LARGEST_COUNT = 100
 # Breakdowns and wrong clocks say nothing about traffic, so overruns count up to this share only.
 _LARGEST_OVERRUN = 0.3
+# About how far a run's final delay strays from the projected one.
+_RISK_SCALE_S = 120
 
 
 def runtime_prediction(
@@ -92,7 +94,7 @@ def late_arrival_prediction(
     # The inverse sinh is linear near the threshold but keeps wrong clocks from swaying the fit.
     scored = rated.withColumns(
         {
-            "risk": F.asinh((projected - rules.late_s) / 120),
+            "risk": F.asinh(clamp((projected - rules.late_s) / _RISK_SCALE_S, -1000, 1000)),
             "ended_late": F.col("end_delta_s") > rules.late_s,
         }
     )

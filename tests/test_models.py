@@ -191,6 +191,18 @@ def test_late_runs_are_ranked_above_punctual_ones(spark, sample):
     assert chance.mean() == pytest.approx(runs.ended_late.mean(), abs=0.08)
 
 
+def test_placeholder_dates_do_not_upset_the_lateness_model(spark, network):
+    for day in ("2026-06-01", "2026-07-06"):
+        for trip, late_s in (("late", 900), ("punctual", 0)):
+            network.event("08:00", day, late_s, trip=trip)
+            network.event("08:30", day, late_s, trip=trip)
+        network.event("08:00", day, trip="undated", scheduled_depart=at("00:00", "9999-12-31"))
+        network.event("08:30", day, trip="undated")
+    runs = delays.late_arrival_prediction(spark, network.save())
+    chances, trips = zip(*values(runs, "late_probability", "trip"))
+    assert trips == ("undated", "punctual", "late") and 0 <= chances[0] and chances[-1] <= 1
+
+
 def test_the_dwell_model_equals_least_squares(setting):
     spark, folder = setting
     stops = query(
