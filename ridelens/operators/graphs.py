@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.skew import salted_lookup
 from ridelens.session import checkpointed, ship_with_tasks
 from ridelens.sizing import MAX_PYTHON_ROWS, size_limit
 
@@ -102,7 +103,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    handed = links.join(lowest, "low", "left")
+    handed = salted_lookup(links, lowest, "low", spread_by="high")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
