@@ -31,6 +31,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_FREE_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -77,9 +78,22 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, shared_folder(spark)).temporary_subfolder()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Save ``rows`` to the shared folder and cut their lineage; survives the loss of executors."""
-    shared_folder(rows.sparkSession)
+def checkpointed(rows: DataFrame, free_shuffle: bool = False) -> DataFrame:
+    """Save ``rows`` to the shared folder and cut their lineage; survives the loss of executors.
+
+    With ``free_shuffle``, Spark releases the shuffle behind the checkpoint at once rather than at a
+    later garbage collection. Use it only for plans without joins, whose stages all run to their end.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if free_shuffle:
+        # Spark reads the setting when a DataFrame is made, not when it runs.
+        before = spark.conf.get(_FREE_SHUFFLE)
+        spark.conf.set(_FREE_SHUFFLE, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.set(_FREE_SHUFFLE, before)
     return rows.checkpoint()
 
 
