@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*("`" + name.replace("`", "``") + "`" for name in others), fields)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, not anew wherever a lambda uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def in_fold(folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text is a multiple of ``folds``; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)

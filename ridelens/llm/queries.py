@@ -5,14 +5,19 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.blocks import struct_of
 from ridelens.llm.bpe import BpeVocabulary, round_trip
 from ridelens.llm.corpus import in_fold, read_table, with_fields
+from ridelens.llm.decontamination import flag_contamination
+from ridelens.llm.language_model import score_texts
+from ridelens.llm.license_scan import scan_licenses
+from ridelens.llm.main_text import extract_main_text
 from ridelens.llm.quality_ranking import rank_quality
 from ridelens.llm.quality_rules import judge_quality
+from ridelens.llm.secret_scan import BASE_RULES, find_secrets
 from ridelens.llm.simhash import simhash_groups
 from ridelens.llm.token_counts import count_tokens, load_piece_scores
 
@@ -20,6 +25,11 @@ BPE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the near copies it is connected to."""
     return simhash_groups(read_table(spark, folder, "documents"))
@@ -38,6 +48,11 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str = PIECE_TOKENI
     return counted.select("doc_id", "n_pre_tokens", "n_tokens", "log_prob")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model of the nine tenths that are not held out."""
+    return score_texts(read_table(spark, folder, "documents"), held_out=in_fold(10))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule statistics, and whether the quality rules keep it."""
     return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
@@ -50,6 +65,38 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str = BPE_TOKENI
     return with_fields(docs, digest(round_trip(BpeVocabulary.load(tokenizer)))).drop("text")
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or states, with labels joined by commas."""
+    labels = (F.array_join(name, ",").alias(name) for name in ("base_labels", "labels"))
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other values in its slots."""
+    docs = read_table(spark, folder, "documents")
+    return flag_contamination(docs, read_table(spark, folder, "benchmark"))
+
+
 def _digest_tokens(trips: pa.Array) -> pa.Array:
     ids = [row.values.to_numpy() for row in trips.field("token_ids")]
     return struct_of(
