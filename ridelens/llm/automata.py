@@ -110,11 +110,11 @@ class _Positions:
         """The subset construction. With ``restart``, a match may begin at any byte."""
         kinds, kind_of_byte = np.unique(np.array(self._bytes).T, axis=0, return_inverse=True)
         matching = [frozenset(np.flatnonzero(kind).tolist()) for kind in kinds]
-        always = frozenset(self._follow[0] if restart else ())
+        always = frozenset([0] if restart else [])
         subsets, numbers, rows = [frozenset([0])], {frozenset([0]): 0}, []
         for subset in subsets:
-            reachable = always.union(*(self._follow[position] for position in subset))
-            targets = [reachable & positions for positions in matching]
+            reachable = frozenset().union(*(self._follow[position] for position in subset))
+            targets = [reachable & positions | always for positions in matching]
             for target in targets:
                 if numbers.setdefault(target, len(subsets)) == len(subsets):
                     subsets.append(target)

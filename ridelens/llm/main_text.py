@@ -180,7 +180,9 @@ class _Reading:
         """Texts in the repeated records that follow the article's last paragraph."""
 
         def is_record(node: Node) -> bool:
-            repeats = self._wrapper.slot_of[node].repeats
-            return repeats and node.tag in ("div", "article") and node not in around
+            if node in around or node.tag not in ("div", "article"):
+                return False
+            beside = self._wrapper.slot_of[node.parent].children
+            return any(slot.repeats and slot.label == (node.tag, node.style) for slot in beside)
 
         return {text for text in trailing if any(map(is_record, self._paths[text]))}
