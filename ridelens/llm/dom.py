@@ -69,7 +69,9 @@ class Page(HTMLParser):
         self._run: list[str] = []
         self._link_chars = self._unseen = 0
         self.feed(html)
-        self.close()
+        # Closing would turn a tag that was cut off by the end of the page into text.
+        if not re.match(r"<[A-Za-z/!?]", self.rawdata):
+            self.close()
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -51,7 +51,9 @@ def extract_main_text(
     )
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large = checkpointed(sizes.where(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    # As one column, so that Spark cannot settle for a partitioning by host alone.
+    cohort = F.struct("host", number.alias("number"))
 
     def extract(rows: pa.Table) -> pa.Table:
         html = rows["html"].to_pylist()
@@ -64,7 +66,7 @@ def extract_main_text(
     return (
         hosted.join(broadcast_if_small(large, large.count() * _HOST_ROW_BYTES), "host", "left")
         .withColumn("cohort", cohort)
-        .groupBy("host", "cohort")
+        .groupBy("cohort")
         .applyInArrow(extract, f"page_id {hosted.dtypes[0][1]}, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
