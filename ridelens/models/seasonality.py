@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
-from ridelens.operators.combine import summed
+from ridelens.functions.numeric import or_zero
+from ridelens.operators.combine import stacked
 from ridelens.operators.runs import RUN, visits
-from ridelens.session import checkpointed, ship_with_tasks
-from ridelens.sizing import MAX_PYTHON_ROWS, size_limit
+from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, open_tables
 
-ship_with_tasks(__name__)
-
-_KINDS = ["route", "year", "month", "weekday"]
-
-# For each kind, the factor of each of its members.
-Factors = dict[str, pd.Series]
+_PERIODS = ["year", "month", "weekday"]
+_PERIOD_FACTORS = [f"{kind}_factor" for kind in _PERIODS]
 
 
 def ridership_seasonal_factors(
@@ -33,31 +26,17 @@ def ridership_seasonal_factors(
     Only runs with a sound count at every visit are used. Factors start at 1, and each iteration
     rescales those of each kind in turn so that their runs' fitted total equals their boardings.
 
-    The fit needs only a total per combination of the four. That table is normally small enough to
-    iterate on directly; if not, each step sums it on the cluster.
+    The fit needs only a total per combination of the four. The factors of the three periods form a
+    table of at most 84 rows a year, which is joined to those totals once per iteration.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     cells = checkpointed(_boardings_per_cell(open_tables(spark, source)["stop_events"], rules))
-    by_member = cells.unpivot(["boardings", "run_count"], _KINDS, "kind", "member")
-    members = summed(by_member, "kind", "member").toArrow().to_pandas()
-    if cells.count() <= size_limit(spark, MAX_PYTHON_ROWS):
-        fitted_totals = partial(_fitted_totals, cells.toArrow().to_pandas())
-    else:
-        fitted_totals = partial(_fitted_totals_on_cluster, cells)
-
-    observed = {k: members[members.kind == k].set_index("member").boardings for k in _KINDS}
-    factors = {kind: pd.Series(1.0, index=observed[kind].index) for kind in _KINDS}
-    for kind in _KINDS * iterations:
-        fitted = fitted_totals(factors, kind)
-        factors[kind] *= (observed[kind] / fitted).where(fitted > 0, 1.0)
-
-    fit = {
-        "kind": members.kind,
-        "member": members.member.astype(str),
-        "factor": [factors[kind][member] for kind, member in zip(members.kind, members.member)],
-        "run_count": members.run_count,
-    }
-    types = (pa.string(), pa.string(), pa.float64(), pa.int64())
-    return spark.createDataFrame(pa.table(fit, pa.schema(zip(fit, types))))
+    periods = cells.select(_PERIODS).distinct().withColumns(dict.fromkeys(_PERIOD_FACTORS, F.lit(1.0)))
+    for _ in range(iterations):
+        routed = _with_route_factors(cells, periods)
+        periods = checkpointed(_rescaled_periods(routed))
+    return stacked(_members(routed, "route"), *[_members(periods, kind) for kind in _PERIODS])
 
 
 def _boardings_per_cell(events: DataFrame, rules: Rules) -> DataFrame:
@@ -79,19 +58,33 @@ def _boardings_per_cell(events: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _fitted_totals(cells: pd.DataFrame, factors: Factors, kind: str) -> pd.Series:
-    """The fitted boardings of each member of ``kind``."""
-    fitted = cells.run_count.astype(float)
-    for name, factor in factors.items():
-        fitted *= factor.reindex(cells[name]).to_numpy()
-    return fitted.groupby(cells[kind]).sum()
+def _shortfall(kind: str, weight: str) -> Column:
+    """Boardings over fitted boardings for the row's member of ``kind``; null if none are fitted."""
+    member = Window.partitionBy(kind)
+    fitted = math.prod(map(F.col, _PERIOD_FACTORS), start=F.col(weight))
+    return F.try_divide(F.sum("boardings").over(member), F.sum(fitted).over(member))
+
 
+def _with_route_factors(cells: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rescaling cancels a route's earlier factor, and one without boardings stays at 0."""
+    factored = cells.join(F.broadcast(periods.select(*_PERIODS, *_PERIOD_FACTORS)), _PERIODS)
+    return factored.withColumn("route_factor", or_zero(_shortfall("route", "run_count")))
+
+
+def _rescaled_periods(routed: DataFrame) -> DataFrame:
+    periods = routed.groupBy(*_PERIODS, *_PERIOD_FACTORS).agg(
+        F.sum("boardings").alias("boardings"),
+        F.sum("run_count").alias("run_count"),
+        F.sum(F.col("run_count") * F.col("route_factor")).alias("weight"),
+    )
+    periods = periods.coalesce(1)
+    for kind, factor in zip(_PERIODS, _PERIOD_FACTORS):
+        scale = F.coalesce(_shortfall(kind, "weight"), F.lit(1.0))
+        periods = periods.withColumn(factor, F.col(factor) * scale)
+    return periods
 
-def _fitted_totals_on_cluster(cells: DataFrame, factors: Factors, kind: str) -> pd.Series:
-    def partial_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            totals = _fitted_totals(batch, factors, kind)
-            yield pd.DataFrame({"member": totals.index, "fitted": totals.to_numpy()})
 
-    totals = summed(cells.mapInPandas(partial_totals, "member bigint, fitted double"), "member")
-    return totals.toArrow().to_pandas().set_index("member").fitted
+def _members(factored: DataFrame, kind: str) -> DataFrame:
+    labels = F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("member")
+    figures = F.max(f"{kind}_factor").alias("factor"), F.sum("run_count").alias("run_count")
+    return factored.groupBy(*labels).agg(*figures)

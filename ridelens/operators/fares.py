@@ -23,7 +23,8 @@ from ridelens.operators.lookups import (
     with_direction,
     with_route,
 )
-from ridelens.operators.pruning import narrowed_to
+from ridelens.operators.pruning import each_narrowed_to
+from ridelens.operators.skew import left_join_spreading_nulls
 from ridelens.sources.tables import Tables
 
 # One farebox counter: a fare type on one piece of completed work on one date.
@@ -81,10 +82,13 @@ def joined_fares(tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "in
     events = tables["stop_events"].select(
         "stop_event_key", "pattern_key", "trip", "stop_code", "stop_name", "lift_cycles"
     )
+    work = _work_routes(tables, scope)
     if scope.is_dated:
-        events = narrowed_to(events, "stop_event_key", fares)
-    routed = fares.join(_work_routes(tables, scope), "completed_key", how)
-    return routed.join(events, "stop_event_key", how)
+        work, events = each_narrowed_to(fares, completed_key=work, stop_event_key=events)
+    if how == "inner":
+        return fares.join(work, "completed_key").join(events, "stop_event_key")
+    routed = left_join_spreading_nulls(fares, work, "completed_key")
+    return left_join_spreading_nulls(routed, events, "stop_event_key")
 
 
 def located_fares(tables: Tables, scope: Scope = ALL_SERVICE, how: JoinType = "inner") -> DataFrame:

@@ -6,19 +6,14 @@ iteration so that a lost executor costs one iteration rather than all of them.
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.skew import salted_lookup
-from ridelens.session import checkpointed, ship_with_tasks
-from ridelens.sizing import MAX_PYTHON_ROWS, size_limit
+from ridelens.session import checkpointed
+from ridelens.sizing import broadcast_if_small
 
-ship_with_tasks(__name__)
+_EDGE_BYTES = 48
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -27,29 +22,26 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` has ``node``, ``next_node`` and a non-negative integer ``length``; ``origins`` has
     ``origin``. Of equally short paths the one with the fewest hops counts.
 
-    Edges are spread over blocks that fit a task. An iteration follows the paths that last improved
-    as far as they lead within each block, then keeps the best label per node. It therefore takes
-    as many iterations as a path changes blocks, rather than one for each of its edges.
+    Each iteration extends the paths that last improved by one edge and keeps the best label per
+    origin and node, so with equal lengths this is a breadth-first search.
     """
     edges = checkpointed(edges.select("node", "next_node", F.col("length").cast("long")))
-    blocks = max(1, math.ceil(edges.count() / size_limit(edges.sparkSession, MAX_PYTHON_ROWS)))
-    block = F.pmod(F.xxhash64("node"), blocks)
+    size = F.sum(F.octet_length(F.concat_ws("", "node", "next_node")) + _EDGE_BYTES)
+    edges = broadcast_if_small(edges, edges.agg(size).first()[0] or 0)
     best = improved = origins.select(
         "origin",
         F.col("origin").alias("node"),
         F.lit(0).cast("long").alias("distance"),
         F.lit(0).alias("hops"),
     )
-    schema = best.schema.toNullable()
     while True:
-        reached = (
-            improved.groupBy(block)
-            .cogroup(edges.groupBy(block))
-            .applyInArrow(_extend_within_block, schema)
+        reached = improved.join(edges, "node").select(
+            "origin",
+            F.col("next_node").alias("node"),
+            (F.col("distance") + F.col("length")).alias("distance"),
+            (F.col("hops") + 1).alias("hops"),
         )
-        if blocks == 1:
-            return reached
-        labels = checkpointed(
+        labels = _saved(
             best.withColumn("is_new", F.lit(False))
             .unionByName(reached.withColumn("is_new", F.lit(True)))
             .groupBy("origin", "node")
@@ -61,23 +53,6 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return best
 
 
-def _extend_within_block(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """Dijkstra's search over one block's edges, starting from the given labels."""
-    leaving = defaultdict(list)
-    for edge in edges.to_pylist():
-        leaving[edge["node"]].append((edge["next_node"], edge["length"]))
-    queue = [(r["distance"], r["hops"], r["origin"], r["node"]) for r in labels.to_pylist()]
-    heapq.heapify(queue)
-    settled = {}
-    while queue:
-        distance, hops, origin, node = heapq.heappop(queue)
-        if (origin, node) not in settled:
-            settled[origin, node] = dict(origin=origin, node=node, distance=distance, hops=hops)
-            for next_node, length in leaving[node]:
-                heapq.heappush(queue, (distance + length, hops + 1, origin, next_node))
-    return pa.Table.from_pylist(list(settled.values()), labels.schema)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node it is connected to as ``root``; roots are left out.
 
@@ -87,10 +62,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(_pointing_down(links, "node", "other"))
     while not _forms_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = _saved(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _saved(state: DataFrame) -> DataFrame:
+    """A checkpoint without Spark's size estimate, which each iteration's joins would multiply."""
+    spark, rows = state.sparkSession, checkpointed(state)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def _pointing_down(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.sizing import estimated_rows, fits_one_task
+from ridelens.sizing import input_bytes
 
-_STRETCHES_PER_TABLE = 1024
-_MOST_STRETCHES = 16 * _STRETCHES_PER_TABLE
+# Keys are grouped into stretches that widen with the table, so that their number does not grow.
+_TABLE_BYTES_PER_KEY_OF_STRETCH = 1 << 14
+_MOST_STRETCHES = 1 << 15
 _MOST_RANGES = 32
 
 
@@ -22,27 +25,45 @@ def narrowed_to(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     few key ranges. Stating those ranges lets the file scan skip the rest of history instead of
     shuffling it. Every wanted row is kept; if the keys are scattered, so is the whole table.
     """
-    if fits_one_task(table):
-        return table
-    bits = (estimated_rows(table) // _STRETCHES_PER_TABLE).bit_length()
-    stretches = (
-        wanted.where(F.col(key).isNotNull())
-        .groupBy(F.shiftright(key, bits))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        .select("low", "high")
+    return each_narrowed_to(wanted, **{key: table})[0]
+
+
+def each_narrowed_to(wanted: DataFrame, **tables: DataFrame) -> list[DataFrame]:
+    """:func:`narrowed_to` for several tables, given by their key, in one pass over ``wanted``."""
+    pointers = [
+        F.struct(
+            F.lit(number).alias("table"),
+            F.shiftright(key, _stretch_bits(table)).alias("stretch"),
+            F.col(key).alias("key"),
+        )
+        for number, (key, table) in enumerate(tables.items())
+    ]
+    found = (
+        wanted.select(F.inline(F.array(*pointers)))
+        .where(F.col("key").isNotNull())
+        .groupBy("table", "stretch")
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"))
         .take(_MOST_STRETCHES + 1)
     )
-    if len(stretches) > _MOST_STRETCHES:
-        return table
-    ranges = [F.col(key).between(low, high) for low, high in _bridged(sorted(stretches))]
-    return table.where(reduce(operator.or_, ranges, F.lit(False)))
+    if len(found) > _MOST_STRETCHES:
+        return list(tables.values())
+    return [
+        table.where(covering([(s.low, s.high) for s in found if s.table == n], F.col(key).between))
+        for n, (key, table) in enumerate(tables.items())
+    ]
 
 
-def _bridged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Cover sorted stretches with few ranges, by leaving only the widest gaps open."""
+def covering(stretches: Iterable[tuple[int, int]], between: Callable[[int, int], Column]) -> Column:
+    """A condition of a few ranges that cover all ``stretches``; only the widest gaps stay open."""
+    stretches = sorted(stretches)
     if not stretches:
-        return []
-    lows, highs = zip(*stretches)
+        return F.lit(False)
+    lows, highs = [low for low, _ in stretches], list(accumulate((h for _, h in stretches), max))
     widest_first = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
-    cuts = [0, *sorted(widest_first[: _MOST_RANGES - 1]), len(lows)]
-    return [(lows[start], highs[end - 1]) for start, end in zip(cuts, cuts[1:])]
+    gaps = [i for i in widest_first[: _MOST_RANGES - 1] if lows[i] > highs[i - 1] + 1]
+    cuts = [0, *sorted(gaps), len(lows)]
+    return reduce(operator.or_, (between(lows[a], highs[b - 1]) for a, b in zip(cuts, cuts[1:])))
+
+
+def _stretch_bits(table: DataFrame) -> int:
+    return (input_bytes(table) // _TABLE_BYTES_PER_KEY_OF_STRETCH).bit_length()

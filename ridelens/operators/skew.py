@@ -19,3 +19,11 @@ def salted_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join on an integer ``key`` in which the rows without one do not meet in one task."""
+    spread = F.coalesce(key, F.xxhash64(*rows.columns))
+    matches = (spread == F.col("_matched_key")) & F.col(key).isNotNull()
+    joined = rows.join(other.withColumnRenamed(key, "_matched_key"), matches, "left")
+    return joined.drop("_matched_key")

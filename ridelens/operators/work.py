@@ -9,6 +9,7 @@ from ridelens.config import ALL_SERVICE, STANDARD_RULES, Rules, Scope
 from ridelens.functions.clock import minutes_between
 from ridelens.functions.numeric import is_finite
 from ridelens.operators.lookups import look_up, with_date, with_direction, with_route
+from ridelens.operators.pruning import narrowed_to
 from ridelens.sources.tables import Tables
 
 
@@ -55,7 +56,10 @@ def revenue_trips(
     tables: Tables, scope: Scope = ALL_SERVICE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Completed records of revenue trips, under the schedule's date and route."""
-    return with_completions(scheduled_trips(tables, scope, rules), tables["completed_work"])
+    trips, completed = scheduled_trips(tables, scope, rules), tables["completed_work"]
+    if scope.is_dated:
+        completed = narrowed_to(completed, "work_item_key", trips)
+    return with_completions(trips, completed)
 
 
 def with_scheduled_direction(trips: DataFrame, tables: Tables) -> DataFrame:

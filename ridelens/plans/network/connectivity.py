@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.clock import seconds_between
-from ridelens.functions.numeric import total
+from ridelens.functions.numeric import or_zero, total
 from ridelens.operators.events import route_calls
 from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.runs import along_run, visits
 from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, open_tables
 
+# Longer than any chain of connections.
+_NO_WAY = 1 << 40
+
 
 def hub_travel_times(
     spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
@@ -51,38 +54,40 @@ def hub_travel_times(
 def route_transfer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The stops that any two routes share and the fewest changes of bus between them.
 
-    ``transfers`` is null where no chain of shared stops connects them. The result is a matrix over
-    the routes table, so neither it nor the sets of routes built here grow with the events.
+    ``transfers`` is null where no chain of shared stops connects them. The search alternates between
+    routes and interchanges, so a hub costs an edge for each of its routes rather than for each pair.
+    Stops with the same routes form one interchange, which the routes table bounds in size.
     """
-    stops_by_routes = checkpointed(
+    calls = checkpointed(
         route_calls(open_tables(spark, source))
         .select("stop_code", "route_short_name")
         .distinct()
         .groupBy("stop_code")
         .agg(F.sort_array(F.collect_list("route_short_name")).alias("routes"))
         .groupBy("routes")
-        .agg(F.count("*").alias("stops"))
+        .agg(F.min("stop_code").alias("interchange"), F.count("*").alias("stops"))
+        .select(F.explode("routes").alias("from_route"), "interchange", "stops")
     )
-    routes = stops_by_routes.select(F.explode("routes").alias("origin")).distinct()
-    whole_network = routes.agg(F.collect_list("origin").alias("routes"), F.lit(0).alias("stops"))
-    matrix = (
-        stops_by_routes.unionByName(whole_network)
-        .withColumn("from_route", F.explode("routes"))
-        .withColumn("to_route", F.explode(F.array_remove("routes", F.col("from_route"))))
+    shared = (
+        calls.join(calls.select(F.col("from_route").alias("to_route"), "interchange"), "interchange")
         .groupBy("from_route", "to_route")
         .agg(F.sum("stops").alias("shared_stops"))
     )
-    connections = matrix.where(F.col("shared_stops") > 0).select(
-        F.col("from_route").alias("node"),
-        F.col("to_route").alias("next_node"),
-        F.lit(1).alias("length"),
+    # A first letter keeps routes and interchanges apart. All routes also meet at one imaginary,
+    # prohibitively distant interchange, through which the search lists the unconnected pairs too.
+    route, stop = F.concat(F.lit("r"), "from_route"), F.concat(F.lit("s"), "interchange")
+    ways = F.stack(F.lit(2), stop, F.lit(1).cast("long"), F.lit(""), F.lit(_NO_WAY))
+    alighting = calls.select(route.alias("node"), ways.alias("next_node", "length")).distinct()
+    edges = alighting.union(alighting.select("next_node", "node", F.lit(0)))
+    paths = shortest_paths(edges, calls.select(route.alias("origin")).distinct())
+    pairs = paths.where(F.col("node").startswith("r") & (F.col("node") != F.col("origin"))).select(
+        F.substr("origin", F.lit(2)).alias("from_route"),
+        F.substr("node", F.lit(2)).alias("to_route"),
+        F.when(F.col("distance") < _NO_WAY, F.col("distance")).cast("int").alias("transfers"),
     )
-    changes = shortest_paths(connections, routes).select(
-        F.col("origin").alias("from_route"),
-        F.col("node").alias("to_route"),
-        F.col("hops").alias("transfers"),
+    return pairs.join(shared, ["from_route", "to_route"], "left").select(
+        "from_route", "to_route", or_zero("shared_stops").alias("shared_stops"), "transfers"
     )
-    return matrix.join(changes, ["from_route", "to_route"], "left")
 
 
 def stop_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size checks that choose between a fast plan and one that copes with any amount of data."""
+"""Measured sizes that decide what may be broadcast and which groups must be split."""
 
 from __future__ import annotations
 
@@ -14,11 +14,8 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_BYTES = "spark.ridelens.maxBroadcastBytes"
 # The most rows of one group for a task to sort; Spark can spill these to disk.
 MAX_GROUP_ROWS = "spark.ridelens.maxGroupRows"
-# The most rows for a Python process to hold in memory.
-MAX_PYTHON_ROWS = "spark.ridelens.maxPythonRows"
 
-_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 2_000_000, MAX_PYTHON_ROWS: 500_000}
-_STORED_BYTES_PER_ROW = 16
+_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 2_000_000}
 _MOST_LISTED_GROUPS = 1000
 
 
@@ -33,16 +30,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
-def estimated_rows(rows: DataFrame) -> int:
-    """Roughly how many rows are read to make ``rows``, judging by file sizes."""
-    return input_bytes(rows) // _STORED_BYTES_PER_ROW
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the input is so small that examining it would cost more than it could save."""
-    return estimated_rows(rows) <= size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-
-
 def broadcast_if_small(lookup: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Broadcast a table whose file size, or given size, is within the limit; else shuffle it."""
     size_bytes = input_bytes(lookup) if size_bytes is None else size_bytes
@@ -53,11 +40,9 @@ def broadcast_if_small(lookup: DataFrame, size_bytes: int | None = None) -> Data
 def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by every group with more rows than a task should sort; None if none has.
 
-    This runs a count over the key columns, unless the whole input is small enough for one task.
-    If there are too many such groups to list, all rows meet the condition.
+    This runs a count over the key columns. If there are too many such groups to list, all rows
+    meet the condition.
     """
-    if fits_one_task(rows):
-        return None
     group, limit = F.xxhash64(*keys), size_limit(rows.sparkSession, MAX_GROUP_ROWS)
     found = rows.groupBy(group).count().where(F.col("count") > limit).take(_MOST_LISTED_GROUPS + 1)
     if not found:

@@ -13,6 +13,7 @@ from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.intervals import sums_within, with_covering
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
 from ridelens.operators.pruning import narrowed_to
+from ridelens.operators.skew import left_join_spreading_nulls, salted_lookup
 from ridelens.sizing import in_oversized_group
 from tests.networks import at, values
 
@@ -119,6 +120,23 @@ def test_shortest_paths_prefer_fewer_hops_among_equals(frame):
     assert values(found, *found.columns) == sorted((*pair, *label) for pair, label in best.items())
 
 
+def test_a_salted_lookup_spreads_a_hot_key_and_matches_a_plain_join(cramped_spark):
+    rows = cramped_spark.range(6000).selectExpr("id", "nullif(greatest(id, 4000), 5999) AS key")
+    lookup = cramped_spark.range(4000, 5000).selectExpr("id AS key", "-id AS value")
+    found = salted_lookup(rows, lookup, "key", spread_by="id")
+    assert values(found, "id", "value") == values(rows.join(lookup, "key", "left"), "id", "value")
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows"))
+    assert max(values(per_task, "rows")) < 2500
+
+
+def test_rows_without_a_key_are_spread_and_match_nothing(cramped_spark):
+    rows = cramped_spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS key")
+    found = left_join_spreading_nulls(rows, rows.selectExpr("key", "id AS value"), "key")
+    assert values(found, "value") == [None] * 3990 + list(range(10))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("value")).alias("rows"))
+    assert max(values(per_task, "rows")) < 1000
+
+
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = random.Random(2).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(n, 700) for n in range(500, 900)], (1000, 1000)]
