@@ -1,25 +1,21 @@
-"""How a stored table is divided into partitions, the units in which it is read and rewritten."""
+"""How a stored table is divided into partitions, the units in which it is opened and compacted."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import quotient
-from ridelens.sizing import estimated_rows
 
-# "auto" is month, or day if the table's first write reads so much that months would be unwieldy.
-Period = Literal["auto", "year", "month", "day"]
+Period = Literal["year", "month", "day"]
 
+KEYS_PER_PARTITION = 1 << 26
 _ISO_PREFIX = {"year": 4, "month": 7, "day": 10}
-_DAILY_FROM_ROWS = 2_000_000_000
-_NARROWEST_KEY_RANGE = 1 << 20
-_KEY_RANGES_AT_FIRST = 1024
 _MOST_KEY_RANGES = 4096
 
 
@@ -28,34 +24,24 @@ class Layout(ABC):
     """Partitions that each cover one ``unit`` of ``column``; nulls have their own."""
 
     column: str
-    unit: str | int = "auto"
+    unit: str | int
 
     @staticmethod
     def from_manifest(column: str, unit: str | int) -> Layout:
         """The layout that was stored with these fields."""
         return (ByKeyRange if isinstance(unit, int) else ByDate)(column, unit)
 
-    def allows(self, stored: Layout | None) -> bool:
-        """Whether a table that has the ``stored`` layout is what this one asks for."""
-        return stored is not None and self in (stored, replace(stored, unit="auto"))
-
-    def settled_for(self, rows: DataFrame) -> Layout:
-        """This layout with an automatic unit decided by the size of the input."""
-        if self.unit != "auto":
-            return self
-        return replace(self, unit=self._unit_for(estimated_rows(rows)))
-
     def partition(self) -> Column:
         """The name of the partition that holds each row."""
         return F.coalesce(self._name(), F.lit("unknown"))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that ``rows`` fall into."""
-        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+    @abstractmethod
+    def position(self) -> Column:
+        """Each row's day or key as a number. Files are sorted by it."""
 
     @abstractmethod
-    def _unit_for(self, row_count: int) -> str | int:
-        """The unit that suits a table of about this many rows."""
+    def between(self, low: int, high: int) -> Column:
+        """A condition on the :meth:`position`, in a form that lets a file scan skip rows."""
 
     @abstractmethod
     def _name(self) -> Column:
@@ -70,12 +56,17 @@ class ByDate(Layout):
         length = _ISO_PREFIX[self.unit]
         return str(first_day)[:length] <= partition <= str(last_day)[:length]
 
-    def _unit_for(self, row_count: int) -> Period:
-        return "day" if row_count > _DAILY_FROM_ROWS else "month"
+    def position(self) -> Column:
+        return F.unix_date(self._day())
+
+    def between(self, low: int, high: int) -> Column:
+        return self._day().between(*(F.date_from_unix_date(F.lit(day)) for day in (low, high)))
 
     def _name(self) -> Column:
-        day = F.col(self.column).cast("date").cast("string")
-        return F.substring(day, 1, _ISO_PREFIX[self.unit])
+        return F.substring(self._day().cast("string"), 1, _ISO_PREFIX[self.unit])
+
+    def _day(self) -> Column:
+        return F.col(self.column).cast("date")
 
 
 class ByKeyRange(Layout):
@@ -85,8 +76,11 @@ class ByKeyRange(Layout):
     so that scattered keys cannot make endlessly many.
     """
 
-    def _unit_for(self, row_count: int) -> int:
-        return max(_NARROWEST_KEY_RANGE, row_count // _KEY_RANGES_AT_FIRST)
+    def position(self) -> Column:
+        return F.col(self.column)
+
+    def between(self, low: int, high: int) -> Column:
+        return F.col(self.column).between(low, high)
 
     def _name(self) -> Column:
         return F.pmod(quotient(self.column, self.unit), _MOST_KEY_RANGES).cast("string")

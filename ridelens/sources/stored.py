@@ -4,6 +4,10 @@ Overwriting a Parquet folder in place destroys the old rows before the new ones
 each write goes to a new folder, and a small manifest written last lists the folders that make up
 the table. A job that stops half-way leaves the previous state readable, and the manifest tells a
 restarted job which deliveries it already holds. A table has one writer at a time.
+
+A change to a few rows does not rewrite their neighbours. It appends the new rows with weight 1 and
+the rows they replace with weight -1, and a read adds the weights up. Every sixteen pieces of a
+partition are folded into one, so a row is rewritten only a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -11,15 +15,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelens.operators.combine import stacked, summed
+from ridelens.operators.pruning import covering
+from ridelens.sizing import broadcast_if_small
 from ridelens.sources.files import Folder
 from ridelens.sources.layouts import ByDate, Layout
 
@@ -27,7 +34,9 @@ log = logging.getLogger(__name__)
 
 _PART = "part"
 _WHOLE = "all"
-_MOST_PIECES = 16
+_WEIGHT = "row_weight"
+_PIECES_PER_FOLD = 16
+_DIGEST_BYTES = 16
 
 
 class Delivery(NamedTuple):
@@ -37,6 +46,27 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
+class Reach(NamedTuple):
+    """The stored rows that a batch can affect: those that share ``keys`` with one of its rows.
+
+    Only ``partitions`` are opened for them, or all if that is None, and ``within`` lets the scan
+    skip more. The keys are broadcast if the batch's ``row_count`` allows.
+    """
+
+    batch: DataFrame
+    row_count: int
+    keys: Sequence[str]
+    partitions: Collection[str] | None
+    within: Column
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that are within reach. Keys are compared by hash, so nulls match."""
+        digest = F.xxhash64(*self.keys)
+        wanted = self.batch.select(digest.alias("wanted_digest")).distinct()
+        wanted = broadcast_if_small(wanted, self.row_count * _DIGEST_BYTES)
+        return rows.where(self.within).join(wanted, digest == F.col("wanted_digest"), "left_semi")
+
+
 class StoredTable:
     """A stored result. Readers need only its path; the first writer sets its ``layout``."""
 
@@ -45,11 +75,11 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.layout = layout
         self._manifests = Folder(spark, f"{self.path}/manifests")
-        self._state = {"version": 0, "partitions": {}, "deliveries": {}}
+        self._state = dict(version=0, partitions={}, deliveries={}, writes={}, amended=False)
         if versions := self._manifests.names():
-            self._state = json.loads(self._manifests.read_text(versions[-1]))
+            self._state |= json.loads(self._manifests.read_text(versions[-1]))
             self.layout = self._state["layout"] and Layout.from_manifest(**self._state["layout"])
-            if layout and not layout.allows(self.layout):
+            if layout and layout != self.layout:
                 raise ValueError(f"{path} is laid out by {self.layout}, not by {layout}")
 
     @property
@@ -57,12 +87,19 @@ class StoredTable:
         """Whether any write has finished."""
         return self._state["version"] > 0
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the current rows."""
+        if not self.exists:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return StructType.fromJson(self._state["schema"])
+
     def holds(self, delivery: Delivery) -> bool:
         """Whether ``delivery`` has been written in full."""
         return self._state["deliveries"].get(delivery.name, -1) >= delivery.number
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that now hold the table, or only the given partitions."""
+        """The Parquet folders that now hold the table, or only the given partitions."""
         return [
             f"{self.path}/{folder}"
             for name, folders in self._state["partitions"].items()
@@ -82,10 +119,11 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(partitions))
+        return self._current(partitions, lambda rows: rows)
+
+    def read_within(self, reach: Reach) -> DataFrame:
+        """The current rows within ``reach``. No other row is shuffled to find them."""
+        return self._current(reach.partitions, reach.narrow)
 
     def read_between(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """The rows dated from ``first_day`` through ``last_day``, opening only their partitions."""
@@ -97,70 +135,108 @@ class StoredTable:
         day = F.col(self.layout.column).cast("date")
         return rows.where(day.between(str(first_day), str(last_day)))
 
+    def reach_of(self, batch: DataFrame, keys: Sequence[str]) -> Reach:
+        """The reach of ``batch``, for ``keys`` that determine the layout's column."""
+        position = self.layout.position()
+        figures = F.count("*"), F.min(position), F.max(position)
+        extents = batch.groupBy(self.layout.partition()).agg(*figures).collect()
+        stretches = [(low, high) for _, _, low, high in extents if low is not None]
+        within = covering(stretches, self.layout.between) | F.col(self.layout.column).isNull()
+        partitions, row_count = {row[0] for row in extents}, sum(row[1] for row in extents)
+        return Reach(batch, row_count, keys, partitions, within)
+
     def overwrite(self, rows: DataFrame, delivery: Delivery | None = None) -> StoredTable:
         """Replace all rows, and forget earlier deliveries."""
-        self._commit(rows, {}, dict([delivery]) if delivery else {})
+        self._commit(rows, {}, dict([delivery]) if delivery else {}, amended=False)
         return self
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], delivery: Delivery) -> None:
-        """Drop the rows of ``partitions`` and add ``rows``, unless ``delivery`` is already held."""
-        if self.holds(delivery):
-            log.info("%s already holds %s", self.path, delivery)
-            return
-        kept = {k: v for k, v in self._state["partitions"].items() if k not in partitions}
-        self._commit(rows, kept, self._state["deliveries"] | dict([delivery]))
-
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Add ``rows``, unless ``delivery`` is already held.
+        """Add ``rows``, unless ``delivery`` is already held."""
+        self.amend(None, rows, delivery)
+
+    def amend(self, old: DataFrame | None, new: DataFrame, delivery: Delivery) -> None:
+        """Replace the stored rows ``old`` by ``new``, unless ``delivery`` is already held.
 
-        Partitions that many appends have left in pieces are compacted in the same write.
+        Rows that are in both cancel out and are not written.
         """
-        in_pieces = {k for k, v in self._state["partitions"].items() if len(v) >= _MOST_PIECES}
-        if in_pieces:
-            rows = rows.unionByName(self.read(in_pieces))
-        self.replace(rows, in_pieces, delivery)
+        if self.holds(delivery):
+            log.info("%s already holds %s", self.path, delivery)
+            return
+        kept, due = self._pieces_to_fold()
+        amended = self._state["amended"] or old is not None
+        parts = [new.withColumn(_WEIGHT, F.lit(1))]
+        if old is not None:
+            parts.append(old.withColumn(_WEIGHT, F.lit(-1)))
+        if due:
+            parts.append(self._weighted(due))
+        rows = _net(stacked(*parts)) if amended else stacked(*parts).drop(_WEIGHT)
+        self._commit(rows, kept, self._state["deliveries"] | dict([delivery]), amended)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        delivery: Delivery,
-        also: Collection[str] = (),
-    ) -> set[str]:
-        """Fold ``changes`` into the partitions they touch and those in ``also``; name them all.
+        self, reach: Reach, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
+    ) -> None:
+        """Fold a batch into the rows within its ``reach``.
 
-        ``combine`` gets those partitions' rows together with the changes and gives their new rows.
-        Other partitions are neither read nor written. ``changes`` is evaluated twice, so cache it
-        if it is costly.
+        ``combine`` gets those rows together with the batch and gives what takes their place. The
+        batch is evaluated more than once, so cache it if it is costly.
         """
-        self.layout = self.layout.settled_for(changes)
-        touched = self.layout.partitions_of(changes).union(also)
-        if self.exists:
-            changes = changes.unionByName(self.read(touched), allowMissingColumns=True)
-        self.replace(combine(changes), touched, delivery)
-        return touched
+        old = self.read_within(reach) if self.exists else None
+        self.amend(old, combine(reach.batch if old is None else stacked(reach.batch, old)), delivery)
 
     def refresh_from(
         self,
         base: StoredTable,
-        partitions: Collection[str],
+        reach: Reach,
         derive: Callable[[DataFrame], DataFrame],
         delivery: Delivery,
     ) -> None:
-        """Recompute ``partitions`` from those of ``base``, whose layout this table takes on."""
+        """Recompute the rows within ``reach`` from those of ``base``, whose layout this takes on."""
         self.layout = base.layout
-        self.replace(derive(base.read(partitions)), partitions, delivery)
+        old = self.read_within(reach) if self.exists else None
+        self.amend(old, derive(base.read_within(reach)), delivery)
+
+    def _current(
+        self, partitions: Collection[str] | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if not self._state["amended"]:
+            return narrow(self.spark.read.schema(self.schema).parquet(*self.folders(partitions)))
+        pieces = self._state["partitions"]
+        names = set(pieces if partitions is None else partitions)
+        layered = {name for name in names if len(pieces.get(name, ())) > 1}
+        rows = narrow(self._weighted(self.folders(names - layered)))
+        if layered:
+            rows = rows.union(_net(narrow(self._weighted(self.folders(layered)))))
+        copies = F.explode(F.array_repeat(F.lit(0), F.col(_WEIGHT).cast("int")))
+        return rows.withColumn(_WEIGHT, copies).drop(_WEIGHT)
+
+    def _weighted(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema.add(_WEIGHT, "long")).parquet(*folders)
+        return rows.fillna({_WEIGHT: 1})
 
-    def _commit(self, rows: DataFrame, kept: dict, deliveries: dict) -> None:
+    def _pieces_to_fold(self) -> tuple[dict[str, list[str]], list[str]]:
+        """The pieces that stay, and those that the next write absorbs, like carries in counting."""
+        kept, due = {}, []
+        for name, pieces in self._state["partitions"].items():
+            number, staying = self._state["writes"].get(name, 0) + 1, len(pieces)
+            while number % _PIECES_PER_FOLD == 0:
+                number, staying = number // _PIECES_PER_FOLD, max(0, staying - _PIECES_PER_FOLD + 1)
+            kept[name] = pieces[:staying]
+            due += [f"{self.path}/{piece}" for piece in pieces[staying:]]
+        return kept, due
+
+    def _commit(self, rows: DataFrame, kept: dict, deliveries: dict, amended: bool) -> None:
         version = self._state["version"] + 1
         partitions = dict(kept)
         for name, folder in self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}").items():
             partitions[name] = [*partitions.get(name, ()), folder]
+        before, writes = self._state["partitions"], self._state["writes"] if kept else {}
         state = {
             "version": version,
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(_WEIGHT).schema.jsonValue(),
             "layout": self.layout and asdict(self.layout),
             "partitions": partitions,
+            "writes": {k: writes.get(k, 0) + (v != before.get(k)) for k, v in partitions.items()},
+            "amended": amended,
             "deliveries": deliveries,
         }
         self._manifests.create_text(f"{version:08d}.json", json.dumps(state))
@@ -172,9 +248,13 @@ class StoredTable:
         if not self.layout:
             rows.write.parquet(target)
             return {_WHOLE: folder}
-        self.layout = self.layout.settled_for(rows)
         # Rebalancing packs small partitions into one task and spreads large ones over many.
         parted = rows.withColumn(_PART, self.layout.partition()).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(target)
+        parted.sortWithinPartitions(_PART, self.layout.column).write.parquet(target, partitionBy=_PART)
         names = Folder(self.spark, target).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+
+
+def _net(weighted: DataFrame) -> DataFrame:
+    """Each distinct row once with the sum of its weights, unless that is zero."""
+    return summed(weighted, *weighted.drop(_WEIGHT).columns).where(F.col(_WEIGHT) != 0)

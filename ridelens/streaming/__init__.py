@@ -2,7 +2,7 @@
 
 Vehicles upload hours or weeks late and no row may be lost, which rules out watermarks; without
 them Spark's state store would grow forever. State is therefore kept in partitioned tables. A
-micro-batch rewrites only the partitions it touches and records its number in the same step, so
+micro-batch writes only the rows that it changes and records its number in the same step, so
 batching, arrival order and restarts do not change the result.
 
 Each job watches ``<source>/<table>.parquet``, keeps its tables and its progress under ``output``,

@@ -14,6 +14,7 @@ from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Tables
+from ridelens.streaming.backlog import Backlog
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 _ROUTE_DAY = ("service_date", "route_short_name")
@@ -31,11 +32,13 @@ def stream_revenue_service(
     """Keep ``daily_revenue_service``: records, hours and miles per route and service date.
 
     A record whose odometer did not advance adds no miles and is copied to ``odometer_quarantine``.
-    The schedule in ``source`` is read afresh for each batch.
+    The schedule in ``source`` is read afresh for each batch, and a record stays in
+    ``waiting_records`` until a batch finds its work item there.
     """
     output, by_year = output_folder(spark, output), ByDate("service_date", "year")
     days = StoredTable(spark, f"{output}/daily_revenue_service", by_year)
     quarantine = StoredTable(spark, f"{output}/odometer_quarantine", by_year)
+    backlog = Backlog(spark, output, "records")
     bad_odometer = F.col("miles").isNull()
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -43,9 +46,10 @@ def stream_revenue_service(
         summed_up = summed(totals.drop("revenue_hours"), *_ROUTE_DAY)
         return summed_up.withColumn("revenue_hours", F.col("revenue_min") / 60)
 
-    def apply(completed: DataFrame, delivery: Delivery) -> None:
-        schedule = scheduled_trips(Tables(completed.sparkSession, source), rules=rules)
-        schedule = narrowed_to(schedule, "work_item_key", completed)
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        tables, key = Tables(batch.sparkSession, source), "work_item_key"
+        completed = backlog.admit(batch, tables["work_items"].select(key), key, delivery)
+        schedule = narrowed_to(scheduled_trips(tables, rules=rules), key, completed)
         trips = with_completions(schedule, completed).select(
             "completed_key", "work_item_key", *_ROUTE_DAY, *_EVIDENCE, "actual_min", "miles"
         )
@@ -57,9 +61,10 @@ def stream_revenue_service(
                 total("miles").alias("revenue_miles"),
                 F.count_if(bad_odometer).alias("bad_odometer_records"),
             )
-            days.merge(totals, add_up, delivery)
+            days.merge(days.reach_of(totals, _ROUTE_DAY), add_up, delivery)
 
-    feed.run(feed.read(spark, source, "completed_work"), apply, days)
+    records = feed.read(spark, source, "completed_work")
+    feed.run(records.where(F.col("work_item_key").isNotNull()), apply, days)
     return days.read().select(
         *_ROUTE_DAY, "record_count", "revenue_hours", "revenue_miles", "bad_odometer_records"
     )

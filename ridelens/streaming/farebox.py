@@ -10,11 +10,11 @@ from ridelens.functions.numeric import all_present, or_zero, total
 from ridelens.operators.combine import stacked, summed
 from ridelens.operators.fares import FARE_COUNTER, peak_fare_counts, rider_fares
 from ridelens.operators.lookups import with_date, with_route
-from ridelens.operators.pruning import narrowed_to
 from ridelens.session import cached, output_folder
-from ridelens.sources.layouts import ByDate, ByKeyRange
+from ridelens.sources.layouts import KEYS_PER_PARTITION, ByDate, ByKeyRange
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.sources.tables import Tables
+from ridelens.streaming.backlog import Backlog
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 _ROUTE_MONTH = ("year", "month_number", "route_short_name", "month_start")
@@ -28,29 +28,33 @@ def stream_ridership_trends(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    keys_per_partition: int | None = None,
+    keys_per_partition: int = KEYS_PER_PARTITION,
 ) -> DataFrame:
     """Keep ``monthly_ridership`` per route, where a counter's higher reading replaces a lower one.
 
     Each counter's peak so far is stored too, and a batch adds to the totals only what it raises
     those peaks by. The completed work, calendar and routes in ``source`` are read afresh for each
-    batch and must already hold what its fares point to.
+    batch. A fare is booked before its trip is completed, so readings stay in ``waiting_fares`` until
+    a batch finds their work record.
     """
     output = output_folder(spark, output)
-    by_key = ByKeyRange("completed_key", keys_per_partition or "auto")
+    by_key = ByKeyRange("completed_key", keys_per_partition)
     peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_key)
     ridership = StoredTable(spark, f"{output}/monthly_ridership", ByDate("month_start", "year"))
+    backlog = Backlog(spark, output, "fares")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         tables = Tables(batch.sparkSession, source)
         work = tables["completed_work"].select("completed_key", "route_key")
-        work = narrowed_to(work, "completed_key", batch)
-        with cached(peak_fare_counts(batch).join(work, "completed_key")) as new:
-            earlier = peaks.read(peaks.layout.partitions_of(new)) if peaks.exists else new.limit(0)
-            gains = _monthly_gains(with_route(with_date(_gains(new, earlier), tables), tables))
-            ridership.merge(gains, lambda rows: summed(rows, *_ROUTE_MONTH), delivery)
-            # The peaks go last, so that a batch that is retried still finds the earlier ones.
-            peaks.merge(new, _highest_readings, delivery)
+        new = backlog.admit(peak_fare_counts(batch), work, "completed_key", delivery)
+        records = peaks.reach_of(new, ["completed_key"])
+        earlier = peaks.read_within(records) if peaks.exists else new.limit(0)
+        gains = with_route(with_date(_gains(new, earlier), tables), tables)
+        with cached(_monthly_gains(gains)) as monthly:
+            months = ridership.reach_of(monthly, _ROUTE_MONTH)
+            ridership.merge(months, lambda rows: summed(rows, *_ROUTE_MONTH), delivery)
+        # The peaks go last, so that a batch that is retried still finds the earlier ones.
+        peaks.merge(records, _highest_readings, delivery)
 
     fares = rider_fares(feed.read(spark, source, "fare_events"), rules)
     readings = fares.where(all_present(*FARE_COUNTER)).select(*FARE_COUNTER, "fare_count")
@@ -65,7 +69,7 @@ def stream_apc_fare_match(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    keys_per_partition: int | None = None,
+    keys_per_partition: int = KEYS_PER_PARTITION,
 ) -> DataFrame:
     """Keep ``apc_fare_differences``: the stop events whose counted boardings and fares disagree.
 
@@ -73,7 +77,7 @@ def stream_apc_fare_match(
     late fare that settles a difference removes it.
     """
     output = output_folder(spark, output)
-    by_key = ByKeyRange("stop_event_key", keys_per_partition or "auto")
+    by_key = ByKeyRange("stop_event_key", keys_per_partition)
     ledger = StoredTable(spark, f"{output}/apc_fare_ledger", by_key)
     differences = StoredTable(spark, f"{output}/apc_fare_differences")
     counted = (
@@ -100,8 +104,9 @@ def stream_apc_fare_match(
         return balances.where(difference != 0).withColumn("apc_minus_fare", difference)
 
     def apply(postings: DataFrame, delivery: Delivery) -> None:
-        touched = ledger.merge(postings, balance, delivery)
-        differences.refresh_from(ledger, touched, unsettled, delivery)
+        events = ledger.reach_of(postings, ["stop_event_key"])
+        ledger.merge(events, balance, delivery)
+        differences.refresh_from(ledger, events, unsettled, delivery)
 
     feed.run(stacked(counted, paid), apply, differences)
     return differences.read()

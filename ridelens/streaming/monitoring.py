@@ -11,7 +11,7 @@ from ridelens.functions.numeric import percent
 from ridelens.operators.combine import summed
 from ridelens.operators.events import at_stop, timed_arrivals, with_deltas
 from ridelens.operators.runs import RUN, VISIT, along_run, latest_uploads, run_events
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
@@ -26,7 +26,7 @@ def stream_otp_windows(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "auto",
+    period: Period = "month",
 ) -> DataFrame:
     """Keep ``otp_windows``: arrival punctuality per route text over an hour, every quarter hour."""
     path = f"{output_folder(spark, output)}/otp_windows"
@@ -47,7 +47,8 @@ def stream_otp_windows(
             .withColumn("window_start", F.window("quarter", "60 minutes", "15 minutes").start)
             .drop("quarter")
         )
-        windows.merge(counts, add_up, delivery)
+        with cached(counts):
+            windows.merge(windows.reach_of(counts, ("window_start", route)), add_up, delivery)
 
     arrivals = timed_arrivals(feed.read(spark, source, "stop_events"))
     feed.run(arrivals.select(route, "actual_arrive", "arrive_delta_s"), apply, windows)
@@ -61,7 +62,7 @@ def stream_late_alerts(
     rules: Rules = STANDARD_RULES,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "auto",
+    period: Period = "month",
     late_in_a_row: int = 3,
 ) -> DataFrame:
     """Keep ``late_alerts``: the visit at which each run was first late at several stops in a row.
@@ -84,8 +85,9 @@ def stream_late_alerts(
         )
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        touched = visits.merge(batch, latest_uploads, delivery)
-        alerts.refresh_from(visits, touched, first_alerts, delivery)
+        runs = visits.reach_of(batch, RUN)
+        visits.merge(runs, latest_uploads, delivery)
+        alerts.refresh_from(visits, runs, first_alerts, delivery)
 
     calls = run_events(feed.read(spark, source, "stop_events").where(at_stop()), rules)
     feed.run(with_deltas(calls).select(*VISIT, *_ALERT_DETAILS), apply, alerts)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_minutes, start_of_hour
 from ridelens.functions.numeric import all_present, quotient, total
 from ridelens.operators.events import with_event_date
+from ridelens.operators.pruning import covering
 from ridelens.operators.runs import SAME_TRIP
 from ridelens.session import cached, output_folder
-from ridelens.sources.layouts import ByDate, Period
+from ridelens.sources.layouts import ByDate, Layout, Period
 from ridelens.sources.schemas import SCHEMAS
-from ridelens.sources.stored import Delivery, StoredTable
+from ridelens.sources.stored import Delivery, Reach, StoredTable
 from ridelens.streaming.feeds import CATCH_UP, Feed
 
 
@@ -22,12 +23,12 @@ def stream_distinct_stop_events(
     output: str | None = None,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "auto",
+    period: Period = "month",
 ) -> DataFrame:
     """Append each stop event to ``distinct_stop_events`` once; return totals per date and route.
 
     Events that are equal in everything but their key are copies, however far apart they arrive.
-    Copies share their date, so a batch is only compared with the partitions it falls into.
+    Copies share their date, so only those dates are searched and only copies are shuffled.
     """
     path = f"{output_folder(spark, output)}/distinct_stop_events"
     landed = StoredTable(spark, path, ByDate("event_date", period))
@@ -36,7 +37,7 @@ def stream_distinct_stop_events(
     def apply(events: DataFrame, delivery: Delivery) -> None:
         candidates = events.withColumn("is_new", F.lit(True))
         if landed.exists:
-            stored = landed.read(landed.layout.partitions_of(events))
+            stored = landed.read_within(landed.reach_of(events, content))
             candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
         first_seen = (
             candidates.groupBy(*content)
@@ -63,7 +64,7 @@ def stream_trip_sessions(
     output: str | None = None,
     *,
     feed: Feed = CATCH_UP,
-    period: Period = "auto",
+    period: Period = "month",
     gap_min: int = 30,
 ) -> DataFrame:
     """Keep ``trip_sessions``: each driven trip with its span, boardings and peak load.
@@ -79,8 +80,8 @@ def stream_trip_sessions(
         # bounds the later sort by the clock, however many events a trip has.
         slot = quotient(clock_minutes("first_arrive"), gap_min)
         with cached(_combined(batch.withColumn("session", slot))) as pieces:
-            nearby = _partitions_within_reach(sessions, pieces, gap_min) if sessions.exists else ()
-            sessions.merge(pieces, lambda rows: _united(rows, gap_min), delivery, also=nearby)
+            reach = _reach(pieces, sessions.layout, gap_min)
+            sessions.merge(reach, lambda rows: _united(rows, gap_min), delivery)
 
     events = feed.read(spark, source, "stop_events").where(all_present(*SAME_TRIP, "actual_arrive"))
     one_event_sessions = events.select(
@@ -116,20 +117,15 @@ def _united(pieces: DataFrame, gap_min: int) -> DataFrame:
     return _combined(marked.withColumn("session", F.count_if("follows_pause").over(in_order)))
 
 
-def _partitions_within_reach(sessions: StoredTable, pieces: DataFrame, gap_min: int) -> set[str]:
-    """Partitions with a stored session that new ``pieces`` could join, wherever it began."""
+def _reach(pieces: DataFrame, layout: Layout, gap_min: int) -> Reach:
+    """The stored sessions that new ``pieces`` could join, in whichever partition they began."""
 
-    def minute_spans(rows: DataFrame) -> list[Row]:
-        first, last = clock_minutes(F.min("first_arrive")), clock_minutes(F.max("last_arrive"))
-        return rows.groupBy(sessions.layout.partition()).agg(first, last).collect()
+    def overlaps(first_hour: int, last_hour: int) -> Column:
+        # Literal bounds reach the Parquet scan, which then skips the files of other sessions.
+        since, until = start_of_hour(F.lit(first_hour)), start_of_hour(F.lit(last_hour + 1))
+        return (F.col("last_arrive") >= since) & (F.col("first_arrive") <= until)
 
-    reach = [(first - gap_min, last + gap_min) for _, first, last in minute_spans(pieces)]
-    if not reach:
-        return set()
-    # A literal bound reaches the Parquet scan, which then skips the files of older sessions.
-    since = start_of_hour(F.lit(min(reach)[0] // 60))
-    return {
-        name
-        for name, first, last in minute_spans(sessions.read().where(F.col("last_arrive") >= since))
-        if any(first <= latest and earliest <= last for earliest, latest in reach)
-    }
+    first, last = clock_minutes(F.min("first_arrive")), clock_minutes(F.max("last_arrive"))
+    spans = pieces.groupBy(layout.partition()).agg(F.count("*"), first, last).collect()
+    hours = [((first - gap_min) // 60, (last + gap_min) // 60) for _, _, first, last in spans]
+    return Reach(pieces, sum(span[1] for span in spans), SAME_TRIP, None, covering(hours, overlaps))

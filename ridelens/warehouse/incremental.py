@@ -1,6 +1,6 @@
 """Tables kept current from deliveries of stop events.
 
-Each delivery rewrites only the partitions it touches and is recorded under its name in the same
+Each delivery writes only the rows that it changes and is recorded under its name in the same
 step, so a job that is run again carries on with the first delivery it does not yet hold.
 """
 
@@ -16,7 +16,7 @@ from ridelens.functions.numeric import all_present
 from ridelens.operators.combine import histogram, histogram_mean, histogram_quantiles, summed
 from ridelens.operators.events import PASSENGER_COUNTS, with_event_date
 from ridelens.operators.lookups import with_date, with_route
-from ridelens.session import output_folder
+from ridelens.session import cached, output_folder
 from ridelens.sources.files import Folder
 from ridelens.sources.layouts import ByDate, Period
 from ridelens.sources.schemas import SCHEMAS
@@ -31,7 +31,7 @@ _ROUTE_MONTH = ("year", "month_number", "route_short_name", "month_start")
 
 
 def merge_stop_event_deliveries(
-    spark: SparkSession, source: Deliveries, output: str | None = None, *, period: Period = "auto"
+    spark: SparkSession, source: Deliveries, output: str | None = None, *, period: Period = "month"
 ) -> DataFrame:
     """Upsert the deliveries in ``source`` into ``current_stop_events``, one row per observation.
 
@@ -44,7 +44,8 @@ def merge_stop_event_deliveries(
     columns = ("stop_event_key", *_OBSERVATION, *PASSENGER_COUNTS, "first_key", "event_date")
     for delivery, events in _pending(spark, source, current):
         versions = with_event_date(events).withColumn("first_key", F.col("stop_event_key"))
-        current.merge(versions.select(*columns), _latest_versions, delivery)
+        reach = current.reach_of(versions.select(*columns), (*_OBSERVATION, "event_date"))
+        current.merge(reach, _latest_versions, delivery)
     return current.read()
 
 
@@ -64,12 +65,10 @@ def maintain_monthly_loads(
     for delivery, events in _pending(spark, deliveries, summary):
         routed = with_route(with_date(events, tables), tables)
         counted = routed.where(all_present(*PASSENGER_COUNTS))
-        months = histograms.merge(
-            histogram(counted, _ROUTE_MONTH, "passenger_load", *totals),
-            lambda bins: summed(bins, *_ROUTE_MONTH, "passenger_load"),
-            delivery,
-        )
-        summary.refresh_from(histograms, months, _load_summary, delivery)
+        with cached(histogram(counted, _ROUTE_MONTH, "passenger_load", *totals)) as bins:
+            months = histograms.reach_of(bins, _ROUTE_MONTH)
+            histograms.merge(months, lambda b: summed(b, *_ROUTE_MONTH, "passenger_load"), delivery)
+            summary.refresh_from(histograms, months, _load_summary, delivery)
     return summary.read().drop("month_start")
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import inspect
 import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridelens.definitions import sql_definition
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming import completed_work, farebox, monitoring, stop_events
 from ridelens.streaming.feeds import Feed
+from ridelens.warehouse.incremental import merge_stop_event_deliveries
 from tests.comparing import assert_same_rows, run_sql
 from tests.interrupting import stopping_before_commit_of
 from tests.networks import Network, at, tangled_network, values, write_table
@@ -86,10 +89,7 @@ def test_a_late_event_unites_sessions_stored_in_different_months(spark, network)
     assert sessions() == [(at("23:40", "2026-01-31"), 3), (at("01:10:00.000001", "2026-02-01"), 1)]
 
 
-def test_an_alert_is_raised_moved_and_withdrawn(spark, network, monkeypatch):
-    # The visits look large enough for daily partitions, which the few alerts must then follow.
-    sizes = iter([1 << 40])
-    monkeypatch.setattr("ridelens.sources.layouts.estimated_rows", lambda rows: next(sizes, 0))
+def test_an_alert_is_raised_moved_and_withdrawn(spark, network):
     uploads = Uploads(network, "stop_events")
 
     def alerted_stops():
@@ -118,6 +118,71 @@ def test_only_a_higher_reading_moves_ridership(spark, network):
     assert ridership_after(9) == [(9, 1)]
 
 
+def test_a_fare_waits_for_its_work_record_even_across_a_crash(spark, network):
+    uploads = Uploads(network, "fare_events", "completed_work")
+
+    def ridership():
+        return values(farebox.stream_ridership_trends(spark, *uploads.send()), "total_fare_counts")
+
+    network.fare(None, 9, record=1)
+    network.fare(None, 100, record=2)
+    assert ridership() == []
+    network.fare(None, 2, network.record())
+    with stopping_before_commit_of("fare_counter_peaks"):
+        ridership()
+    # The second record arrives between the crash and the retry, and counts with the next batch.
+    network.record()
+    assert ridership() == [9]
+    network.fare(None, 1, record=1)
+    assert ridership() == [109]
+
+
+def test_a_record_that_precedes_its_work_item_counts_once_even_across_a_crash(spark, network):
+    uploads = Uploads(network, "completed_work", "work_items")
+
+    def records():
+        return values(completed_work.stream_revenue_service(spark, *uploads.send()), "record_count")
+
+    network.record(item=1)
+    assert records() == []
+    network.record(network.item())
+    with stopping_before_commit_of("waiting_records"):
+        records()
+    assert records() == [2]
+    network.record(item=1)
+    assert records() == [3]
+
+
+def merge_deliveries(spark, source, output):
+    return merge_stop_event_deliveries(spark, f"{source}/stop_events.parquet", output)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.stream_late_alerts,
+        stop_events.stream_distinct_stop_events,
+        stop_events.stream_trip_sessions,
+        farebox.stream_ridership_trends,
+        farebox.stream_apc_fare_match,
+        merge_deliveries,
+    ],
+)
+def test_a_batch_writes_no_more_rows_when_ten_times_as_many_are_stored(spark, tmp_path, job):
+    def written_for_100_rows(stored):
+        network = Network(tmp_path / str(stored) / "source")
+        uploads, totals = Uploads(network, "stop_events", "fare_events", "completed_work"), []
+        for trips, clock in ((stored, "08:00"), (100, "08:05")):
+            for trip in range(trips):
+                network.fare(network.event(clock, trip=str(trip), boards=2), 1)
+            job(spark, *uploads.send())
+            files = Path(uploads.paths[1]).rglob("*.parquet")
+            totals.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return totals[1] - totals[0]
+
+    assert written_for_100_rows(500) == written_for_100_rows(5000) <= 300
+
+
 def test_a_late_fare_settles_a_difference(spark, network):
     uploads = Uploads(network, "stop_events", "fare_events")
 
