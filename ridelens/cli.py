@@ -20,8 +20,9 @@ from ridelens.catalog import JOBS, Job
 from ridelens.config import Rules, Scope
 from ridelens.session import build_session
 from ridelens.sources.extracts import write_extracts
+from ridelens.sources.mapping import SourceMapping
 from ridelens.sources.schemas import SCHEMAS, SourceError
-from ridelens.sources.tables import Tables
+from ridelens.sources.tables import Source, Tables, open_tables
 from ridelens.streaming.feeds import Feed
 
 _FORMATS = ("parquet", "csv", "json", "orc")
@@ -42,7 +43,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ridelens").setLevel(logging.INFO)
     spark = build_session()
     try:
-        tables = Tables(spark, source)
+        if "mapping" in arguments:
+            source = Tables(spark, source, SourceMapping.load(spark, arguments["mapping"]))
+        tables = open_tables(spark, source)
         tables.check(name for name in SCHEMAS if name in tables)
         result = job(spark, source, **options)
     except SourceError as error:
@@ -70,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder to read")
         command.add_argument("--export", default=None, help="write the result to this new folder")
         command.add_argument("--format", default="parquet", choices=_FORMATS)
+        if typing.get_type_hints(job)["source"] == Source:
+            command.add_argument("--mapping", help="a JSON file with the source's own names")
         for option, (kind, default) in _parameters(job).items():
             _add_option(command, option, kind, default)
     return parser

@@ -11,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it when it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

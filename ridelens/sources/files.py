@@ -26,14 +26,16 @@ class Folder:
         if not self._files.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _is_hidden(name))
 
-    def stamp(self, name: str) -> tuple[int, int, int]:
-        """The time of last change, number of files and total bytes of a file or folder inside."""
-        path = self._path_type(self._path, name)
-        content = self._files.getContentSummary(path)
-        changed = self._files.getFileStatus(path).getModificationTime()
-        return changed, content.getFileCount(), content.getLength()
+    def stamp_of_first_file(self, name: str) -> tuple[str, int, int] | None:
+        """The path, length and time of the first data file at or below ``name``; None if none."""
+        status = self._files.getFileStatus(self._path_type(self._path, name))
+        if status.isFile():
+            return name, status.getLen(), status.getModificationTime()
+        inside = (entry.getPath().getName() for entry in self._files.listStatus(status.getPath()))
+        stamps = (self.stamp_of_first_file(f"{name}/{n}") for n in inside if not _is_hidden(n))
+        return next(filter(None, stamps), None)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -54,12 +56,23 @@ class Folder:
         if self.contains(name) or not self._files.rename(draft, self._path_type(self._path, name)):
             raise FileExistsError(f"{self._path}/{name} was written by another job")
 
+    def move(self, name: str, target: str) -> None:
+        """Rename a file or folder. Each is a name inside or a full path; nothing is replaced."""
+        old, new = self._path_type(self._path, name), self._path_type(self._path, target)
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"could not move {old} to {new}")
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a name of its own, and remove just that subfolder afterwards."""
-        made = self._path_type(self._path, f"scratch-{uuid.uuid4().hex}")
+        made = self._files.makeQualified(self._path_type(self._path, f"_scratch-{uuid.uuid4().hex}"))
         self._files.mkdirs(made)
         try:
             yield str(made)
         finally:
             self._files.delete(made, True)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))

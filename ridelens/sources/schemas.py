@@ -1,4 +1,4 @@
-"""The twelve operational tables: their columns, keys and links to one another."""
+"""The operational tables: their columns, keys and links to one another."""
 
 from __future__ import annotations
 
@@ -79,6 +79,31 @@ SCHEMAS = {
     "work_item_types": _columns(item_type_key=KEY, item_type_code=COUNT),
 }
 
+# Tables that an operator may add to those twelve; no standard report needs them.
+ALL_SCHEMAS = SCHEMAS | {
+    "record_vehicles": _columns(stop_event_key=KEY, completed_key=KEY, vehicle_key=KEY),
+    "route_versions": _columns(
+        route_key=KEY, route_short_name=TEXT, valid_from=T.DateType(), valid_to=T.DateType()
+    ),
+    "timetable_trips": _columns(
+        timetable_trip_key=KEY,
+        route_key=KEY,
+        service_day=TEXT,
+        trip=TEXT,
+        start_minute=COUNT,
+        scheduled_min=COUNT,
+    ),
+    "regional_stop_events": _columns(
+        stop_event_key=KEY,
+        route_key=KEY,
+        trip=TEXT,
+        stop_code=TEXT,
+        scheduled_arrive=WALL_CLOCK,
+        actual_arrive=WALL_CLOCK,
+        fares=T.ArrayType(_columns(fare_type_key=KEY, fare_count=COUNT)),
+    ),
+}
+
 # Fare records have no key; every other table is keyed by its first column.
 PRIMARY_KEYS = {name: schema[0].name for name, schema in SCHEMAS.items() if name != "fare_events"}
 
@@ -105,15 +130,3 @@ LINKS = tuple(
 
 class SourceError(ValueError):
     """A source table does not look as declared."""
-
-
-def schema_problems(name: str, found: T.StructType) -> list[str]:
-    """Describe each missing or wrongly typed column of table ``name``; extra columns are fine."""
-    problems = []
-    for column in SCHEMAS[name]:
-        if column.name not in found.names:
-            problems.append(f"{name}.{column.name} is missing")
-        elif (kind := found[column.name].dataType) != column.dataType:
-            wanted = column.dataType.simpleString()
-            problems.append(f"{name}.{column.name} is {kind.simpleString()}, not {wanted}")
-    return problems

@@ -1,37 +1,48 @@
-"""Access to the operational tables, wherever they are kept."""
+"""Access to the operational tables, wherever they are kept and whatever they are called."""
 
 from __future__ import annotations
 
 import copy
-import hashlib
 import os
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ridelens.config import ALL_SERVICE, Scope
+from ridelens.functions import quoted
+from ridelens.operators.combine import stacked
 from ridelens.sources.files import Folder
-from ridelens.sources.schemas import DATED_TABLES, SCHEMAS, SourceError, schema_problems
+from ridelens.sources.mapping import STANDARD_NAMES, SourceMapping
+from ridelens.sources.schemas import ALL_SCHEMAS, DATED_TABLES, SCHEMAS, SourceError
 from ridelens.sources.stored import StoredTable
 
 
 class Tables:
-    """The operational tables with their declared columns; each is opened once, when asked for.
+    """The operational tables under their standard names. Each is checked when it is first opened.
 
     ``source`` is one of:
 
     * a folder with a Parquet file or folder ``<table>.parquet`` per table;
     * a folder written by ``load_operational_tables``, whose date partitions reports can skip;
     * a mapping from table names to DataFrames, for catalog tables, JDBC or any other format.
+
+    ``mapping`` says what the source calls the tables and their columns.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str | os.PathLike | Mapping[str, DataFrame]
+        self,
+        spark: SparkSession,
+        source: str | os.PathLike | Mapping[str, DataFrame],
+        mapping: SourceMapping = STANDARD_NAMES,
     ) -> None:
         self.spark = spark
-        self._opened: dict[str, DataFrame] = {}
+        self.mapping = mapping
+        self._opened: dict[tuple, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
         self._frames = source if isinstance(source, Mapping) else None
         if self._frames is None:
             self._path = os.fspath(source).rstrip("/")
@@ -41,72 +52,99 @@ class Tables:
         return self.read(name)
 
     def __contains__(self, name: str) -> bool:
-        if name in self._opened or self._frames is not None:
-            return name in self._opened or name in self._frames
-        return name in SCHEMAS and (self._is_plain_parquet(name) or self._folder.contains(name))
+        if name in self._replaced or name not in ALL_SCHEMAS:
+            return name in self._replaced
+        if self._frames is not None:
+            return self.mapping.table(name) in self._frames
+        return self._is_plain_parquet(name) or self._folder.contains(self.mapping.table(name))
 
     def read(self, name: str, scope: Scope = ALL_SERVICE) -> DataFrame:
         """Table ``name``. Rows outside the dates of ``scope`` may be skipped but need not be."""
-        if name not in self._opened:
-            schema = SCHEMAS[name]
-            if self._is_plain_parquet(name):
-                rows = self.spark.read.schema(schema).parquet(f"{self._path}/{name}.parquet")
-            elif self._frames is None and name in DATED_TABLES and scope.is_dated:
-                dates = self._stored(name).read_between(scope.first_day, scope.last_day)
-                return dates.select(*schema.names)
+        if name in self._replaced:
+            return self._replaced[name]
+        dates = (scope.first_day, scope.last_day) if name in DATED_TABLES and scope.is_dated else ()
+        is_plain = self._is_plain_parquet(name)
+        key = name, () if is_plain else dates
+        if key not in self._opened:
+            self.check([name])
+            declared = self._declared(name)
+            if is_plain:
+                rows = self.spark.read.schema(declared).parquet(self._location(name))
+            elif self._frames is not None:
+                rows = self._frames[self.mapping.table(name)]
             else:
-                rows = self._as_found(name).select(*schema.names)
-            self._opened[name] = rows
-        return self._opened[name]
+                stored = self._stored(name)
+                rows = stored.read_between(*dates) if dates else stored.read()
+            standard = ALL_SCHEMAS[name].names
+            if not rows.columns == declared.names == standard:
+                rows = rows.select(*map(quoted, declared.names)).toDF(*standard)
+            self._opened[key] = rows
+        return self._opened[key]
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables with ``frames`` added or put in the place of those of the same name."""
         tables = copy.copy(self)
-        tables._opened = self._opened | frames
+        tables._replaced = self._replaced | frames
         return tables
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise :class:`SourceError` naming every missing or wrongly typed column."""
-        problems = [p for name in names for p in schema_problems(name, self._as_found(name).schema)]
-        if problems:
+        if problems := [problem for name in names for problem in self._problems(name)]:
             raise SourceError("; ".join(problems))
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest of the tables' files, by which a rerun tells whether its input has changed.
+    def fingerprints(self, names: Iterable[str]) -> dict[str, str]:
+        """Per table, a digest of each file's path, length and time, by which a rerun sees changes.
 
         Tables given as DataFrames cannot be told apart, so they count as changed every time.
         """
         if self._frames is not None:
-            return uuid.uuid4().hex
-        entries = [f"{n}.parquet" if self._is_plain_parquet(n) else f"{n}/manifests" for n in names]
-        stamps = [(self._path, entry, self._folder.stamp(entry)) for entry in sorted(entries)]
-        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:32]
+            return {name: uuid.uuid4().hex for name in names}
+        digests = dict.fromkeys(names, "empty")
+        # The content column is never selected, so no file is opened.
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = [listing.load(self._location(n)).withColumn("table", F.lit(n)) for n in digests]
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return digests | dict(stacked(*files).groupBy("table").agg(digest).collect())
+
+    def _problems(self, name: str) -> Iterable[str]:
+        found = {column.name: column.dataType.simpleString() for column in self._found(name)}
+        for standard, column in zip(ALL_SCHEMAS[name].names, self._declared(name)):
+            label, in_source = f"{name}.{standard}", f"{self.mapping.table(name)}.{column.name}"
+            label += "" if in_source == label else f" ({in_source})"
+            if column.name not in found:
+                yield f"{label} is missing"
+            elif found[column.name] != column.dataType.simpleString():
+                yield f"{label} is {found[column.name]}, not {column.dataType.simpleString()}"
+
+    def _declared(self, name: str) -> StructType:
+        """The table's columns under the source's names."""
+        columns = ALL_SCHEMAS[name]
+        return StructType([StructField(self.mapping.column(name, c.name), c.dataType) for c in columns])
+
+    def _found(self, name: str) -> StructType:
+        called = self.mapping.table(name)
+        if self._is_plain_parquet(name):
+            stamp = self._folder.stamp_of_first_file(f"{called}.parquet")
+            # A folder that has no files yet is an empty table.
+            return _inferred(self.spark, self._location(name), stamp) if stamp else self._declared(name)
+        if self._frames is None:
+            return self._stored(name).schema
+        if called not in self._frames:
+            raise SourceError(f"table {called} was not given")
+        return self._frames[called].schema
 
     def _is_plain_parquet(self, name: str) -> bool:
-        return self._frames is None and self._folder.contains(f"{name}.parquet")
+        return self._frames is None and self._folder.contains(f"{self.mapping.table(name)}.parquet")
 
-    def _as_found(self, name: str) -> DataFrame:
-        if self._is_plain_parquet(name):
-            return self._with_inferred_schema(name)
-        if self._frames is None:
-            return self._stored(name).read()
-        if name not in self._frames:
-            raise SourceError(f"table {name} was not given")
-        return self._frames[name]
-
-    def _with_inferred_schema(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self._path}/{name}.parquet")
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # A folder that has no files yet is an empty table.
-            return self.read(name)
+    def _location(self, name: str) -> str:
+        """The files that change whenever the table does."""
+        ending = ".parquet" if self._is_plain_parquet(name) else "/manifests"
+        return f"{self._path}/{self.mapping.table(name)}{ending}"
 
     def _stored(self, name: str) -> StoredTable:
-        stored = StoredTable(self.spark, f"{self._path}/{name}")
+        stored = StoredTable(self.spark, f"{self._path}/{self.mapping.table(name)}")
         if not stored.exists:
-            raise SourceError(f"table {name} is not in {self._path}")
+            raise SourceError(f"table {self.mapping.table(name)} is not in {self._path}")
         return stored
 
 
@@ -116,3 +154,9 @@ Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of ``source``. Jobs given the same :class:`Tables` list its files only once."""
     return source if isinstance(source, Tables) else Tables(spark, source)
+
+
+@lru_cache(maxsize=256)
+def _inferred(spark: SparkSession, path: str, stamp: tuple) -> StructType:
+    """Spark runs a job to read a table's first footer, so that is repeated only if the file changes."""
+    return spark.read.parquet(path).schema

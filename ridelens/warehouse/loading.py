@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def load_operational_tables(
-    spark: SparkSession, source: Source, output: str | None = None, *, period: Period = "auto"
+    spark: SparkSession, source: Source, output: str | None = None, *, period: Period = "month"
 ) -> DataFrame:
     """Copy the twelve tables to ``output``, and count the stored rows and nulls of every column.
 
@@ -32,8 +32,9 @@ def load_operational_tables(
     tables.check()
     layouts = dict.fromkeys(DATED_TABLES, ByDate("service_date", period))
     stored = {name: StoredTable(spark, f"{output}/{name}", layouts.get(name)) for name in SCHEMAS}
+    digests = tables.fingerprints(SCHEMAS)
     deliveries = {
-        name: Delivery(tables.fingerprint([name, "calendar"] if name in DATED_TABLES else [name]))
+        name: Delivery(digests[name] + (digests["calendar"] if name in DATED_TABLES else ""))
         for name in SCHEMAS
     }
     unfinished = [name for name in SCHEMAS if not stored[name].holds(deliveries[name])]

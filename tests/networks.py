@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ridelens.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from ridelens.sources.schemas import ALL_SCHEMAS, PRIMARY_KEYS, SCHEMAS
 
 MONDAY = "2026-01-05"
 ROUTE_1, ROUTE_1_RENAMED, ROUTE_10, ROUTE_26_SHORT, ROUTE_26_CAPITAL, ROUTE_UNLISTED = range(1, 7)
@@ -37,15 +37,15 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def write_table(name: str, rows: list[dict], path: Path) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(ALL_SCHEMAS[name])), path)
 
 
 class Network:
-    """The twelve tables, with sound lookups and facts whose unmentioned columns are all valid."""
+    """All tables, with sound lookups and facts whose unmentioned columns are all valid."""
 
     def __init__(self, folder: Path) -> None:
         self.folder = folder
-        self.rows: dict[str, list[dict]] = {name: [] for name in SCHEMAS}
+        self.rows: dict[str, list[dict]] = {name: [] for name in ALL_SCHEMAS}
         for offset in range(800):
             day = date(2025, 1, 1) + timedelta(offset)
             labels = (date_key(day), day, day.year, day.month, f"{day:%B}", f"{day:%A}")
@@ -65,7 +65,7 @@ class Network:
 
     def add(self, table: str, **row) -> int:
         """Append a row under the table's next key, and return that key."""
-        assert set(row) <= set(SCHEMAS[table].names)
+        assert set(row) <= set(ALL_SCHEMAS[table].names)
         key = len(self.rows[table]) + 1
         self.rows[table].append({PRIMARY_KEYS[table]: key} | row if table in PRIMARY_KEYS else row)
         return key

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_check_names_every_problem(spark, sample):
         Tables(spark, {"routes": routes}).check(["routes"])
 
 
+def test_a_report_refuses_a_table_that_lacks_a_column(spark, network):
+    network.event()
+    source, events = network.save(), network.folder / "stop_events.parquet"
+    assert trip_otp(spark, source).count() == 1
+    pq.write_table(pq.read_table(events).drop_columns("in_between"), events)
+    with pytest.raises(SourceError, match="stop_events.in_between is missing"):
+        trip_otp(spark, source)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     for source in (tmp_path, {}):
         with pytest.raises(SourceError, match="table stop_events"):
@@ -69,16 +79,33 @@ def test_a_date_range_opens_only_its_partitions(spark, table, days):
     assert {name.split("/")[-2] for name in rows.inputFiles()} == {"part=2026-02", "part=2026-03"}
 
 
-def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, table, days):
-    untouched = table.overwrite(days).folders(["2026-01", "2026-03"])
-    changes = days.where("day = '2026-02-01' OR day IS NULL")
+def add_riders(table, changes, delivery):
+    table.merge(table.reach_of(changes, ["day"]), lambda rows: summed(rows, "day"), delivery)
+
+
+def test_a_merge_writes_only_what_it_changes_and_only_once(spark, table, days):
+    earlier = table.overwrite(days).folders()
     for _ in range(2):
         reopened = StoredTable(spark, table.path)
-        touched = reopened.merge(changes, lambda rows: summed(rows, "day"), Delivery("february"))
-        assert touched == {"2026-02", "unknown"}
-        assert sum(values(reopened.read(), "riders")) == 103
-        assert reopened.folders(["2026-01", "2026-03"]) == untouched
-    assert reopened.unused_paths()[1:] == table.folders(touched)
+        add_riders(reopened, days.where("day = '2026-02-01' OR day IS NULL"), Delivery("february"))
+        assert values(reopened.read(), "riders") == [1] * 99 + [2, 2]
+        added = set(reopened.folders()) - set(earlier)
+        assert spark.read.parquet(*added).count() == 4
+
+
+def test_many_merges_are_folded_without_loss(table, days):
+    for number in range(18):
+        add_riders(table, days.where(f"dayofyear(day) = {1 + number % 2}"), Delivery("s", number))
+    assert values(table.read(), "riders") == [9, 9] and len(table.folders()) == 3
+
+
+def test_amending_keeps_repeated_rows_and_can_remove_the_last(spark, table, days):
+    one = days.where("day = '2026-01-01'")
+    table.append(one, Delivery("s", 0))
+    table.amend(table.read(), one.union(one).union(one), Delivery("s", 1))
+    assert table.read().count() == 3
+    table.amend(table.read(), one.limit(0), Delivery("s", 2))
+    assert table.read().collect() == []
 
 
 def test_many_appends_are_compacted_without_loss(table, days):
@@ -106,16 +133,6 @@ def test_a_second_writer_or_another_layout_is_refused(spark, table, days):
         StoredTable(spark, table.path, ByDate("day", "day"))
 
 
-def test_an_automatic_period_follows_the_first_writes_size(spark, tmp_path, days, monkeypatch):
-    def written_layout(name):
-        table = StoredTable(spark, str(tmp_path / name), ByDate("day", "auto"))
-        return table.overwrite(days.where("day < '2026-01-03'")).layout.unit
-
-    assert written_layout("small") == "month"
-    monkeypatch.setattr("ridelens.sources.layouts.estimated_rows", lambda rows: 1 << 40)
-    assert (written_layout("small"), written_layout("large")) == ("month", "day")
-
-
 def test_a_temporary_subfolder_takes_nothing_else_with_it(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("kept.txt", "é")
