@@ -69,6 +69,7 @@ class Rules:
         min_runtime_min, min_runtime_share: a run time is believable only above this many minutes
             and above this share of the scheduled minutes.
         day_start_hour: the hour at which service pauses, which separates operating days.
+        max_count: more boardings or alightings than this at one stop are a counter's glitch.
     """
 
     early_s: int = -60
@@ -80,6 +81,7 @@ class Rules:
     min_runtime_min: int = 5
     min_runtime_share: float = 0.5
     day_start_hour: int = 3
+    max_count: int = 100
 
     def __post_init__(self) -> None:
         if self.early_s > self.late_s:
@@ -95,8 +97,10 @@ ALL_SERVICE = Scope()
 REPORT_YEAR = Scope(date(2026, 1, 1), date(2026, 12, 31), REPORTED_ROUTES)
 # Starts a month early so that the year's first winter is whole.
 REPORT_SEASONS = Scope(date(2025, 12, 1), date(2026, 12, 31), REPORTED_ROUTES)
-# Runs to the day on which the year's reports are closed.
-TREND_YEARS = Scope(date(2023, 1, 1), date(2027, 1, 15), REPORTED_ROUTES)
+# Has no last day, and so runs through today.
+TREND_YEARS = Scope(date(2023, 1, 1), None, REPORTED_ROUTES)
+# The day as of which the year-end edition of the report year is stated.
+YEAR_END_CLOSE = date(2027, 1, 15)
 
 # Models learn from service before this day and are applied from it on.
 MODEL_CUTOFF = date(2026, 7, 1)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.config import REPORT_YEAR, STANDARD_RULES, TREND_YEARS, Rules, Scope
-from ridelens.functions.numeric import percent, total
+from ridelens.config import REPORT_YEAR, STANDARD_RULES, TREND_YEARS, YEAR_END_CLOSE, Rules, Scope
+from ridelens.functions.numeric import all_present, or_zero, percent, total
+from ridelens.operators.combine import stacked
 from ridelens.operators.events import directed_events
 from ridelens.operators.fares import (
     fare_category_totals,
@@ -17,7 +19,6 @@ from ridelens.operators.fares import (
     is_bicycle,
     is_rider_fare,
     located_fares,
-    match_fare_totals,
     peak_fare_counts,
     rider_fares,
     routed_fares,
@@ -77,7 +78,7 @@ def ridership_trends(
 ) -> DataFrame:
     """Monthly ridership per route over several years, as of the last day of ``scope``.
 
-    A scope without a last day runs through today. This report reads a farebox's records as a
+    By default there is none, and it runs through today. It reads a farebox's records as a
     running tally and takes the largest per date, trip and fare type, where the other fare reports
     add them up; ``fare_count_rule_gap`` measures the difference.
     """
@@ -94,6 +95,13 @@ def ridership_trends(
     return fares_per(fares, *grain, name="total_fare_counts")
 
 
+def year_end_ridership_trends(
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """The ridership trends as of the year-end close, whatever day they are run on."""
+    return ridership_trends(spark, source, replace(TREND_YEARS, last_day=YEAR_END_CLOSE), rules)
+
+
 def bike_wheelchair_counts(
     spark: SparkSession,
     source: Source,
@@ -132,11 +140,31 @@ def _fare_types(tables: Tables, scope: Scope, rules: Rules, level: Sequence[str]
 
 
 def _reconcile(events: DataFrame, fares: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Both sides are summed before they meet, so fare records cannot multiply boardings."""
-    counted = events.groupBy(*grain).agg(F.sum("boards").alias("apc_boards"))
-    return match_fare_totals(counted, fares, grain, matching_keys(grain)).withColumns(
-        {
-            "apc_minus_fare": F.col("apc_boards") - F.col("total_fare_counts"),
-            "fare_pct_of_apc": percent("total_fare_counts", "apc_boards"),
-        }
+    """Both sides are summed before they meet, so fare records cannot multiply boardings.
+
+    They share one aggregation. Each counted group then gets a row for every fare total with the same
+    codes, of which there is one per name that those codes go by.
+    """
+    codes = matching_keys(grain)
+    sides = stacked(
+        events.select(*grain, "boards", F.lit(False).alias("is_fare")),
+        fares.where(all_present(*codes)).select(*grain, "fare_count", F.lit(True).alias("is_fare")),
+    )
+    totals = sides.groupBy(*grain).agg(
+        F.sum("boards").alias("apc_boards"),
+        F.when(F.bool_or("is_fare"), total("fare_count")).alias("fares"),
+        F.every("is_fare").alias("only_fares"),
+    )
+    paid = or_zero("fares")
+    return (
+        totals.withColumn("fares", F.collect_list("fares").over(Window.partitionBy(codes)))
+        .where(~F.col("only_fares"))
+        .withColumn("fares", F.explode_outer("fares"))
+        .select(
+            *grain,
+            "apc_boards",
+            paid.alias("total_fare_counts"),
+            (F.col("apc_boards") - paid).alias("apc_minus_fare"),
+            percent(paid, "apc_boards").alias("fare_pct_of_apc"),
+        )
     )

@@ -1,23 +1,24 @@
-"""Produce the standard reports in one go."""
+"""Produce the standard reports in one go, each as a folder of plain Parquet."""
 
 from __future__ import annotations
 
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.config import STANDARD_RULES, Rules
+from ridelens.config import STANDARD_RULES, YEAR_END_CLOSE, Rules, Scope
+from ridelens.functions.numeric import total
 from ridelens.operators.combine import stacked
 from ridelens.operators.fares import joined_fares
 from ridelens.plans.reports import fares, passengers, profiles, punctuality, service
 from ridelens.session import concurrently, output_folder, scratch_folder
-from ridelens.sources.stored import Delivery, StoredTable
+from ridelens.sources.published import PublishedTable
 from ridelens.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
@@ -34,11 +35,15 @@ class Report(NamedTuple):
         """Whether it joins fares to stop events."""
         return {"fare_events", "stop_events"} <= set(self.reads)
 
-    def settings(self, rules: Rules, **scope_changes: object) -> dict:
-        """The arguments to build it with: its default scope, changed, and rules if it uses any."""
-        parameters = inspect.signature(self.build).parameters
-        scope = dataclasses.replace(parameters["scope"].default, **scope_changes)
-        return {"scope": scope, "rules": rules} if "rules" in parameters else {"scope": scope}
+    @property
+    def default_scope(self) -> Scope:
+        """The dates and routes that it covers unless told otherwise."""
+        return inspect.signature(self.build).parameters["scope"].default
+
+    def settings(self, scope: Scope, rules: Rules) -> dict:
+        """The arguments to build it with; rules only if it uses any."""
+        uses_rules = "rules" in inspect.signature(self.build).parameters
+        return {"scope": scope, "rules": rules} if uses_rules else {"scope": scope}
 
 
 _LABELS = ("calendar", "routes", "patterns", "directions")
@@ -47,6 +52,18 @@ _FARES = ("fare_events", "completed_work", *_COUNTS)
 _TIMES = ("stop_events", "calendar", "directions")
 _WORK = ("work_items", "completed_work", "work_item_types", *_LABELS)
 
+# An archived report is checked by the sum of the first of these that it has.
+_CONTROL_COLUMNS = (
+    "total_boards",
+    "total_fare_counts",
+    "total",
+    "total_count",
+    "total_stop_events",
+    "revenue_hours",
+    "revenue_miles",
+    "observation_count",
+)
+
 # The slowest come first, so that they overlap with the rest.
 STANDARD_REPORTS = {
     report.build.__name__: report
@@ -82,64 +99,109 @@ def publish_all_reports(
     first_day: date | None = None,
     last_day: date | None = None,
     routes: Sequence[str] | None = None,
+    all_routes: bool = False,
+    by_year: bool = False,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Write each of ``reports`` to its own table under ``output``, and list their stored sizes.
+    """Write each of ``reports`` to its own folder under ``output``, and list their stored sizes.
 
-    Dates and routes that are given replace those of each report's default scope. The source is
-    checked before anything is written. A report that is already there, made from the same files
-    with the same settings, is left alone, so a stopped run resumes with the unfinished ones.
+    Dates and routes that are given replace those of each report's default scope, and ``by_year``
+    keeps months of different years apart. The trend report runs through ``as_of``, by default today.
+    The source is checked before anything is written. A report that is already there, made from the
+    same files with the same settings, is left alone, so a stopped run resumes with the others.
     """
     if not reports or set(reports) - set(STANDARD_REPORTS):
         raise ValueError(f"reports must be chosen from {', '.join(sorted(STANDARD_REPORTS))}")
-    tables, output = open_tables(spark, source), output_folder(spark, output)
-    tables.check(sorted({name for report in reports for name in STANDARD_REPORTS[report].reads}))
-    asked = {"first_day": first_day, "last_day": last_day, "routes": routes and tuple(routes)}
-    overrides = {field: value for field, value in asked.items() if value is not None}
-    editions = [
-        _Edition(report, report.settings(rules, **overrides), tables, f"{output}/{name}")
-        for name, report in STANDARD_REPORTS.items()
-        if name in reports
-    ]
-    unfinished = [edition for edition in editions if not edition.is_published]
-    log.info("%d of %d reports are still to be published", len(unfinished), len(editions))
-    with scratch_folder(spark) as scratch:
-        prepared = _sharing_fare_join(tables, unfinished, scratch)
-        concurrently(spark, lambda edition: edition.publish(prepared), unfinished)
-    return stacked(*[edition.size() for edition in editions])
 
+    def scope(default: Scope) -> Scope:
+        listed = default.routes if routes is None else tuple(routes)
+        end = last_day or default.last_day or as_of or date.today()
+        return Scope(first_day or default.first_day, end, None if all_routes else listed, by_year)
 
-class _Edition:
-    """A report as made from certain files with certain settings, and the table that stores it."""
+    scopes = {n: scope(r.default_scope) for n, r in STANDARD_REPORTS.items() if n in reports}
+    sizes = [
+        rows.agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+        )
+        for name, rows in _publish(open_tables(spark, source), output, scopes, rules).items()
+    ]
+    return stacked(*sizes)
 
-    def __init__(self, report: Report, settings: dict, tables: Tables, path: str) -> None:
-        self.report = report
-        self.settings = settings
-        self._stored = StoredTable(tables.spark, path)
-        self._delivery = Delivery(f"{tables.fingerprint(report.reads)} {settings}")
 
-    @property
-    def is_published(self) -> bool:
-        return self._stored.holds(self._delivery)
+def publish_year_end_reports(
+    spark: SparkSession, source: Source, output: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish all standard reports as of the year-end close, so that a rerun gives the same rows."""
+    return publish_all_reports(spark, source, output, rules, as_of=YEAR_END_CLOSE)
 
-    def publish(self, tables: Tables) -> None:
-        rows = self.report.build(tables.spark, tables, **self.settings)
-        self._stored.overwrite(rows, self._delivery)
 
-    def size(self) -> DataFrame:
-        rows = self._stored.read()
-        return rows.agg(
-            F.lit(self.report.build.__name__).alias("report"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
+def publish_report_archive(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    *,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    routes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish all standard reports for all dates and routes, year by year, with control totals.
+
+    Each report's folder has separate files for each year. The result has a row per report and year,
+    measured on the published files, against which a recipient can check a copy.
+    """
+    scope = Scope(first_day, last_day, routes and tuple(routes), by_year=True)
+    scopes = dict.fromkeys(STANDARD_REPORTS, scope)
+
+    def control_totals(name: str, rows: DataFrame) -> DataFrame:
+        control = next(column for column in _CONTROL_COLUMNS if column in rows.columns)
+        year = F.col(_year_column(rows)).cast("int").alias("year")
+        return rows.groupBy(F.lit(name).alias("report"), year).agg(
+            F.count("*").alias("row_count"), total(control).cast("double").alias("control_total")
         )
 
+    published = _publish(open_tables(spark, source), output, scopes, rules)
+    return stacked(*[control_totals(name, rows) for name, rows in published.items()])
+
+
+def _publish(
+    tables: Tables, output: str | None, scopes: Mapping[str, Scope], rules: Rules
+) -> dict[str, DataFrame]:
+    """Bring the reports named in ``scopes`` up to date, and read them back."""
+    spark, reports = tables.spark, {name: STANDARD_REPORTS[name] for name in scopes}
+    needed = sorted({table for report in reports.values() for table in report.reads})
+    tables.check(needed)
+    digests, output = tables.fingerprints(needed), output_folder(spark, output)
+    settings = {name: report.settings(scopes[name], rules) for name, report in reports.items()}
+    editions = {n: f"{[digests[t] for t in r.reads]} {settings[n]}" for n, r in reports.items()}
+    folders = {name: PublishedTable(spark, output, name) for name in reports}
+    unfinished = [name for name in reports if folders[name].edition != editions[name]]
+    log.info("%d of %d reports are still to be published", len(unfinished), len(reports))
+
+    with scratch_folder(spark) as scratch:
+        joining = [scopes[name] for name in unfinished if reports[name].joins_fares]
+        prepared = _sharing_fare_join(tables, joining, f"{scratch}/joined_fares")
+
+        def publish(name: str) -> None:
+            rows = reports[name].build(spark, prepared, **settings[name])
+            year_column = _year_column(rows) if scopes[name].by_year else None
+            folders[name].publish(rows, editions[name], year_column)
+
+        concurrently(spark, publish, unfinished)
+    return dict(zip(folders, concurrently(spark, PublishedTable.read, folders.values())))
+
+
+def _year_column(report: DataFrame) -> str:
+    return "year" if "year" in report.columns else "season_year"
+
 
-def _sharing_fare_join(tables: Tables, editions: Sequence[_Edition], folder: str) -> Tables:
+def _sharing_fare_join(tables: Tables, scopes: Sequence[Scope], folder: str) -> Tables:
     """If several reports join fares to work and events, do it once over all the dates they need."""
-    scopes = [edition.settings["scope"] for edition in editions if edition.report.joins_fares]
     if len(scopes) < 2:
         return tables
     first_day, last_day = min(s.first_day for s in scopes), max(s.last_day for s in scopes)
     widest = dataclasses.replace(scopes[0], first_day=first_day, last_day=last_day)
-    shared = StoredTable(tables.spark, folder).overwrite(joined_fares(tables, widest))
-    return tables.replacing(joined_fares=shared.read())
+    joined_fares(tables, widest).write.parquet(folder)
+    return tables.replacing(joined_fares=tables.spark.read.parquet(folder))

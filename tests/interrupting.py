@@ -12,11 +12,11 @@ from ridelens.sources.files import Folder
 
 @contextmanager
 def stopping_before_commit_of(table: str) -> Iterator[None]:
-    """Expect the enclosed job to die after writing rows to ``table`` but before listing them."""
+    """Expect the enclosed job to die after writing rows to ``table`` but before they show."""
     create_text = Folder.create_text
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if str(folder._path).endswith(f"/{table}/manifests"):
+        if str(folder._path).removesuffix("/manifests").endswith(f"/{table}"):
             raise OSError("stopped by the test")
         create_text(folder, name, text)
 

@@ -34,7 +34,7 @@ def test_publishing_shows_what_it_wrote(spark, network, tmp_path, capsys):
     options = f"--output {tmp_path} --reports trip_otp stop_apc --routes 1 10"
     main(["publish_all_reports", network.save(), *options.split()])
     assert "stop_apc" in capsys.readouterr().out
-    assert StoredTable(spark, f"{tmp_path}/trip_otp").read().count() == 1
+    assert spark.read.parquet(f"{tmp_path}/trip_otp").count() == 1
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):

@@ -79,13 +79,13 @@ def test_trends_take_a_counters_peak_where_fare_reports_add_up(spark, network):
     assert values(fares.trip_fare_types(spark, source), "total") == [10]
 
 
-def test_trends_without_a_last_day_run_through_today(spark, network):
+def test_trends_by_default_run_through_today(spark, network):
     record = network.record()
     for days_ahead, count in ((0, 3), (2, 50)):
         key = network.add("calendar", service_date=date.today() + timedelta(days_ahead))
         network.fare(None, count, record)
         network.rows["fare_events"][-1]["date_key"] = key
-    trend = fares.ridership_trends(spark, network.save(), Scope(first_day=date(2023, 1, 1)))
+    trend = fares.ridership_trends(spark, network.save())
     assert values(trend, "total_fare_counts") == [3]
 
 
@@ -194,3 +194,26 @@ def test_punctuality_reports_cover_the_same_events(spark, sample):
     by_trip = punctuality.trip_otp(spark, sample).agg(F.sum("observation_count"))
     by_day = punctuality.service_day_otp(spark, sample).agg(F.sum("total_stop_events"))
     assert by_trip.first()[0] == by_day.first()[0] > 0
+
+
+def test_stop_punctuality_pools_a_scheduled_time_across_dates(spark, network):
+    network.event(late_s=-1)
+    network.event(day="2026-01-12", late_s=-2)
+    network.event("08:00:00.250", late_s=0.75, pattern_point_key=2)
+    network.event(pattern_point_key=99)
+    found = punctuality.stop_otp(spark, network.save())
+    assert values(found, *found.columns[8:]) == [
+        (0, "08:00:00.25", "08:00:00.25", 1, 1, 1, 1, 1),
+        (1, "08:00:00", "08:00:00", -1, -1, -1, -1, 2),
+    ]
+
+
+@pytest.mark.parametrize("preview", [service.revenue_hours_preview, service.revenue_miles_preview])
+def test_previews_take_twenty_rows_by_month_name_with_nulls_first(spark, network, preview):
+    for month in range(1, 13):
+        for pattern in (1, None):
+            item = network.item(day=date(2026, month, 1), pattern_key=pattern)
+            network.record(item, pattern_key=pattern)
+    rows = [row[:3] for row in preview(spark, network.save()).collect()]
+    assert len(rows) == 20 and rows[-1] == ("November", "1", "Outbound")
+    assert rows[:2] == [("April", "1", None), ("April", "1", "Outbound")]

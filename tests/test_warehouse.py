@@ -14,7 +14,7 @@ from ridelens.sources.extracts import write_extracts
 from ridelens.sources.schemas import SCHEMAS, SourceError
 from ridelens.sources.stored import StoredTable
 from ridelens.warehouse import incremental, labelled, loading
-from ridelens.warehouse.publishing import STANDARD_REPORTS, publish_all_reports
+from ridelens.warehouse.publishing import publish_all_reports
 from tests.comparing import assert_same_rows
 from tests.interrupting import stopping_before_commit_of
 from tests.networks import values, write_table
@@ -53,6 +53,22 @@ def test_loading_notices_a_changed_source(spark, network, output):
         assert set(values(counts.where("table_name = 'stop_events'"), "row_count")) == {expected}
 
 
+def test_a_correction_of_the_same_size_is_reloaded_and_republished(spark, network, output):
+    source, events = network.save(), network.folder / "stop_events.parquet"
+    events.unlink()
+    network.event()
+    sizes = set()
+    for boards in (3, 7):
+        network.rows["stop_events"][0]["boards"] = boards
+        write_table("stop_events", network.rows["stop_events"], events / "part-0.parquet")
+        sizes.add((events / "part-0.parquet").stat().st_size)
+        loading.load_operational_tables(spark, source, output)
+        publish_all_reports(spark, source, output, reports=["route_apc"])
+        assert values(Tables(spark, output)["stop_events"], "boards") == [boards]
+        assert values(spark.read.parquet(f"{output}/route_apc"), "total_boards") == [boards]
+    assert len(sizes) == 1
+
+
 @pytest.mark.parametrize(("key", "message"), [(1, "repeats key 1"), (None, "has a null key")])
 def test_loading_refuses_bad_keys_before_writing(spark, network, output, stored, key, message):
     network.add("routes", route_key=key)
@@ -165,26 +181,13 @@ def test_validation_names_the_checks_a_record_fails(spark, network, output, stor
     assert failures == [(2, "runtime_ok"), (3, "hours_ok,miles_ok,runtime_ok")]
 
 
-def test_publishing_resumes_with_the_unfinished_reports(spark, tangled, output, stored):
-    with stopping_before_commit_of("trip_fare_types"):
-        publish_all_reports(spark, tangled, output)
-    finished = {name: stored(name).folders() for name in STANDARD_REPORTS if stored(name).exists}
-    assert set(STANDARD_REPORTS) - set(finished) == {"trip_fare_types"}
-
-    sizes = publish_all_reports(spark, tangled, output).collect()
-    assert {name: stored(name).folders() for name in finished} == finished
-    assert len(sizes) == 17
-    for name, row_count, column_count in sizes:
-        expected = STANDARD_REPORTS[name].build(spark, tangled).toArrow()
-        assert (row_count, column_count) == expected.shape
-        assert_same_rows(stored(name).read(), expected)
-
-
-def test_publishing_follows_a_change_of_scope_and_writes_empty_reports(spark, network, output):
-    network.event()
-    source = network.save()
-    for scope, rows in (({}, 1), ({"routes": ["10"]}, 0), ({"last_day": date(2026, 1, 5)}, 1)):
-        sizes = publish_all_reports(spark, source, output, reports=["route_apc"], **scope)
-        assert values(sizes, *sizes.columns) == [("route_apc", rows, 14)]
-    with pytest.raises(ValueError, match="chosen from"):
-        publish_all_reports(spark, source, output, reports=["no_such_report"])
+def test_a_name_that_returns_starts_a_new_stretch(spark, network, output):
+    for day, names in {1: "aab", 5: "ab", 6: "aB", 9: "a"}.items():
+        for name in names:
+            network.event(day=date(2026, 1, day), stop_name=name)
+    history = labelled.stop_name_history(spark, network.save(), output)
+    assert values(history, *history.columns[1:]) == [
+        (date(2026, 1, 1), date(2026, 1, 6), "a", 2),
+        (date(2026, 1, 6), date(2026, 1, 9), "B", 1),
+        (date(2026, 1, 9), None, "a", 1),
+    ]
