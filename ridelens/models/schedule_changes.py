@@ -1,4 +1,4 @@
-"""What each new version of a route did to its ridership and punctuality."""
+"""What each change of a route's timetable did to its ridership and punctuality."""
 
 from __future__ import annotations
 
@@ -7,26 +7,23 @@ from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.adherence import adherence_tests
-from ridelens.functions.clock import minutes_between
-from ridelens.functions.numeric import all_present, non_negative, total_if
-from ridelens.operators.combine import stacked, summed
-from ridelens.operators.events import routed_events, timed_arrivals
-from ridelens.operators.fares import daily_riders
-from ridelens.operators.work import scheduled_trips
+from ridelens.functions.clock import seconds_between
+from ridelens.functions.numeric import all_present, non_negative, or_zero, total_if
+from ridelens.operators.events import ARRIVAL_TIMES
+from ridelens.operators.runs import RUN, VISIT, run_events
 from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, Tables, open_tables
 
-_ROUTE_DAY = ("route_short_name", "service_date", "service_day")
-_COMPARISON = ["change_date", "service_day"]
-# A route seen on fewer days than this on either side would only add noise as a control.
-_FEWEST_CONTROL_DAYS = 3
+_CHANGE = ["route_short_name", "change_date"]
+_TIMETABLE_FIGURES = (
+    "trips_added",
+    "trips_dropped",
+    "trips_retimed",
+    "weekly_trips_before",
+    "weekly_trips_after",
+)
 # Each figure that is compared, as its numerator and denominator.
-_FIGURES = {
-    "trips_per_day": ("trips", "days"),
-    "minutes_per_trip": ("minutes", "trips"),
-    "riders_per_day": ("riders", "days"),
-    "on_time_share": ("on_time", "arrivals"),
-}
+_FIGURES = {"riders_per_run": ("riders", "paid_runs"), "on_time_share": ("on_time", "arrivals")}
 
 
 def schedule_change_effects(
@@ -34,110 +31,177 @@ def schedule_change_effects(
     source: Source,
     rules: Rules = STANDARD_RULES,
     *,
-    window_days: int = 182,
-    steady_within: float = 0.25,
+    window_days: int = 28,
+    min_runs: int = 3,
 ) -> DataFrame:
-    """The effect of each route's new timetable versions, by difference in differences.
-
-    A change is the first day on which a route is scheduled under a new ``route_key``. For each
-    service day that ran on both sides of it, the ``window_days`` after are compared with those
-    before. Controls are the other routes whose trips per day and minutes per trip moved by no more
-    than ``steady_within`` over the same days; their mean movement stands for season and trend.
-
-    ``ridership_effect`` is the relative change in daily riders beyond that (0.1 is 10% more) and
-    ``on_time_effect`` the change in the on-time share. Each ``_error`` is a standard error, taken
-    from how much the controls differ among themselves. Without controls the effects are null.
+    """The effect of each change of a route's timetable, by difference in differences.
+
+    A new version in ``route_versions`` is a change only if ``timetable_trips`` has other departure
+    times or run times for it than for the version before; new keys and trip names are not. The
+    ``window_days`` after a change are compared with those before, stopping at the route's own next
+    and previous change. Controls are the routes whose timetable stays the same throughout, and their
+    mean movement stands for season and trend. Runs come from ``regional_stop_events``.
+
+    ``riders_per_run_effect`` is the relative change beyond that movement (0.1 is 10% more), and
+    ``ridership_effect`` also allows for the number of trips a week. ``on_time_effect`` is the change
+    in the on-time share. Each ``_error`` is a standard error, from how much the controls differ among
+    themselves. Where the route or all controls have under ``min_runs`` recorded runs on either side,
+    or every route changed, the effects are null and ``reason`` says why.
     """
-    versions = checkpointed(_daily_figures(open_tables(spark, source), rules))
-    changes = _version_starts(versions)
-    compared = _before_and_after(versions, changes, window_days).join(
-        changes, ["route_short_name", "change_date"], "left"
+    tables = open_tables(spark, source)
+    versions = checkpointed(_compared_versions(tables))
+    changes = _changes(versions, window_days)
+    compared = checkpointed(_before_and_after(_route_days(tables, versions, rules), changes))
+    movements = compared.where(F.least("runs_before", "runs_after") >= min_runs).withColumns(
+        {
+            "riders": F.log(F.try_divide("riders_per_run_after", "riders_per_run_before")),
+            "on_time": F.col("on_time_share_after") - F.col("on_time_share_before"),
+        }
     )
-    riders = F.log(_growth("riders_per_day"))
-    on_time = F.col("on_time_share_after") - F.col("on_time_share_before")
-    is_control = (
-        F.col("route_key").isNull()
-        & (F.least("days_before", "days_after") >= _FEWEST_CONTROL_DAYS)
-        & (F.abs(_growth("trips_per_day") - 1) <= steady_within)
-        & (F.abs(_growth("minutes_per_trip") - 1) <= steady_within)
+    effects = movements.groupBy(_CHANGE).agg(
+        F.count_if(~F.col("is_changed")).alias("control_routes"),
+        *_beyond_controls("riders"),
+        *_beyond_controls("on_time"),
     )
-    routes = Window.partitionBy(_COMPARISON)
+    growth = F.exp("riders_effect") * F.try_divide("weekly_trips_after", "weekly_trips_before")
+    reason = (
+        F.when(or_zero(F.least("runs_before", "runs_after")) < min_runs, "too few recorded runs")
+        .when(or_zero("control_routes") == 0, "no unchanged route with enough runs")
+        .when(~all_present(growth, "on_time_effect"), "no riders or no timed arrivals")
+    )
+    observed = [f"{name}_{side}" for name in ("runs", *_FIGURES) for side in ("before", "after")]
+    return (
+        changes.join(compared.where("is_changed"), _CHANGE, "left")
+        .join(effects, _CHANGE, "left")
+        .select(
+            *_CHANGE,
+            "first_day",
+            "last_day",
+            *_TIMETABLE_FIGURES,
+            *observed,
+            or_zero("control_routes").alias("control_routes"),
+            F.expm1("riders_effect").alias("riders_per_run_effect"),
+            (growth - 1).alias("ridership_effect"),
+            (growth * F.col("riders_error")).alias("ridership_error"),
+            "on_time_effect",
+            "on_time_error",
+            reason.alias("reason"),
+        )
+    )
+
 
-    def beyond_controls(movement: Column) -> Column:
-        return movement - F.avg(F.when(is_control, movement)).over(routes)
+def _compared_versions(tables: Tables) -> DataFrame:
+    """How each version differs from the one before, and ``since`` and ``until`` when it is the same."""
+    in_order = Window.partitionBy("route_short_name").orderBy("valid_from", "route_key")
+    versions = (
+        tables["route_versions"]
+        .where(all_present("route_short_name", "valid_from"))
+        .withColumn("previous_key", F.lag("route_key").over(in_order))
+    )
+    compared = F.posexplode(F.array("previous_key", "route_key")).alias("is_after", "route_key")
+    sides = {"before": F.col("is_after") == 0, "after": F.col("is_after") == 1}
+    per_week = F.when(F.col("service_day") == "Weekday", 5).otherwise(1)
+    differences = (
+        versions.where(F.col("previous_key").isNotNull())
+        .select(F.col("route_key").alias("version"), compared)
+        .join(tables["timetable_trips"], "route_key")
+        .where(all_present("service_day", "start_minute"))
+        .groupBy("version", "service_day", "start_minute")
+        .agg(
+            *[F.bool_or(on_side).alias(side) for side, on_side in sides.items()],
+            *[F.max(F.when(on, F.col("scheduled_min"))).alias(f"min_{s}") for s, on in sides.items()],
+        )
+        .groupBy(F.col("version").alias("route_key"))
+        .agg(
+            F.count_if(~F.col("before")).alias("trips_added"),
+            F.count_if(~F.col("after")).alias("trips_dropped"),
+            F.count_if(F.col("min_before") != F.col("min_after")).alias("trips_retimed"),
+            *[total_if(F.col(side), per_week).alias(f"weekly_trips_{side}") for side in sides],
+        )
+    )
+    same_timetable = Window.partitionBy("route_short_name", "changes_so_far")
+    valid_to = F.coalesce("valid_to", F.lit("9999-12-31").cast("date"))
+    return (
+        versions.join(differences, "route_key", "left")
+        .withColumn("is_change", F.greatest("trips_added", "trips_dropped", "trips_retimed") > 0)
+        .withColumn("changes_so_far", F.count_if("is_change").over(in_order))
+        .withColumn("since", F.min("valid_from").over(same_timetable))
+        .withColumn("until", F.max(valid_to).over(same_timetable))
+        .withColumn("previous_since", F.lag("since").over(in_order))
+    )
 
-    def standard_error(movement: Column) -> Column:
-        of_controls = F.when(is_control, movement)
-        controls = F.count(of_controls).over(routes)
-        return F.stddev(of_controls).over(routes) * F.sqrt(1 + F.try_divide(F.lit(1), controls))
 
-    return compared.select(
+def _changes(versions: DataFrame, window_days: int) -> DataFrame:
+    """Each change with the ``first_day`` and ``last_day`` over which it is judged."""
+    return versions.where(F.col("is_change") & (F.col("since") <= F.col("until"))).select(
         "route_short_name",
-        "route_key",
-        *_COMPARISON,
-        *[f"{name}_{side}" for name in ("days", *_FIGURES) for side in ("before", "after")],
-        F.count_if(is_control).over(routes).alias("control_routes"),
-        F.expm1(beyond_controls(riders)).alias("ridership_effect"),
-        (F.exp(beyond_controls(riders)) * standard_error(riders)).alias("ridership_error"),
-        beyond_controls(on_time).alias("on_time_effect"),
-        standard_error(on_time).alias("on_time_error"),
-    ).where(F.col("route_key").isNotNull())
-
-
-def _daily_figures(tables: Tables, rules: Rules) -> DataFrame:
-    """Supply, riders and arrivals per route version and day."""
-    grain = (*_ROUTE_DAY, "route_key")
-    minutes = non_negative(minutes_between("scheduled_start", "scheduled_end"))
-    on_time = adherence_tests("arrive_delta_s", rules)["on_time"].cast("int")
-    figures = stacked(
-        scheduled_trips(tables, rules=rules).select(
-            *grain, F.lit(1).alias("trips"), minutes.alias("minutes")
-        ),
-        daily_riders(tables, rules).select(*grain, F.col("fare_count").alias("riders")),
-        timed_arrivals(routed_events(tables)).select(
-            *grain, F.lit(1).alias("arrivals"), on_time.alias("on_time")
-        ),
+        F.col("valid_from").alias("change_date"),
+        F.greatest(F.date_sub("valid_from", window_days), "previous_since").alias("first_day"),
+        F.least(F.date_add("valid_from", window_days - 1), "until").alias("last_day"),
+        *_TIMETABLE_FIGURES,
     )
-    return summed(figures.where(all_present(*grain)), *grain)
 
 
-def _version_starts(versions: DataFrame) -> DataFrame:
-    """The first scheduled day of every version of a route but its earliest."""
-    route_start = F.min("change_date").over(Window.partitionBy("route_short_name"))
-    return (
-        versions.where(F.col("trips") > 0)
-        .groupBy("route_short_name", "route_key")
-        .agg(F.min("service_date").alias("change_date"))
-        .withColumn("route_start", route_start)
-        .where(F.col("change_date") > F.col("route_start"))
-        .drop("route_start")
+def _route_days(tables: Tables, versions: DataFrame, rules: Rules) -> DataFrame:
+    """Recorded runs, riders and arrivals per ``route`` and day.
+
+    Riders are averaged over ``paid_runs``, those with any fare record, so that neither a silent
+    farebox nor a run that left no record looks like a loss of riders.
+    """
+    not_riders = list(rules.non_rider_fare_types)
+    paid = F.filter("fares", lambda fare: ~fare["fare_type_key"].isin(not_riders))
+    riders = F.aggregate(paid, F.lit(0).cast("long"), lambda n, f: n + or_zero(f["fare_count"]))
+    days = (
+        run_events(tables["regional_stop_events"], rules)
+        .groupBy(*VISIT)
+        .agg(
+            F.max_by(seconds_between(*ARRIVAL_TIMES), "stop_event_key").alias("delta"),
+            F.sum(riders).alias("riders"),
+            F.bool_or(F.array_size("fares") > 0).alias("is_paid"),
+        )
+        .groupBy(*RUN)
+        .agg(
+            F.count("delta").alias("arrivals"),
+            F.count_if(adherence_tests("delta", rules)["on_time"]).alias("on_time"),
+            non_negative(F.sum("riders")).alias("riders"),
+            F.bool_or("is_paid").alias("is_paid"),
+        )
+        .groupBy("route_key", "operating_day")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("is_paid").alias("paid_runs"),
+            *[F.sum(name).alias(name) for name in ("arrivals", "on_time", "riders")],
+        )
     )
+    spells = versions.select("route_key", F.col("route_short_name").alias("route"), "since", "until")
+    in_force = F.col("operating_day").between(F.col("since"), F.col("until"))
+    return days.join(spells, "route_key").where(in_force)
 
 
-def _before_and_after(versions: DataFrame, changes: DataFrame, window_days: int) -> DataFrame:
-    """Every route's figures on its scheduled days before and after every change date."""
-    window = F.sequence(
-        F.date_sub("change_date", window_days), F.date_add("change_date", window_days - 1)
-    )
-    dates = changes.select("change_date").distinct().withColumn("service_date", F.explode(window))
-    after = F.col("service_date") >= F.col("change_date")
+def _before_and_after(route_days: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each change, the figures of its own route and of every route that stayed unchanged."""
+    window = changes.withColumn("operating_day", F.explode(F.sequence("first_day", "last_day")))
+    unchanged = (F.col("since") <= F.col("first_day")) & (F.col("until") >= F.col("last_day"))
+    after = F.col("operating_day") >= F.col("change_date")
     sides = {"before": ~after, "after": after}
-    day_counts = [F.count_if(on_side).alias(f"days_{side}") for side, on_side in sides.items()]
+    runs = [total_if(on_side, "runs").alias(f"runs_{side}") for side, on_side in sides.items()]
     figures = [
         F.try_divide(total_if(on_side, top), total_if(on_side, bottom)).alias(f"{name}_{side}")
         for name, (top, bottom) in _FIGURES.items()
         for side, on_side in sides.items()
     ]
     return (
-        summed(versions.drop("route_key"), *_ROUTE_DAY)
-        .where(F.col("trips") > 0)
-        .withColumn("days", F.lit(1))
-        .join(dates, "service_date")
-        .groupBy("route_short_name", *_COMPARISON)
-        .agg(*day_counts, *figures)
-        .where((F.col("days_before") > 0) & (F.col("days_after") > 0))
+        route_days.join(window, "operating_day")
+        .withColumn("is_changed", F.col("route") == F.col("route_short_name"))
+        .where(F.col("is_changed") | unchanged)
+        .groupBy(*_CHANGE, "route", "is_changed")
+        .agg(*runs, *figures)
     )
 
 
-def _growth(figure: str) -> Column:
-    return F.try_divide(f"{figure}_after", f"{figure}_before")
+def _beyond_controls(movement: str) -> list[Column]:
+    """Aggregates: the changed route's movement less the controls' mean, and its standard error."""
+    own = F.max(F.when(F.col("is_changed"), F.col(movement)))
+    controls = F.when(~F.col("is_changed"), F.col(movement))
+    error = F.stddev(controls) * F.sqrt(1 + F.try_divide(F.lit(1), F.count(controls)))
+    return [(own - F.avg(controls)).alias(f"{movement}_effect"), error.alias(f"{movement}_error")]
