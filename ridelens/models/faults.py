@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.numeric import all_present, non_negative, or_zero
-from ridelens.operators.combine import summed
-from ridelens.operators.events import at_stop
-from ridelens.operators.fares import fares_per, rider_fares
 from ridelens.operators.intervals import with_covering
 from ridelens.operators.ordered import OrderedGroups, sum_of
-from ridelens.operators.runs import RUN, SAME_TRIP, VEHICLE_DAY, run_events
+from ridelens.operators.runs import RUN, SAME_TRIP, VEHICLE_DAY, paid_visits
+from ridelens.operators.skew import left_join_spreading_nulls
 from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, Tables, open_tables
 
@@ -35,13 +33,15 @@ def counter_fault_detection(
     boardings imply, and ``fault_score`` is the larger magnitude. Above ``threshold`` the
     ``finding`` names the likeliest cause:
 
-    * ``counter_absent``: most events came without counts;
+    * ``counter_absent``: most visits came without counts;
     * ``counter_silent``: fares, but next to no counted riders;
     * ``counter_unbalanced``: boardings and alightings disagree;
     * ``counter_low``: both agree but fall short of the fares;
     * ``farebox_silent`` or ``farebox_low``: the counter is consistent and the fares fall short.
 
-    ``fault_rank`` orders the days of each finding, worst first.
+    ``fault_rank`` orders all days, worst first. A vehicle day is a block on a date, and where the
+    source has ``record_vehicles``, ``vehicle_key`` is the bus that ran most of it. Runs that no block
+    can be found for are tallied per date under a null ``block_key``.
     """
     days = checkpointed(_vehicle_day_tallies(open_tables(spark, source), rules))
     boards, alights, fares = F.col("boards"), F.col("alights"), F.col("fares")
@@ -50,7 +50,7 @@ def counter_fault_detection(
     fault_score = F.greatest(F.abs(alight_score), F.abs(fare_score))
     finding = (
         F.when(fault_score <= threshold, "normal")
-        .when(2 * F.col("uncounted_events") > F.col("event_count"), "counter_absent")
+        .when(2 * F.col("uncounted_visits") > F.col("visit_count"), "counter_absent")
         .when(10 * F.greatest(boards, alights) < fares, "counter_silent")
         .when(F.abs(alight_score) > threshold, "counter_unbalanced")
         .when(fare_score > 0, "counter_low")
@@ -60,40 +60,54 @@ def counter_fault_detection(
     found = scored.withColumns(
         {"fault_score": fault_score, "finding": finding, "worst_first": -fault_score}
     )
-    queue = OrderedGroups(("finding",), order=("worst_first", *VEHICLE_DAY))
-    return queue.with_earlier(queue.prepare(found), worse=sum_of(F.lit(1))).select(
+    queue = OrderedGroups((), order=("worst_first", *VEHICLE_DAY))
+    return queue.with_earlier(queue.sliced(found, F.lit(True)), worse=sum_of(F.lit(1))).select(
         *scored.columns, "fault_score", "finding", (or_zero("worse") + 1).alias("fault_rank")
     )
 
 
 def _vehicle_day_tallies(tables: Tables, rules: Rules) -> DataFrame:
-    """Runs find their vehicle through the timetable, which works even with a dead farebox."""
-    planned = (
-        tables["work_items"]
-        .where(all_present(*VEHICLE_DAY))
-        .withColumnsRenamed({"scheduled_start": "start", "scheduled_end": "end"})
-        .select(*SAME_TRIP, "start", "end", *VEHICLE_DAY)
-    )
+    """Runs find their block through the timetable, which works even with a dead farebox.
+
+    A run that no work item covers falls back on the work that its fares were booked under.
+    """
+    items = tables["work_items"].where(all_present(*VEHICLE_DAY))
+    spans = items.withColumnsRenamed({"scheduled_start": "start", "scheduled_end": "end"})
+    booked = tables["completed_work"].join(items, "work_item_key")
+    booked = booked.select("completed_key", F.struct(*VEHICLE_DAY).alias("booked"))
     tallies = {
-        "event_count": F.count("*"),
-        "uncounted_events": F.count_if(~all_present("boards", "alights")),
-        "boards": F.sum(non_negative("boards")),
-        "alights": F.sum(non_negative("alights")),
-        "fares": F.sum(non_negative("fare_count")),
+        "visit_count": F.count("*"),
+        "uncounted_visits": F.count_if(~all_present("boards", "alights")),
+        **{name: F.sum(non_negative(name)) for name in ("boards", "alights", "fares")},
     }
-    fares = fares_per(rider_fares(tables["fare_events"], rules), "stop_event_key")
+    vehicle = F.mode("vehicle_key", deterministic=True).alias("vehicle_key")
+    details = "date_key", "vehicle_key", "boards", "alights"
     runs = checkpointed(
-        run_events(tables["stop_events"].where(at_stop()), rules)
-        .join(fares, "stop_event_key", "left")
+        paid_visits(_events_with_vehicle(tables), tables["fare_events"], *details, rules=rules)
         .groupBy(*RUN)
         .agg(
             F.min("stop_event_key").alias("id"),
             F.min("scheduled_arrive").alias("moment"),
+            *[F.max(key).alias(key) for key in ("date_key", "completed_key", "vehicle_key")],
             *[tally.alias(name) for name, tally in tallies.items()],
         )
     )
-    assigned = with_covering(runs, planned, SAME_TRIP).where(F.col("covering_count") > 0)
-    return summed(assigned.select("latest.*", *tallies), *VEHICLE_DAY)
+    covered = with_covering(runs, spans.select(*SAME_TRIP, "start", "end", *VEHICLE_DAY), SAME_TRIP)
+    unplaced = F.struct("date_key", F.lit(None).cast("long").alias("block_key"))
+    return (
+        left_join_spreading_nulls(covered, booked, "completed_key")
+        .withColumn("day", F.coalesce("latest", "booked", unplaced))
+        .groupBy("day.date_key", "day.block_key")
+        .agg(vehicle, *[F.sum(name).alias(name) for name in tallies])
+    )
+
+
+def _events_with_vehicle(tables: Tables) -> DataFrame:
+    if "record_vehicles" not in tables:
+        return tables["stop_events"].withColumn("vehicle_key", F.lit(None).cast("long"))
+    senders = tables["record_vehicles"].groupBy("stop_event_key")
+    senders = senders.agg(F.max("vehicle_key").alias("vehicle_key"))
+    return tables["stop_events"].join(senders, "stop_event_key", "left")
 
 
 def _robust_scores(days: DataFrame, **tallies: Column) -> dict[str, Column]:

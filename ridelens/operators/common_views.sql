@@ -71,6 +71,14 @@ typed_fares AS (
         is_rider AND fare_count IS NOT NULL AS counts_riders
     FROM fare_events LEFT JOIN fare_categories USING (fare_type_key)
 ),
+paid_visits AS (
+    FROM visits
+    LEFT JOIN (
+        SELECT route_key, trip, scheduled_arrive, sum(fare_count) AS fares
+        FROM timed_events JOIN typed_fares USING (stop_event_key)
+        WHERE at_stop AND counts_riders GROUP BY ALL
+    ) USING (route_key, trip, scheduled_arrive)
+),
 routed_fares AS (
     FROM typed_fares
     JOIN days USING (date_key)

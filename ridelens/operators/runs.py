@@ -13,9 +13,9 @@ from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.clock import operating_day
 from ridelens.functions.numeric import all_present
 from ridelens.operators.events import at_stop
+from ridelens.operators.fares import rider_fares
 from ridelens.operators.ordered import OrderedGroups, last_of
 from ridelens.operators.work import revenue_items
-from ridelens.sizing import in_oversized_group
 from ridelens.sources.tables import Tables
 
 SAME_TRIP = ("route_key", "trip")
@@ -35,23 +35,35 @@ def run_events(events: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 def latest_uploads(calls: DataFrame) -> DataFrame:
     """Of the rows for one scheduled call, keep the one with the highest ``stop_event_key``."""
     details = [name for name in calls.columns if name not in VISIT]
-    latest = F.max_by(F.struct(*details), "stop_event_key").alias("latest")
-    return calls.groupBy(*VISIT).agg(latest).select(*VISIT, "latest.*")
+    return calls.groupBy(*VISIT).agg(*[F.max_by(n, "stop_event_key").alias(n) for n in details])
 
 
 def visits(events: DataFrame, *columns: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """One row per visit: its run, ``scheduled_arrive``, ``stop_event_key`` and ``columns``.
 
     With resent copies gone a run is no longer than its timetable, so windows over runs are safe.
-    Normally one shuffle by run serves both this step and those windows. If copies have swollen a
-    trip, they are instead collapsed before the shuffle, at the cost of a second one.
+    The copies are collapsed before the shuffle, so however many there are, they swell no task.
     """
-    calls = run_events(events.where(at_stop()), rules).select(*VISIT, "stop_event_key", *columns)
-    if in_oversized_group(calls, SAME_TRIP) is not None:
-        return latest_uploads(calls)
-    uploads = Window.partitionBy(*RUN).orderBy("scheduled_arrive", "stop_event_key")
-    superseded = F.lead("scheduled_arrive").over(uploads).eqNullSafe(F.col("scheduled_arrive"))
-    return calls.withColumn("is_latest", ~superseded).where("is_latest").drop("is_latest")
+    calls = run_events(events.where(at_stop()), rules)
+    return latest_uploads(calls.select(*VISIT, "stop_event_key", *columns))
+
+
+def paid_visits(
+    events: DataFrame, fares: DataFrame, *columns: str, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """:func:`visits` with the rider ``fares`` booked under any upload of the visit; null if none.
+
+    ``completed_key`` is the latest record of work that those fares name.
+    """
+    work = F.max("completed_key").alias("completed_key")
+    paid = rider_fares(fares, rules).groupBy("stop_event_key")
+    latest = [F.max_by(name, "stop_event_key").alias(name) for name in ("stop_event_key", *columns)]
+    return (
+        run_events(events.where(at_stop()), rules)
+        .join(paid.agg(F.sum("fare_count").alias("fares"), work), "stop_event_key", "left")
+        .groupBy(*VISIT)
+        .agg(*latest, F.sum("fares").alias("fares"), work)
+    )
 
 
 def along_run() -> WindowSpec:

@@ -18,6 +18,7 @@ from ridelens.operators.work import (
     with_completions,
     with_scheduled_direction,
 )
+from ridelens.session import checkpointed
 from ridelens.sources.tables import Source, Tables, open_tables
 
 
@@ -194,7 +195,7 @@ def match_events_to_work(spark: SparkSession, source: Source) -> DataFrame:
     arrivals = tables["stop_events"].select(
         F.col("stop_event_key").alias("id"), *SAME_TRIP, F.col("actual_arrive").alias("moment")
     )
-    return with_covering(arrivals, spans, SAME_TRIP).select(
+    return with_covering(arrivals, checkpointed(spans), SAME_TRIP).select(
         F.col("id").alias("stop_event_key"),
         "latest.*",
         F.col("covering_count").alias("candidate_count"),

@@ -17,6 +17,7 @@ from ridelens.operators.lookups import (
     with_direction,
     with_route,
 )
+from ridelens.session import checkpointed
 from ridelens.sources.schemas import LINKS, PRIMARY_KEYS
 from ridelens.sources.tables import Source, Tables, open_tables
 
@@ -129,6 +130,11 @@ def route_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .join(signed.select("completed_key", "signed_route_key"), "completed_key")
         .join(events.select("stop_event_key", "route_key"), "stop_event_key")
     )
+    # Events and work serve two comparisons each, so they are counted once by the keys of both.
+    keys = "route_key", "pattern_key"
+    events = checkpointed(events.groupBy(*keys, "event_route_short_name", "event_direction_key").count())
+    work = checkpointed(work.groupBy(*keys, "signed_route_key", "signed_pattern_key").count())
+    fares = fares.groupBy("route_key", "signed_route_key").count()
     comparisons = {
         "event_route": (events, "route_key", "event_route_short_name"),
         "event_direction": (events, "pattern_key", "event_direction_key"),
@@ -137,8 +143,7 @@ def route_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         "fare_route": (fares, "route_key", "signed_route_key"),
     }
     named = [
-        rows.groupBy(first, second)
-        .count()
+        rows.select(first, second, "count")
         .transform(_key_to_name, tables, first, "first_name")
         .transform(_key_to_name, tables, second, "second_name")
         .withColumn("comparison", F.lit(comparison))

@@ -10,10 +10,11 @@ from ridelens.functions.clock import month_label
 from ridelens.functions.numeric import all_present, is_finite, or_zero, percent, total
 from ridelens.operators.combine import stacked, summed
 from ridelens.operators.events import at_stop, routed_events, with_deltas
-from ridelens.operators.fares import fares_per, rider_fares, routed_fares
+from ridelens.operators.fares import rider_fares, routed_fares
 from ridelens.operators.lookups import with_route
 from ridelens.operators.ordered import OrderedGroups, last_of
-from ridelens.operators.runs import RUN, VEHICLE_DAY, along_run, run_events, visits
+from ridelens.operators.runs import RUN, VEHICLE_DAY, along_run, paid_visits, run_events, visits
+from ridelens.operators.skew import left_join_spreading_nulls
 from ridelens.sources.tables import Source, open_tables
 
 
@@ -28,8 +29,8 @@ def daily_apc_fare_reconciliation(
     grain = ("service_date", "route_short_name", "trip")
     counted = routed_events(tables).where(F.col("boards").isNotNull())
     trips = tables["stop_events"].select("stop_event_key", "trip")
-    fares = rider_fares(tables["fare_events"], rules).join(trips, "stop_event_key", "left")
-    paid = routed_fares(fares, tables)
+    fares = rider_fares(tables["fare_events"], rules)
+    paid = routed_fares(left_join_spreading_nulls(fares, trips, "stop_event_key"), tables)
     status = (
         F.when(F.col("apc_boards").isNull(), "fare_only")
         .when(F.col("total_fare_counts").isNull(), "apc_only")
@@ -70,16 +71,15 @@ def unpaid_boardings_by_stop(
 ) -> DataFrame:
     """Counted boardings without a fare at each stop, to direct fare inspection.
 
-    Only counted visits of runs on which both the counter and the farebox recorded riders are used,
-    so that dead equipment is not mistaken for fare evasion.
+    A visit has the boardings of its latest upload and the fares of all its uploads. Visits with a
+    missing or implausible count are left out with their fares, and so are runs on which the counter
+    or the farebox recorded nobody, so that faulty equipment is not mistaken for fare evasion.
     """
     tables = open_tables(spark, source)
-    fares = fares_per(rider_fares(tables["fare_events"], rules), "stop_event_key")
     calls = (
-        run_events(tables["stop_events"], rules)
-        .where(at_stop() & all_present("stop_code", "boards"))
-        .join(fares, "stop_event_key", "left")
-        .select(*RUN, "stop_code", "boards", "fare_count")
+        paid_visits(tables["stop_events"], tables["fare_events"], "stop_code", "boards", rules=rules)
+        .where(F.col("stop_code").isNotNull() & F.col("boards").between(0, rules.max_count))
+        .select(*RUN, "stop_code", "boards", F.col("fares").alias("fare_count"))
     )
     run = Window.partitionBy(*RUN)
     both_worked = (F.sum("boards").over(run) > 0) & (F.sum("fare_count").over(run) > 0)
@@ -128,20 +128,32 @@ def apc_coverage(
 ) -> DataFrame:
     """The share of each route's runs per month whose passenger counts can be relied on.
 
-    A run is usable if every visit was counted and its boardings and alightings differ by at most
-    ``tolerance_pct`` of the larger of the two.
+    A run is counted if every visit has plausible counts. It is usable if, besides, its boardings and
+    alightings differ by at most ``tolerance_pct`` of the larger of the two. A counted run with fares
+    but not one rider is not usable; it is among the ``stuck_counter_runs``.
     """
-    tables = open_tables(spark, source)
-    counted = F.col("uncounted_visits") == 0
-    riders = F.greatest("total_boards", "total_alights")
-    usable = counted & (100 * F.abs("imbalance") <= tolerance_pct * riders)
+    tables, counts = open_tables(spark, source), ("boards", "alights")
+    boards, alights = map(F.col, counts)
+    plausible = boards.between(0, rules.max_count) & alights.between(0, rules.max_count)
+    runs = (
+        paid_visits(tables["stop_events"], tables["fare_events"], *counts, rules=rules)
+        .groupBy(*RUN)
+        .agg(
+            F.every(plausible.eqNullSafe(True)).alias("counted"),
+            *[total(name).alias(name) for name in (*counts, "fares")],
+        )
+    )
+    counted, riders = F.col("counted"), F.greatest(boards, alights)
+    stuck = (riders == 0) & (F.col("fares") > 0)
+    balanced = 100 * F.abs(boards - alights) <= tolerance_pct * riders
     return (
-        with_route(apc_run_balance(spark, tables, rules), tables)
+        with_route(runs, tables)
         .groupBy(month_label("operating_day").alias("year_month"), "route_short_name")
         .agg(
             F.count("*").alias("run_count"),
             F.count_if(counted).alias("counted_runs"),
-            F.count_if(usable).alias("usable_runs"),
+            F.count_if(counted & stuck).alias("stuck_counter_runs"),
+            F.count_if(counted & ~stuck & balanced).alias("usable_runs"),
         )
         .withColumn("pct_usable", percent("usable_runs", "run_count"))
     )

@@ -4,13 +4,8 @@ SELECT stop_code,
     coalesce(sum(fares), 0)::BIGINT AS total_fare_counts,
     round(1000 * (apc_boards - total_fare_counts) / nullif(apc_boards, 0)) / 10 AS pct_unpaid
 FROM (
-    FROM timed_events
-    LEFT JOIN (
-        SELECT stop_event_key, sum(fare_count) AS fares
-        FROM typed_fares WHERE counts_riders GROUP BY ALL
-    ) USING (stop_event_key)
-    WHERE at_stop
-        AND COLUMNS(['route_key', 'trip', 'operating_day', 'stop_code', 'boards']) IS NOT NULL
+    FROM paid_visits
+    WHERE stop_code IS NOT NULL AND boards BETWEEN 0 AND 100
     WINDOW run AS (PARTITION BY route_key, trip, operating_day)
     QUALIFY sum(boards) OVER run > 0 AND sum(fares) OVER run > 0
 )

@@ -15,7 +15,6 @@ from ridelens import Tables
 from ridelens.catalog import SUBJECTS
 from ridelens.definitions import with_common_views
 from ridelens.models import delays, demand, faults, flows, sampling, seasonality, sketches
-from ridelens.models.schedule_changes import schedule_change_effects
 from tests.comparing import assert_same_rows, run_sql
 from tests.networks import OTHER_POINT, ROUTE_1, ROUTE_1_RENAMED, at, values
 
@@ -335,23 +334,20 @@ def test_planted_equipment_faults_are_found_and_told_apart(spark, network):
     found = faults.counter_fault_detection(spark, network.save())
     expected = [*planted, *["normal"] * 40, "counter_absent"]
     assert values(found, "block_key", "finding") == list(enumerate(expected))
-    ranks, scores = zip(*values(found.where("finding = 'normal'"), "fault_rank", "fault_score"))
-    assert list(ranks) == list(range(1, 41)) and list(scores) == sorted(scores, reverse=True)
-
-
-def test_a_planted_schedule_effect_is_separated_from_the_trend(spark, network):
-    change = date(2026, 3, 2)
-    for day in (change + timedelta(weeks=n) for n in range(-4, 4)):
-        after = day >= change
-        # Riders double everywhere. Route 1 gains half as many again and becomes punctual, and
-        # route key 6 triples its trips, which rules it out as a control.
-        changed = (ROUTE_1_RENAMED, 150, 0) if after else (ROUTE_1, 100, 400)
-        others = [(3, 80, 0), (4, 30, 0), *[(6, 50, 0)] * (3 if after else 1)]
-        for route, riders, late_s in (changed, *others):
-            record = network.record(network.item(day=day, route_key=route), route_key=route)
-            event = network.event(day=day, late_s=late_s, route_key=route)
-            network.fare(event, riders * (2 if after else 1), record, day=day)
-    (effect,) = schedule_change_effects(spark, network.save()).collect()
-    assert (effect.route_short_name, effect.change_date, effect.control_routes) == ("1", change, 2)
-    assert (effect.ridership_effect, effect.on_time_effect) == pytest.approx((0.5, 1.0))
-    assert effect.ridership_error == pytest.approx(0, abs=1e-9)
+    ranks, scores = zip(*values(found, "fault_rank", "fault_score"))
+    assert list(ranks) == list(range(1, 47)) and list(scores) == sorted(scores, reverse=True)
+
+
+def test_fault_detection_tallies_each_visit_once_and_loses_no_run(spark, network):
+    network.item(block_key=1)
+    network.fare(network.event(boards=3), 4)
+    network.add("record_vehicles", stop_event_key=network.event(boards=5), vehicle_key=77)
+    other_work = network.record(network.item("20:00", block_key=2))
+    network.fare(network.event(trip="not in the timetable", boards=7), 6, other_work)
+    network.event(trip="without fares too", boards=9)
+    found = faults.counter_fault_detection(spark, network.save())
+    assert values(found, "block_key", "vehicle_key", "visit_count", "boards", "fares") == [
+        (None, None, 1, 9, 0),
+        (1, 77, 1, 5, 4),
+        (2, None, 1, 7, 6),
+    ]

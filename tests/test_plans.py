@@ -43,8 +43,6 @@ def test_no_step_is_quadratic_single_threaded_or_in_python(plan_of, name):
     "name",
     [
         *[name for name, report in STANDARD_REPORTS.items() if report.reads[0] == "stop_events"],
-        "apc_run_balance",
-        "crowding_episodes",
         "timepoint_retiming",
         "transfer_waits",
     ],
@@ -53,6 +51,35 @@ def test_events_are_shuffled_once(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name", ["apc_run_balance", "crowding_episodes", "balanced_passenger_loads"])
+def test_resent_copies_are_collapsed_before_runs_are_sorted(plan_of, name):
+    *later_stages, scan_stage = plan_of(name).split("Exchange hashpartitioning")
+    assert len(later_stages) == 2 and "partial_max_by" in scan_stage
+
+
+@pytest.mark.parametrize(
+    ("name", "exchanges", "fact_scans"),
+    [
+        ("trip_apc_vs_fare", 6, 4),
+        ("stop_apc_vs_fare", 6, 4),
+        ("route_source_conflicts", 6, 3),
+        ("match_events_to_work", 7, 2),
+    ],
+)
+def test_fact_joins_are_not_repeated(plan_of, name, exchanges, fact_scans):
+    plan = plan_of(name)
+    assert plan.count("Exchange hashpartitioning") <= exchanges
+    assert len(re.findall(rf"({GROWING_TABLES})\.parquet", plan)) <= fact_scans
+
+
+@pytest.mark.parametrize(
+    ("name", "key"), [("stop_fare_types", "completed_key"), ("revenue_hours", "work_item_key")]
+)
+def test_completed_work_is_read_only_for_the_keys_in_scope(plan_of, name, key):
+    (scan,) = [line for line in plan_of(name).splitlines() if "completed_work" in line]
+    assert f"GreaterThanOrEqual({key}," in scan
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     (scan,) = [line for line in plan_of("trip_otp").splitlines() if "stop_events" in line]
     filters, columns = re.search("PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
