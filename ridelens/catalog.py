@@ -16,13 +16,13 @@ from ridelens.models import (
     seasonality,
     sketches,
 )
-from ridelens.plans.network import connectivity, transfers
+from ridelens.plans.network import connectivity, sequences, transfers
 from ridelens.plans.operations import crowding, fleet, reliability, running_times
 from ridelens.plans.quality import audits, equipment
 from ridelens.plans.reports import fares, passengers, profiles, punctuality, service
-from ridelens.plans.ridership import productivity, stops, trends
+from ridelens.plans.ridership import loads, productivity, stops, trends
 from ridelens.streaming import completed_work, farebox, monitoring, stop_events
-from ridelens.warehouse import incremental, labelled, loading, publishing
+from ridelens.warehouse import incremental, labelled, loading, profiling, publishing
 
 Job = Callable[..., DataFrame]
 
@@ -36,6 +36,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         fares.trip_fare_types,
         fares.stop_fare_types,
         fares.ridership_trends,
+        fares.year_end_ridership_trends,
         fares.bike_wheelchair_counts,
         punctuality.trip_otp,
         punctuality.stop_otp,
@@ -58,6 +59,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         stops.stop_load_profile,
         stops.stop_ranking,
         stops.frequent_stop_fare_pairs,
+        loads.balanced_passenger_loads,
         productivity.route_productivity,
         productivity.passenger_miles,
         productivity.hourly_service_supply,
@@ -84,6 +86,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         connectivity.hub_travel_times,
         connectivity.route_transfer_counts,
         connectivity.stop_identity_groups,
+        sequences.pattern_stop_sequences,
     ),
     "Data quality": (
         audits.key_integrity_audit,
@@ -115,6 +118,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         schedule_changes.schedule_change_effects,
     ),
     "Warehouse": (
+        profiling.profile_sources,
         loading.load_operational_tables,
         loading.ingest_extracts,
         incremental.merge_stop_event_deliveries,
@@ -124,6 +128,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         labelled.revenue_trip_validation,
         labelled.stop_name_history,
         publishing.publish_all_reports,
+        publishing.publish_year_end_reports,
+        publishing.publish_report_archive,
     ),
     "Streaming": (
         monitoring.stream_otp_windows,

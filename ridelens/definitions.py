@@ -6,13 +6,15 @@ the operational tables, and are what the test suite holds the Spark jobs to.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(job: Callable) -> str | None:
     """The statement in the ``.sql`` file named after ``job`` and lying beside it, if any."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return with_common_views(statement.read_text("utf-8")) if statement.is_file() else None
 
 
