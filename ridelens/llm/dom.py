@@ -13,21 +13,23 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that make up running text, as opposed to those that lay a page out.
 FLOW = {TEXT, *HEADINGS, *"p pre blockquote ul ol li dl dt dd figure figcaption address".split()}
 
-_BLOCKS = FLOW | set(
-    """article aside caption center details dialog div fieldset footer form header hgroup legend main
-    menu nav section summary table tbody td tfoot th thead tr""".split()
+_TABLE_PARTS = set("caption tbody td tfoot th thead tr".split())
+_LAYOUT = set(
+    """article aside center details dialog div fieldset footer form header hgroup legend main menu
+    nav section summary table""".split()
 )
-_EMPTY = set("area base body br col embed head hr html img input link meta source track wbr".split())
+_BLOCKS = FLOW | _TABLE_PARTS | _LAYOUT
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 
 # The tags, ARIA roles and words in class names by which authors mark what is not the article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select textarea".split())
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies search share
-    sharing sidebar social sponsor sponsored subscribe""".split()
+    comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    search share sharing sidebar social sponsor sponsored subscribe""".split()
 )
 _STATE_WORDS = {"has", "no", "with", "without", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d\w*")
@@ -75,7 +77,7 @@ class Page(HTMLParser):
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _EMPTY:
+        if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
@@ -85,7 +87,7 @@ class Page(HTMLParser):
                     self.handle_endtag(ended)
         _, node, depth = self._open[-1]
         attributes = {name: value or "" for name, value in attrs if name != "href"}
-        is_furniture = tag in _FURNITURE_TAGS or _marks_furniture(attributes, tag in _BLOCKS)
+        is_furniture = tag in _FURNITURE_TAGS or _marks_furniture(tag, attributes)
         if (tag in _BLOCKS or is_furniture) and not self._unseen:
             self._end_run()
             if depth < _DEEPEST:
@@ -134,10 +136,11 @@ def _style(attributes: dict[str, str]) -> str:
     return re.sub(r"[-_]\d+$", "", names[0]) if names else ""
 
 
-def _marks_furniture(attributes: dict[str, str], is_block: bool) -> bool:
+def _marks_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    if not (attributes and is_block):
+    # Headings are named after their own words, and a table's "header" is part of the table.
+    if not attributes or tag not in _BLOCKS or tag in (*HEADINGS, "tr", "th"):
         return False
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words_of_names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)

@@ -1,11 +1,12 @@
 """The main text of web pages, cut out with wrappers that are induced per host.
 
 A host's pages are dealt into cohorts of bounded size, each of which induces its own wrapper. Every
-page thus takes part in an alignment, the pages are shuffled once, and no host is too large for a task.
+page thus takes part in an alignment, the pages are shuffled once, and no host is too large for a
+task.
 
 Menus, adverts and comments vary from page to page as well. So the article is taken to be in the one
-varying slot that holds the most text over the whole cohort, which also finds it on pages where it is
-shorter than its surroundings.
+varying slot that holds the most text over the whole cohort, which also finds it on pages where it
+is shorter than its surroundings.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _HOST_ROW_BYTES = 24
 _MOSTLY_LINKS = 0.6
 _HEADLINE_BONUS = 3
+_ARTICLE_PARTS = ("h2", "h3", "pre", "table", "figure")
 
 
 def extract_main_text(
@@ -98,32 +100,42 @@ class _Reading:
         self.weights = self._weigh(self._varying or self._texts)
 
     def article(self, mean_weights: Mapping[Slot, float]) -> list[Node]:
-        """The texts of the page's heaviest slot, from their headline on."""
+        """The texts of the page's heaviest slot, with their headline and what is nested in them."""
         if not self.weights:
             return []
-        wrapper, boxes, paths = self._wrapper, self._boxes, self._paths
         best = max(self.weights, key=mean_weights.get)
-        body = [text for text in self._texts if wrapper.slot_of[boxes[text]] is best]
-        around = {node for text in body for node in paths[text]}
-        regions = {next((n for n in paths[t] if n.tag == "article"), boxes[t]) for t in body}
-        inside = {text for text in self._varying if not regions.isdisjoint(paths[text])}
-        # Among the article's own paragraphs, it takes more to call a text template.
-        inside |= {text for text in body if not wrapper.is_constant(text)} - self._asides(body)
+        body = [text for text in self._texts if self._wrapper.slot_of[self._boxes[text]] is best]
+        around = {node for text in body for node in self._paths[text]}
+        chosen = self._own(body) | self._nested(body) | self._lead_in(body, around)
+        chosen -= self._link_lists(chosen, around) | self._comments(body, around)
+        return [text for text in self._page.texts if text in chosen]
+
+    def _own(self, body: list[Node]) -> set[Node]:
+        """The body without its template. An unstyled paragraph goes only if it is constant."""
+        slot_of = self._wrapper.slot_of
+        varying = {slot_of[text] for text in self._varying or body}
+        paragraphs = (text for text in body if slot_of[text] in varying or not text.parent.style)
+        return {text for text in paragraphs if not self._wrapper.is_constant(text)}
+
+    def _nested(self, body: list[Node]) -> set[Node]:
+        """The varying texts inside the body's boxes, or inside the article element around them."""
+        paths = self._paths
+        regions = {next((n for n in paths[t] if n.tag == "article"), self._boxes[t]) for t in body}
+        return {text for text in self._varying if not regions.isdisjoint(paths[text])}
+
+    def _lead_in(self, body: list[Node], around: set[Node]) -> set[Node]:
+        """The headline, and the varying texts from there on that are in no box of their own."""
         texts = self._page.texts
         first, last = texts.index(body[0]), texts.index(body[-1])
-        headlines = [place for place in range(first + 1) if self._is_headline(texts[place])]
-        if headlines:
-            first = headlines[-1]
-            inside.add(texts[first])
-            around.add(boxes[texts[first]])
-        inside |= {text for text in texts[first:last] if boxes[text] in around} & set(self._varying)
-        inside -= self._link_lists(inside, around) | self._comments(texts[last:], around)
-        return [text for text in texts if text in inside]
+        headline = list(filter(self._is_headline, texts[: first + 1]))[-1:]
+        boxes = around | {self._boxes[text] for text in headline}
+        between = set(texts[texts.index(headline[0]) if headline else first : last])
+        return {*headline, *(t for t in self._varying if t in between and self._boxes[t] in boxes)}
 
     def _is_box(self, node: Node) -> bool:
-        if node.tag in FLOW:
-            return False
-        return not self._wrapper.slot_of[node].repeats or [c.tag for c in node.children[:2]] != [TEXT]
+        """Whether it lays text out. A repeating element with only text serves as a paragraph."""
+        has_only_text = len(node.children) == 1 and node.children[0].tag == TEXT
+        return node.tag not in FLOW and not (has_only_text and self._wrapper.slot_of[node].repeats)
 
     def _furniture(self) -> set[Node]:
         """The marked elements, but not one around a headline and most of the page's text."""
@@ -138,7 +150,7 @@ class _Reading:
         return {*sizes, *has_headline} - {node for node in has_headline if sizes[node] > half}
 
     def _weigh(self, texts: list[Node]) -> dict[Slot, float]:
-        """The unlinked text per slot. Many small boxes, like comments, weigh less than one large."""
+        """The unlinked text per slot. Many small boxes, such as comments, weigh less than one."""
         chars, boxes, headed, after_headline = Counter(), defaultdict(set), set(), False
         for text in texts:
             slot = self._wrapper.slot_of[self._boxes[text]]
@@ -159,17 +171,12 @@ class _Reading:
         in_article = any(node.tag in ("article", "main") for node in self._paths[text])
         return in_article or self._wrapper.root.pages > 1 or text in self._texts
 
-    def _asides(self, body: list[Node]) -> set[Node]:
-        """Template texts that have an element style of their own among the article's paragraphs."""
-        varying = {self._wrapper.slot_of[text] for text in self._varying or body}
-        return {t for t in body if t.parent.style and self._wrapper.slot_of[t] not in varying}
-
     def _link_lists(self, inside: set[Node], around: set[Node]) -> set[Node]:
         """Texts in a list or side box of the article that consists mostly of links."""
         parts = defaultdict(list)
         for text in inside:
             apart = [n for n in self._paths[text] if n.tag in ("ul", "ol") or n not in around]
-            if apart and apart[-1].tag not in ("p", *HEADINGS):
+            if apart and apart[-1].tag not in ("p", *HEADINGS) and text.parent.tag != "h1":
                 parts[apart[-1]].append(text)
         return {
             text
@@ -178,13 +185,17 @@ class _Reading:
             for text in part
         }
 
-    def _comments(self, trailing: list[Node], around: set[Node]) -> set[Node]:
-        """Texts in the repeated records that follow the article's last paragraph."""
+    def _comments(self, body: list[Node], around: set[Node]) -> set[Node]:
+        """Texts in repeated records after the last paragraph, other than sections and exhibits."""
+        slot_of, texts = self._wrapper.slot_of, self._page.texts
 
         def is_record(node: Node) -> bool:
             if node in around or node.tag not in ("div", "article"):
                 return False
-            beside = self._wrapper.slot_of[node.parent].children
+            if any(slot.label[0] in _ARTICLE_PARTS for slot in slot_of[node].children):
+                return False
+            beside = slot_of[node.parent].children
             return any(slot.repeats and slot.label == (node.tag, node.style) for slot in beside)
 
+        trailing = texts[texts.index(body[-1]) :]
         return {text for text in trailing if any(map(is_record, self._paths[text]))}

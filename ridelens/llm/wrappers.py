@@ -1,8 +1,8 @@
 """Wrapper induction: the tree that the pages of one host have in common.
 
 Pages are aligned to the wrapper one by one with the simple tree matching of Yang, "Identifying
-Syntactic Differences Between Two Programs" (1991), and what does not match is inserted as an optional
-part. Texts that stay constant across pages are the template; the rest fills varying slots.
+Syntactic Differences Between Two Programs" (1991), and what does not match is inserted as an
+optional part. Texts that stay constant across pages are the template; the rest fills varying slots.
 """
 
 from __future__ import annotations

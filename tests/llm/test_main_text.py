@@ -21,10 +21,11 @@ LAYOUTS = {
     "meaningless classes": """<div class=x1>{menu}</div><div class=x2>{notice}</div><div class=x3>
         <div class=x4><h1>{title}</h1>{paragraphs}</div><div class=x5>{advert}</div></div>
         <div class=x6><h3>Your say</h3>{comments}</div><div class=x7><p>{legal}</div>""",
-    "no classes": """<div>{menu}</div><div><p>{legal}</p></div><div><h1>{title}</h1>{paragraphs}</div>
-        <div>{comments}</div><div>{advert}</div>""",
+    "no classes": """<div>{menu}</div><div><p>{legal}</p></div>
+        <div><h1>{title}</h1>{paragraphs}</div><div>{comments}</div><div>{advert}</div>""",
     "headline apart": """<div id=a><h1>The Site</h1>{menu}</div><div id=b><div id=c><h1>{title}</h1>
-        </div><div id=d>{paragraphs}</div><div id=e>{comments}</div></div><div id=f>{legal}</div>""",
+        </div><div id=d>{paragraphs}</div><div id=e>{comments}</div></div>
+        <div id=f>{legal}</div>""",
     "template inside": """<div class=k><h1>{title}</h1><div class=m>{notice}</div>{paragraphs}
         <p>{legal}</p><div class=n>{menu}</div><div class=o>{comments}</div></div>""",
     "table": """<table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{lines}<td class=r>{advert}
@@ -32,9 +33,9 @@ LAYOUTS = {
     "sections": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header>
         <h1>{title}</h1></header>{sections}<aside>{advert}</aside></article>
         <section class=comments>{comments}</section></main><footer>{legal}</footer>""",
-    "marked": """<form><div class="page has-sidebar"><h1>{title}</h1><div class=adSlot>{advert}</div>
-        {paragraphs}<p hidden>{advert}</p><button>Like</button></div></form>
-        <div id=cookie-notice>{notice}</div>""",
+    "marked": """<form><div class="page has-sidebar"><h1>{title}</h1>
+        <div class=adSlot>{advert}</div>{paragraphs}<p hidden>{advert}</p><button>Like</button>
+        </div></form><div id=cookie-notice>{notice}</div>""",
 }
 
 
@@ -43,12 +44,13 @@ def site_page(layout, number):
     title = prose(1000 + number, 6)
     paragraphs = [prose(100 * number + n, 15 + 20 * n) for n in range(1 + number % 4)]
     comments = (prose(5000 + 10 * number + n, 30) for n in range(number % 5))
+    links = "".join(f"<li><a href=/>{prose(number + n, 7)}</a>" for n in range(9))
     body = LAYOUTS[layout].format(
         title=title,
         paragraphs="".join(f"<p>{p}</p>" for p in paragraphs),
         sections="".join(f"<section><p>{p}</section>" for p in paragraphs),
         lines="<br><br>".join(paragraphs),
-        menu="<ul>" + "".join(f"<li><a href=/>{prose(number + n, 7)}</a>" for n in range(9)) + "</ul>",
+        menu=f"<ul>{links}</ul>",
         notice="We use cookies.",
         legal=prose(7, 300),
         advert=prose(9000 + number, 25),
@@ -100,7 +102,8 @@ def test_copies_of_one_article_are_not_mistaken_for_template():
         ("<script>x='</p>'</script><style>p{}</style><!-- <p>no --><p>yes", "yes"),
         ("</div></p><p title='a > b'>1 < 2<![bogus[ x ]]></b>", "1 < 2"),
         ("<nav>Menu</nav><div class=ad>Buy</div><footer>Legal</footer>", ""),
-        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f</pre>", "a b c d e f"),
+        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f", "a b c d e f"),
+        ("<article><p>long text" + "<div class=k><pre>x</pre></div>" * 2, "long text x x"),
         ("plain words", "plain words"),
     ],
 )
