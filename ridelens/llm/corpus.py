@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions import quoted
 from ridelens.session import checkpointed
 from ridelens.sizing import broadcast_if_small
 
@@ -44,7 +45,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """
     fields = F.inline(F.array(result))
     others = rows.drop(*rows.select(fields).columns).columns
-    return rows.select(*("`" + name.replace("`", "``") + "`" for name in others), fields)
+    return rows.select(*map(quoted, others), fields)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -68,6 +69,13 @@ def quality_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the lowest hash, or all. Only about twice as many are ever ranked."""
+    draw = F.xxhash64(*rows.columns, F.lit(seed))
+    share = (2 * size + 100) / max(1, rows.count())
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def row_key() -> Column:
     """A narrow stand-in for a document that tells rows apart even if ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("digest"))

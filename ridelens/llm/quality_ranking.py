@@ -1,8 +1,9 @@
 """A quality classifier learned from preferences, by the Bradley-Terry model.
 
 A document's *strength* is linear in its features, and the chance that one document is preferred to
-another is the logistic function of the difference of their strengths. Preferences fix no zero point,
-so the line between good and bad is drawn afterwards, at a quantile of all documents' strengths.
+another is the logistic function of the difference of their strengths. Preferences fix no zero
+point, so the line between good and bad is drawn afterwards, at a quantile of all documents'
+strengths.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.blocks import Pieces, chain_hashes, lists_of, map_blocks, struct_of
-from ridelens.llm.corpus import quality_labels, whole_text
+from ridelens.llm.corpus import bounded_sample, quality_labels, whole_text
 from ridelens.llm.text_statistics import Ratio, count_texts, ratio_matrix
 from ridelens.llm.thresholds import ScoreHistogram
 from ridelens.session import checkpointed
@@ -153,10 +154,9 @@ def fit_ranker(
 ) -> Ranker | None:
     """A ranker that prefers documents labelled 1 to those labelled 0; None if either is lacking."""
     known = checkpointed(quality_labels(labels).join(docs.select("doc_id"), "doc_id", "semi"))
-    in_draw_order = known.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
     good, bad = (
-        in_draw_order.where(F.col("is_good") == label).limit(settings.max_rows_per_label)
-        for label in (True, False)
+        bounded_sample(known.where(side), settings.max_rows_per_label, settings.seed)
+        for side in ("is_good", "not is_good")
     )
     schema = "statistics array<double>, terms array<int>"
     sample = (
@@ -164,7 +164,9 @@ def fit_ranker(
         .join(F.broadcast(good.union(bad)), "doc_id")
         .groupBy("doc_id", "is_good")
         .agg(F.max("text").alias("text"))
-        .select("doc_id", "is_good", map_blocks(F.col("text"), describe_texts, schema).alias("text"))
+        .select(
+            "doc_id", "is_good", map_blocks(F.col("text"), describe_texts, schema).alias("text")
+        )
         .toArrow()
         .sort_by("doc_id")
     )
@@ -194,7 +196,9 @@ def rank_quality(
     if ranker is None:
         scored = docs.select("doc_id", F.lit(0.0).alias("strength"), F.lit(0.5).alias("score"))
     else:
-        ranked = checkpointed(docs.select("doc_id", ranker.strength(whole_text()).alias("strength")))
+        ranked = checkpointed(
+            docs.select("doc_id", ranker.strength(whole_text()).alias("strength"))
+        )
         histogram = ScoreHistogram.of(
             ranked.join(quality_labels(labels), "doc_id", "left"),
             F.col("strength"),

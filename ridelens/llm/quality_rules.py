@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.blocks import lists_of, map_blocks, struct_of
-from ridelens.llm.corpus import quality_labels, whole_text, with_fields
+from ridelens.llm.corpus import bounded_sample, quality_labels, whole_text, with_fields
 from ridelens.llm.text_statistics import Ratio, count_texts, ratio_matrix
 from ridelens.llm.thresholds import ScoreHistogram
 from ridelens.session import checkpointed
@@ -230,9 +230,9 @@ def _fails_limits(counts: dict[str, np.ndarray], settings: RuleSettings) -> np.n
 
 
 def _sample(statistics: DataFrame, settings: RuleSettings) -> np.ndarray:
-    draw = F.xxhash64("doc_id", "ratios", F.lit(settings.seed))
-    rows = statistics.orderBy(draw).select("ratios").take(settings.trees * settings.rows_per_tree)
-    return np.array([row.ratios for row in rows])
+    size = settings.trees * settings.rows_per_tree
+    rows = bounded_sample(statistics.select("doc_id", "ratios"), size, settings.seed)
+    return np.array([row.ratios for row in rows.collect()])
 
 
 def _anomaly(forest: IsolationForest) -> Column:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.llm.corpus import in_fold, read_table
+from ridelens.llm.corpus import bounded_sample, in_fold, read_table
 from ridelens.llm.quality_ranking import (
     Features,
     RankingSettings,
@@ -49,9 +49,13 @@ def test_rule_statistics_of_the_sample(spark, sample, sample_texts):
 
 def test_rule_statistics_of_odd_texts_and_on_the_limits(spark):
     distinct = [f"w{n}" for n in range(50)]
-    on_limits = [distinct, distinct[:49], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
+    on_limits = [
+        distinct, distinct[:49], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]
+    ]
     texts = [*ODD_TEXTS, "a b", "c a b c", prose(1, 400_000), *map(" ".join, on_limits)]
-    found = by_id(judge_quality(documents(spark, texts), labels(spark, [])), *BASE_COUNTS, "base_failed")
+    found = by_id(
+        judge_quality(documents(spark, texts), labels(spark, [])), *BASE_COUNTS, "base_failed"
+    )
     assert found == list(map(plain_counts, texts))
     assert [row[-1] for row in found[-4:]] == [False, True, False, True]
 
@@ -97,7 +101,9 @@ def test_the_ranker_predicts_held_out_labels_without_reading_them(spark, sample,
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
-    outcomes = Counter(by_id(scores.where("held_out").join(known, "doc_id"), "quality", "predicted"))
+    outcomes = Counter(
+        by_id(scores.where("held_out").join(known, "doc_id"), "quality", "predicted")
+    )
     assert outcomes[0, 0] >= 5 * outcomes[0, 1] and outcomes[1, 1] >= 30 * outcomes[1, 0]
 
     flipped = F.when(in_fold(5), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -116,7 +122,9 @@ def test_the_ranker_learns_vocabulary_that_no_statistic_shows(spark):
 
     texts = [spam(n) if n % 3 == 0 else prose(n) for n in range(600)]
     truth = [int(n % 3 > 0) for n in range(600)]
-    predicted = by_id(rank_quality(documents(spark, texts), labels(spark, truth[:450])), "predicted")
+    predicted = by_id(
+        rank_quality(documents(spark, texts), labels(spark, truth[:450])), "predicted"
+    )
     assert np.mean(np.equal(predicted, truth)[450:]) > 0.9
 
 
@@ -139,3 +147,10 @@ def test_without_a_sound_label_of_each_kind_all_documents_tie(spark):
     known = labels(spark, [1, 0, 1, None], [0, 1, 1, 2])
     scores = rank_quality(documents(spark, [prose(0), junk(1), None]), known)
     assert by_id(scores, "score", "predicted") == [(0.5, 1)] * 3
+
+
+def test_a_bounded_sample_is_the_rows_with_the_lowest_hashes(spark):
+    rows = spark.range(50_000)
+    lowest = rows.orderBy(F.xxhash64("id", F.lit(3))).take(40)
+    assert bounded_sample(rows.repartition(7), 40, seed=3).collect() == lowest
+    assert bounded_sample(rows.where("id < 5"), 40, seed=3).count() == 5
