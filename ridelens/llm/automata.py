@@ -1,7 +1,8 @@
 """Regular expressions over bytes, compiled together into one minimal deterministic automaton.
 
-Patterns may use literals, escapes, classes, ``.``, groups, ``|`` and the greedy quantifiers, and may
-begin with ``(?i)``. Anchors, look-around and back references have no place in such an automaton.
+Patterns may use literals, escapes, classes, ``.``, groups, ``|`` and the greedy quantifiers, and
+may begin with ``(?i)``. Anchors, look-around and back references have no place in such an
+automaton.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ class _Positions:
             rows.append([numbers[target] for target in targets])
             if len(subsets) > _MOST_STATES:
                 raise ValueError(f"the patterns need over {_MOST_STATES} states; use fewer counts")
-        ends = [pattern.last | {0} if pattern.optional else pattern.last for pattern in self._patterns]
+        ends = [whole.last | {0} if whole.optional else whole.last for whole in self._patterns]
         accepts = [[bool(subset & last) for last in ends] for subset in subsets]
         return Automaton(np.array(rows, np.int32)[:, kind_of_byte], np.array(accepts))
 

@@ -1,4 +1,4 @@
-"""Each operator applied, with production parameters, to the whole of its table in a corpus folder."""
+"""Each operator applied, with production parameters, to its whole table in a corpus folder."""
 
 from __future__ import annotations
 
@@ -55,7 +55,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule statistics, and whether the quality rules keep it."""
-    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    return judge_quality(docs, read_table(spark, folder, "labels"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str = BPE_TOKENIZER) -> DataFrame:
@@ -69,17 +70,22 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or states, with labels joined by commas."""
     labels = (F.array_join(name, ",").alias(name) for name in ("base_labels", "labels"))
     scanned = scan_licenses(read_table(spark, folder, "documents"))
-    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score")
+    return scanned.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", *labels, "score"
+    )
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    ``spans`` cover whole matches, such as ``token = "abc``, and ``value_spans`` only their values.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(secrets: Column | str, start: str = "start") -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
@@ -88,6 +94,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        listed("secrets", "value_start").alias("value_spans"),
     )
 
 

@@ -125,7 +125,7 @@ def drop_near_duplicates(
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the lowest fingerprint of its group as ``root``."""
+    """Each row's ``key`` and ``fingerprint``, and its group's lowest fingerprint as ``root``."""
     value = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = checkpointed(docs.select(row_key().alias("key"), value))
     roots = connected_components(close_fingerprints(prints, max_distance, tile_rows))

@@ -78,7 +78,9 @@ def ratio_matrix(counts: Counts, ratios: Iterable[Ratio]) -> np.ndarray:
 
 def _character_counts(texts: pa.StringArray) -> dict[str, np.ndarray]:
     data, offsets = utf8_bytes(texts)
-    per_byte = np.array([np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])])
+    per_byte = np.array(
+        [np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])]
+    )
     return {name: per_byte[:, list(kind)].sum(axis=1) for name, kind in _CHARACTER_KINDS.items()}
 
 

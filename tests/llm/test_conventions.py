@@ -18,8 +18,8 @@ from tests.llm.texts import ODD_TEXTS, benchmark, documents, junk, labels, prose
 TEXTS = [prose(0), junk(1), prose(2), prose(2), prose(3), prose(4), prose(5, 60_000), *ODD_TEXTS]
 IDS = [0, 1, 2, 2, 2, None, 5, *range(10, 10 + len(ODD_TEXTS))]
 # Names that operators use for results or along the way, and two that need quoting.
-CLASHING = """key score kept n_words n_tokens fingerprint root words hash start item_id is_good quality
-held_out secrets token_ids labels ratios block _salt a.b c`d""".split()
+CLASHING = """key score kept n_words n_tokens fingerprint root words hash start item_id is_good
+quality held_out secrets token_ids labels ratios block _salt a.b c`d""".split()
 
 
 def known(docs):
@@ -90,7 +90,12 @@ def test_built_in_operators_run_no_python(spark, sample, query):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.token_counts, queries.bpe_round_trip, queries.license_findings, queries.secret_findings],
+    [
+        queries.token_counts,
+        queries.bpe_round_trip,
+        queries.license_findings,
+        queries.secret_findings,
+    ],
 )
 def test_row_by_row_operators_read_two_columns_once_and_shuffle_nothing(spark, sample, query):
     plan = query(spark, sample)._jdf.queryExecution().executedPlan().toString()

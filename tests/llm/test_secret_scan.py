@@ -21,9 +21,9 @@ from ridelens.llm.secret_scan import (
 )
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = {
-    "assign": (re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 8),
+    "assign": (re.compile(ASSIGN, re.IGNORECASE | re.ASCII), 2, 8),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile("[0-9a-f]+"), 0, 32),
 }
@@ -47,7 +47,9 @@ def test_the_sample_matches_regular_expressions(spark, sample, sample_texts):
     expected = []
     for spans in map(plain_spans, sample_texts):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected.append((*map(listed.count, PLAIN_RULES), sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (*map(listed.count, PLAIN_RULES), sha256(listed.encode()).hexdigest(), listed)
+        )
     columns = "n_assign", "n_access", "n_hex", "base_sha256", "spans"
     assert by_id(secret_findings(spark, sample), *columns) == expected
 
@@ -63,7 +65,8 @@ def test_random_fragments_match_regular_expressions():
 
 
 @pytest.mark.parametrize(
-    "pattern", ["a(b|cc)*a", "(?i)A{2,3}b?", "(?:a|b){3}", "[^a]c+", r"\x61.c{2,}", "(a*b*)*c", "a|"]
+    "pattern",
+    ["a(b|cc)*a", "(?i)A{2,3}b?", "(?:a|b){3}", "[^a]c+", r"\x61.c{2,}", "(a*b*)*c", "a|"],
 )
 def test_automata_agree_with_the_pattern_at_every_position(pattern):
     text = "".join(random.Random(1).choices("abc", k=700))
@@ -107,7 +110,9 @@ def test_other_credentials_are_found_and_prose_is_not(spark):
 
 
 def test_redaction_replaces_values_only_and_leaves_nothing_to_find(spark):
-    texts = [f'é token = "{"0f" * 20}" and AKIA{"X" * 16}', "0f" * 16, "password: short", *ODD_TEXTS]
+    texts = [
+        f'é token = "{"0f" * 20}" and AKIA{"X" * 16}', "0f" * 16, "password: short", *ODD_TEXTS
+    ]
     redacted = redact_secrets(documents(spark, texts))
     assert by_id(redacted, "text") == ['é token = "[SECRET]" and [SECRET]', "[SECRET]", *texts[2:]]
     assert not any(by_id(find_secrets(redacted), "secrets"))

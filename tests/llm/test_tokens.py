@@ -31,8 +31,8 @@ def segmentations(word):
     if not word:
         yield 0.0, 0
     for end in range(1, len(word) + 1):
-        if word[:end] in PIECES or end == 1:
-            first = (PIECES[word[:end]], 1) if word[:end] in PIECES else (-15.3, len(word[0].encode()))
+        if (piece := word[:end]) in PIECES or end == 1:
+            first = (PIECES[piece], 1) if piece in PIECES else (-15.3, len(piece.encode()))
             yield from ((first[0] + s, first[1] + n) for s, n in segmentations(word[end:]))
 
 

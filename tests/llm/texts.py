@@ -15,8 +15,8 @@ WORDS = [a + b + c for c in ("", *_SYLLABLES) for a in _SYLLABLES for b in _SYLL
 _WEIGHTS = [1 / (rank + 5) for rank in range(len(WORDS))]
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-# Deliberately awkward texts: nothing, only white space, white space that is not ASCII, letters whose
-# Unicode lower case is ASCII, characters beyond 16 bits, and control characters.
+# Deliberately awkward texts: nothing, only white space, white space that is not ASCII, letters
+# whose Unicode lower case is ASCII, characters beyond 16 bits, and control characters.
 ODD_TEXTS = [
     None,
     "",
@@ -36,7 +36,9 @@ def prose(seed: int, n_words: int = 120) -> str:
     chance = random.Random(seed)
     words, text = chance.choices(WORDS, _WEIGHTS, k=n_words), []
     for start in range(0, n_words, 11):
-        text += [" ".join(words[start : start + 11]).capitalize(), chance.choice([". ", ". ", ".\n"])]
+        text += [
+            " ".join(words[start : start + 11]).capitalize(), chance.choice([". ", ". ", ".\n"])
+        ]
     return "".join(text).rstrip()
 
 
@@ -80,7 +82,9 @@ def benchmark(spark: SparkSession, texts: Sequence) -> DataFrame:
 
 def pages(spark: SparkSession, urls: Sequence, html: Sequence) -> DataFrame:
     ids = range(len(urls))
-    return frame(spark, page_id=(ids, pa.int64()), url=(urls, pa.string()), html=(html, pa.string()))
+    return frame(
+        spark, page_id=(ids, pa.int64()), url=(urls, pa.string()), html=(html, pa.string())
+    )
 
 
 def by_id(rows: DataFrame, *columns: str) -> list:
