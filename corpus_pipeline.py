@@ -65,8 +65,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to ``documents``; each is written to ``<output>/<stage>`` and read back.
 
     Without ``output``, a new folder under ``spark.checkpoint.dir`` is used. Existing stage folders
-    are never overwritten. Null, empty and short texts go in the first stage and repeated rows in the
-    second; extra columns pass through all stages but the last; an empty table stays empty.
+    are never overwritten. Null, empty and short texts go in the first stage and repeated rows in
+    the second; extra columns pass through all stages but the last; an empty table stays empty.
     """
     output = output_folder(spark, output)
     docs = read_table(spark, sf_dir, "documents")
