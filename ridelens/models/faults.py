@@ -40,8 +40,8 @@ def counter_fault_detection(
     * ``farebox_silent`` or ``farebox_low``: the counter is consistent and the fares fall short.
 
     ``fault_rank`` orders all days, worst first. A vehicle day is a block on a date, and where the
-    source has ``record_vehicles``, ``vehicle_key`` is the bus that ran most of it. Runs that no block
-    can be found for are tallied per date under a null ``block_key``.
+    source has ``record_vehicles``, ``vehicle_key`` is the bus that ran most of it. Runs that no
+    block can be found for are tallied per date under a null ``block_key``.
     """
     days = checkpointed(_vehicle_day_tallies(open_tables(spark, source), rules))
     boards, alights, fares = F.col("boards"), F.col("alights"), F.col("fares")

@@ -39,14 +39,14 @@ def schedule_change_effects(
     A new version in ``route_versions`` is a change only if ``timetable_trips`` has other departure
     times or run times for it than for the version before; new keys and trip names are not. The
     ``window_days`` after a change are compared with those before, stopping at the route's own next
-    and previous change. Controls are the routes whose timetable stays the same throughout, and their
-    mean movement stands for season and trend. Runs come from ``regional_stop_events``.
+    and previous change. Controls are the routes whose timetable stays the same throughout, and
+    their mean movement stands for season and trend. Runs come from ``regional_stop_events``.
 
     ``riders_per_run_effect`` is the relative change beyond that movement (0.1 is 10% more), and
-    ``ridership_effect`` also allows for the number of trips a week. ``on_time_effect`` is the change
-    in the on-time share. Each ``_error`` is a standard error, from how much the controls differ among
-    themselves. Where the route or all controls have under ``min_runs`` recorded runs on either side,
-    or every route changed, the effects are null and ``reason`` says why.
+    ``ridership_effect`` also allows for the number of trips a week. ``on_time_effect`` is the
+    change in the on-time share. Each ``_error`` is a standard error, from how much the controls
+    differ among themselves. Where the route or all controls have under ``min_runs`` recorded runs
+    on either side, or every route changed, the effects are null and ``reason`` says why.
     """
     tables = open_tables(spark, source)
     versions = checkpointed(_compared_versions(tables))
@@ -91,7 +91,7 @@ def schedule_change_effects(
 
 
 def _compared_versions(tables: Tables) -> DataFrame:
-    """How each version differs from the one before, and ``since`` and ``until`` when it is the same."""
+    """How each version differs from the one before, and the dates that its timetable holds."""
     in_order = Window.partitionBy("route_short_name").orderBy("valid_from", "route_key")
     versions = (
         tables["route_versions"]
@@ -109,7 +109,10 @@ def _compared_versions(tables: Tables) -> DataFrame:
         .groupBy("version", "service_day", "start_minute")
         .agg(
             *[F.bool_or(on_side).alias(side) for side, on_side in sides.items()],
-            *[F.max(F.when(on, F.col("scheduled_min"))).alias(f"min_{s}") for s, on in sides.items()],
+            *[
+                F.max(F.when(on, F.col("scheduled_min"))).alias(f"min_{s}")
+                for s, on in sides.items()
+            ],
         )
         .groupBy(F.col("version").alias("route_key"))
         .agg(
@@ -173,7 +176,9 @@ def _route_days(tables: Tables, versions: DataFrame, rules: Rules) -> DataFrame:
             *[F.sum(name).alias(name) for name in ("arrivals", "on_time", "riders")],
         )
     )
-    spells = versions.select("route_key", F.col("route_short_name").alias("route"), "since", "until")
+    spells = versions.select(
+        "route_key", F.col("route_short_name").alias("route"), "since", "until"
+    )
     in_force = F.col("operating_day").between(F.col("since"), F.col("until"))
     return days.join(spells, "route_key").where(in_force)
 

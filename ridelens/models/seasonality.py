@@ -32,7 +32,8 @@ def ridership_seasonal_factors(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     cells = checkpointed(_boardings_per_cell(open_tables(spark, source)["stop_events"], rules))
-    periods = cells.select(_PERIODS).distinct().withColumns(dict.fromkeys(_PERIOD_FACTORS, F.lit(1.0)))
+    ones = dict.fromkeys(_PERIOD_FACTORS, F.lit(1.0))
+    periods = cells.select(_PERIODS).distinct().withColumns(ones)
     for _ in range(iterations):
         routed = _with_route_factors(cells, periods)
         periods = checkpointed(_rescaled_periods(routed))

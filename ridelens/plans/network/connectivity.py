@@ -54,9 +54,10 @@ def hub_travel_times(
 def route_transfer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The stops that any two routes share and the fewest changes of bus between them.
 
-    ``transfers`` is null where no chain of shared stops connects them. The search alternates between
-    routes and interchanges, so a hub costs an edge for each of its routes rather than for each pair.
-    Stops with the same routes form one interchange, which the routes table bounds in size.
+    ``transfers`` is null where no chain of shared stops connects them. The search alternates
+    between routes and interchanges, so a hub costs an edge for each of its routes rather than for
+    each pair. Stops with the same routes form one interchange, which the routes table bounds in
+    size.
     """
     calls = checkpointed(
         route_calls(open_tables(spark, source))
@@ -68,8 +69,9 @@ def route_transfer_counts(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("stop_code").alias("interchange"), F.count("*").alias("stops"))
         .select(F.explode("routes").alias("from_route"), "interchange", "stops")
     )
+    onward = calls.select(F.col("from_route").alias("to_route"), "interchange")
     shared = (
-        calls.join(calls.select(F.col("from_route").alias("to_route"), "interchange"), "interchange")
+        calls.join(onward, "interchange")
         .groupBy("from_route", "to_route")
         .agg(F.sum("stops").alias("shared_stops"))
     )

@@ -132,7 +132,9 @@ def route_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Events and work serve two comparisons each, so they are counted once by the keys of both.
     keys = "route_key", "pattern_key"
-    events = checkpointed(events.groupBy(*keys, "event_route_short_name", "event_direction_key").count())
+    events = checkpointed(
+        events.groupBy(*keys, "event_route_short_name", "event_direction_key").count()
+    )
     work = checkpointed(work.groupBy(*keys, "signed_route_key", "signed_pattern_key").count())
     fares = fares.groupBy("route_key", "signed_route_key").count()
     comparisons = {

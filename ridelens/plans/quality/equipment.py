@@ -9,7 +9,7 @@ from ridelens.config import STANDARD_RULES, Rules
 from ridelens.functions.clock import month_label
 from ridelens.functions.numeric import all_present, is_finite, or_zero, percent, total
 from ridelens.operators.combine import stacked, summed
-from ridelens.operators.events import at_stop, routed_events, with_deltas
+from ridelens.operators.events import routed_events, with_deltas
 from ridelens.operators.fares import rider_fares, routed_fares
 from ridelens.operators.lookups import with_route
 from ridelens.operators.ordered import OrderedGroups, last_of
@@ -76,8 +76,9 @@ def unpaid_boardings_by_stop(
     or the farebox recorded nobody, so that faulty equipment is not mistaken for fare evasion.
     """
     tables = open_tables(spark, source)
+    events, fares = tables["stop_events"], tables["fare_events"]
     calls = (
-        paid_visits(tables["stop_events"], tables["fare_events"], "stop_code", "boards", rules=rules)
+        paid_visits(events, fares, "stop_code", "boards", rules=rules)
         .where(F.col("stop_code").isNotNull() & F.col("boards").between(0, rules.max_count))
         .select(*RUN, "stop_code", "boards", F.col("fares").alias("fare_count"))
     )
@@ -128,9 +129,9 @@ def apc_coverage(
 ) -> DataFrame:
     """The share of each route's runs per month whose passenger counts can be relied on.
 
-    A run is counted if every visit has plausible counts. It is usable if, besides, its boardings and
-    alightings differ by at most ``tolerance_pct`` of the larger of the two. A counted run with fares
-    but not one rider is not usable; it is among the ``stuck_counter_runs``.
+    A run is counted if every visit has plausible counts. It is usable if, besides, its boardings
+    and alightings differ by at most ``tolerance_pct`` of the larger of the two. A counted run with
+    fares but not one rider is not usable; it is among the ``stuck_counter_runs``.
     """
     tables, counts = open_tables(spark, source), ("boards", "alights")
     boards, alights = map(F.col, counts)

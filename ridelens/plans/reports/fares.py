@@ -142,8 +142,8 @@ def _fare_types(tables: Tables, scope: Scope, rules: Rules, level: Sequence[str]
 def _reconcile(events: DataFrame, fares: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Both sides are summed before they meet, so fare records cannot multiply boardings.
 
-    They share one aggregation. Each counted group then gets a row for every fare total with the same
-    codes, of which there is one per name that those codes go by.
+    They share one aggregation. Each counted group then gets a row for every fare total with the
+    same codes, of which there is one per name that those codes go by.
     """
     codes = matching_keys(grain)
     sides = stacked(

@@ -17,8 +17,9 @@ def balanced_passenger_loads(
     """Each visit's counts, corrected so that a run's riders all get off and no load is negative.
 
     Missing and implausible counts become 0, as do alightings at the first stop and boardings at the
-    last. Both running totals are then scaled to end at their mean, and nobody may get off who was not
-    on board. A run without any boarding or without any alighting cannot be scaled and gets nulls.
+    last. Both running totals are then scaled to end at their mean, and nobody may get off who was
+    not on board. A run without any boarding or without any alighting cannot be scaled and gets
+    nulls.
     """
     run, whole_run = along_run(), Window.partitionBy(*RUN)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import sys
 import tempfile
 import uuid
@@ -52,8 +54,8 @@ def ship_with_tasks(module_name: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A single-machine session without the setting gets a temporary folder. A cluster is refused,
-    because files on one machine's disk would be invisible to the others and lost with it.
+    A single-machine session without the setting gets a temporary folder, which is removed at exit.
+    A cluster is refused, because files on one machine would be invisible to the others.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,6 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ridelens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -82,7 +85,8 @@ def checkpointed(rows: DataFrame, free_shuffle: bool = False) -> DataFrame:
     """Save ``rows`` to the shared folder and cut their lineage; survives the loss of executors.
 
     With ``free_shuffle``, Spark releases the shuffle behind the checkpoint at once rather than at a
-    later garbage collection. Use it only for plans without joins, whose stages all run to their end.
+    later garbage collection. Use it only for plans without joins, whose stages all run to their
+    end.
     """
     spark = rows.sparkSession
     shared_folder(spark)

@@ -66,7 +66,9 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a name of its own, and remove just that subfolder afterwards."""
-        made = self._files.makeQualified(self._path_type(self._path, f"_scratch-{uuid.uuid4().hex}"))
+        made = self._files.makeQualified(
+            self._path_type(self._path, f"_scratch-{uuid.uuid4().hex}")
+        )
         self._files.mkdirs(made)
         try:
             yield str(made)

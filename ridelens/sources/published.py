@@ -17,7 +17,8 @@ class PublishedTable:
     """The folder ``<output>/<name>``, which holds one whole edition of a result or is absent.
 
     A new edition is written elsewhere and renamed into place. The one before is kept under
-    ``<output>/_superseded`` for a retention job; a folder that this class did not publish is refused.
+    ``<output>/_superseded`` for a retention job; a folder that this class did not publish is
+    refused.
     """
 
     def __init__(self, spark: SparkSession, output: str, name: str) -> None:
@@ -34,7 +35,7 @@ class PublishedTable:
         return self._spark.read.parquet(self._path)
 
     def publish(self, rows: DataFrame, edition: str, year_column: str | None = None) -> None:
-        """Put ``rows`` in place. With ``year_column``, each year has its own ``year-<n>-*`` files."""
+        """Put ``rows`` in place. With ``year_column``, files are split as ``year-<n>-*``."""
         if self._output.contains(self._name) and self.edition is None:
             raise FileExistsError(f"{self._path} is in the way and is not a published result")
         with self._output.temporary_subfolder() as scratch:
@@ -51,7 +52,8 @@ class PublishedTable:
     def _write_by_year(self, rows: DataFrame, draft: str, staging: str, year_column: str) -> None:
         """Partition folders would change the columns that readers see, so files are laid flat."""
         year = F.coalesce(F.col(year_column).cast("string"), F.lit("unknown"))
-        rows.withColumn(_YEAR, year).hint("rebalance", _YEAR).write.parquet(staging, partitionBy=_YEAR)
+        by_year = rows.withColumn(_YEAR, year).hint("rebalance", _YEAR)
+        by_year.write.parquet(staging, partitionBy=_YEAR)
         partitions = Folder(self._spark, staging).names()
         if not partitions:
             rows.limit(0).write.parquet(draft)

@@ -181,7 +181,8 @@ class StoredTable:
         batch is evaluated more than once, so cache it if it is costly.
         """
         old = self.read_within(reach) if self.exists else None
-        self.amend(old, combine(reach.batch if old is None else stacked(reach.batch, old)), delivery)
+        together = reach.batch if old is None else stacked(reach.batch, old)
+        self.amend(old, combine(together), delivery)
 
     def refresh_from(
         self,
@@ -190,7 +191,7 @@ class StoredTable:
         derive: Callable[[DataFrame], DataFrame],
         delivery: Delivery,
     ) -> None:
-        """Recompute the rows within ``reach`` from those of ``base``, whose layout this takes on."""
+        """Recompute the rows within ``reach`` from ``base``, whose layout this takes on."""
         self.layout = base.layout
         old = self.read_within(reach) if self.exists else None
         self.amend(old, derive(base.read_within(reach)), delivery)
@@ -250,7 +251,8 @@ class StoredTable:
             return {_WHOLE: folder}
         # Rebalancing packs small partitions into one task and spreads large ones over many.
         parted = rows.withColumn(_PART, self.layout.partition()).hint("rebalance", _PART)
-        parted.sortWithinPartitions(_PART, self.layout.column).write.parquet(target, partitionBy=_PART)
+        in_order = parted.sortWithinPartitions(_PART, self.layout.column)
+        in_order.write.parquet(target, partitionBy=_PART)
         names = Folder(self.spark, target).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 

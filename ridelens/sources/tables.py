@@ -119,14 +119,18 @@ class Tables:
     def _declared(self, name: str) -> StructType:
         """The table's columns under the source's names."""
         columns = ALL_SCHEMAS[name]
-        return StructType([StructField(self.mapping.column(name, c.name), c.dataType) for c in columns])
+        return StructType(
+            [StructField(self.mapping.column(name, c.name), c.dataType) for c in columns]
+        )
 
     def _found(self, name: str) -> StructType:
         called = self.mapping.table(name)
         if self._is_plain_parquet(name):
             stamp = self._folder.stamp_of_first_file(f"{called}.parquet")
             # A folder that has no files yet is an empty table.
-            return _inferred(self.spark, self._location(name), stamp) if stamp else self._declared(name)
+            if not stamp:
+                return self._declared(name)
+            return _inferred(self.spark, self._location(name), stamp)
         if self._frames is None:
             return self._stored(name).schema
         if called not in self._frames:
@@ -158,5 +162,5 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 @lru_cache(maxsize=256)
 def _inferred(spark: SparkSession, path: str, stamp: tuple) -> StructType:
-    """Spark runs a job to read a table's first footer, so that is repeated only if the file changes."""
+    """Reading a table's first footer takes a job, which is repeated only if that file changes."""
     return spark.read.parquet(path).schema

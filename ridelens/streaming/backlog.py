@@ -20,7 +20,9 @@ class Backlog:
         self.admitted = StoredTable(spark, f"{output}/admitted_{name}")
         self.waiting = StoredTable(spark, f"{output}/waiting_{name}")
 
-    def admit(self, batch: DataFrame, awaited: DataFrame, key: str, delivery: Delivery) -> DataFrame:
+    def admit(
+        self, batch: DataFrame, awaited: DataFrame, key: str, delivery: Delivery
+    ) -> DataFrame:
         """The new and the waiting rows whose ``key`` is now in ``awaited``, joined to its rows."""
         if not self.waiting.holds(delivery):
             before = self.waiting.read() if self.waiting.exists else None

@@ -34,8 +34,8 @@ def stream_ridership_trends(
 
     Each counter's peak so far is stored too, and a batch adds to the totals only what it raises
     those peaks by. The completed work, calendar and routes in ``source`` are read afresh for each
-    batch. A fare is booked before its trip is completed, so readings stay in ``waiting_fares`` until
-    a batch finds their work record.
+    batch. A fare is booked before its trip is completed, so readings stay in ``waiting_fares``
+    until a batch finds their work record.
     """
     output = output_folder(spark, output)
     by_key = ByKeyRange("completed_key", keys_per_partition)

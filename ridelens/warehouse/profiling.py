@@ -20,7 +20,8 @@ def profile_sources(spark: SparkSession, source: Source) -> DataFrame:
 
     ``top_count`` is how often the most frequent value occurs. A key that repeats, or a flag with
     thousands of values, shows that two columns of the same type were swapped in the mapping. Counts
-    are exact and leave out nulls. Each table is read once, and values are counted before the shuffle.
+    are exact and leave out nulls. Each table is read once, and values are counted before the
+    shuffle.
     """
     tables = open_tables(spark, source)
     tables.check()

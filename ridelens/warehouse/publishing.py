@@ -106,9 +106,10 @@ def publish_all_reports(
     """Write each of ``reports`` to its own folder under ``output``, and list their stored sizes.
 
     Dates and routes that are given replace those of each report's default scope, and ``by_year``
-    keeps months of different years apart. The trend report runs through ``as_of``, by default today.
-    The source is checked before anything is written. A report that is already there, made from the
-    same files with the same settings, is left alone, so a stopped run resumes with the others.
+    keeps months of different years apart. The trend report runs through ``as_of``, by default
+    today. The source is checked before anything is written. A report that is already there, made
+    from the same files with the same settings, is left alone, so a stopped run resumes with the
+    others.
     """
     if not reports or set(reports) - set(STANDARD_REPORTS):
         raise ValueError(f"reports must be chosen from {', '.join(sorted(STANDARD_REPORTS))}")
@@ -133,7 +134,7 @@ def publish_all_reports(
 def publish_year_end_reports(
     spark: SparkSession, source: Source, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Publish all standard reports as of the year-end close, so that a rerun gives the same rows."""
+    """Publish all standard reports as of the year-end close, whatever day this is run on."""
     return publish_all_reports(spark, source, output, rules, as_of=YEAR_END_CLOSE)
 
 

@@ -232,7 +232,7 @@ def tangled_network(folder: Path, seed: int) -> Network:
             for row in chance.sample(network.rows[table], len(network.rows[table]) // 50):
                 row["date_key"] = key
     for clock, late_s in (("08:00", 3540), ("08:10", 3700), ("08:20", 4500)):
-        network.event(clock, late_s=late_s, trip="wrong clock")
+        network.event(clock, late_s=late_s, trip="wrong clock", pattern_key=77)
     return network
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from ridelens.catalog import SUBJECTS
 from ridelens.definitions import with_common_views
 from ridelens.models import delays, demand, faults, flows, sampling, seasonality, sketches
 from tests.comparing import assert_same_rows, run_sql
-from tests.networks import OTHER_POINT, ROUTE_1, ROUTE_1_RENAMED, at, values
+from tests.networks import OTHER_POINT, at, values
 
 
 def query(folder, statement) -> pd.DataFrame:

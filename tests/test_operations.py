@@ -120,7 +120,9 @@ def test_deadhead_share_judges_times_and_odometers_separately(spark, network):
     network.record(network.item(item_type_key=DEADHEAD), minutes=5)
     network.add("blocks")
     found = fleet.block_deadhead_share(spark, network.save())
-    assert values(found, *found.columns) == [(1, 25, 5, 30.0, 10.0, 0.25), (2, 0, 0, 0.0, 0.0, None)]
+    assert values(
+        found, *found.columns) == [(1, 25, 5, 30.0, 10.0, 0.25), (2, 0, 0, 0.0, 0.0, None)
+    ]
 
 
 def test_layovers_span_split_records_and_skip_empty_moves(spark, network):
@@ -130,7 +132,9 @@ def test_layovers_span_split_records_and_skip_empty_moves(spark, network):
     network.record(first, "08:15")
     network.record(second, "08:44")
     found = fleet.block_layovers(spark, network.save())
-    assert values(found, *found.columns) == [(second, first, 600, -60), (missed, second, -300, None)]
+    assert values(
+        found, *found.columns) == [(second, first, 600, -60), (missed, second, -300, None)
+    ]
 
 
 def test_a_delay_chain_ends_where_the_previous_trip_was_back_in_time(spark, network):
@@ -187,7 +191,9 @@ def test_transfer_counts_with_hundreds_of_routes_on_one_hub(spark, network):
 
 
 def test_places_are_chains_of_shared_names(spark, network):
-    names = [("3", "Elm St"), ("2", " ELM  st\nclosed"), ("2", "Oak"), ("1", "oak"), ("4", "Élm St")]
+    names = [
+        ("3", "Elm St"), ("2", " ELM  st\nclosed"), ("2", "Oak"), ("1", "oak"), ("4", "Élm St")
+    ]
     for code, name in [*names, ("5", " "), ("6", "")]:
         network.event(stop_code=code, stop_name=name)
     found = connectivity.stop_identity_groups(spark, network.save())

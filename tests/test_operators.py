@@ -133,7 +133,9 @@ def test_rows_without_a_key_are_spread_and_match_nothing(cramped_spark):
     rows = cramped_spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS key")
     found = left_join_spreading_nulls(rows, rows.selectExpr("key", "id AS value"), "key")
     assert values(found, "value") == [None] * 3990 + list(range(10))
-    per_task = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("value")).alias("rows"))
+    per_task = found.groupBy(
+        F.spark_partition_id()).agg(F.count_if(F.isnull("value")).alias("rows")
+    )
     assert max(values(per_task, "rows")) < 1000
 
 

@@ -51,7 +51,9 @@ def test_events_are_shuffled_once(plan_of, name):
     assert plan_of(name).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["apc_run_balance", "crowding_episodes", "balanced_passenger_loads"])
+@pytest.mark.parametrize(
+    "name", ["apc_run_balance", "crowding_episodes", "balanced_passenger_loads"]
+)
 def test_resent_copies_are_collapsed_before_runs_are_sorted(plan_of, name):
     *later_stages, scan_stage = plan_of(name).split("Exchange hashpartitioning")
     assert len(later_stages) == 2 and "partial_max_by" in scan_stage

@@ -58,7 +58,9 @@ def test_reports_published_together_open_only_their_dates(spark, warehouse, outp
     monkeypatch.setattr(
         PublishedTable, "publish", lambda _, rows, *rest: undated.append(scans_beyond_march(rows))
     )
-    publish_all_reports(spark, warehouse, output, first_day=MARCH.first_day, last_day=MARCH.last_day)
+    publish_all_reports(
+        spark, warehouse, output, first_day=MARCH.first_day, last_day=MARCH.last_day
+    )
     assert undated == [[]] * 17
 
 
@@ -135,7 +137,9 @@ def test_the_archive_keeps_years_apart_and_follows_corrections(spark, network, o
         ("seasonal_route_profile", 2027, 2, 4.0),
     ]
     assert values(spark.read.parquet(f"{output}/route_apc/year-2025-*"), "total_boards") == [2]
-    assert sorted(pq.read_table(output / "ridership_trends")["year"].to_pylist()) == ["2025", "2026"]
+    assert sorted(
+        pq.read_table(output / "ridership_trends")["year"].to_pylist()) == ["2025", "2026"
+    ]
     assert pq.read_table(output / "revenue_hours").shape == (0, 5)
 
     del network.rows["stop_events"][1:]

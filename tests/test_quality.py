@@ -26,7 +26,9 @@ def test_an_event_is_excluded_for_the_first_reason_that_applies(spark, network):
     network.event()
     found = audits.otp_exclusion_audit(spark, network.save())
     reasons = "no_actual no_date no_direction no_schedule not_at_stop out_of_range used".split()
-    expected = [*[("1", reason, 1, 14.3) for reason in reasons], ("26S", "unlisted_route", 1, 100.0)]
+    expected = [
+        *[("1", reason, 1, 14.3) for reason in reasons], ("26S", "unlisted_route", 1, 100.0)
+    ]
     assert values(found, *found.columns) == expected
 
 
@@ -99,7 +101,9 @@ def test_run_balance_follows_the_load_through_the_latest_uploads(spark, network)
 
 
 def test_coverage_tells_a_stuck_counter_from_an_empty_bus(spark, network):
-    counts = {"empty": (0, 0), "close": (10, 9), "off": (10, 8), "gap": (1, None), "spike": (255, 255)}
+    counts = {
+        "empty": (0, 0), "close": (10, 9), "off": (10, 8), "gap": (1, None), "spike": (255, 255)
+    }
     for trip, (boards, alights) in counts.items():
         network.event(trip=trip, boards=boards, alights=alights)
     network.fare(network.event(trip="stuck", boards=0, alights=0), 30)

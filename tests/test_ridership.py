@@ -140,7 +140,8 @@ def test_service_is_spread_over_clock_hours_with_the_end_excluded(spark, network
 
 def test_balancing_scales_both_totals_and_lets_nobody_off_who_is_not_on_board(spark, network):
     network.event("08:00", boards=50)
-    # Cleaned, 4 board and 7 alight, so both end at 6: boardings run 2, 2, 6, 6, alightings 0, 4, 4, 6.
+    # Cleaned, 4 board and 7 alight, so both end at 6.
+    # Boardings run 2, 2, 6, 6, alightings 0, 4, 4, 6.
     for minute, (boards, alights) in enumerate([(1, 9), (255, 5), (3, None), (8, 2)]):
         network.event(f"08:0{minute}", boards=boards, alights=alights)
     network.event(trip="one visit")

@@ -16,7 +16,9 @@ DAY = timedelta(1)
 def version(network, route, first, last, riders=10, late_s=0, starts=(480,), minutes=30, every=1):
     """A route version that runs daily. From CHANGE on, riders double on all routes."""
     key = len(network.rows["route_versions"]) + 1
-    network.add("route_versions", route_key=key, route_short_name=route, valid_from=first, valid_to=last)
+    network.add(
+        "route_versions", route_key=key, route_short_name=route, valid_from=first, valid_to=last
+    )
     for start in starts:
         trip = dict(route_key=key, trip=f"{start}-{key}")
         times = dict(start_minute=start, scheduled_min=minutes)
@@ -29,7 +31,9 @@ def version(network, route, first, last, riders=10, late_s=0, starts=(480,), min
                 stop_event_key=len(network.rows["regional_stop_events"]),
                 scheduled_arrive=arrival,
                 actual_arrive=arrival + timedelta(seconds=late_s),
-                fares=[dict(fare_type_key=1, fare_count=count), dict(fare_type_key=11, fare_count=9)],
+                fares=[
+                    dict(fare_type_key=1, fare_count=count), dict(fare_type_key=11, fare_count=9)
+                ],
                 **trip,
             )
 
@@ -74,7 +78,8 @@ def test_a_comparison_stops_at_the_routes_own_next_change(spark, network):
     version(network, "A", CHANGE, CHANGE + DAY, minutes=40)
     version(network, "A", CHANGE + 2 * DAY, END)
     version(network, "B", START, END)
-    assert values(schedule_change_effects(spark, network.save()), "first_day", "last_day", "reason") == [
+    found = schedule_change_effects(spark, network.save())
+    assert values(found, "first_day", "last_day", "reason") == [
         (START, CHANGE + DAY, "too few recorded runs"),
         (CHANGE, END, "too few recorded runs"),
     ]
@@ -82,6 +87,10 @@ def test_a_comparison_stops_at_the_routes_own_next_change(spark, network):
 
 def test_every_change_in_the_sample_has_an_effect_or_a_reason(spark, data_dir):
     changes = schedule_change_effects(spark, str(data_dir / "sf0.1")).collect()
-    assert all((change.reason is None) == (change.ridership_effect is not None) for change in changes)
-    more_trips = [c for c in changes if not c.reason and c.weekly_trips_after > c.weekly_trips_before]
+    assert all(
+        (change.reason is None) == (change.ridership_effect is not None) for change in changes
+    )
+    more_trips = [
+        c for c in changes if not c.reason and c.weekly_trips_after > c.weekly_trips_before
+    ]
     assert more_trips and all(change.ridership_effect > 0 for change in more_trips)
