@@ -15,14 +15,24 @@ reach, from corpus-wide counts, so scores do not depend on how documents fall in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ridelens.llm.ngram_counts import BEGIN, TokenBlock, count_ngrams, read_answers, token_blocks
+from ridelens.llm.blocks import chain_hashes, offsets_of
+from ridelens.llm.ngram_counts import (
+    BEGIN,
+    EMPTY_KEY,
+    Ngrams,
+    TokenBlock,
+    count_ngrams,
+    read_answers,
+    token_blocks,
+)
 
 _ROOT = -1
 _LANE_TOKENS = 128
@@ -47,38 +57,43 @@ class Smoothing:
 
 
 class BackoffAutomaton:
-    """The states and arcs that one block can reach. States are numbered like its n-grams."""
+    """The states and arcs that one block can reach, both numbered like its n-grams.
 
-    def __init__(
-        self, block: TokenBlock, ending: np.ndarray, counts: np.ndarray, smoothing: Smoothing
-    ) -> None:
-        self._alphabet = len(block.vocabulary)
+    Arc ``i`` reads the last token of n-gram ``i`` in the state of its history, and is found by its
+    key. It leads to state ``i``, unless that is too long to be a history.
+    """
+
+    def __init__(self, ngrams: Sequence[Ngrams], counts: np.ndarray, smoothing: Smoothing) -> None:
+        sizes = [len(table.keys) for table in ngrams]
+        firsts = offsets_of(sizes)
         self._failure = np.full(len(counts), _ROOT, np.int32)
-        self._failure_weight = np.log10(smoothing.backoff(counts))
-        source, token = self._failure.copy(), np.zeros(len(counts), np.int32)
         probability = np.zeros(len(counts))
-        token[ending[0]], probability[ending[0]] = block.tokens, smoothing.unigram(counts[ending[0]])
-        for shorter, longer in zip(ending, ending[1:]):
-            seen = np.flatnonzero((longer >= 0) & (counts[longer] > 0))
-            ngram, history, suffix = longer[seen], shorter[seen - 1], shorter[seen]
-            backoff, observed = smoothing.backoff(counts[history]), counts[ngram] / counts[history]
-            probability[ngram] = (1 - backoff) * observed + backoff * probability[suffix]
-            source[ngram], token[ngram], self._failure[ngram] = history, block.tokens[seen], suffix
-
-        # The longest n-grams are no histories: their arcs lead on to their suffixes.
-        target, longest = np.arange(len(counts), dtype=np.int32), ending[-1][ending[-1] >= 0]
-        target[longest] = self._failure[longest]
-        arcs = np.flatnonzero(probability)
-        arcs = arcs[np.argsort(self._label(source[arcs], token[arcs]))]
-        self._labels = self._label(source[arcs], token[arcs])
-        self._targets, self._weights = target[arcs], np.log10(probability[arcs])
-        self._memory = len(ending) - 1
+        probability[: sizes[0]] = smoothing.unigram(counts[: sizes[0]])
+        for length in range(1, len(ngrams)):
+            shorter, longer = ngrams[length - 1].ending, ngrams[length].ending
+            # One position of each n-gram; those that end none all go to a spare last place.
+            place = np.empty(sizes[length] + 1, np.int32)
+            place[longer] = np.arange(len(longer), dtype=np.int32)
+            seen = np.flatnonzero(counts[firsts[length] : firsts[length + 1]])
+            history, suffix = (shorter[place[seen] - back] + firsts[length - 1] for back in (1, 0))
+            arcs, of_history = seen + firsts[length], counts[history]
+            backoff, observed = smoothing.backoff(of_history), counts[arcs] / of_history
+            probability[arcs] = (1 - backoff) * observed + backoff * probability[suffix]
+            self._failure[arcs] = suffix
+
+        self._probability, self._memory, self._states = probability, len(ngrams) - 1, firsts[-2]
+        self._backoff = np.append(smoothing.backoff(counts[: self._states]), 0.0)
+        self._keys = np.concatenate([*(table.keys for table in ngrams), [EMPTY_KEY]])
+        self._lengths = np.repeat(np.int8([*range(1, len(sizes) + 1), 0]), [*sizes, 1])
+        self._bucket_bits = max(sizes).bit_length()
+        buckets = self._bucket(self._lengths[:-1] - 1, self._keys[:-1])
+        self._buckets = offsets_of(np.bincount(buckets, minlength=len(sizes) << self._bucket_bits))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token, reading from left to right.
+        """The log10 probability of each token, given by its hash, reading from left to right.
 
         The stream is cut into lanes that advance together. A state remembers only the last few
-        tokens, so a lane that first reads those begins in exactly the state it would have inherited.
+        tokens, so a lane that first reads those begins in just the state it would have inherited.
         """
         starts = np.arange(0, len(tokens), _LANE_TOKENS)
         states = np.full(len(starts), _ROOT)
@@ -86,23 +101,35 @@ class BackoffAutomaton:
             self._advance(states, tokens.take(starts + step, mode="clip"))
             for step in range(-self._memory, _LANE_TOKENS)
         ]
-        return np.column_stack(weights[self._memory :]).ravel()[: len(tokens)]
+        return np.array(weights[self._memory :]).T.ravel()[: len(tokens)]
 
     def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Move each state over its token, after any failure arcs; return the weights passed."""
-        weights, waiting = np.zeros(len(states)), np.arange(len(states))
-        while len(waiting):
-            state = states[waiting]
-            label = self._label(state, tokens[waiting])
-            arc = np.searchsorted(self._labels, label, "right") - 1
-            found = self._labels[arc] == label
-            weights[waiting] += np.where(found, self._weights[arc], self._failure_weight[state])
-            states[waiting] = np.where(found, self._targets[arc], self._failure[state])
-            waiting = waiting[~found]
+        weights, lanes = np.zeros(len(states)), np.arange(len(states))
+        while len(lanes):
+            found, arcs = self._find_arcs(states[lanes], tokens[lanes])
+            moving, lanes = lanes[found], lanes[~found]
+            weights[moving] += np.log10(self._probability[arcs])
+            states[moving] = np.where(arcs < self._states, arcs, self._failure[arcs])
+            weights[lanes] += np.log10(self._backoff[states[lanes]])
+            states[lanes] = self._failure[states[lanes]]
         return weights
 
-    def _label(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return states.astype(np.int64) * self._alphabet + tokens
+    def _find_arcs(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the states have an arc for their token, and those arcs."""
+        keys = chain_hashes(self._keys[states], tokens)
+        bucket = self._bucket(self._lengths[states], keys)
+        arcs, ends = self._buckets[bucket], self._buckets[bucket + 1]
+        searching = np.flatnonzero(arcs < ends)
+        while len(searching := searching[self._keys[arcs[searching]] != keys[searching]]):
+            arcs[searching] += 1
+            searching = searching[arcs[searching] < ends[searching]]
+        found = (arcs < ends) & (self._probability.take(arcs, mode="clip") > 0)
+        return found, arcs[found]
+
+    def _bucket(self, history_lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        leading_bits = (keys >> (64 - self._bucket_bits)).view(np.int64)
+        return history_lengths.astype(np.int64) << self._bucket_bits | leading_bits
 
 
 def score_texts(
@@ -116,8 +143,8 @@ def score_texts(
     """Score every row of ``docs`` with an n-gram model of all rows that are not ``held_out``.
 
     The tokens of a text are its words, with A-Z in lower case, and then one end token; a null or
-    empty text has only that. Repeated rows count each time, and a null ``held_out`` is false. Beside
-    ``doc_id`` and ``held_out``, and no other column of ``docs``, the result has:
+    empty text has only that. Repeated rows count each time, and a null ``held_out`` is false.
+    Beside ``doc_id`` and ``held_out``, and no other column of ``docs``, the result has:
 
     * ``n_tokens``, of which ``n_known`` occur among the ``train_tokens`` of all training rows;
     * ``base_score``, the log10 probability under the smoothed unigram model alone;
@@ -131,10 +158,11 @@ def score_texts(
 
     def score_block(stored: pa.Table, answered: pa.Table) -> pa.Table:
         block, counts = TokenBlock.from_row(stored, 0), read_answers(answered)
-        ending = block.ngrams(order)[1]
-        weights = BackoffAutomaton(block, ending, counts, smoothing).traverse(block.tokens)
+        hashes = block.hashes()
+        ngrams = list(islice(block.ngrams(hashes), order))
+        weights = BackoffAutomaton(ngrams, counts, smoothing).traverse(hashes)
         starts, scored = np.flatnonzero(block.tokens == BEGIN), block.tokens != BEGIN
-        word_counts = counts[ending[0]]
+        word_counts = counts[ngrams[0].ending]
 
         def per_document(values: np.ndarray | int) -> np.ndarray:
             return np.add.reduceat(np.where(scored, values, 0), starts)
@@ -155,4 +183,5 @@ def score_texts(
         f"doc_id {docs.select('doc_id').dtypes[0][1]}, held_out boolean, n_tokens long, "
         "n_known long, train_tokens long, base_score double, score double"
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
+    answered_blocks = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered_blocks.applyInArrow(score_block, schema)

@@ -6,8 +6,8 @@ batches. A block sends each distinct n-gram once, with its own count, to the sha
 hash; the shard adds up all blocks' counts and answers in the order asked. However frequent a word
 is, it costs one entry per block, so all shards are equally large.
 
-N-grams are identified by 63 bits of hash. A batch travels as one row of compressed differences,
-at about six bytes per n-gram.
+N-grams are identified by 64-bit hashes. A batch travels as one row of compressed differences, at
+about six bytes per n-gram, and each length is counted in turn so that its shuffle can be released.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +27,30 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.numeric import total
 from ridelens.llm.blocks import Pieces, block_slices, chain_hashes, lists_of, offsets_of
 from ridelens.llm.corpus import whole_text
+from ridelens.operators.combine import stacked
 from ridelens.session import checkpointed
 
 BEGIN, END = 0, 1
+# The key of an n-gram chains that of its history with the hash of its last token.
+EMPTY_KEY = np.uint64(0)
 # No word has a space, so these cannot be mistaken for words.
 _MARKS = [b" begin", b" end"]
-_IS_TOKEN = np.uint64(1)
 _NGRAMS_PER_SHARD = 3_000_000
 
 
+class Ngrams(NamedTuple):
+    """A block's distinct n-grams of one length: their sorted keys, and which ends at each position.
+
+    ``ending`` is -1 where the n-gram would reach into the document before.
+    """
+
+    keys: np.ndarray
+    ending: np.ndarray
+
+
 @dataclass(frozen=True)
 class TokenBlock:
     """The documents of a block as one stream of token numbers, each between BEGIN and END."""
@@ -75,27 +90,24 @@ class TokenBlock:
         """The document of each position."""
         return np.cumsum(self.tokens == BEGIN) - 1
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the distinct n-grams, and which of them ends at each position.
-
-        Row ``k`` of the second is for ``k + 1`` tokens, and is -1 where these would reach into the
-        document before. The lowest bit of a key tells single words and END from all else.
-        """
-        single = np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary), np.uint64) | _IS_TOKEN
-        single[BEGIN] ^= _IS_TOKEN
-        keys = np.tile(single[self.tokens], (order, 1))
-        fits = np.ones(keys.shape, bool)
-        for k in range(1, order):
-            keys[k] = chain_hashes(np.roll(keys[k - 1], 1), keys[0]) & ~_IS_TOKEN
-            fits[k] = np.roll(fits[k - 1], 1) & (self.tokens != BEGIN)
-        keys = keys[fits]
-        ending = np.full(fits.shape, -1, np.int32)
-        keys, ending[fits] = _distinct(keys)
-        return keys, ending
+    def hashes(self) -> np.ndarray:
+        """The hash of the token at each position."""
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary), np.uint64)[self.tokens]
+
+    def ngrams(self, hashes: np.ndarray, shortest: int = 1) -> Iterator[Ngrams]:
+        """The n-grams of each length from ``shortest`` up."""
+        keys, fits = np.full(len(hashes), EMPTY_KEY), np.ones(len(hashes), bool)
+        for length in count(1):
+            keys = chain_hashes(np.roll(keys, 1), hashes)
+            if length >= shortest:
+                ending = np.full(len(keys), -1, np.int32)
+                distinct, ending[fits] = _distinct(keys[fits])
+                yield Ngrams(distinct, ending)
+            fits = np.roll(fits, 1) & (self.tokens != BEGIN)
 
 
 def token_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
-    """The documents as rows of :class:`TokenBlock`, saved so that each ``block`` keeps its number."""
+    """The documents as rows of :class:`TokenBlock`, saved so that each keeps its number."""
     texts = docs.select(F.struct("doc_id", held_out.alias("held_out")), whole_text())
     schema = f"docs array<{texts.dtypes[0][1]}>, size long, tokens binary, vocabulary binary"
     blocks = texts.toDF("doc", "text").mapInArrow(partial(_cut, block_bytes=block_bytes), schema)
@@ -104,23 +116,30 @@ def token_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFra
 
 def count_ngrams(blocks: DataFrame, order: int) -> tuple[DataFrame, int, int]:
     """The shards' answers by ``block``, and the numbers of all and of distinct training tokens."""
-    size = blocks.agg(F.sum("size")).first()[0] or 0
+    trained = F.size(F.array_remove("docs.held_out", True))
+    size, training_docs = blocks.agg(total("size"), total(trained)).first()
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, math.ceil(order * size / _NGRAMS_PER_SHARD))
-    requests = blocks.mapInArrow(
-        partial(_ask, order=order, shards=shards), "block long, shard long, gaps binary, own binary"
-    )
-    schema = "block long, shard long, counts binary, tokens long, types long"
-    answers = requests.groupBy("shard").applyInArrow(_answer, schema)
-    answers = checkpointed(answers, free_shuffle=True)
-    per_shard = answers.select("shard", "tokens", "types").distinct()
-    tokens, types = per_shard.agg(F.sum("tokens"), F.sum("types")).first()
-    return answers.select("block", "shard", "counts"), tokens or 0, types or 0
+    shards = max(partitions, math.ceil(size / _NGRAMS_PER_SHARD))
+
+    def answers(length: int) -> DataFrame:
+        ask = partial(_ask, length=length, shards=shards)
+        requests = blocks.mapInArrow(ask, "block long, shard long, gaps binary, own binary")
+        schema = "block long, shard long, counts binary, total long, types long"
+        answered = requests.groupBy("shard").applyInArrow(_answer, schema)
+        return checkpointed(answered, free_shuffle=True).withColumn("length", F.lit(length))
+
+    by_length = [answers(length) for length in range(1, order + 1)]
+    per_shard = by_length[0].select("shard", "total", "types").distinct()
+    unigrams, types = per_shard.agg(F.sum("total"), F.sum("types")).first()
+    # BEGIN is counted as a history, once for each training document, but is not a token.
+    totals = (unigrams - training_docs, types - 1) if training_docs else (0, 0)
+    return stacked(*by_length).select("block", "length", "shard", "counts"), *totals
 
 
 def read_answers(answers: pa.Table) -> np.ndarray:
-    """The training count of each of a block's n-grams, in the order of their keys."""
-    return np.concatenate([_unpack(counts) for counts in answers.sort_by("shard")["counts"]])
+    """The training count of each of a block's n-grams, by length and then by key."""
+    in_order = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
+    return np.concatenate([_unpack(counts) for counts in in_order["counts"]])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -130,21 +149,23 @@ def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Rec
             yield TokenBlock.of(batch["doc"][rows], texts[rows]).to_row()
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, number in enumerate(batch["block"].to_pylist()):
-            yield _requests(number, TokenBlock.from_row(batch, index), order, shards)
+            block = TokenBlock.from_row(batch, index)
+            keys, ending = next(block.ngrams(block.hashes(), length))
+            trains = ~block.docs.field("held_out").to_numpy(zero_copy_only=False)[block.owners()]
+            own = np.bincount(ending[(ending >= 0) & trains], minlength=len(keys))
+            if len(keys):
+                yield _requests(number, keys, own, shards)
 
 
-def _requests(number: int, block: TokenBlock, order: int, shards: int) -> pa.RecordBatch:
-    keys, ending = block.ngrams(order)
-    trains = ~block.docs.field("held_out").to_numpy(zero_copy_only=False)[block.owners()]
-    own = np.bincount(ending[(ending >= 0) & trains], minlength=len(keys))
+def _requests(block: int, keys: np.ndarray, own: np.ndarray, shards: int) -> pa.RecordBatch:
     shard = ((keys >> 32) * shards >> 32).astype(np.int64)
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     return pa.record_batch(
         {
-            "block": np.full(len(starts), number),
+            "block": np.full(len(starts), block),
             "shard": shard[starts],
             "gaps": [_pack(np.r_[part[:1], np.diff(part)]) for part in np.split(keys, starts[1:])],
             "own": [_pack(part) for part in np.split(own, starts[1:])],
@@ -157,15 +178,14 @@ def _answer(requests: pa.Table) -> pa.Table:
     keys, places = _distinct(np.concatenate(asked))
     totals = np.zeros(len(keys), np.int64)
     np.add.at(totals, places, np.concatenate([_unpack(own) for own in requests["own"]]))
-    of_tokens = totals[keys & _IS_TOKEN > 0]
     parts = np.split(totals[places], offsets_of(list(map(len, asked)))[1:-1])
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
             "counts": [_pack(part) for part in parts],
-            "tokens": np.full(len(parts), of_tokens.sum()),
-            "types": np.full(len(parts), np.count_nonzero(of_tokens)),
+            "total": np.full(len(parts), totals.sum()),
+            "types": np.full(len(parts), np.count_nonzero(totals)),
         }
     )
 
@@ -174,7 +194,8 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``np.unique`` with its inverse, in half the memory."""
     order = np.argsort(keys)
     keys = keys[order]
-    is_first = np.r_[True, keys[1:] != keys[:-1]]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
     places = np.empty(len(keys), np.int32)
     places[order] = np.cumsum(is_first, dtype=np.int32) - 1
     return keys[is_first], places
