@@ -139,6 +139,7 @@ def score_texts(
     prior: float = 20.0,
     added_count: float = 0.1,
     block_bytes: int = 6 << 20,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Score every row of ``docs`` with an n-gram model of all rows that are not ``held_out``.
 
@@ -149,11 +150,13 @@ def score_texts(
     * ``n_tokens``, of which ``n_known`` occur among the ``train_tokens`` of all training rows;
     * ``base_score``, the log10 probability under the smoothed unigram model alone;
     * ``score``, the log10 probability under the whole model. Both are 0 without training rows.
+
+    ``block_bytes`` and ``max_fan_out`` shape the counting and change no score.
     """
     if order < 1 or prior <= 0 or added_count <= 0:
         raise ValueError("order, prior and added_count must be positive")
     blocks = token_blocks(docs, held_out.eqNullSafe(True), block_bytes)
-    answers, tokens, types = count_ngrams(blocks, order)
+    answers, tokens, types = count_ngrams(blocks, order, max(2, max_fan_out))
     smoothing = Smoothing(tokens, types, added_count, prior)
 
     def score_block(stored: pa.Table, answered: pa.Table) -> pa.Table:
@@ -183,5 +186,5 @@ def score_texts(
         f"doc_id {docs.select('doc_id').dtypes[0][1]}, held_out boolean, n_tokens long, "
         "n_known long, train_tokens long, base_score double, score double"
     )
-    answered_blocks = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    answered_blocks = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return answered_blocks.applyInArrow(score_block, schema)

@@ -8,6 +8,9 @@ is, it costs one entry per block, so all shards are equally large.
 
 N-grams are identified by 64-bit hashes. A batch travels as one row of compressed differences, at
 about six bytes per n-gram, and each length is counted in turn so that its shuffle can be released.
+Batches would dwindle if every block wrote to millions of shards, so they pass through as many
+levels of relays as keep each sender to ``max_fan_out`` receivers: none up to about 80 GB of text,
+and one up to about 300 TB.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.numeric import total
+from ridelens.functions.numeric import quotient, total
 from ridelens.llm.blocks import Pieces, block_slices, chain_hashes, lists_of, offsets_of
 from ridelens.llm.corpus import whole_text
 from ridelens.operators.combine import stacked
@@ -39,6 +42,8 @@ EMPTY_KEY = np.uint64(0)
 # No word has a space, so these cannot be mistaken for words.
 _MARKS = [b" begin", b" end"]
 _NGRAMS_PER_SHARD = 3_000_000
+_REQUEST = "sender long, shard long, gaps binary, own binary"
+_ANSWER = "sender long, shard long, counts binary, total long, types long"
 
 
 class Ngrams(NamedTuple):
@@ -114,32 +119,53 @@ def token_blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFra
     return checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def count_ngrams(blocks: DataFrame, order: int) -> tuple[DataFrame, int, int]:
-    """The shards' answers by ``block``, and the numbers of all and of distinct training tokens."""
+def count_ngrams(blocks: DataFrame, order: int, max_fan_out: int) -> tuple[DataFrame, int, int]:
+    """The shards' answers by ``sender`` block, and the numbers of all and of distinct tokens."""
     trained = F.size(F.array_remove("docs.held_out", True))
     size, training_docs = blocks.agg(total("size"), total(trained)).first()
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, math.ceil(size / _NGRAMS_PER_SHARD))
+    hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
+    fan_out = math.ceil(shards ** (1 / hops))
 
-    def answers(length: int) -> DataFrame:
-        ask = partial(_ask, length=length, shards=shards)
-        requests = blocks.mapInArrow(ask, "block long, shard long, gaps binary, own binary")
-        schema = "block long, shard long, counts binary, total long, types long"
-        answered = requests.groupBy("shard").applyInArrow(_answer, schema)
-        return checkpointed(answered, free_shuffle=True).withColumn("length", F.lit(length))
+    def exchange(length: int) -> tuple[DataFrame, DataFrame]:
+        requests = blocks.mapInArrow(partial(_ask, length=length, shards=fan_out), _REQUEST)
+        answers, of_shards = _answers(requests, fan_out, fan_out, hops)
+        return answers.select("sender", "shard", "counts", F.lit(length).alias("length")), of_shards
 
-    by_length = [answers(length) for length in range(1, order + 1)]
-    per_shard = by_length[0].select("shard", "total", "types").distinct()
+    answers, of_shards = zip(*map(exchange, range(1, order + 1)))
+    per_shard = of_shards[0].select("shard", "total", "types").distinct()
     unigrams, types = per_shard.agg(F.sum("total"), F.sum("types")).first()
     # BEGIN is counted as a history, once for each training document, but is not a token.
     totals = (unigrams - training_docs, types - 1) if training_docs else (0, 0)
-    return stacked(*by_length).select("block", "length", "shard", "counts"), *totals
+    return stacked(*answers), *totals
 
 
 def read_answers(answers: pa.Table) -> np.ndarray:
     """The training count of each of a block's n-grams, by length and then by key."""
     in_order = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
-    return np.concatenate([_unpack(counts) for counts in in_order["counts"]])
+    return _unpack_all(in_order["counts"])
+
+
+def _answers(
+    requests: DataFrame, shards: int, fan_out: int, hops: int
+) -> tuple[DataFrame, DataFrame]:
+    """The answers to ``requests``, and those that the final shards gave along the way.
+
+    A relay merges what about ``fan_out`` senders ask of one range of keys, asks that of as many
+    narrower ranges, and later passes their answers back.
+    """
+    if hops == 1:
+        answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWER)
+        answers = checkpointed(answers, free_shuffle=True)
+        return answers, answers
+    relay = F.pmod(F.xxhash64("sender"), fan_out ** (hops - 1))
+    relays = requests.withColumn("relay", relay).groupBy("shard", "relay")
+    onward = relays.applyInArrow(lambda asked: _forward(asked, shards * fan_out), _REQUEST)
+    returned, of_shards = _answers(onward, shards * fan_out, fan_out, hops - 1)
+    returned = returned.withColumn("range", quotient("shard", fan_out)).groupBy("range", "sender")
+    answers = relays.cogroup(returned).applyInArrow(_pass_back, _ANSWER)
+    return checkpointed(answers, free_shuffle=True), of_shards
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -160,12 +186,12 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
                 yield _requests(number, keys, own, shards)
 
 
-def _requests(block: int, keys: np.ndarray, own: np.ndarray, shards: int) -> pa.RecordBatch:
+def _requests(sender: int, keys: np.ndarray, own: np.ndarray, shards: int) -> pa.RecordBatch:
     shard = ((keys >> 32) * shards >> 32).astype(np.int64)
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     return pa.record_batch(
         {
-            "block": np.full(len(starts), block),
+            "sender": np.full(len(starts), sender),
             "shard": shard[starts],
             "gaps": [_pack(np.r_[part[:1], np.diff(part)]) for part in np.split(keys, starts[1:])],
             "own": [_pack(part) for part in np.split(own, starts[1:])],
@@ -174,18 +200,36 @@ def _requests(block: int, keys: np.ndarray, own: np.ndarray, shards: int) -> pa.
 
 
 def _answer(requests: pa.Table) -> pa.Table:
+    _, totals, places = _merge(requests)
+    return _reply(requests, totals, places)
+
+
+def _forward(requests: pa.Table, shards: int) -> pa.Table:
+    keys, totals, _ = _merge(requests)
+    return pa.table(_requests(requests["relay"][0].as_py(), keys, totals, shards))
+
+
+def _pass_back(requests: pa.Table, returned: pa.Table) -> pa.Table:
+    return _reply(requests, _unpack_all(returned.sort_by("shard")["counts"]), _merge(requests)[2])
+
+
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys asked for, the sums of their counts, and where each request's keys are."""
     asked = [np.cumsum(_unpack(gaps).view(np.uint64)) for gaps in requests["gaps"]]
     keys, places = _distinct(np.concatenate(asked))
     totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, places, np.concatenate([_unpack(own) for own in requests["own"]]))
-    parts = np.split(totals[places], offsets_of(list(map(len, asked)))[1:-1])
+    np.add.at(totals, places, _unpack_all(requests["own"]))
+    return keys, totals, np.split(places, offsets_of(list(map(len, asked)))[1:-1])
+
+
+def _reply(requests: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
     return pa.table(
         {
-            "block": requests["block"],
+            "sender": requests["sender"],
             "shard": requests["shard"],
-            "counts": [_pack(part) for part in parts],
-            "total": np.full(len(parts), totals.sum()),
-            "types": np.full(len(parts), np.count_nonzero(totals)),
+            "counts": [_pack(totals[part]) for part in places],
+            "total": np.full(len(places), totals.sum()),
+            "types": np.full(len(places), np.count_nonzero(totals)),
         }
     )
 
@@ -213,3 +257,7 @@ def _pack(numbers: np.ndarray) -> bytes:
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
     return planes.T.copy().view(np.int64).ravel()
+
+
+def _unpack_all(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpack(numbers) for numbers in packed])

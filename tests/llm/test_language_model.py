@@ -65,6 +65,14 @@ def test_scores_do_not_depend_on_blocks(spark, order, block_bytes):
     assert_scores(found, plain_scores(texts, held_out, order, 2.0))
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 3])
+def test_relays_between_blocks_and_shards_change_nothing(spark, max_fan_out):
+    texts = [*ODD_TEXTS, *(prose(n % 20, 40) for n in range(30))]
+    shape = {"block_bytes": 700, "max_fan_out": max_fan_out}
+    found = score_texts(documents(spark, texts), F.col("doc_id") % 5 == 0, order=2, **shape)
+    assert_scores(found, plain_scores(texts, [n % 5 == 0 for n in range(len(texts))], order=2))
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     found = score_texts(documents(spark, ["a b", None]), F.lit(True))
     assert by_id(found, *COLUMNS) == [(True, 3, 0, 0, 0.0, 0.0), (True, 1, 0, 0, 0.0, 0.0)]
@@ -83,7 +91,7 @@ def test_word_order_counts_for_the_model_but_not_for_the_base(spark):
 
 def test_a_word_that_fills_half_the_corpus_leaves_the_shards_even(spark):
     docs = documents(spark, [prose(n, 400).replace(" ", " the ") for n in range(100)])
-    answers = count_ngrams(token_blocks(docs, F.lit(False), 50_000), 3)[0].toArrow()
+    answers = count_ngrams(token_blocks(docs, F.lit(False), 50_000), 3, 4096)[0].toArrow()
     shards = answers["shard"].to_numpy()
     sizes = [len(read_answers(answers.filter(shards == shard))) for shard in set(shards)]
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
