@@ -6,7 +6,7 @@ import copy
 import os
 import uuid
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class Tables:
         self.mapping = mapping
         self._opened: dict[tuple, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
+        self._is_plain_parquet = cache(self._has_parquet_entry)
         self._frames = source if isinstance(source, Mapping) else None
         if self._frames is None:
             self._path = os.fspath(source).rstrip("/")
@@ -137,7 +138,7 @@ class Tables:
             raise SourceError(f"table {called} was not given")
         return self._frames[called].schema
 
-    def _is_plain_parquet(self, name: str) -> bool:
+    def _has_parquet_entry(self, name: str) -> bool:
         return self._frames is None and self._folder.contains(f"{self.mapping.table(name)}.parquet")
 
     def _location(self, name: str) -> str:
