@@ -1,22 +1,22 @@
 """Benchmark decontamination by template canonicalisation, in built-in functions only.
 
 Numbers, names and units become typed placeholders, so that a question with other values still has
-the same template. Windows of the templates are hash-joined to the benchmark's, and the values in the
-slots decide whether an alignment is a re-parameterised copy or a chance likeness.
+the same template. Windows of the templates are hash-joined to the benchmark's, and the values in
+the slots decide whether an alignment is a re-parameterised copy or a chance likeness.
 
-A fixed-size sieve of the benchmark's windows is broadcast, and only windows that pass it are
+Sieves of fixed size, made from the benchmark, are broadcast, and only windows that pass them are
 shuffled. Hits are grouped by document, so a passage that many documents share makes no hot group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.corpus import let, match_keys, row_key, whole_text
+from ridelens.llm.corpus import match_keys, row_key, whole_text
 from ridelens.session import checkpointed
 
 # No word has an angle bracket, so a placeholder cannot be mistaken for one.
@@ -32,8 +32,10 @@ month year dollar cent euro degree""".split()
 _OTHER_UNITS = "mm cm m km ft foot feet inch inches mg g kg oz ml l mph kph percent".split()
 UNITS = [*_COUNTED_UNITS, *(f"{unit}s" for unit in _COUNTED_UNITS), *_OTHER_UNITS]
 
-_WORD = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+){0,8}"
-_SIEVE_ROWS = 1 << 20
+_WORD = r"\p{IsAlphabetic}+|\p{Nd}+(?:[.,]\p{Nd}+){0,8}"
+_PROBE_WORDS = 5
+# Twenty bits of a hash pick its row of the sieve; spread out, so that Spark stores only used rows.
+_SIEVE_ROW_BITS = 0xFFFFF000
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,15 @@ def find_overlaps(
 ) -> DataFrame:
     """Each document ``key`` and ``item_id`` that overlap enough to count as a leak.
 
-    ``matched_words`` of the item's ``item_words`` are covered, ``verbatim_words`` of them by windows
-    with unchanged values. Items with equal text are reported under their smallest id.
+    ``matched_words`` of the item's ``item_words`` are covered, ``verbatim_words`` of them by
+    windows with unchanged values. Items with equal text are reported under their smallest id.
     """
     index = checkpointed(_item_windows(benchmark, settings))
     widths = [width for (width,) in index.select(F.size("shape")).distinct().collect()]
-    hits = _sift(_document_windows(docs, widths or [settings.window]), index).join(index, "hash")
-    alignments = _align(hits.where(F.col("window") == F.col("found_window")))
+    hits = _document_windows(docs, index, widths or [settings.window]).join(index, "hash")
+    either_form = F.array(_lowered("written"), _template("written", _lowered("written")))
+    hits = hits.where(F.array_contains(either_form, F.col("window")))
+    alignments = _align(hits.withColumn("found", _lowered("written")))
 
     def covered(places: Column | str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
@@ -84,8 +88,8 @@ def flag_contamination(
     """``doc_id`` and whether it is ``contaminated``, for each row of ``docs``.
 
     ``matched_words`` is the largest overlap with one item, ``leaked_items`` names the items, joined
-    by commas, and ``reparameterised`` tells if values were changed. Case and punctuation do not hide
-    a copy. Null and empty texts, in either table, match nothing. No other column is read.
+    by commas, and ``reparameterised`` tells if values were changed. Case and punctuation do not
+    hide a copy. Null and empty texts, in either table, match nothing. No other column is read.
     """
     item_ids = F.sort_array(F.collect_set("item_id")).cast("array<string>")
     leaks = find_overlaps(docs, benchmark, settings).groupBy("key")
@@ -107,34 +111,40 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`flag_contamination` finds clean, unchanged."""
-    return match_keys(docs, find_overlaps(docs, benchmark, settings).select("key").distinct(), "anti")
+    leaking = find_overlaps(docs, benchmark, settings).select("key").distinct()
+    return match_keys(docs, leaking, "anti")
 
 
-def _canonical(text: Column) -> Column:
-    """Two columns: the ``words`` in lower case, and the ``template`` with their placeholders.
+def _written(text: Column | str) -> Column:
+    """The words and numbers of a text, in their own case."""
+    # Upper-casing turns the sharp s into two letters, which lower-casing does not undo.
+    return F.regexp_extract_all(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit(_WORD), 0)
+
+
+def _lowered(written: str) -> Column:
+    return F.transform(written, lambda word: F.lower(word))
+
+
+def _template(written: str, words: Column | str, code: Callable[[str], Column] = F.lit) -> Column:
+    """The lower-case ``words`` with placeholders in their slots; ``code`` is how words are given.
 
     Any capitalised word is a name, wherever it stands, so that the template of a passage does not
     depend on the text around it.
     """
+    units, numerals = list(map(code, UNITS)), list(map(code, NUMERALS))
 
-    def placeholder(written: Column, word: Column) -> Column:
+    def placeholder(as_written: Column, word: Column) -> Column:
+        listed = F.when(word.isin(units), code(UNIT)).otherwise(code(NUMBER))
+        # Comparing with the characters after "z" and "9" spares most words the regular expression.
         return (
-            F.when((word < ":") | word.isin(NUMERALS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .when((written != word) & written.rlike(r"^\p{Lu}\p{Ll}"), NAME)
+            F.when(word.isin(units + numerals), listed)
+            .when(as_written.between("a", "{"), word)
+            .when(as_written < ":", code(NUMBER))
+            .when(as_written.rlike(r"^\p{Lu}\p{Ll}"), code(NAME))
             .otherwise(word)
         )
 
-    def both(written: Column, words: Column) -> Column:
-        template = F.zip_with(written, words, placeholder)
-        return F.struct(words.alias("words"), template.alias("template"))
-
-    def read(written: Column) -> Column:
-        return let(F.transform(written, lambda w: F.lower(w)), lambda words: both(written, words))
-
-    # Upper-casing turns the sharp s into two letters, which lower-casing does not undo.
-    text = F.replace(text, F.lit("ß"), F.lit("ss"))
-    return F.inline(F.array(let(F.regexp_extract_all(text, F.lit(_WORD), 0), read)))
+    return F.zip_with(written, words, placeholder)
 
 
 def _item_windows(benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
@@ -149,9 +159,10 @@ def _item_windows(benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
     slots = F.regexp_count(F.array_join("window", ""), F.lit("<"))
     return (
         items.withColumn("spelling", F.explode(F.array("text", F.lower("text"))))
-        .select("item_id", "text", _canonical(F.col("spelling")))
+        .withColumn("written", _written("spelling"))
+        .withColumn("words", _lowered("written"))
         .where(size >= settings.min_item_words)
-        .select(item.alias("item"), "words", "template")
+        .select(item.alias("item"), "words", _template("written", "words").alias("template"))
         .withColumn("offset", F.explode(F.sequence(F.lit(1), size - width + 1)))
         .select(
             "item",
@@ -162,36 +173,56 @@ def _item_windows(benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
         .withColumn("window", F.explode(F.array("original", "shape")))
         .where(2 * slots <= F.size("window"))
         .distinct()
-        .withColumn("hash", F.xxhash64("window"))
+        .withColumn("codes", F.transform("window", lambda token: F.xxhash64(token)))
+        .withColumn("hash", F.xxhash64("codes"))
     )
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The ``hash`` of each window of each document, in the ``form`` of its words and its template."""
-    last_start = F.size("words") - F.col("width") + 1
-    return (
-        docs.select(row_key().alias("key"), whole_text().alias("text"))
-        .select("key", _canonical(F.col("text")))
-        .withColumn("form", F.explode(F.array("words", "template")))
+def _document_windows(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The windows of each document's words and template that may be in the index, as ``written``.
+
+    A short probe is taken at every few words, so that exactly one lies early in each window. Only
+    the windows around a probe that the benchmark has are hashed and sifted themselves.
+    """
+    probe_words = min(_PROBE_WORDS, *widths)
+    stride = min(widths) - probe_words + 1
+    probe = F.xxhash64(F.slice("codes", "probe_start", probe_words))
+    known_probes = index.withColumn("probe_start", _counting(1, stride)).select(probe.alias("hash"))
+
+    template = _template("written", "words", lambda word: F.xxhash64(F.lit(word)))
+    last_word, start = F.size("written"), F.col("start")
+    probes = (
+        docs.select(row_key().alias("key"), _written(whole_text()).alias("written"))
+        .withColumn("words", F.transform("written", lambda word: F.xxhash64(F.lower(word))))
+        .withColumn("forms", F.array("words", template))
+        # An inner explode would make Spark compute the forms once more, to see if there are any.
+        .withColumn("codes", F.explode_outer("forms"))
+        .withColumn("probe_start", _counting(1, last_word - probe_words + 1, stride))
+    )
+    windows = (
+        _sift(probes.withColumn("hash", probe), known_probes)
         .withColumn("width", F.explode(F.lit(sorted(widths))))
-        .withColumn("start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn("hash", F.xxhash64(F.slice("form", "start", "width")))
+        .withColumn("start", _counting(F.col("probe_start") - stride + 1, F.col("probe_start")))
+        .where(start.between(1, last_word - F.col("width") + 1))
+        .withColumn("hash", F.xxhash64(F.slice("codes", start, "width")))
     )
+    written = F.slice("written", start, "width").alias("written")
+    return _sift(windows, index).select("key", start, "hash", written)
 
 
-def _sift(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The windows that may be in the index, by a Bloom filter with 64 bits in each of its rows."""
-    row = F.col("hash").bitwiseAND(_SIEVE_ROWS - 1)
+def _counting(first: Column | int, last: Column | int, step: int = 1) -> Column:
+    """A row for each number from ``first`` up to ``last``; none if that is lower."""
+    first, last = F.lit(first), F.lit(last)
+    return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+
+
+def _sift(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` may be ``known``, by a Bloom filter with 64 bits in each row."""
+    row = F.col("hash").bitwiseAND(_SIEVE_ROW_BITS)
     bits = F.expr("shiftleft(1L, int(hash >> 58)) | shiftleft(1L, int(hash >> 52))")
-    sieve = index.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
+    sieve = known.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
     passes = (row == F.col("row")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return windows.join(F.broadcast(sieve), passes).select(
-        "key",
-        "start",
-        "hash",
-        F.slice("form", "start", "width").alias("found_window"),
-        F.slice("words", "start", "width").alias("found"),
-    )
+    return rows.join(F.broadcast(sieve), passes).drop("row", "bits")
 
 
 def _align(hits: DataFrame) -> DataFrame:
@@ -213,7 +244,7 @@ def _align(hits: DataFrame) -> DataFrame:
 
 
 def _slots_agree(pairs: Column) -> Column:
-    """Whether each value of the item is always replaced alike, and different names stay different."""
+    """Whether each value is always replaced alike, and different names stay different."""
 
     def distinct(among: Column, *fields: str) -> Column:
         values = F.transform(among, lambda pair: F.concat_ws(" ", *(pair[f] for f in fields)))

@@ -6,6 +6,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from ridelens.llm.decontamination import drop_contaminated, flag_contamination
 from ridelens.llm.queries import benchmark_leaks
@@ -47,9 +48,10 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark)
     assert flags(spark, texts, [ITEM], "contaminated", "reparameterised") == list(cases.values())
 
 
-def test_overlap_counts_match_brute_force(spark):
+@pytest.mark.parametrize("shortest", [4, 6, 9])
+def test_overlap_counts_match_brute_force(spark, shortest):
     chance = random.Random(0)
-    items = [chance.choices("xyz", k=size) for size in (6, 8, 15, 40, 40)]
+    items = [chance.choices("xyz", k=size) for size in (shortest, 8, 15, 40, 40)]
     texts = [chance.choices("xyz", k=chance.randrange(400)) for _ in range(150)]
 
     def overlap(item, text):
