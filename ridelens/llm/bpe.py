@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.blocks import lists_of, map_blocks, struct_of, utf8_bytes
+from ridelens.llm.blocks import cut_bytes, lists_of, map_blocks, offsets_of, struct_of, utf8_bytes
 from ridelens.llm.corpus import whole_text, with_fields
+from ridelens.llm.merge_tree import LOCKSTEP_WIDTH, MergeRules
 from ridelens.llm.vocabularies import tokenizer_file
 
 # How byte-level BPE tokenizers cut a text into pre-tokens.
@@ -30,18 +32,16 @@ PRE_TOKEN = regex.compile(
 )
 # The bytes that a vocabulary file spells as themselves; the others take code points from 256 up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_NO_MERGE = 1 << 62
-_GONE = -1
+_TREES_AT_ONCE = 4096
+_CACHE_ENTRY_BYTES = 150
 
 
 @dataclass(frozen=True)
 class BpeVocabulary:
-    """A tokenizer's tables: the bytes of each id, and the rank and result of each merge."""
+    """A tokenizer's tables: the bytes of each id, its merges and its special tokens."""
 
     spellings: list[bytes]
-    byte_ids: list[int]
-    ranks: Mapping[tuple[int, int], int]
-    merged_ids: list[int]
+    rules: MergeRules
     added_ids: Mapping[str, int]
 
     @classmethod
@@ -58,83 +58,32 @@ class BpeVocabulary:
         byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
         spelled = {i: bytes(map(byte_of.get, t)) for t, i in ids.items() if t not in added}
         spelled |= {i: token.encode() for token, i in added.items()}
-        return cls(
-            spellings=[spelled.get(i, b"") for i in range(max(spelled) + 1)],
+        rules = MergeRules(
             byte_ids=[ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
             ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
             merged_ids=[ids[left + right] for left, right in merges],
-            added_ids=added,
         )
-
-    def merge(self, pre_token: bytes) -> list[int]:
-        """The ids of one pre-token, after merging until no adjacent pair has a rank.
-
-        Leaf ``i`` of the tree holds ``rank * width + i`` for the pair that starts at byte ``i``, and
-        every inner node the least of its children. The root is thus the leftmost pair of the lowest
-        rank, and a merge changes three leaves.
-        """
-        ranks, size = self.ranks, len(pre_token)
-        # One slot past the end serves as the missing neighbour on both sides.
-        symbols = [*map(self.byte_ids.__getitem__, pre_token), _GONE]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        width = 1 << (size - 1).bit_length()
-        tree = [_NO_MERGE] * (2 * width)
-
-        def refresh(position: int) -> None:
-            rank = ranks.get((symbols[position], symbols[after[position]]))
-            least = _NO_MERGE if rank is None else rank * width + position
-            node = width + position
-            while node and tree[node] != least:
-                tree[node] = least
-                if tree[node ^ 1] < least:
-                    least = tree[node ^ 1]
-                node >>= 1
-
-        for position in range(size - 1):
-            refresh(position)
-        while tree[1] != _NO_MERGE:
-            rank, left = divmod(tree[1], width)
-            right = after[left]
-            symbols[left], symbols[right] = self.merged_ids[rank], _GONE
-            after[left], before[after[right]] = after[right], left
-            refresh(right)
-            if left:
-                refresh(before[left])
-            refresh(left)
-        return [symbol for symbol in symbols if symbol != _GONE]
-
-
-class _PackedIds(dict):
-    """Pre-tokens with their ids as packed integers, merged on first use. Starts over when full."""
-
-    _ENTRY_BYTES = 150
-
-    def __init__(self, vocabulary: BpeVocabulary, max_bytes: int) -> None:
-        super().__init__()
-        self._vocabulary, self._max_bytes, self._bytes = vocabulary, max_bytes, 0
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = 0
-        packed = self[pre_token] = array("i", self._vocabulary.merge(pre_token.encode())).tobytes()
-        self._bytes += self._ENTRY_BYTES + len(pre_token) + len(packed)
-        return packed
+        return cls([spelled.get(i, b"") for i in range(max(spelled) + 1)], rules, added)
 
 
 class BpeCodec:
-    """Encodes and decodes blocks of rows inside a task, caching up to ``cache_bytes`` of merges."""
+    """Encodes and decodes blocks of rows inside a task.
+
+    Merged pre-tokens are remembered as packed ids, until they take more than ``cache_bytes``.
+    """
 
     def __init__(self, vocabulary: BpeVocabulary, cache_bytes: int = 64 << 20) -> None:
-        self._known = _PackedIds(vocabulary, cache_bytes)
-        self._spellings = pa.array(vocabulary.spellings, pa.binary())
+        self._rules, self._spellings = vocabulary.rules, pa.array(vocabulary.spellings, pa.binary())
         self._added = {t: array("i", [i]).tobytes() for t, i in vocabulary.added_ids.items()}
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._added_token = regex.compile(f"({longest_first or '(?!)'})")
+        self._known, self._known_bytes, self._cache_bytes = dict(self._added), 0, cache_bytes
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text. Special tokens written in a text become their ids."""
-        packed = [self._packed_ids(text) for text in texts.to_pylist()]
+        rows = [self._pre_tokens(text) for text in texts.to_pylist()]
+        self._merge_unknown(chain.from_iterable(rows))
+        packed = [b"".join(map(self._known.__getitem__, row)) for row in rows]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return lists_of(ids, np.array([len(row) // ids.itemsize for row in packed]))
 
@@ -142,12 +91,26 @@ class BpeCodec:
         """The text that each list of ids spells."""
         return pa.array((self._spell(row.values) for row in rows), pa.string(), size=len(rows))
 
-    def _packed_ids(self, text: str) -> bytes:
-        known = self._known.__getitem__
-        return b"".join(
-            self._added.get(part) or b"".join(map(known, PRE_TOKEN.findall(part, concurrent=False)))
-            for part in self._added_token.split(text)
-        )
+    def _pre_tokens(self, text: str) -> list[str]:
+        found = []
+        for part in self._added_token.split(text):
+            found += [part] if part in self._added else PRE_TOKEN.findall(part, concurrent=False)
+        return found
+
+    def _merge_unknown(self, pre_tokens: Iterable[str]) -> None:
+        if self._known_bytes > self._cache_bytes:
+            self._known, self._known_bytes = dict(self._added), 0
+        unknown = list(map(str.encode, set(pre_tokens).difference(self._known)))
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(unknown) + 3 * sum(map(len, unknown))
+        short = [word for word in unknown if len(word) < LOCKSTEP_WIDTH]
+        for start in range(0, len(short), _TREES_AT_ONCE):
+            words = short[start : start + _TREES_AT_ONCE]
+            ids, counts = self._rules.merge_in_lockstep(words)
+            packed = cut_bytes(ids.astype(np.int32), 4 * offsets_of(counts))
+            self._known.update(zip(map(bytes.decode, words), packed.to_numpy(zero_copy_only=False)))
+        for word in unknown:
+            if len(word) >= LOCKSTEP_WIDTH:
+                self._known[word.decode()] = array("i", self._rules.merge(word)).tobytes()
 
     def _spell(self, ids: pa.Array | None) -> str:
         if ids is None:

@@ -68,7 +68,9 @@ def close_fingerprints(
     point = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
     # No segment counts to three, so setting all bits of a band marks it as unbounded.
     cells = [point.bitwiseOR(_band_mask(b)) for b in combinations(range(_BANDS), max_distance)]
-    distinct = checkpointed(fingerprints.select(value).distinct())
+    # Spark would size partitions for the bare fingerprints, not for a copy of each in every grid.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = checkpointed(fingerprints.select(value).distinct().repartition(partitions, value))
     placed = distinct.select(value, F.explode(F.array(*cells)).alias("cell"))
 
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
