@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 
 
@@ -26,11 +27,22 @@ def block_slices(sizes: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[slice]
         start = stop
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a block or two at a time, unless the session says otherwise.
+
+    Spark's own limit of 64 MB suits narrow rows. Whole texts and what is made of them are held
+    several times over on either side, outside the heap that the executor's memory is planned by.
+    """
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, 3 * BLOCK_BYTES // 2)
+
+
 def map_blocks(text: Column, work: Callable[[pa.StringArray], pa.Array], schema: str) -> Column:
     """A column with one value of ``work`` for each text. The texts must not be null.
 
     Each task gets its own copy of ``work``, which may therefore keep a cache between blocks.
     """
+    limit_batches(SparkSession.active())
 
     def in_blocks(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
