@@ -2,7 +2,7 @@
 
 A host's pages are dealt into cohorts of bounded size, each of which induces its own wrapper. Every
 page thus takes part in an alignment, the pages are shuffled once, and no host is too large for a
-task.
+task. Repeats of one row fall into the same cohort, where they are counted rather than held.
 
 Menus, adverts and comments vary from page to page as well. So the article is taken to be in the one
 varying slot that holds the most text over the whole cohort, which also finds it on pages where it
@@ -12,12 +12,13 @@ is shorter than its surroundings.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.blocks import BLOCK_BYTES
 from ridelens.llm.corpus import whole_text
 from ridelens.llm.dom import FLOW, HEADINGS, TEXT, Node, Page
 from ridelens.llm.wrappers import Slot, Wrapper
@@ -57,13 +58,18 @@ def extract_main_text(
     # As one column, so that Spark cannot settle for a partitioning by host alone.
     cohort = F.struct("host", number.alias("number"))
 
-    def extract(rows: pa.Table) -> pa.Table:
-        html = rows["html"].to_pylist()
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats = Counter()
+        for rows in batches:
+            repeats.update(zip(*(rows[name].to_pylist() for name in ("page_id", "url", "html"))))
+        page_ids, urls, html = zip(*repeats)
         distinct = sorted(set(html))
         together = [distinct] if rows["has_host"][0].as_py() else [[page] for page in distinct]
         texts = (text for group in together for text in main_texts(group, trust_markup))
         text_of = dict(zip(distinct, texts))
-        return rows.select(["page_id", "url"]).append_column("text", [[text_of[h] for h in html]])
+        schema = pa.schema([rows.field("page_id"), rows.field("url"), ("text", rows["url"].type)])
+        extracted = pa.record_batch([page_ids, urls, [text_of[h] for h in html]], schema=schema)
+        yield from _repeated(extracted, repeats.values())
 
     return (
         hosted.join(broadcast_if_small(large, large.count() * _HOST_ROW_BYTES), "host", "left")
@@ -87,6 +93,16 @@ def main_texts(html_of_host: Sequence[str], trust_markup: bool = True) -> list[s
     return [" ".join(text.text for text in reading.article(means)) for reading in readings]
 
 
+def _repeated(rows: pa.RecordBatch, counts: Iterable[int]) -> Iterator[pa.RecordBatch]:
+    """Each row as often as its count says, with the further copies in blocks of bounded size."""
+    yield rows
+    for row, count in enumerate(counts):
+        if count > 1:
+            at_once = max(1, BLOCK_BYTES // rows.slice(row, 1).nbytes)
+            for done in range(1, count, at_once):
+                yield rows.take([row] * min(at_once, count - done))
+
+
 class _Reading:
     """One page seen through its wrapper. A text's *box* is the nearest element that lays it out."""
 

@@ -143,3 +143,13 @@ def test_a_large_host_is_spread_over_tasks(cramped_spark):
     found = extract_main_text(table, cohort_pages=20).withColumn("task", F.spark_partition_id())
     texts, tasks = zip(*by_id(found, "text", "task"))
     assert texts == articles and max(map(tasks.count, tasks)) < 150
+
+
+def test_a_row_repeated_over_many_batches_keeps_its_count(cramped_spark):
+    long_text = " ".join(["word"] * 20_000)
+    urls = ["https://a.example/1", "https://b.example/1"]
+    table = pages(cramped_spark, urls, [f"<p>{long_text}", "<p>once"])
+    copies = F.sequence(F.lit(1), F.when(F.col("url") == urls[0], 50).otherwise(1))
+    table = table.withColumn("copy", F.explode(copies))
+    found = extract_main_text(table.withColumn("page_id", F.lit(None).cast("long")))
+    assert dict(found.groupBy("text").count().collect()) == {long_text: 50, "once": 1}
