@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+@lru_cache(maxsize=256, typed=True)
+def is_one_of(name: str, *values: str | int) -> Column:
+    """Whether the column has one of ``values``. Built once, as each value takes JVM calls."""
+    return F.col(name).isin(list(values))
+
+
 def quoted(name: str) -> str:
     """A column name as Spark must be given it when it may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.config import ALL_SERVICE, STANDARD_RULES, Rules, Scope
+from ridelens.functions import is_one_of
 from ridelens.functions.numeric import or_zero, total_if
 from ridelens.operators.lookups import (
     JoinType,
@@ -33,7 +34,7 @@ FARE_COUNTER = ("date_key", "completed_key", "fare_type_key")
 
 def is_rider_fare(rules: Rules = STANDARD_RULES) -> Column:
     """True for a fare type that stands for a rider. A null type does not pass a filter."""
-    return ~F.col("fare_type_key").isin(list(rules.non_rider_fare_types))
+    return ~is_one_of("fare_type_key", *rules.non_rider_fare_types)
 
 
 def is_bicycle(rules: Rules = STANDARD_RULES) -> Column:
@@ -106,7 +107,7 @@ def daily_riders(tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
 def fare_category_totals(rules: Rules = STANDARD_RULES) -> list[Column]:
     """Aggregates: a sum per fare category, then a ``total`` that includes uncategorised types."""
     categories = [
-        total_if(F.col("fare_type_key").isin(list(keys)), "fare_count").alias(name)
+        total_if(is_one_of("fare_type_key", *keys), "fare_count").alias(name)
         for name, keys in rules.fare_categories.items()
     ]
     return [*categories, F.sum("fare_count").alias("total")]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.config import ALL_SERVICE, Scope
-from ridelens.functions import labels
+from ridelens.functions import is_one_of, labels
 from ridelens.sizing import broadcast_if_small
 from ridelens.sources.tables import Tables
 
@@ -35,7 +35,7 @@ def is_within_dates(scope: Scope) -> Column:
 
 def is_listed_route(scope: Scope, name: str = "route_short_name") -> Column:
     """True where the route is in ``scope``, by exact text; for every row if it lists none."""
-    return F.lit(True) if scope.routes is None else F.col(name).isin(list(scope.routes))
+    return F.lit(True) if scope.routes is None else is_one_of(name, *scope.routes)
 
 
 def with_date(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
+from heapq import nlargest
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from ridelens.sizing import input_bytes
 _TABLE_BYTES_PER_KEY_OF_STRETCH = 1 << 14
 _MOST_STRETCHES = 1 << 15
 _MOST_RANGES = 32
+# A gap under this share of the wanted keys saves less than testing each row against it costs.
+_NARROWEST_GAP = 1 / 256
 
 
 def narrowed_to(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -59,8 +62,10 @@ def covering(stretches: Iterable[tuple[int, int]], between: Callable[[int, int],
     if not stretches:
         return F.lit(False)
     lows, highs = [low for low, _ in stretches], list(accumulate((h for _, h in stretches), max))
-    widest_first = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
-    gaps = [i for i in widest_first[: _MOST_RANGES - 1] if lows[i] > highs[i - 1] + 1]
+    widths = {i: max(0, lows[i] - highs[i - 1] - 1) for i in range(1, len(lows))}
+    wanted = highs[-1] - lows[0] + 1 - sum(widths.values())
+    widest = nlargest(_MOST_RANGES - 1, widths, key=widths.get)
+    gaps = [i for i in widest if widths[i] > _NARROWEST_GAP * wanted]
     cuts = [0, *sorted(gaps), len(lows)]
     return reduce(operator.or_, (between(lows[a], highs[b - 1]) for a, b in zip(cuts, cuts[1:])))
 

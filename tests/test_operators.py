@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.graphs import connected_components, shortest_paths
 from ridelens.operators.intervals import sums_within, with_covering
 from ridelens.operators.ordered import OrderedGroups, last_of, sum_of
-from ridelens.operators.pruning import narrowed_to
+from ridelens.operators.pruning import covering, narrowed_to
 from ridelens.operators.skew import left_join_spreading_nulls, salted_lookup
 from ridelens.sizing import in_oversized_group
 from tests.networks import at, values
@@ -155,3 +155,22 @@ def test_narrowing_keeps_every_wanted_key_and_skips_most_others(cramped_spark, t
     kept = values(narrowed_to(table, "id", pointers), "id")
     assert set(wanted) <= set(kept) and len(kept) < 5_000
     assert narrowed_to(table, "id", pointers.where("id IS NULL")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("stretches", "ranges"),
+    [
+        ([(1, 1), (3, 3), (4, 4)], {(1, 1), (3, 4)}),
+        ([(0, 999), (1_002, 1_999), (9_000, 9_001)], {(0, 1_999), (9_000, 9_001)}),
+        ([(5, 6), (0, 50), (10, 20), (60, 60)], {(0, 50), (60, 60)}),
+    ],
+)
+def test_only_gaps_worth_skipping_stay_open(stretches, ranges):
+    assert covering(stretches, lambda low, high: {(low, high)}) == ranges
+
+
+def test_scattered_stretches_are_all_covered_by_few_ranges():
+    keys = random.Random(1).sample(range(-(10**12), 10**12), 500)
+    ranges = covering([(key, key + 9) for key in keys], lambda low, high: {(low, high)})
+    assert len(ranges) == 32
+    assert all(any(low <= key <= high - 9 for low, high in ranges) for key in keys)
