@@ -35,6 +35,10 @@ _STATE_WORDS = {"has", "no", "with", "without", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DEEPEST = 100
+_OUTLINE = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(HEADINGS | _UNSEEN))})(?=[\s/>]).*?(</\1\s*>|\Z)",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 @dataclass(eq=False)
@@ -130,6 +134,12 @@ class Page(HTMLParser):
         self._run, self._link_chars = [], 0
 
 
+def outline(html: str) -> str:
+    """Only the title, the headings and what could hide them; all of it if one is left open."""
+    found = list(_OUTLINE.finditer(html))
+    return html if found and found[-1][2] == "" else "".join(match[0] for match in found)
+
+
 def _style(attributes: dict[str, str]) -> str:
     """The first class or else the id, without the serial number that makes it unique to a page."""
     names = (attributes.get("class") or attributes.get("id", "")).split()

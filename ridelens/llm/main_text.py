@@ -1,8 +1,10 @@
 """The main text of web pages, cut out with wrappers that are induced per host.
 
-A host's pages are dealt into cohorts of bounded size, each of which induces its own wrapper. Every
-page thus takes part in an alignment, the pages are shuffled once, and no host is too large for a
-task. Repeats of one row fall into the same cohort, where they are counted rather than held.
+A host's distinct stories are dealt into cohorts of bounded size, each of which induces its own
+wrapper, so copies of a page never take away the pages to align it with. A cohort with many copies
+is worked on in parts, and every part is lent one page of each of the cohort's stories. Every page
+thus takes part in an alignment, and neither a host nor a story is too large for a task. Repeats of
+one row fall into the same part, where they are counted rather than held.
 
 Menus, adverts and comments vary from page to page as well. So the article is taken to be in the one
 varying slot that holds the most text over the whole cohort, which also finds it on pages where it
@@ -13,20 +15,25 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.blocks import BLOCK_BYTES
+from ridelens.llm.blocks import BLOCK_BYTES, block_slices, map_blocks
 from ridelens.llm.corpus import whole_text
 from ridelens.llm.dom import FLOW, HEADINGS, TEXT, Node, Page
-from ridelens.llm.wrappers import Slot, Wrapper
+from ridelens.llm.wrappers import Slot, Wrapper, skim_story, story_of
+from ridelens.operators.combine import stacked
+from ridelens.operators.skew import salted_lookup
 from ridelens.session import checkpointed
 from ridelens.sizing import broadcast_if_small
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_HOST_ROW_BYTES = 24
+_LOOKUP_ROW_BYTES = 24
 _MOSTLY_LINKS = 0.6
 _HEADLINE_BONUS = 3
 _ARTICLE_PARTS = ("h2", "h3", "pre", "table", "figure")
@@ -41,6 +48,9 @@ def extract_main_text(
     space in page order. Null and empty ``html`` give an empty text. Repeated rows are repeated. A
     page without a host is its own wrapper. No other column is read or returned.
 
+    A cohort has about ``cohort_pages`` stories at most, however often each is copied, and equal
+    HTML on one host gives equal text. ``pages`` is read several times, so give it a stored table.
+
     With ``trust_markup``, elements whose tag, role or class marks them as navigation, advert, form
     or comment are left out even where they vary inside the article.
     """
@@ -51,48 +61,132 @@ def extract_main_text(
         whole_text("html").alias("html"),
         F.xxhash64(host).alias("host"),
         (host != "").alias("has_host"),
-    )
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large = checkpointed(sizes.where(F.col("cohorts") > 1))
-    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    # As one column, so that Spark cannot settle for a partitioning by host alone.
-    cohort = F.struct("host", number.alias("number"))
+    ).withColumn("digest", F.xxhash64("host", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats = Counter()
+        repeats, held = Counter(), {}
         for rows in batches:
-            repeats.update(zip(*(rows[name].to_pylist() for name in ("page_id", "url", "html"))))
+            columns = (rows[name].to_pylist() for name in ("page_id", "url", "html", "is_lent"))
+            for page_id, url, page, is_lent in zip(*columns):
+                page = held.setdefault(page, page)
+                if not is_lent:
+                    repeats[page_id, url, page] += 1
+        if not repeats:
+            return
         page_ids, urls, html = zip(*repeats)
-        distinct = sorted(set(html))
+        distinct = sorted(held)
         together = [distinct] if rows["has_host"][0].as_py() else [[page] for page in distinct]
         texts = (text for group in together for text in main_texts(group, trust_markup))
         text_of = dict(zip(distinct, texts))
         schema = pa.schema([rows.field("page_id"), rows.field("url"), ("text", rows["url"].type)])
-        extracted = pa.record_batch([page_ids, urls, [text_of[h] for h in html]], schema=schema)
-        yield from _repeated(extracted, repeats.values())
+        found, counts = [text_of[page] for page in html], list(repeats.values())
+        for block in block_slices(np.array(list(map(len, found)))):
+            extracted = pa.record_batch([page_ids[block], urls[block], found[block]], schema=schema)
+            yield from _repeated(extracted, counts[block])
 
     return (
-        hosted.join(broadcast_if_small(large, large.count() * _HOST_ROW_BYTES), "host", "left")
-        .withColumn("cohort", cohort)
-        .groupBy("cohort")
+        _in_parts(hosted, cohort_pages)
+        # As one column, so that Spark cannot settle for a partitioning by cohort alone.
+        .withColumn("group", F.struct("cohort", "part"))
+        .drop("host", "digest", "cohort", "part")
+        .groupBy("group")
         .applyInArrow(extract, f"page_id {hosted.dtypes[0][1]}, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
 def main_texts(html_of_host: Sequence[str], trust_markup: bool = True) -> list[str]:
-    """The main text of each of some pages that come from one host."""
+    """The main text of each of some pages that come from one host. Each story has one vote."""
     pages = [Page(html) for html in html_of_host]
     wrapper = Wrapper(page for page in pages if page.texts)
     readings = [_Reading(page, wrapper, trust_markup) for page in pages]
-    votes = defaultdict(list)
-    for reading in readings:
+    votes = defaultdict(lambda: defaultdict(list))
+    for story, reading in zip(map(story_of, pages), readings):
         for slot, weight in reading.weights.items():
-            votes[slot].append(weight)
-    means = {slot: sum(weights) / max(len(weights), slot.pages) for slot, weights in votes.items()}
+            votes[slot][story].append(weight)
+    means = {
+        slot: sum(map(fmean, by_story.values())) / max(len(by_story), slot.pages)
+        for slot, by_story in votes.items()
+    }
     return [" ".join(text.text for text in reading.article(means)) for reading in readings]
 
 
+def _in_parts(hosted: DataFrame, size: int) -> DataFrame:
+    """Each row with its ``cohort`` and ``part``, and the pages that are lent to the parts.
+
+    The versions of a cohort's stories are shared out by their HTML. HTML that fills more than
+    ``size`` rows gets parts of its own, which all hold the same pages and so give the same text.
+    Stories are worked out twice, to count and to deal them, rather than storing the pages between.
+    """
+    large = hosted.join(_splits(hosted, "host", F.count("*") / size, "parts"), "host", "left_semi")
+    versions = large.groupBy("host", "digest", _story_hash(F.col("html")).alias("story")).count()
+    versions = checkpointed(versions)
+    cohorts = _splits(versions, "host", F.count_distinct("story") / size, "cohorts")
+    cohort = F.xxhash64("host", _dealt("cohorts", "story"))
+    versions = versions.join(cohorts, "host", "left").withColumn("cohort", cohort)
+    stories = versions.groupBy("cohort", "story").agg(
+        F.min("digest").alias("digest"), (F.count("*") - 1).alias("further_versions")
+    )
+    shares = _splits(stories, "cohort", F.sum("further_versions") / size, "shares")
+    copied = _splits(versions, "digest", F.sum("count") / size, "own_parts")
+
+    story = _story_hash(F.when(F.col("cohorts").isNull(), "").otherwise(F.col("html")))
+    own_part = F.xxhash64("digest", _dealt("own_parts", "page_id", "url"))
+    part = F.when(F.col("own_parts").isNull(), _dealt("shares", "digest")).otherwise(own_part)
+    dealt = (
+        hosted.join(cohorts, "host", "left")
+        .withColumn("story", story)
+        .withColumn("cohort", cohort)
+        .join(shares, "cohort", "left")
+        .join(copied, "digest", "left")
+        .select(*hosted.columns, "cohort", part.alias("part"), F.lit(False).alias("is_lent"))
+    )
+    own_parts = (
+        versions.join(copied, "digest")
+        .withColumn("number", _each_of("own_parts"))
+        .select("cohort", F.xxhash64("digest", "number").alias("part"))
+    )
+    parts = own_parts.union(shares.select("cohort", _each_of("shares")))
+    return stacked(dealt, _lent(hosted, stories, parts))
+
+
+def _lent(hosted: DataFrame, stories: DataFrame, parts: DataFrame) -> DataFrame:
+    """For each of ``parts``, one page of every story in its cohort."""
+    wanted = _lookup(stories.join(parts, "cohort", "left_semi").select("cohort", "digest"))
+    pages = hosted.drop("page_id", "url").join(wanted, "digest").dropDuplicates(["digest"])
+    return salted_lookup(parts, pages, "cohort", "part").withColumn("is_lent", F.lit(True))
+
+
+def _splits(rows: DataFrame, key: str, load: Column, name: str) -> DataFrame:
+    """The keys whose ``load`` is more than one task's, with the number of tasks as ``name``."""
+    return _lookup(rows.groupBy(key).agg(F.ceil(load).alias(name)).where(F.col(name) > 1))
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    rows = checkpointed(rows)
+    return broadcast_if_small(rows, rows.count() * _LOOKUP_ROW_BYTES)
+
+
+def _dealt(splits: str, *by: str) -> Column:
+    return F.pmod(F.xxhash64(*by), F.coalesce(splits, F.lit(1)))
+
+
+def _each_of(splits: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(splits) - 1))
+
+
+def _story_hash(html: Column) -> Column:
+    """A number that is equal for the pages that a wrapper takes for copies."""
+
+    def hashes(block: pa.StringArray) -> pa.Array:
+        encoded = block.dictionary_encode()
+        stories = (ascii(skim_story(page)) for page in encoded.dictionary.to_pylist())
+        digests = pa.array([xxhash.xxh64_intdigest(s.encode()) for s in stories], pa.uint64())
+        return digests.view(pa.int64()).take(encoded.indices)
+
+    return map_blocks(html, hashes, "long")
+
+
 def _repeated(rows: pa.RecordBatch, counts: Iterable[int]) -> Iterator[pa.RecordBatch]:
     """Each row as often as its count says, with the further copies in blocks of bounded size."""
     yield rows

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from ridelens.llm.dom import FLOW, HEADINGS, Node, Page
+from ridelens.llm.dom import FLOW, HEADINGS, Node, Page, outline
 
 _CONSTANT_SHARE = 0.8
 _CONVINCING_PAGES = 4
@@ -53,7 +53,7 @@ class Wrapper:
         self.slot_of: dict[Node, Slot] = {}
         self.root, seen = Slot(("body", "")), set()
         for page in pages:
-            shape, story = _Shape([page.root]), _story(page)
+            shape, story = _Shape([page.root]), story_of(page)
             self._merge(self.root, shape, _match(self.root, shape)[1], counts=story not in seen)
             seen.add(story)
         self._fixed = {slot for slot in set(self.slot_of.values()) if self._is_fixed(slot)}
@@ -131,7 +131,14 @@ def _fold(siblings: list[Node]) -> Iterable[list[Node]]:
     return groups.values()
 
 
-def _story(page: Page) -> tuple[str, ...]:
+def story_of(page: Page) -> tuple[str, ...]:
     """What tells a page's article from others: its title and headings, or failing that its text."""
     headings = [text.text for text in page.texts if text.parent.tag in HEADINGS]
     return page.title, *(headings if page.title and headings else [t.text for t in page.texts])
+
+
+def skim_story(html: str) -> tuple[str, ...]:
+    """The page's story, for which its body is parsed only if a title or headings are lacking."""
+    page = Page(outline(html))
+    is_enough = page.title and any(text.parent.tag in HEADINGS for text in page.texts)
+    return story_of(page if is_enough else Page(html))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridelens.llm.corpus import read_table
+from ridelens.llm.dom import Page
 from ridelens.llm.main_text import extract_main_text, main_texts
 from ridelens.llm.queries import page_texts
+from ridelens.llm.wrappers import skim_story, story_of
 from tests.llm.texts import by_id, pages, prose
 
 # None of the first five layouts names its parts, so only the alignment can tell them apart.
@@ -153,3 +156,50 @@ def test_a_row_repeated_over_many_batches_keeps_its_count(cramped_spark):
     table = table.withColumn("copy", F.explode(copies))
     found = extract_main_text(table.withColumn("page_id", F.lit(None).cast("long")))
     assert dict(found.groupBy("text").count().collect()) == {long_text: 50, "once": 1}
+
+
+def texts_on_one_host(spark, site, **options):
+    table = pages(spark, [f"https://a.example/{n}" for n in range(len(site))], site)
+    found = extract_main_text(table, **options).withColumn("task", F.spark_partition_id())
+    return zip(*by_id(found, "text", "task"))
+
+
+@pytest.mark.parametrize("versions", [1, 7, 3000])
+def test_thousands_of_copies_do_not_hide_the_template(cramped_spark, versions):
+    site, articles = zip(*(site_page("template inside", number) for number in range(12)))
+    copies = [f"{site[0]}<div class=z>Visit {n % versions}</div>" for n in range(3000)]
+    texts, tasks = texts_on_one_host(cramped_spark, [*site, *copies])
+    assert texts[:12] == articles and Counter(texts[12:]) == {articles[0]: 3000}
+    assert max(Counter(tasks).values()) < 1500
+
+
+def test_copies_meet_other_stories_on_a_host_of_several_cohorts(spark):
+    site, articles = zip(*(site_page("template inside", number) for number in range(60)))
+    near_copies = [f"{site[1]}<!-- {n} -->" for n in range(1000)]
+    texts, _ = texts_on_one_host(spark, [*site, *site[:1] * 1000, *near_copies], cohort_pages=20)
+    assert texts[:60] == articles
+    assert Counter(texts[60:1060]) == {articles[0]: 1000}
+    assert Counter(texts[1060:]) == {articles[1]: 1000}
+
+
+def test_versions_of_one_story_do_not_outvote_the_other_stories():
+    site, articles = zip(*(site_page("meaningless classes", number) for number in range(12)))
+    advert = "<div class=x5>"
+    versions = [site[0].replace(advert, f"{advert}{prose(n, 200)} ") for n in range(100)]
+    assert main_texts([*site, *versions]) == [*articles, *articles[:1] * 100]
+
+
+# The broken markup is made up for the test.
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<H1 class=a>One <b>&amp;</b> two</H1 ><p>text<h2>Three</h2>",
+        "<!-- <h1>no</h1> --><script>'<h2>no'</script><noscript><h3>no</h3></noscript><h1>yes</h1>",
+        "<div><h1>left open</div>text",
+        "<h1></h1><p>no heading",
+        "<svg><title>icon</title></svg><h1>One</h1><svg/><h2>Two</h2>",
+    ],
+)
+def test_skimming_finds_the_same_story_as_parsing(body):
+    for page in (body, f"<title>Title</title>{body}"):
+        assert skim_story(page) == story_of(Page(page))
