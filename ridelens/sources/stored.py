@@ -5,9 +5,9 @@ each write goes to a new folder, and a small manifest written last lists the fol
 the table. A job that stops half-way leaves the previous state readable, and the manifest tells a
 restarted job which deliveries it already holds. A table has one writer at a time.
 
-A change to a few rows does not rewrite their neighbours. It appends the new rows with weight 1 and
-the rows they replace with weight -1, and a read adds the weights up. Every sixteen pieces of a
-partition are folded into one, so a row is rewritten only a logarithmic number of times.
+A change to a few rows does not rewrite their neighbours. It appends one row per changed key, with
+its ``batch_number`` and the ``row_copies`` it has from then on, 0 if it is gone. The current row of
+a key is the one of its latest batch. A partition that reaches sixteen pieces is rewritten as one.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelens.operators.combine import stacked, summed
+from ridelens.operators.combine import stacked
 from ridelens.operators.pruning import covering
 from ridelens.sizing import broadcast_if_small
 from ridelens.sources.files import Folder
@@ -34,8 +34,9 @@ log = logging.getLogger(__name__)
 
 _PART = "part"
 _WHOLE = "all"
-_WEIGHT = "row_weight"
-_PIECES_PER_FOLD = 16
+_BATCH = "batch_number"
+_COPIES = "row_copies"
+_MOST_PIECES = 16
 _DIGEST_BYTES = 16
 
 
@@ -68,16 +69,26 @@ class Reach(NamedTuple):
 
 
 class StoredTable:
-    """A stored result. Readers need only its path; the first writer sets its ``layout``."""
+    """A stored result. Readers need only its path; the first writer sets ``layout`` and ``key``.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+    The ``key`` columns, by default all, tell rows apart. They must include the layout's column and
+    every column by which a :class:`Reach` selects rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, key: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
         self._manifests = Folder(spark, f"{self.path}/manifests")
-        self._state = dict(version=0, partitions={}, deliveries={}, writes={}, amended=False)
+        self._state = dict(version=0, partitions={}, deliveries={}, key=list(key), changed=[])
         if versions := self._manifests.names():
             self._state |= json.loads(self._manifests.read_text(versions[-1]))
+            if self._state.get("amended"):
+                raise ValueError(f"{path} holds weighted rows of an older format; use a new output")
+            if key and self._state["key"] not in ([], list(key)):
+                raise ValueError(f"{path} is keyed by {self._state['key']}, not by {list(key)}")
             self.layout = self._state["layout"] and Layout.from_manifest(**self._state["layout"])
             if layout and layout != self.layout:
                 raise ValueError(f"{path} is laid out by {self.layout}, not by {layout}")
@@ -147,30 +158,28 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, delivery: Delivery | None = None) -> StoredTable:
         """Replace all rows, and forget earlier deliveries."""
-        self._commit(rows, {}, dict([delivery]) if delivery else {}, amended=False)
+        self._commit(rows, {}, dict([delivery]) if delivery else {})
         return self
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add ``rows``, unless ``delivery`` is already held."""
-        self.amend(None, rows, delivery)
+        old = self.read() if self._state["changed"] else None
+        self.amend(old, rows if old is None else stacked(rows, old), delivery)
 
     def amend(self, old: DataFrame | None, new: DataFrame, delivery: Delivery) -> None:
         """Replace the stored rows ``old`` by ``new``, unless ``delivery`` is already held.
 
-        Rows that are in both cancel out and are not written.
+        ``old`` must hold every stored row whose key is in either. Unchanged keys are not written.
         """
         if self.holds(delivery):
             log.info("%s already holds %s", self.path, delivery)
             return
-        kept, due = self._pieces_to_fold()
-        amended = self._state["amended"] or old is not None
-        parts = [new.withColumn(_WEIGHT, F.lit(1))]
-        if old is not None:
-            parts.append(old.withColumn(_WEIGHT, F.lit(-1)))
-        if due:
-            parts.append(self._weighted(due))
-        rows = _net(stacked(*parts)) if amended else stacked(*parts).drop(_WEIGHT)
-        self._commit(rows, kept, self._state["deliveries"] | dict([delivery]), amended)
+        deliveries = self._state["deliveries"] | dict([delivery])
+        rows = new if old is None else self._changes(old, new)
+        self._commit(rows, self._state["partitions"], deliveries, are_changes=old is not None)
+        pieces = self._state["partitions"]
+        if due := {name for name in pieces if len(pieces[name]) >= _MOST_PIECES}:
+            self._commit(self.read(due), {n: pieces[n] for n in pieces if n not in due}, deliveries)
 
     def merge(
         self, reach: Reach, combine: Callable[[DataFrame], DataFrame], delivery: Delivery
@@ -199,45 +208,56 @@ class StoredTable:
     def _current(
         self, partitions: Collection[str] | None, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        if not self._state["amended"]:
-            return narrow(self.spark.read.schema(self.schema).parquet(*self.folders(partitions)))
-        pieces = self._state["partitions"]
-        names = set(pieces if partitions is None else partitions)
-        layered = {name for name in names if len(pieces.get(name, ())) > 1}
-        rows = narrow(self._weighted(self.folders(names - layered)))
-        if layered:
-            rows = rows.union(_net(narrow(self._weighted(self.folders(layered)))))
-        copies = F.explode(F.array_repeat(F.lit(0), F.col(_WEIGHT).cast("int")))
-        return rows.withColumn(_WEIGHT, copies).drop(_WEIGHT)
-
-    def _weighted(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema.add(_WEIGHT, "long")).parquet(*folders)
-        return rows.fillna({_WEIGHT: 1})
-
-    def _pieces_to_fold(self) -> tuple[dict[str, list[str]], list[str]]:
-        """The pieces that stay, and those that the next write absorbs, like carries in counting."""
-        kept, due = {}, []
-        for name, pieces in self._state["partitions"].items():
-            number, staying = self._state["writes"].get(name, 0) + 1, len(pieces)
-            while number % _PIECES_PER_FOLD == 0:
-                number, staying = number // _PIECES_PER_FOLD, max(0, staying - _PIECES_PER_FOLD + 1)
-            kept[name] = pieces[:staying]
-            due += [f"{self.path}/{piece}" for piece in pieces[staying:]]
-        return kept, due
-
-    def _commit(self, rows: DataFrame, kept: dict, deliveries: dict, amended: bool) -> None:
+        names = set(self._state["partitions"] if partitions is None else partitions)
+        changed = names.intersection(self._state["changed"])
+        rows = narrow(self.spark.read.schema(self.schema).parquet(*self.folders(names - changed)))
+        if not changed:
+            return rows
+        reader = self.spark.read.schema(self.schema.add(_BATCH, "long").add(_COPIES, "long"))
+        return rows.unionByName(self._latest(narrow(reader.parquet(*self.folders(changed)))))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Each key's row of the latest batch. Rows that were never changed have no batch number."""
+        columns, batch = self.schema.names, F.coalesce(_BATCH, F.lit(0))
+        key = self._state["key"] or columns
+        values = [F.max_by(name, batch).alias(name) for name in columns if name not in key]
+        copies = F.coalesce(F.max_by(_COPIES, _BATCH), F.count("*")).cast("int").alias(_COPIES)
+        each = F.explode(F.array_repeat(F.lit(0), _COPIES))
+        return versions.groupBy(*key).agg(copies, *values).withColumn(_COPIES, each).drop(_COPIES)
+
+    def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """One row for each key whose rows in ``new`` differ from those in ``old``."""
+        both = stacked(new.withColumn(_COPIES, F.lit(1)), old.withColumn(_COPIES, F.lit(0)))
+        before, after = (F.when(F.col(_COPIES) == n, F.struct(*new.columns)) for n in (0, 1))
+        clash = F.raise_error(F.lit(f"different rows for {self.path} share a key"))
+        compared = both.groupBy(F.struct(*(self._state["key"] or new.columns))).agg(
+            F.max(before).alias("before"),
+            F.when(F.min(after) != F.max(after), clash).otherwise(F.max(after)).alias("after"),
+            (F.count(before) != F.count(after)).alias("recounted"),
+            F.count(after).alias(_COPIES),
+        )
+        return (
+            compared.where(F.col("recounted") | (F.col("before") != F.col("after")))
+            .withColumn("row", F.coalesce("after", "before"))
+            .select("row.*", _COPIES, F.lit(self._state["version"] + 1).cast("long").alias(_BATCH))
+        )
+
+    def _commit(
+        self, rows: DataFrame, kept: dict, deliveries: dict, are_changes: bool = False
+    ) -> None:
         version = self._state["version"] + 1
-        partitions = dict(kept)
+        partitions, changed = dict(kept), set(self._state["changed"]).intersection(kept)
         for name, folder in self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}").items():
             partitions[name] = [*partitions.get(name, ()), folder]
-        before, writes = self._state["partitions"], self._state["writes"] if kept else {}
+            if are_changes:
+                changed.add(name)
         state = {
             "version": version,
-            "schema": rows.drop(_WEIGHT).schema.jsonValue(),
+            "schema": (rows.drop(_BATCH, _COPIES) if are_changes else rows).schema.jsonValue(),
             "layout": self.layout and asdict(self.layout),
+            "key": self._state["key"],
             "partitions": partitions,
-            "writes": {k: writes.get(k, 0) + (v != before.get(k)) for k, v in partitions.items()},
-            "amended": amended,
+            "changed": sorted(changed),
             "deliveries": deliveries,
         }
         self._manifests.create_text(f"{version:08d}.json", json.dumps(state))
@@ -255,8 +275,3 @@ class StoredTable:
         in_order.write.parquet(target, partitionBy=_PART)
         names = Folder(self.spark, target).names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
-
-
-def _net(weighted: DataFrame) -> DataFrame:
-    """Each distinct row once with the sum of its weights, unless that is zero."""
-    return summed(weighted, *weighted.drop(_WEIGHT).columns).where(F.col(_WEIGHT) != 0)

@@ -36,7 +36,7 @@ def stream_revenue_service(
     ``waiting_records`` until a batch finds its work item there.
     """
     output, by_year = output_folder(spark, output), ByDate("service_date", "year")
-    days = StoredTable(spark, f"{output}/daily_revenue_service", by_year)
+    days = StoredTable(spark, f"{output}/daily_revenue_service", by_year, _ROUTE_DAY)
     quarantine = StoredTable(spark, f"{output}/odometer_quarantine", by_year)
     backlog = Backlog(spark, output, "records")
     bad_odometer = F.col("miles").isNull()

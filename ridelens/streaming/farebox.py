@@ -39,8 +39,9 @@ def stream_ridership_trends(
     """
     output = output_folder(spark, output)
     by_key = ByKeyRange("completed_key", keys_per_partition)
-    peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_key)
-    ridership = StoredTable(spark, f"{output}/monthly_ridership", ByDate("month_start", "year"))
+    peaks = StoredTable(spark, f"{output}/fare_counter_peaks", by_key, _ROUTED_COUNTER)
+    by_year = ByDate("month_start", "year")
+    ridership = StoredTable(spark, f"{output}/monthly_ridership", by_year, _ROUTE_MONTH)
     backlog = Backlog(spark, output, "fares")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
@@ -78,8 +79,8 @@ def stream_apc_fare_match(
     """
     output = output_folder(spark, output)
     by_key = ByKeyRange("stop_event_key", keys_per_partition)
-    ledger = StoredTable(spark, f"{output}/apc_fare_ledger", by_key)
-    differences = StoredTable(spark, f"{output}/apc_fare_differences")
+    ledger = StoredTable(spark, f"{output}/apc_fare_ledger", by_key, ["stop_event_key"])
+    differences = StoredTable(spark, f"{output}/apc_fare_differences", key=["stop_event_key"])
     counted = (
         feed.read(spark, source, "stop_events")
         .where(F.col("boards").isNotNull())

@@ -30,8 +30,8 @@ def stream_otp_windows(
 ) -> DataFrame:
     """Keep ``otp_windows``: arrival punctuality per route text over an hour, every quarter hour."""
     path = f"{output_folder(spark, output)}/otp_windows"
-    windows = StoredTable(spark, path, ByDate("window_start", period))
     route = "event_route_short_name"
+    windows = StoredTable(spark, path, ByDate("window_start", period), ("window_start", route))
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = summed(counts.drop("pct_on_time"), "window_start", route)
@@ -70,9 +70,9 @@ def stream_late_alerts(
     Visits are stored too, so an event that comes late or is resent can raise, move or withdraw an
     alert.
     """
-    output = output_folder(spark, output)
-    visits = StoredTable(spark, f"{output}/late_alert_visits", ByDate("operating_day", period))
-    alerts = StoredTable(spark, f"{output}/late_alerts")
+    output, by_day = output_folder(spark, output), ByDate("operating_day", period)
+    visits = StoredTable(spark, f"{output}/late_alert_visits", by_day, VISIT)
+    alerts = StoredTable(spark, f"{output}/late_alerts", key=RUN)
     late = adherence_tests("arrive_delta_s", rules)["late"]
     recently_late = F.count_if(late).over(along_run().rowsBetween(1 - late_in_a_row, 0))
 

@@ -73,7 +73,8 @@ def stream_trip_sessions(
     sessions are stored like any other; a later event may extend one or unite two.
     """
     path = f"{output_folder(spark, output)}/trip_sessions"
-    sessions = StoredTable(spark, path, ByDate("first_arrive", period))
+    key = (*SAME_TRIP, "first_arrive", "last_arrive")
+    sessions = StoredTable(spark, path, ByDate("first_arrive", period), key)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         # Events in one slot as long as the gap are sure to share a session. Combining them first

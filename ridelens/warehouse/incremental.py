@@ -40,7 +40,8 @@ def merge_stop_event_deliveries(
     arrival time stands alone. The order of deliveries does not matter.
     """
     path = f"{output_folder(spark, output)}/current_stop_events"
-    current = StoredTable(spark, path, ByDate("event_date", period))
+    key = (*_OBSERVATION, "event_date", "stop_event_key")
+    current = StoredTable(spark, path, ByDate("event_date", period), key)
     columns = ("stop_event_key", *_OBSERVATION, *PASSENGER_COUNTS, "first_key", "event_date")
     for delivery, events in _pending(spark, source, current):
         versions = with_event_date(events).withColumn("first_key", F.col("stop_event_key"))
@@ -58,16 +59,16 @@ def maintain_monthly_loads(
     summary, which keeps medians exact without ever reading an earlier delivery again.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
-    by_month = ByDate("month_start", "month")
-    histograms = StoredTable(spark, f"{output}/monthly_load_histograms", by_month)
-    summary = StoredTable(spark, f"{output}/monthly_loads")
+    by_month, load_bin = ByDate("month_start", "month"), (*_ROUTE_MONTH, "passenger_load")
+    histograms = StoredTable(spark, f"{output}/monthly_load_histograms", by_month, load_bin)
+    summary = StoredTable(spark, f"{output}/monthly_loads", key=_ROUTE_MONTH)
     totals = [F.sum(count).alias(count) for count in ("boards", "alights")]
     for delivery, events in _pending(spark, deliveries, summary):
         routed = with_route(with_date(events, tables), tables)
         counted = routed.where(all_present(*PASSENGER_COUNTS))
         with cached(histogram(counted, _ROUTE_MONTH, "passenger_load", *totals)) as bins:
             months = histograms.reach_of(bins, _ROUTE_MONTH)
-            histograms.merge(months, lambda b: summed(b, *_ROUTE_MONTH, "passenger_load"), delivery)
+            histograms.merge(months, lambda b: summed(b, *load_bin), delivery)
             summary.refresh_from(histograms, months, _load_summary, delivery)
     return summary.read().drop("month_start")
 

@@ -108,6 +108,44 @@ def test_amending_keeps_repeated_rows_and_can_remove_the_last(spark, table, days
     assert table.read().collect() == []
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return StoredTable(spark, str(tmp_path / "keyed"), ByDate("day", "month"), ["day"])
+
+
+def test_a_changed_key_is_one_row_that_plain_spark_can_pick(spark, keyed, days):
+    earlier = keyed.overwrite(days).folders()
+    add_riders(keyed, days.where("day = '2026-02-01' OR day IS NULL"), Delivery("february"))
+    assert values(spark.read.parquet(*set(keyed.folders()) - set(earlier)), "riders") == [2, 2]
+    files = spark.read.parquet(*keyed.folders(), mergeSchema=True).fillna({"batch_number": 0})
+    latest = files.groupBy("day").agg(F.max_by("riders", "batch_number").alias("riders"))
+    assert_same_rows(StoredTable(spark, keyed.path).read(), latest)
+
+
+def test_a_value_may_become_null_but_a_key_may_not_have_two(keyed, days):
+    blank = days.withColumn("riders", F.lit(None).cast("long"))
+    keyed.overwrite(days).amend(days, blank, Delivery("s", 0))
+    with pytest.raises(PySparkException, match="share a key"):
+        keyed.amend(keyed.read(), days.union(blank), Delivery("s", 1))
+    assert_same_rows(keyed.read(), blank)
+
+
+def test_a_rewritten_partition_holds_just_its_current_rows(spark, table, days):
+    one = days.where("day = '2026-01-01'")
+    table.overwrite(days.where("day < '2026-01-03'"))
+    table.amend(table.read(), one.limit(0), Delivery("removal"))
+    for number in range(14):
+        table.append(one, Delivery("s", number))
+    (folder,) = table.folders()
+    assert spark.read.parquet(folder).collect() == table.read().collect() == one.collect() * 14
+
+
+def test_a_table_of_weighted_rows_is_refused(spark, tmp_path):
+    Folder(spark, f"{tmp_path}/manifests").create_text("00000001.json", '{"amended": true}')
+    with pytest.raises(ValueError, match="older format"):
+        StoredTable(spark, str(tmp_path))
+
+
 def test_many_appends_are_compacted_without_loss(table, days):
     for number in range(20):
         table.append(days.where("day = '2026-01-01'"), Delivery("stream", number))
