@@ -50,10 +50,13 @@ class PublishedTable:
             self._output.move(draft, self._name)
 
     def _write_by_year(self, rows: DataFrame, draft: str, staging: str, year_column: str) -> None:
-        """Partition folders would change the columns that readers see, so files are laid flat."""
+        """Partition folders would change the columns that readers see, so files are laid flat.
+
+        Each task writes a file per year that it holds. Gathering the years first would shuffle the
+        whole result once more.
+        """
         year = F.coalesce(F.col(year_column).cast("string"), F.lit("unknown"))
-        by_year = rows.withColumn(_YEAR, year).hint("rebalance", _YEAR)
-        by_year.write.parquet(staging, partitionBy=_YEAR)
+        rows.withColumn(_YEAR, year).write.parquet(staging, partitionBy=_YEAR)
         partitions = Folder(self._spark, staging).names()
         if not partitions:
             rows.limit(0).write.parquet(draft)

@@ -199,10 +199,17 @@ def _year_column(report: DataFrame) -> str:
 
 
 def _sharing_fare_join(tables: Tables, scopes: Sequence[Scope], folder: str) -> Tables:
-    """If several reports join fares to work and events, do it once over all the dates they need."""
+    """If several reports join fares to work and events, do it once over all the dates they need.
+
+    The join scatters a trip's fares over all tasks. They are brought together again, so that each
+    report can total them before its shuffle, and sorted, so that their labels compress well.
+    """
     if len(scopes) < 2:
         return tables
     first_day, last_day = min(s.first_day for s in scopes), max(s.last_day for s in scopes)
     widest = dataclasses.replace(scopes[0], first_day=first_day, last_day=last_day)
-    joined_fares(tables, widest).write.parquet(folder)
+    joined = joined_fares(tables, widest).drop("stop_event_key", "completed_key")
+    by_trip = joined.hint("rebalance", "route_key", "trip")
+    in_order = by_trip.sortWithinPartitions("route_key", "pattern_key", "stop_code", "trip")
+    in_order.write.parquet(folder)
     return tables.replacing(joined_fares=tables.spark.read.parquet(folder))

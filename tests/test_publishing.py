@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens import Scope
 from ridelens.sources.published import PublishedTable
@@ -18,6 +19,7 @@ from ridelens.warehouse.publishing import (
 from tests.comparing import assert_same_rows
 from tests.interrupting import stopping_before_commit_of
 from tests.networks import ROUTE_UNLISTED, values
+from tests.stages import recorded_stages
 
 MARCH = Scope(date(2026, 3, 1), date(2026, 3, 31))
 
@@ -145,3 +147,30 @@ def test_the_archive_keeps_years_apart_and_follows_corrections(spark, network, o
     del network.rows["stop_events"][1:]
     assert totals("route_apc") == [("route_apc", 2025, 1, 2.0)]
     assert pq.read_table(output / "route_apc").shape == (1, 15)
+
+
+def test_splitting_a_result_by_year_does_not_shuffle_it(spark, output):
+    rows = spark.range(90).withColumn("year", F.nullif(2024 + F.col("id") % 3, F.lit(2024)))
+    with recorded_stages(spark) as stages:
+        PublishedTable(spark, str(output), "report").publish(rows, "first", "year")
+    assert stages and not any(stage.rows_sent for stage in stages)
+    assert_same_rows(pq.read_table(output / "report"), rows)
+    assert values(spark.read.parquet(f"{output}/report/year-2025-*"), "year") == [2025] * 30
+
+
+def test_the_shared_fare_join_keeps_each_trip_together(
+    cramped_spark, network, output, monkeypatch
+):
+    for number in range(120):
+        network.fare(network.event(trip=str(number % 3)), 1)
+    files_of_trips = []
+
+    def note_files(_, rows, *rest):
+        shared = cramped_spark.read.parquet(*(f for f in rows.inputFiles() if "joined_fares" in f))
+        files_of_trips.append(shared.select("trip", "_metadata.file_path").distinct().count())
+
+    monkeypatch.setattr(PublishedTable, "read", lambda _: cramped_spark.range(0))
+    monkeypatch.setattr(PublishedTable, "publish", note_files)
+    reports = ["trip_fare_types", "stop_fare_types"]
+    publish_all_reports(cramped_spark, network.save(), output, reports=reports)
+    assert files_of_trips == [3, 3]
