@@ -1,10 +1,16 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins and aggregations that stay even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.sizing import ROWS_PER_TASK, dealt_by, size_limit
+
+_KEY_BUCKETS = 4096
+
 
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str
@@ -27,3 +33,27 @@ def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str) -> Da
     matches = (spread == F.col("_matched_key")) & F.col(key).isNotNull()
     joined = rows.join(other.withColumnRenamed(key, "_matched_key"), matches, "left")
     return joined.drop("_matched_key")
+
+
+def in_even_tasks(
+    combine: Callable[[DataFrame], DataFrame], keys: Sequence[Column | str], batch: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """``combine``, an aggregation by nearly unique ``keys``, in tasks sized to suit ``batch``.
+
+    Combining such rows before the shuffle would hold a whole input split in memory and save next
+    to nothing, so they are shuffled as they are. Only keys in a crowded hash bucket, found by one
+    count over ``batch``, are combined beforehand; ``combine`` must thus accept its own result.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
+    sizes = dict(batch.groupBy(bucket).count().collect())
+    row_count = sum(sizes.values())
+    most = 2 * row_count // _KEY_BUCKETS + size_limit(batch.sparkSession, ROWS_PER_TASK) // 8
+    crowded = [number for number, size in sizes.items() if size > most]
+
+    def combine_evenly(rows: DataFrame) -> DataFrame:
+        if crowded:
+            is_crowded = bucket.isin(crowded)
+            rows = rows.where(~is_crowded).unionByName(combine(rows.where(is_crowded)))
+        return combine(dealt_by(rows, keys, row_count))
+
+    return combine_evenly

@@ -14,8 +14,10 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_BYTES = "spark.ridelens.maxBroadcastBytes"
 # The most rows of one group for a task to sort; Spark can spill these to disk.
 MAX_GROUP_ROWS = "spark.ridelens.maxGroupRows"
+# The rows to deal to a task that holds nearly all of them in memory.
+ROWS_PER_TASK = "spark.ridelens.rowsPerTask"
 
-_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 2_000_000}
+_DEFAULTS = {MAX_BROADCAST_BYTES: 8 << 20, MAX_GROUP_ROWS: 2_000_000, ROWS_PER_TASK: 400_000}
 _MOST_LISTED_GROUPS = 1000
 
 
@@ -37,6 +39,19 @@ def broadcast_if_small(lookup: DataFrame, size_bytes: int | None = None) -> Data
     return F.broadcast(lookup) if small else lookup
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[Column | str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, into more tasks the more rows there are.
+
+    While there are too few to fill a task on each core, the number is left to adaptive execution.
+    """
+    spark = rows.sparkSession
+    tasks = row_count // size_limit(spark, ROWS_PER_TASK) + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by every group with more rows than a task should sort; None if none has.
 

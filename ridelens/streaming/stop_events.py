@@ -10,6 +10,7 @@ from ridelens.functions.numeric import all_present, quotient, total
 from ridelens.operators.events import with_event_date
 from ridelens.operators.pruning import covering
 from ridelens.operators.runs import SAME_TRIP
+from ridelens.operators.skew import in_even_tasks
 from ridelens.session import cached, output_folder
 from ridelens.sources.layouts import ByDate, Layout, Period
 from ridelens.sources.schemas import SCHEMAS
@@ -34,16 +35,16 @@ def stream_distinct_stop_events(
     landed = StoredTable(spark, path, ByDate("event_date", period))
     key, *content = *SCHEMAS["stop_events"].names, "event_date"
 
+    def without_copies(events: DataFrame) -> DataFrame:
+        is_new = F.every("is_new").alias("is_new")
+        return events.groupBy(*content).agg(F.min(key).alias(key), is_new)
+
     def apply(events: DataFrame, delivery: Delivery) -> None:
         candidates = events.withColumn("is_new", F.lit(True))
         if landed.exists:
             stored = landed.read_within(landed.reach_of(events, content))
             candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
-        first_seen = (
-            candidates.groupBy(*content)
-            .agg(F.min(key).alias(key), F.every("is_new").alias("is_new"))
-            .where("is_new")
-        )
+        first_seen = in_even_tasks(without_copies, content, events)(candidates).where("is_new")
         landed.append(first_seen.select(key, *content), delivery)
 
     feed.run(with_event_date(feed.read(spark, source, "stop_events")), apply, landed)

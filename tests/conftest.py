@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ridelens import build_session
-from ridelens.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from ridelens.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, ROWS_PER_TASK
 from tests.networks import Network, tangled_network
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -40,6 +40,14 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_task_spark(spark):
+    """A session in which a hundred rows fill a task."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample data at scales sf0.001, sf0.01 and sf0.1."""

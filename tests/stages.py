@@ -37,3 +37,10 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
             stage = store.lastStageAttempt(number)
             received = [task.shuffleReadMetrics().recordsRead() for task in tasks]
             stages.append(Stage(stage.shuffleWriteRecords(), received, stage.peakExecutionMemory()))
+
+
+def assert_shuffled_in_small_tasks(stages: list[Stage], rows: int, most_per_task: int) -> None:
+    """The scan that sends ``rows`` or more holds none, and no task after it gets too many."""
+    scan, *later = [s for s in stages if max(s.rows_sent, sum(s.rows_received)) >= rows]
+    assert scan.memory_bytes == 0
+    assert max(later[0].rows_received) <= most_per_task

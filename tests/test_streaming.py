@@ -18,6 +18,7 @@ from ridelens.warehouse.incremental import merge_stop_event_deliveries
 from tests.comparing import assert_same_rows, run_sql
 from tests.interrupting import stopping_before_commit_of
 from tests.networks import Network, at, tangled_network, values, write_table
+from tests.stages import assert_shuffled_in_small_tasks, recorded_stages
 
 
 class Uploads:
@@ -183,6 +184,27 @@ def test_a_batch_writes_no_more_rows_when_ten_times_as_many_are_stored(spark, tm
     assert written_for_100_rows(500) == written_for_100_rows(5000) <= 300
 
 
+def test_a_large_batch_is_cleared_of_copies_in_small_tasks(small_task_spark, network):
+    uploads = Uploads(network, "stop_events")
+    for number in range(2020):
+        network.event(trip=str(number % 2000))
+    with recorded_stages(small_task_spark) as stages:
+        totals = stop_events.stream_distinct_stop_events(small_task_spark, *uploads.send())
+    assert values(totals, "event_count") == [2000]
+    assert_shuffled_in_small_tasks(stages, rows=2000, most_per_task=200)
+
+
+def test_a_flood_of_copies_does_not_meet_in_one_task(small_task_spark, network):
+    uploads = Uploads(network, "stop_events")
+    for trips in (30, 50):
+        for number in range(2000):
+            network.event(trip=str(number) if number < trips else None)
+        with recorded_stages(small_task_spark) as stages:
+            totals = stop_events.stream_distinct_stop_events(small_task_spark, *uploads.send())
+        assert values(totals, "event_count") == [trips + 1]
+        assert max(max(stage.rows_received) for stage in stages) <= 100
+
+
 def test_a_late_fare_settles_a_difference(spark, network):
     uploads = Uploads(network, "stop_events", "fare_events")
 
