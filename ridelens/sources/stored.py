@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ridelens.operators.combine import stacked
 from ridelens.operators.pruning import covering
-from ridelens.sizing import broadcast_if_small
+from ridelens.sizing import MAX_BROADCAST_BYTES, dealt_by, input_bytes, size_limit
 from ridelens.sources.files import Folder
 from ridelens.sources.layouts import ByDate, Layout
 
@@ -38,6 +38,8 @@ _BATCH = "batch_number"
 _COPIES = "row_copies"
 _MOST_PIECES = 16
 _DIGEST_BYTES = 16
+# A low estimate of a row's size in Parquet, so as to err toward smaller tasks.
+_STORED_ROW_BYTES = 16
 
 
 class Delivery(NamedTuple):
@@ -64,7 +66,10 @@ class Reach(NamedTuple):
         """Those of ``rows`` that are within reach. Keys are compared by hash, so nulls match."""
         digest = F.xxhash64(*self.keys)
         wanted = self.batch.select(digest.alias("wanted_digest")).distinct()
-        wanted = broadcast_if_small(wanted, self.row_count * _DIGEST_BYTES)
+        if self.row_count * _DIGEST_BYTES <= size_limit(wanted.sparkSession, MAX_BROADCAST_BYTES):
+            wanted = F.broadcast(wanted)
+        else:
+            wanted = dealt_by(wanted, ["wanted_digest"], self.row_count)
         return rows.where(self.within).join(wanted, digest == F.col("wanted_digest"), "left_semi")
 
 
@@ -130,11 +135,11 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
-        return self._current(partitions, lambda rows: rows)
+        return self._current(partitions)
 
     def read_within(self, reach: Reach) -> DataFrame:
         """The current rows within ``reach``. No other row is shuffled to find them."""
-        return self._current(reach.partitions, reach.narrow)
+        return self._current(reach.partitions, reach)
 
     def read_between(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """The rows dated from ``first_day`` through ``last_day``, opening only their partitions."""
@@ -205,25 +210,30 @@ class StoredTable:
         old = self.read_within(reach) if self.exists else None
         self.amend(old, derive(base.read_within(reach)), delivery)
 
-    def _current(
-        self, partitions: Collection[str] | None, narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _current(self, partitions: Collection[str] | None, reach: Reach | None = None) -> DataFrame:
+        narrow = reach.narrow if reach else lambda rows: rows
         names = set(self._state["partitions"] if partitions is None else partitions)
         changed = names.intersection(self._state["changed"])
         rows = narrow(self.spark.read.schema(self.schema).parquet(*self.folders(names - changed)))
         if not changed:
             return rows
         reader = self.spark.read.schema(self.schema.add(_BATCH, "long").add(_COPIES, "long"))
-        return rows.unionByName(self._latest(narrow(reader.parquet(*self.folders(changed)))))
+        versions = reader.parquet(*self.folders(changed))
+        row_count = reach.row_count if reach else input_bytes(versions) // _STORED_ROW_BYTES
+        return rows.unionByName(self._latest(narrow(versions), row_count))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        """Each key's row of the latest batch. Rows that were never changed have no batch number."""
+    def _latest(self, versions: DataFrame, row_count: int) -> DataFrame:
+        """Each key's row of the latest batch. Rows that were never changed have no batch number.
+
+        A key's versions lie in different files, so they are shuffled without being combined first.
+        """
         columns, batch = self.schema.names, F.coalesce(_BATCH, F.lit(0))
         key = self._state["key"] or columns
         values = [F.max_by(name, batch).alias(name) for name in columns if name not in key]
         copies = F.coalesce(F.max_by(_COPIES, _BATCH), F.count("*")).cast("int").alias(_COPIES)
         each = F.explode(F.array_repeat(F.lit(0), _COPIES))
-        return versions.groupBy(*key).agg(copies, *values).withColumn(_COPIES, each).drop(_COPIES)
+        latest = dealt_by(versions, key, row_count).groupBy(*key).agg(copies, *values)
+        return latest.withColumn(_COPIES, each).drop(_COPIES)
 
     def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """One row for each key whose rows in ``new`` differ from those in ``old``."""

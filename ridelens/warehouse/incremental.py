@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import all_present
 from ridelens.operators.combine import histogram, histogram_mean, histogram_quantiles, summed
 from ridelens.operators.events import PASSENGER_COUNTS, with_event_date
 from ridelens.operators.lookups import with_date, with_route
+from ridelens.operators.skew import in_even_tasks
 from ridelens.session import cached, output_folder
 from ridelens.sources.files import Folder
 from ridelens.sources.layouts import ByDate, Period
@@ -46,7 +47,8 @@ def merge_stop_event_deliveries(
     for delivery, events in _pending(spark, source, current):
         versions = with_event_date(events).withColumn("first_key", F.col("stop_event_key"))
         reach = current.reach_of(versions.select(*columns), (*_OBSERVATION, "event_date"))
-        current.merge(reach, _latest_versions, delivery)
+        latest = in_even_tasks(_latest_versions, _same_observation(), reach.batch)
+        current.merge(reach, latest, delivery)
     return current.read()
 
 
@@ -85,11 +87,15 @@ def _pending(
             yield Delivery(name), events
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
+def _same_observation() -> list[Column | str]:
     stands_alone = F.when(F.col("actual_arrive").isNull(), F.col("stop_event_key"))
+    return [*_OBSERVATION, "event_date", stands_alone]
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
     counts = [F.max_by(count, "stop_event_key").alias(count) for count in PASSENGER_COUNTS]
     keys = [F.max("stop_event_key").alias("stop_event_key"), F.min("first_key").alias("first_key")]
-    latest = versions.groupBy(*_OBSERVATION, "event_date", stands_alone).agg(*keys, *counts)
+    latest = versions.groupBy(*_same_observation()).agg(*keys, *counts)
     return latest.select(*versions.columns)
 
 

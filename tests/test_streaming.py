@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelens.definitions import sql_definition
+from ridelens.sizing import MAX_BROADCAST_BYTES, ROWS_PER_TASK
+from ridelens.sources.layouts import ByKeyRange
 from ridelens.sources.stored import Delivery, StoredTable
 from ridelens.streaming import completed_work, farebox, monitoring, stop_events
 from ridelens.streaming.feeds import Feed
@@ -205,6 +207,34 @@ def test_a_flood_of_copies_does_not_meet_in_one_task(small_task_spark, network):
         assert max(max(stage.rows_received) for stage in stages) <= 100
 
 
+def test_large_deliveries_are_merged_and_read_in_small_tasks(small_task_spark, network):
+    uploads = Uploads(network, "stop_events")
+    for number in range(2000):
+        network.event(trip=str(number), boards=1)
+    with recorded_stages(small_task_spark) as stages:
+        merge_deliveries(small_task_spark, *uploads.send())
+    assert_shuffled_in_small_tasks(stages, rows=2000, most_per_task=200)
+
+    network.event(trip="0", boards=2)
+    current = merge_deliveries(small_task_spark, *uploads.send())
+    with recorded_stages(small_task_spark) as stages:
+        assert values(current, "boards") == [1] * 1999 + [2]
+    assert_shuffled_in_small_tasks(stages, rows=2000, most_per_task=200)
+
+
+def test_a_delivery_too_large_to_broadcast_finds_its_rows_in_small_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "100")
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = StoredTable(session, str(tmp_path), ByKeyRange("id", 10_000))
+    reach = table.overwrite(session.range(4000)).reach_of(session.range(0, 4000, 2), ["id"])
+    with recorded_stages(session) as stages:
+        found = table.read_within(reach).collect()
+    assert sorted(row.id for row in found) == list(range(0, 4000, 2))
+    assert 0 < max(stages[-1].rows_received) <= 500
+
+
 def test_a_late_fare_settles_a_difference(spark, network):
     uploads = Uploads(network, "stop_events", "fare_events")
 
